@@ -94,7 +94,7 @@ def _follow(options: argparse.Namespace) -> None:
 
 
 def _session(options: argparse.Namespace) -> SparkSession:
-    return create_session(options.master)
+    return SparkSession.getActiveSession() or create_session(options.master)
 
 
 def _scope(options: argparse.Namespace) -> Scope:

@@ -8,7 +8,7 @@ from pitboard.plans.championship import PER_SERIES, POOLED, Championship
 from pitboard.plans.document import LINE_ORDER, document_leaves, document_lines, document_summaries
 from pitboard.plans.drivers import driver_totals, race_leaderboards
 from pitboard.sources.csv_files import read_csv
-from pitboard.sources.json_files import store_records, write_document, write_documents
+from pitboard.sources.json_files import read_documents, store_records, write_document, write_documents
 from pitboard.sources.schemas import DASHBOARD_INPUTS
 from pitboard.sources.workspace import concurrently, scratch_folder, stage
 
@@ -45,8 +45,7 @@ def publish_series_dashboards(data: Championship, output_dir: str, keep_others:
 
 def summarise_series_dashboards(spark: SparkSession, output_dir: str) -> DataFrame:
     """Read the published series documents back: each one's lists, record counts and point totals."""
-    lines = spark.read.schema("value string, series_id bigint").text(f"{output_dir}/series_dashboards")
-    return document_summaries(lines, PER_SERIES)
+    return document_summaries(read_documents(spark, "series_id", f"{output_dir}/series_dashboards"), PER_SERIES)
 
 
 def dashboard_document_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -31,7 +31,7 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame
     return scan_large_groups(rows, keys, order, rank=count_before()).withColumn("rank", F.expr("rank + 1"))
 
 
-def with_standing(rows: DataFrame, keys: Sequence[str], **scores: Sequence[str]) -> DataFrame:
+def with_standing(rows: DataFrame, keys: Sequence[str], /, **scores: Sequence[str]) -> DataFrame:
     """Place each row among its group by one or more lists of score columns, greatest first.
 
     Adds ``group_size`` and, for each list, a struct that counts the rows ``ahead`` of this one and

@@ -48,7 +48,7 @@ def max_before(value: str | Column) -> Fold:
     return Fold(value, F.max, F.greatest)
 
 
-def scan_groups(rows: DataFrame, keys: Sequence[str], order: Order, **folds: Fold) -> DataFrame:
+def scan_groups(rows: DataFrame, keys: Sequence[str], order: Order, /, **folds: Fold) -> DataFrame:
     """Add a column per fold, for groups that are mostly small. Reads the rows more than once."""
     ordinary, crowded = split_by_size(rows, keys, WINDOW_LIMIT.get(rows.sparkSession))
     earlier = _earlier_rows(keys, order)
@@ -60,14 +60,14 @@ def scan_groups(rows: DataFrame, keys: Sequence[str], order: Order, **folds: Fol
     return scanned.unionByName(scan_large_groups(crowded.drop("group_size"), keys, order, **folds))
 
 
-def scan_large_groups(rows: DataFrame, keys: Sequence[str], order: Order, **folds: Fold) -> DataFrame:
+def scan_large_groups(rows: DataFrame, keys: Sequence[str], order: Order, /, **folds: Fold) -> DataFrame:
     """Add a column per fold, for groups that grow with the data or, without keys, the whole table."""
     # Range boundaries come from a sample, so they are pinned before two branches rely on them.
     blocks = pin(rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id()))
     return scan_blocks(blocks, keys, "_block", order, **folds).drop("_block")
 
 
-def scan_blocks(rows: DataFrame, keys: Sequence[str], block: str, order: Order, **folds: Fold) -> DataFrame:
+def scan_blocks(rows: DataFrame, keys: Sequence[str], block: str, order: Order, /, **folds: Fold) -> DataFrame:
     """Add a column per fold, for rows that are ordered by ``block`` first and ``order`` within it."""
     totals = rows.groupBy(*keys, block).agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
     earlier_blocks = _earlier_rows(keys, [block])

@@ -28,6 +28,8 @@ def similar_pairs(rows: DataFrame, keys: Sequence[str], member: str, text: str,
     equal = pairs_within(rows, [*keys, "text"], "member").selectExpr(
         *keys, "a.member AS member_a", "b.member AS member_b", "0 AS edits"
     )
+    if max_edits == 0:
+        return equal
     close = _close_texts(rows.drop("member").distinct(), keys, max_edits)
     for side in ("shorter", "longer"):
         close = close.join(rows.withColumnsRenamed({"text": side, "member": f"{side}_member"}), [*keys, side])

@@ -114,7 +114,8 @@ def _read_layout(
         return stand_ins.get(name, F.lit(None)).cast(kind).alias(name)
 
     cells = ", ".join(f"cell_{index} string" for index in range(len(header)))
-    raw = spark.read.schema(cells).options(multiLine=multiline, **_DIALECT).csv(paths)
+    not_patterns = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+    raw = spark.read.schema(cells).options(multiLine=multiline, **_DIALECT).csv(not_patterns)
     return raw.select(*(column(name, kind) for name, kind in SCHEMAS[table].items()))
 
 

@@ -21,6 +21,9 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system(path).exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        return self.exists(path) and self._system(path).getFileStatus(self._path(path)).isDirectory()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
         if not self.exists(folder):

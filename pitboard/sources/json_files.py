@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitboard.sources.files import Files
@@ -21,6 +21,8 @@ def write_document(lines: DataFrame, order: Sequence[str], path: str) -> None:
     The cluster sorts and writes the lines as parts, which are then joined end to end.
     """
     files = Files(lines.sparkSession)
+    if files.is_folder(path):
+        raise IsADirectoryError(f"{path} is a folder, but the document is one file")
     with files.temporary_folder(files.parent(path)) as staging:
         parts = f"{staging}/parts"
         lines.orderBy(*order).select("line").write.text(parts, compression="none")
@@ -38,6 +40,12 @@ def write_documents(lines: DataFrame, key: str, order: Sequence[str], path: str,
     in_order.write.mode("overwrite").options(**options).partitionBy(key).text(path, compression="none")
 
 
+def read_documents(spark: SparkSession, key: str, path: str) -> DataFrame:
+    """The lines that ``write_documents`` wrote, as ``value``, with their document's whole-number key."""
+    lines = spark.read.text(path)
+    return lines.withColumn(key, (F.col(key) if key in lines.columns else F.lit(None)).cast("bigint"))
+
+
 def json_leaves(values: DataFrame, depth: int) -> DataFrame:
     """One row per leaf of the ``json`` texts, which lie at ``path`` and nest at most ``depth`` deep.
 

@@ -54,7 +54,7 @@ def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 
 
 def measured(
-    keep: Callable[[DataFrame], DataFrame], rows: DataFrame, **metrics: Column
+    keep: Callable[[DataFrame], DataFrame], rows: DataFrame, /, **metrics: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Keep rows with ``pin`` or ``stage``, and take aggregates of them in the same pass."""
     observation = Observation()

@@ -1,5 +1,6 @@
 """Folders of tables that both Spark and DuckDB can read."""
 
+import json
 from collections.abc import Iterable
 from dataclasses import dataclass
 from pathlib import Path
@@ -40,8 +41,24 @@ def write_tables(folder: Path, **tables: list[Row]) -> str:
     return str(folder)
 
 
-def rows_of(frame: DataFrame) -> list[Row]:
-    return frame.toArrow().to_pylist()
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """Tuples as a DataFrame of several partitions, for a schema like ``id int, name string``."""
+    fields = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(",")))
+    table = pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
+    return spark.createDataFrame(table).repartition(3)
+
+
+def rows_of(rows: DataFrame) -> list[Row]:
+    return rows.toArrow().to_pylist()
+
+
+def read_series_documents(output_dir: Path) -> dict[int, Any]:
+    """The published documents by series. Each series must have exactly one file."""
+    documents = {}
+    for folder in output_dir.glob("series_dashboards/series_id=*"):
+        (file,) = folder.glob("part-*")
+        documents[int(folder.name.partition("=")[2])] = json.loads(file.read_text("utf-8"))
+    return documents
 
 
 @dataclass(frozen=True)
