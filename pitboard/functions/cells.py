@@ -14,12 +14,12 @@ _DURATION = r"[0-9]{1,2}(?::[0-5][0-9]){0,2}\.[0-9]{3}\z"
 
 def has_marker(cell: str) -> Column:
     """Whether the missing-value marker occurs anywhere in the cell."""
-    return F.contains(cell, F.lit(MISSING_MARKER))
+    return F.expr(f"contains(`{cell}`, r'{MISSING_MARKER}')")
 
 
 def unmarked(cell: str) -> Column:
     """The cell as it is, or null if it holds the missing-value marker."""
-    return F.when(~has_marker(cell), F.col(cell))
+    return F.expr(f"if(contains(`{cell}`, r'{MISSING_MARKER}'), NULL, `{cell}`)")
 
 
 def without_markers(rows: DataFrame) -> DataFrame:
@@ -29,8 +29,14 @@ def without_markers(rows: DataFrame) -> DataFrame:
 
 def number(cell: str) -> Column:
     """The finite decimal number that the whole cell spells, outer spaces aside."""
-    value = F.col(cell).try_cast("double")
-    return F.when(F.rlike(cell, F.lit(_NUMBER)), F.when(F.abs(value) < float("inf"), value))
+    text = f"`{cell}`"
+    value = f"try_cast({text} AS double)"
+    # Nearly every cell is a few digits or the marker, and telling so is far cheaper than the pattern.
+    return F.expr(f"""CASE
+        WHEN {text} IN ('', r'{MISSING_MARKER}') THEN NULL
+        WHEN octet_length({text}) < 10 AND btrim({text}, '0123456789') = '' THEN double(try_cast({text} AS int))
+        WHEN {text} RLIKE r'{_NUMBER}' THEN if(abs({value}) < double('Infinity'), {value}, NULL)
+    END""")
 
 
 def number_or_zero(cell: str) -> Column:
@@ -45,20 +51,21 @@ def is_whole(value: Column) -> Column:
 
 def iso_date(cell: str) -> Column:
     """The calendar date that the cell spells as exactly ``yyyy-MM-dd``."""
-    return F.when(F.rlike(cell, F.lit(_ISO_DATE)), F.col(cell).try_cast("date"))
+    return F.expr(f"if(`{cell}` RLIKE r'{_ISO_DATE}', try_cast(`{cell}` AS date), NULL)")
 
 
 def duration_ms(cell: str) -> Column:
     """The milliseconds in ``s.mmm``, ``m:ss.mmm`` or ``h:mm:ss.mmm``."""
-    return F.when(F.rlike(cell, F.lit(r"\A" + _DURATION)), _clock_ms(cell))
+    return _clock_ms(cell, r"\A" + _DURATION)
 
 
 def gap_ms(cell: str) -> Column:
     """The milliseconds in a gap to the winner: a plus sign followed by a duration."""
-    return F.when(F.rlike(cell, F.lit(r"\A\+" + _DURATION)), _clock_ms(cell))
+    return _clock_ms(cell, r"\A\+" + _DURATION)
 
 
-def _clock_ms(cell: str) -> Column:
+def _clock_ms(cell: str, pattern: str) -> Column:
     # All fields but the first have a fixed width, so the bare digits read as hhmmssmmm.
-    digits = f"try_cast(translate(`{cell}`, '+:.', '') AS bigint)"
-    return F.expr(f"{digits} % 100000 + {digits} DIV 100000 % 100 * 60000 + {digits} DIV 10000000 * 3600000")
+    digits = f"try_cast(replace(replace(`{cell}`, ':'), '.') AS bigint)"
+    total = f"{digits} % 100000 + {digits} DIV 100000 % 100 * 60000 + {digits} DIV 10000000 * 3600000"
+    return F.expr(f"if(`{cell}` RLIKE r'{pattern}', {total}, NULL)")

@@ -33,12 +33,12 @@ class TrackRecord(NamedTuple):
 
 
 _PODIUM_RECORDS = {
-    "driver_form": TrackRecord([*SEASON, "driver_id"], "round", 3),
-    "team_form": TrackRecord([*SEASON, "constructor_id"], "round", 5),
+    "driver_form": TrackRecord(["driver_id", *SEASON], "round", 3),
+    "team_form": TrackRecord(["constructor_id", *SEASON], "round", 5),
     "driver_history": TrackRecord(["driver_id"], "year", 10),
 }
 _RETIREMENT_RECORDS = {
-    "team_form": TrackRecord([*SEASON, "constructor_id"], "round", 30),
+    "team_form": TrackRecord(["constructor_id", *SEASON], "round", 30),
     "team_history": TrackRecord(["constructor_id"], "year", 30),
     "driver_history": TrackRecord(["driver_id"], "year", 60),
     "circuit_history": TrackRecord(["circuit_id"], "year", 100),

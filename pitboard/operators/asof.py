@@ -14,7 +14,7 @@ def as_of(snapshots: DataFrame, axis: DataFrame, keys: Sequence[str], entity: st
     An entity is absent before its first snapshot, and nothing crosses from one group to another.
     """
     source = f"source_{step}"
-    until = F.lead(step).over(Window.partitionBy(*keys, entity).orderBy(step))
+    until = F.lead(step).over(Window.partitionBy(entity, *keys).orderBy(step))
     spans = snapshots.withColumn("_until", until).withColumnRenamed(step, source)
     holds = f"{step} >= {source} AND (_until IS NULL OR {step} < _until)"
     return spans.join(axis, list(keys)).where(holds).drop("_until")

@@ -14,7 +14,8 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFra
     """The first ``k`` rows of each group, or of the whole table without keys, numbered in ``rank``.
 
     Every input task keeps only its own first ``k`` per group before the shuffle, as long as ``k``
-    is within ``spark.sql.optimizer.windowGroupLimitThreshold`` (1000 unless set).
+    is within ``spark.sql.optimizer.windowGroupLimitThreshold`` (1000 unless set). Sorting is
+    fastest with the key that has the most values first.
     """
     candidates = rows if keys else rows.orderBy(*order).limit(k)
     ranked = candidates.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))

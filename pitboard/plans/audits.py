@@ -60,7 +60,7 @@ def final_standing_conflicts(spark: SparkSession, data_dir: str, scope: Scope =
     """Driver seasons whose final standing by race id, which the charts show, is not the last by round."""
     data = Championship.read(spark, data_dir, scope)
     latest_race = "race_id, ~driver_standing_id AS filed_earlier, points"
-    picks = data.in_scope("driver_standings").groupBy("year", "driver_id").agg(
+    picks = data.in_scope("driver_standings").groupBy("driver_id", "year").agg(
         F.expr(f"max(struct({latest_race})) AS by_id"), F.expr(f"max(struct(round, {latest_race})) AS by_round")
     )
     return data.of_age(picks.where("by_id.race_id != by_round.race_id")).selectExpr(
@@ -132,7 +132,7 @@ def standings_reconciliation(spark: SparkSession, data_dir: str, tolerance: floa
         F.expr("max_by(points, driver_standing_id) AS published_points"),
         F.expr("max_by(wins, driver_standing_id) AS published_wins"),
     )
-    to_date = Window.partitionBy(*SEASON, "driver_id").orderBy("round", "race_id")
+    to_date = Window.partitionBy("driver_id", *SEASON).orderBy("round", "race_id")
     to_date = to_date.rowsBetween(Window.unboundedPreceding, 0)
     compared = ledger.join(data.races, "race_id").select(
         *ENTRY,

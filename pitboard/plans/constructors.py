@@ -52,7 +52,7 @@ def team_seasons(data: Championship, by: Sequence[str] = POOLED, with_history: b
     final = [F.max_by(name, "round").alias(name) for name in ("round", "constructor_standing_id", "position", "points")]
     if with_history:
         final.append(F.expr("collect_list(struct(round, position, points)) AS history"))
-    finals = pin(round_standings(data, by).groupBy(*season, "constructor_id").agg(*final))
+    finals = pin(round_standings(data, by).groupBy("constructor_id", *season).agg(*final))
     return finals.join(finals.groupBy(season).agg(F.expr("count(position) > 0 AS by_position")), season)
 
 

@@ -20,7 +20,7 @@ def season_finals(standings: DataFrame, by: Sequence[str] = POOLED) -> DataFrame
 
     Race ids are not always in calendar order; ``final_standing_conflicts`` lists where that matters.
     """
-    return first_per_group(standings, [*by, "year", "driver_id"], [F.desc("race_id"), "driver_standing_id"])
+    return first_per_group(standings, ["driver_id", "year", *by], [F.desc("race_id"), "driver_standing_id"])
 
 
 def final_standings(data: Championship, by: Sequence[str] = POOLED) -> DataFrame:
@@ -103,7 +103,7 @@ def race_podium_lists(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT
 def series_driver_rank_history(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Bump-chart data: round-by-round rank and movement of each championship season's final top drivers."""
     data = Championship.read(spark, data_dir, scope)
-    campaign = [*SEASON, "driver_id"]
+    campaign = ["driver_id", *SEASON]
     standings = data.in_scope("driver_standings").select(*campaign, "round", "driver_standing_id", "points")
     histories = earliest_version(standings, [*campaign, "round"], "driver_standing_id").groupBy(campaign).agg(
         F.expr("max_by(points, round) AS final_points"), F.expr("collect_list(struct(round, points)) AS history")

@@ -40,7 +40,7 @@ def _progress(data: Championship) -> _Progress:
     races = scan_groups(held, SEASON, last_first, step=count_before(), points_left=sum_before("top_points"))
     lengths = held.groupBy(SEASON).agg(F.expr("count(*) AS steps"))
 
-    in_order = Window.partitionBy(*SEASON, "driver_id").orderBy(F.desc("step"))
+    in_order = Window.partitionBy("driver_id", *SEASON).orderBy(F.desc("step"))
     totals = entries.join(races, "race_id").select(
         *SEASON,
         "driver_id",
