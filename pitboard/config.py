@@ -48,8 +48,20 @@ class Setting:
         return value
 
 
-# Neither limit changes a result: larger groups take a route that spreads them over many tasks.
-# The largest group that one task sorts and scans.
+# None of these changes a result, only the route to it.
+# The most rows of a group that one task sorts and scans. Larger groups are cut into ranges.
 WINDOW_LIMIT = Setting("spark.pitboard.windowLimit", 20_000)
-# The largest group whose members one task compares with each other.
+# The most members of a group that one task compares with each other.
 PAIR_LIMIT = Setting("spark.pitboard.pairLimit", 64)
+# The most rows, of a few numbers each, that an iterative job broadcasts instead of shuffling.
+BROADCAST_LIMIT = Setting("spark.pitboard.broadcastLimit", 200_000)
+# The bytes of each feed that a live job takes in per batch, which bounds what a hot key can send to one task.
+BATCH_BYTES = Setting("spark.pitboard.batchBytes", 4 << 30)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions.
+
+    Naming it in a repartition keeps Spark from merging tasks whose input is small but whose work is not.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,7 +1,5 @@
 """Folding long rows into the lists and maps of a document. Meant for groups of bounded size."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,13 +17,3 @@ def sorted_map(key: str | Column, value: str | Column) -> Column:
 def pick_fields(records: Column, *fields: str) -> Column:
     """A list of records cut down to some of their fields, in the given order."""
     return F.transform(records, lambda record: F.struct(*(record[field].alias(field) for field in fields)))
-
-
-def tabulate(keys: Column, value_of: Callable[[Column], Column]) -> Column:
-    """A map with an entry for each of the keys, in their order."""
-    return F.map_from_arrays(keys, F.transform(keys, value_of))
-
-
-def records_with(records: Column, field: str, value: Column) -> Column:
-    """The records of a list whose field has the value."""
-    return F.filter(records, lambda record: record[field] == value)

@@ -7,9 +7,9 @@ from pitboard.jobs.ingest import export_csv
 from pitboard.plans.championship import PER_SERIES, POOLED, Championship
 from pitboard.plans.document import LINE_ORDER, document_leaves, document_lines, document_summaries
 from pitboard.plans.drivers import driver_totals, race_leaderboards
-from pitboard.sources.csv_files import read_csv
+from pitboard.sources.csv_files import read_csv, require_unique_ids
 from pitboard.sources.json_files import read_documents, store_records, write_document, write_documents
-from pitboard.sources.schemas import DASHBOARD_INPUTS
+from pitboard.sources.schemas import DASHBOARD_FACTS, DASHBOARD_INPUTS
 from pitboard.sources.workspace import concurrently, scratch_folder, stage
 
 
@@ -26,10 +26,16 @@ def build_dashboard(
     The file appears only when it is complete, so a stopped run leaves the earlier one in place.
     """
     scope = Scope(first_year, last_year, min_age)
-    inputs = [read_csv(spark, csv_dir, table).select(*columns) for table, columns in DASHBOARD_INPUTS.items()]
-    # Several sections read each input, and parsing CSV is the costly part, so it is done once.
-    tables = dict(zip(DASHBOARD_INPUTS, concurrently(spark, stage, inputs), strict=True))
-    publish_dashboard(Championship(tables, scope), output_path)
+    inputs = concurrently(spark, lambda table: read_csv(spark, csv_dir, table), DASHBOARD_INPUTS)
+
+    def parse(table: str) -> DataFrame:
+        # Several sections read each input, and parsing CSV is the costly part, so it is done once.
+        rows = stage(inputs[table].select(*DASHBOARD_INPUTS[table]))
+        if table not in DASHBOARD_FACTS:
+            require_unique_ids(rows, table)
+        return rows
+
+    publish_dashboard(Championship(concurrently(spark, parse, inputs), scope), output_path)
 
 
 def publish_dashboard(data: Championship, output_path: str) -> None:

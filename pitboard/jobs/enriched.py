@@ -9,6 +9,8 @@ from pitboard.sources.workspace import scratch_folder
 
 
 def _store_by_year(rows: DataFrame, output_dir: str | None, table: str) -> DataFrame:
+    # Rebalancing gives a year few files, yet spreads a large one over many tasks.
+    rows = rows.hint("rebalance", "year")
     return store_table(rows, output_dir or scratch_folder(rows.sparkSession), table, partition_by=["year"])
 
 

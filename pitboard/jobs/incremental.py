@@ -36,7 +36,7 @@ class CountryStatistics:
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         schema = "year int, iso3 string, points double, wins bigint, drivers bigint, podiums bigint, refreshed boolean"
-        self.table = VersionedTable(spark, f"{output_dir}/country_statistics", schema, F.col("year"))
+        self.table = VersionedTable(spark, f"{output_dir}/country_statistics", schema, "year")
 
     def build(self, data: Championship) -> None:
         """Compute every season, in place of whatever was stored."""

@@ -32,9 +32,8 @@ def load_csv(spark: SparkSession, csv_dir: str, output_dir: str, multiline: bool
     they are. Every header is checked before anything is written.
     """
     names = [table for table in SCHEMAS if table in DASHBOARD_INPUTS or find_csv(spark, csv_dir, table)]
-    loaded = {table: read_csv(spark, csv_dir, table, multiline) for table in names}
-    stored = concurrently(spark, lambda table: store_table(loaded[table], output_dir, table), names)
-    return dict(zip(names, stored, strict=True))
+    loaded = concurrently(spark, lambda table: read_csv(spark, csv_dir, table, multiline), names)
+    return concurrently(spark, lambda table: store_table(loaded[table], output_dir, table), names)
 
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -8,38 +8,49 @@ from pitboard.functions.cells import MISSING_MARKER, is_whole, number
 from pitboard.functions.rules import is_of_age
 from pitboard.plans.championship import ENTRY, Championship
 from pitboard.sources.tables import store_table
-from pitboard.sources.workspace import scratch_folder
+from pitboard.sources.workspace import scratch_folder, stage
+
+# Why a result is set aside, in the order in which reasons are listed.
+REASONS = (
+    "unknown_race",
+    "unknown_driver",
+    "unknown_constructor",
+    "under_age",
+    "bad_position",
+    "bad_points",
+    "repeated",
+    "superseded",
+)
 
 
 def find_faults(data: Championship) -> DataFrame:
     """Each ``result_id`` that breaks a rule, with its ``copies`` and the ``reasons``."""
-    position = number("position")
-    raw = data.tables["race_results"]
-    results = raw.groupBy(
-        "result_id",
-        *ENTRY,
-        "constructor_id",
-        _is_bad("position", is_whole(position) & (position >= 1)).alias("bad_position"),
-        _is_bad("points", number("points").isNotNull()).alias("bad_points"),
-    ).agg(F.expr("count(*) AS copies"))
-    checked = (
-        results.join(raw.groupBy(ENTRY).agg(F.expr("max(result_id) AS latest_id")), ENTRY)
+    raw, position = data.tables["race_results"], number("position")
+    refiled = raw.groupBy(ENTRY).agg(F.expr("max(result_id) AS latest_id"), F.expr("count(*) AS filings"))
+    cell_faults = {
+        "bad_position": _is_bad("position", is_whole(position) & (position >= 1)),
+        "bad_points": _is_bad("points", number("points").isNotNull()),
+    }
+    joined = (
+        raw.withColumns(cell_faults)
+        .join(stage(refiled.where("filings > 1")), ENTRY, "left")
         .join(data.races.select("race_id", "year"), "race_id", "left")
         .join(data.drivers.selectExpr("driver_id", "birth_year", "true AS known_driver"), "driver_id", "left")
         .join(data.teams.selectExpr("constructor_id", "true AS known_team"), "constructor_id", "left")
     )
-    rules = {
+    faults = {
         "unknown_race": F.isnull("year"),
         "unknown_driver": F.isnull("known_driver"),
         "unknown_constructor": F.isnull("known_team"),
         "under_age": ~is_of_age(data.scope.min_age),
-        "bad_position": F.col("bad_position"),
-        "bad_points": F.col("bad_points"),
-        "repeated": F.expr("copies > 1"),
         "superseded": F.expr("result_id < latest_id"),
     }
-    reasons = F.array_compact(F.array(*(F.when(broken, reason) for reason, broken in rules.items())))
-    return checked.where(F.greatest(*rules.values())).select("result_id", "copies", reasons.alias("reasons"))
+    flags = [*cell_faults, *faults]
+    # Copies share their race and driver, so only the few suspect rows have to be counted by id.
+    suspects = joined.withColumns(faults).where(" OR ".join([*flags, "filings > 1"]))
+    counted = suspects.groupBy("result_id", *flags).agg(F.expr("count(*) AS copies"), F.expr("count(*) > 1 AS repeated"))
+    reasons = F.array_compact(F.array(*(F.when(F.col(reason), reason) for reason in REASONS)))
+    return counted.where(" OR ".join(REASONS)).select("result_id", "copies", reasons.alias("reasons"))
 
 
 def _is_bad(cell: str, readable: Column) -> Column:
@@ -55,7 +66,7 @@ def results_validation(
     One write fills both, so every row lands in exactly one.
     """
     data = Championship.read(spark, data_dir, scope)
-    judged = data.tables["race_results"].join(find_faults(data), "result_id", "left")
+    judged = data.tables["race_results"].join(stage(find_faults(data)), "result_id", "left")
     judged = judged.withColumn("verdict", F.expr("if(reasons IS NULL, 'passed', 'review')"))
     stored = store_table(judged, output_dir or scratch_folder(spark), "validated_results", partition_by=["verdict"])
     return stored.where("verdict = 'review'").select("result_id", *ENTRY, "copies", "reasons").distinct()

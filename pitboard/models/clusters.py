@@ -1,23 +1,26 @@
 """Grouping drivers into career types."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitboard.models.linear import as_vector
 from pitboard.plans.careers import finishing_rates
 from pitboard.plans.championship import Championship
-from pitboard.sources.workspace import concurrently, measured, pin
+from pitboard.sources.workspace import measured, pin
 
 _TRAITS = ("win_rate", "podium_rate", "unclassified_rate", "ln(entries)")
-# K-means can settle in a poor optimum, so it starts from several seeds and the tightest fit is kept.
-_SEEDS = (1, 2, 3)
 # A trait that varies less than this is constant but for rounding.
 _MIN_SPREAD = 1e-12
 
 
-def driver_career_clusters(spark: SparkSession, data_dir: str, clusters: int = 5, min_entries: int = 10) -> DataFrame:
-    """Sort drivers with enough entries into career types by wins, podiums, finishing record and experience."""
+def driver_career_clusters(
+    spark: SparkSession, data_dir: str, clusters: int = 5, min_entries: int = 10, seed: int = 1
+) -> DataFrame:
+    """Sort drivers with enough entries into career types by wins, podiums, finishing record and experience.
+
+    The types are k-means clusters of those four traits, standardised so that each weighs the same.
+    """
     entries = Championship.read(spark, data_dir).entries()
     careers = entries.groupBy("driver_id").agg(F.expr("count(*) AS entries"), *finishing_rates())
     careers, traits = measured(
@@ -34,9 +37,5 @@ def driver_career_clusters(spark: SparkSession, data_dir: str, clusters: int = 5
     if not standardised:
         return careers.withColumn("cluster", F.lit(0))
     points = careers.select("*", as_vector(standardised))
-
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster").fit(points)
-
-    tightest = min(concurrently(spark, fit, _SEEDS), key=lambda model: model.summary.trainingCost)
-    return tightest.transform(points).drop("features")
+    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster").fit(points)
+    return model.transform(points).drop("features")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pitboard.config import PAIR_LIMIT
 from pitboard.models.finishes import compared_finishes
 from pitboard.operators.combine import union_all
+from pitboard.operators.skew import broadcast_if_few
 from pitboard.plans.championship import ENTRY, Championship
-from pitboard.sources.workspace import pin, stage
+from pitboard.sources.workspace import measured, pin, stage
 
 START_RATING = 1500
 # The most that one race can change a rating by.
@@ -31,20 +32,21 @@ def driver_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     # Counting the draw with oneself, in both the score and the expectation, changes nothing.
     finishes = compared_finishes(Championship.read(spark, data_dir), "year")
-    finishes = stage(finishes.selectExpr("year", *ENTRY, "field", "field - ahead - level / 2 AS score"), ["year"])
+    finishes = finishes.selectExpr("year", *ENTRY, "field", "field - ahead - level / 2 AS score")
+    finishes = stage(finishes.hint("rebalance", "year"), partition_by=["year"])
     largest_fields = dict(finishes.groupBy("year").agg(F.max("field")).collect())
 
-    ratings = finishes.selectExpr("year", "driver_id", "0L AS races", "0D AS rating").limit(0)
+    ratings, rated_drivers = finishes.selectExpr("year", "driver_id", "0L AS races", "0D AS rating").limit(0), 0
     history = [ratings]
     for year in sorted(largest_fields):
-        rated = finishes.where(f"year = {year}").join(ratings.select("driver_id", "rating"), "driver_id", "left")
-        changes = _rating_changes(rated.fillna({"rating": START_RATING}), largest_fields[year])
+        at_start = broadcast_if_few(ratings.select("driver_id", "rating"), rated_drivers)
+        rated = finishes.where(f"year = {year}").join(at_start, "driver_id", "left").fillna({"rating": START_RATING})
         carried = ratings.selectExpr("driver_id", "0 AS races", f"rating - {START_RATING} AS change")
-        ratings = pin(
-            changes.unionByName(carried)
-            .groupBy("driver_id")
-            .agg(F.expr("sum(races) AS races"), F.expr(f"{START_RATING} + sum(change) AS rating"))
+        at_end = _rating_changes(rated, largest_fields[year]).unionByName(carried).groupBy("driver_id").agg(
+            F.expr("sum(races) AS races"), F.expr(f"{START_RATING} + sum(change) AS rating")
         )
+        ratings, counted = measured(pin, at_end, drivers=F.count("*"))
+        rated_drivers = counted["drivers"]
         history.append(ratings.where("races > 0").withColumn("year", F.lit(year)))
     return union_all(history)
 

@@ -34,8 +34,8 @@ class TrackRecord(NamedTuple):
 
 _PODIUM_RECORDS = {
     "driver_form": TrackRecord(["driver_id", *SEASON], "round", 3),
-    "team_form": TrackRecord(["constructor_id", *SEASON], "round", 5),
     "driver_history": TrackRecord(["driver_id"], "year", 10),
+    "team_history": TrackRecord(["constructor_id"], "year", 20),
 }
 _RETIREMENT_RECORDS = {
     "team_form": TrackRecord(["constructor_id", *SEASON], "round", 30),
@@ -48,7 +48,7 @@ _RETIREMENT_RECORDS = {
 def podium_probability_model(
     spark: SparkSession, data_dir: str, last_training_year: int = LAST_TRAINING_YEAR
 ) -> DataFrame:
-    """Each recent starter's chance of a podium, from the grid and from driver and team form."""
+    """Each recent starter's chance of a podium, from the grid, their form, and their and their team's record."""
     entries = Championship.read(spark, data_dir).entries(outcome=is_podium())
     return predict_outcomes(entries, _PODIUM_RECORDS, last_training_year).toDF(*ENTRY, "podium", "probability")
 

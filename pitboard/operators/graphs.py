@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pitboard.config import PAIR_LIMIT
 from pitboard.operators.combine import union_all
 from pitboard.operators.pairs import pairs_of_small_groups
-from pitboard.operators.skew import split_by_size
+from pitboard.operators.skew import broadcast_if_few, split_by_size
 from pitboard.sources.workspace import measured, pin, stage
 
 # A long search folds its finished layers into one table this often, to keep its plan small.
@@ -57,11 +57,13 @@ class GroupGraph:
 
         Ties go to the smallest ``source``. Both are null for a node that reaches none.
         """
-        frontier = pin(sources.toDF("node").distinct().selectExpr("node", "0 AS hops", "node AS source"))
+        start = sources.toDF("node").distinct().selectExpr("node", "0 AS hops", "node AS source")
+        frontier, found = measured(pin, start, nodes=F.count("*"))
         layers = [frontier]
         for hops in count(1):
+            offers = self._spread(broadcast_if_few(frontier, found["nodes"])).withColumn("hops", F.lit(hops))
             # A neighbour of the frontier that is not new lies in one of the last two layers.
-            reached = union_all([*layers[-2:], self._spread(frontier).withColumn("hops", F.lit(hops))])
+            reached = union_all([*layers[-2:], offers])
             closest = reached.groupBy("node").agg(F.expr("min(hops) AS hops"), F.expr("min(source) AS source"))
             frontier, found = measured(pin, closest.where(f"hops = {hops}"), nodes=F.count("*"))
             if not found["nodes"]:
@@ -151,7 +153,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
     received, even = nodes.selectExpr("node", "0D AS received").limit(0), 1 / size
     for _ in range(iterations):
         passed = F.col("share") * damping * (F.zeroifnull("received") + even)
-        flows = shares.join(received, "node", "left").groupBy("target").agg(F.sum(passed))
+        flows = shares.join(broadcast_if_few(received, size), "node", "left").groupBy("target").agg(F.sum(passed))
         received, total = measured(pin, flows.toDF("node", "received"), passed=F.expr("zeroifnull(sum(received))"))
         even = (1 - total["passed"]) / size
     return nodes.join(received, "node", "left").withColumn("score", F.zeroifnull("received") + even).drop("received")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitboard.config import PAIR_LIMIT
+from pitboard.config import PAIR_LIMIT, shuffle_partitions
 from pitboard.operators.skew import split_by_size
 
 
@@ -25,11 +25,9 @@ def pairs_within(rows: DataFrame, keys: Sequence[str], member: str) -> DataFrame
     bands = f"ceil(group_size / {limit})"
     own, every = F.expr(f"pmod(xxhash64({member}), {bands})"), F.expr(f"explode(sequence(0, {bands} - 1))")
     tile = [*keys, "_row", "_column"]
-    # A fixed number of partitions keeps Spark from merging tiles whose input is small but whose output is not.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     left = crowded.select(*keys, record.alias("a"), own.alias("_row"), every.alias("_column"))
     right = crowded.select(*keys, record.alias("b"), every.alias("_row"), own.alias("_column"))
-    tiled = left.repartition(tasks, *tile).join(right.hint("shuffle_hash"), tile)
+    tiled = left.repartition(shuffle_partitions(rows.sparkSession), *tile).join(right.hint("shuffle_hash"), tile)
     return pairs.unionByName(tiled.where(f"a.{member} < b.{member}").drop("_row", "_column"))
 
 

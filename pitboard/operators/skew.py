@@ -1,4 +1,4 @@
-"""Telling the groups that fit one task from those that do not."""
+"""Choosing a route by measured size: what fits one task, and what has to be spread out."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitboard.config import BROADCAST_LIMIT
 from pitboard.sources.workspace import stage
 
 
@@ -27,3 +28,11 @@ def split_by_size(rows: DataFrame, keys: Sequence[str], limit: int) -> SizeSplit
         return SizeSplit(rows, None)
     crowds = stage(crowds)
     return SizeSplit(rows.join(crowds, list(keys), "left_anti"), rows.join(crowds, list(keys)))
+
+
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Mark narrow rows for broadcast if their measured count is small; otherwise they are shuffled.
+
+    Spark does not know the size of a checkpoint, and would shuffle both sides of a join to find out.
+    """
+    return F.broadcast(rows) if count <= BROADCAST_LIMIT.get(rows.sparkSession) else rows

@@ -16,10 +16,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitboard.functions.nesting import pick_fields, records_with, sorted_records, tabulate
+from pitboard.functions.nesting import pick_fields, sorted_records
 from pitboard.operators.combine import union_all
 from pitboard.operators.ranking import top_k
-from pitboard.operators.scans import count_before, max_before, scan_blocks
+from pitboard.operators.scans import count_before, scan_blocks
+from pitboard.plans.calendars import recent_races
 from pitboard.plans.championship import POOLED, Championship
 from pitboard.plans.constructors import best_teams, rank_history
 from pitboard.plans.countries import METRICS, country_tallies, season_metrics, top_scorers, total_metrics
@@ -32,37 +33,71 @@ LINE_ORDER = ("part", "year", "round", "race_id")
 
 _HEAD, _RACES, _TAIL = range(3)
 _KEEP_NULLS = {"ignoreNullFields": "false"}
-# Metrics that leave a country out rather than list it with zero.
-_SPARSE_METRICS = ("wins", "podiums")
 # How deep the value of any one line nests.
 _LINE_DEPTH = 4
+# How the head ends.
+_OPEN_ANIMATION = ',"animation_data":{'
+
+
+def _map_layers(countries: str) -> str:
+    """SQL for the map's four layers. A country without wins or podiums is absent from those layers."""
+    points, wins, drivers, podiums = (f"map_from_arrays({countries}.iso3, {countries}.{name})" for name in METRICS)
+    return f"""struct(
+        {points} AS points, map_filter({wins}, (code, count) -> count > 0) AS wins,
+        {drivers} AS drivers, map_filter({podiums}, (code, count) -> count > 0) AS podiums)"""
+
+
+def _per_season(section: str, value: str) -> str:
+    """SQL for a map from every season, even one without rows, to a value made from its ``records``."""
+    by_season = f"transform(seasons, season -> filter({section}, record -> record.year = season.year))"
+    return f"map_from_arrays(seasons.year, transform({by_season}, records -> {value}))"
+
+
+# The head's keys, as SQL over the sorted lists of records that the sections below give.
+_BOUNDED_KEYS = {
+    "years": "seasons.year",
+    "top_drivers": "drivers.driver",
+    "driver_points_season": (
+        "map_from_arrays(drivers.driver, transform(drivers.finals, s -> map_from_arrays(s.year, s.points)))"
+    ),
+    "top_constructors": "teams.constructor",
+    "constructor_wins": "map_from_arrays(teams.constructor, transform(teams.wins_by_year, s -> map_from_entries(s)))",
+    "choropleth_data": _per_season("country_seasons", _map_layers("records")),
+    "choropleth_total": _map_layers("country_totals"),
+    "choropleth_top_driver": "map_from_entries(top_scorers)",
+    "bump_data": _per_season("bumps", "transform(records, record -> record.shown)"),
+    "bump_years": "seasons.year",
+    "anim_years": "filter(seasons, season -> season.is_recent).year",
+}
 
 
 def document_lines(data: Championship, by: Sequence[str] = POOLED) -> DataFrame:
     """The ``line`` texts of the one pooled document, or of a document per value of ``by``."""
-    builders = (_seasons, _driver_section, _team_section, _country_sections, _bump_section)
-    seasons, *sections = concurrently(data.calendar.sparkSession, lambda build: build(data, by), builders)
-    calendar = seasons.select(*by, F.struct("year", "is_recent").alias("seasons"))
-    return union_all([_head_and_tail(union_all([calendar, *sections]), by), _race_lines(data, seasons, by)])
+    builders = (_race_lines, _bump_section, _country_sections, _driver_section, _team_section, _calendar_section)
+    races, *sections = concurrently(data.calendar.sparkSession, lambda build: pin(build(data, by)), builders).values()
+    return union_all([_head_and_tail(union_all(sections), by), races])
 
 
 def _seasons(data: Championship, by: Sequence[str]) -> DataFrame:
+    """Each season with its first race, and whether it is animated."""
     years = data.calendar.groupBy(*by, "year").agg(F.expr("min(struct(round, race_id)).race_id AS opener_id"))
     latest_first = top_k(years, by, [F.desc("year")], data.scope.span)
-    is_oldest = F.lead("year").over(Window.partitionBy(*by).orderBy(F.desc("year"))).isNull()
-    rank, recent = F.col("rank"), data.scope.recent_seasons
-    return pin(latest_first.withColumns({"is_recent": rank <= recent, "opens_animation": (rank == recent) | is_oldest}))
+    return latest_first.withColumn("is_recent", F.col("rank") <= data.scope.recent_seasons)
+
+
+def _calendar_section(data: Championship, by: Sequence[str]) -> DataFrame:
+    return _seasons(data, by).selectExpr(*by, "struct(year, is_recent) AS seasons")
 
 
 def _driver_section(data: Championship, by: Sequence[str]) -> DataFrame:
     # The chart is keyed by name: namesakes share the best one's place and show the last one's points.
     names = best_drivers(data, by).where("driver IS NOT NULL").groupBy(*by, "driver")
-    record = F.expr("struct(min(rank) AS rank, driver, max_by(seasons, rank) AS seasons) AS drivers")
+    record = F.expr("struct(min(rank) AS rank, driver, max_by(seasons, rank) AS finals) AS drivers")
     return names.agg(record).drop("driver")
 
 
 def _team_section(data: Championship, by: Sequence[str]) -> DataFrame:
-    return best_teams(data, by).select(*by, F.struct("rank", "constructor", "wins_by_year").alias("teams"))
+    return best_teams(data, by).selectExpr(*by, "struct(rank, constructor, wins_by_year) AS teams")
 
 
 def _country_sections(data: Championship, by: Sequence[str]) -> DataFrame:
@@ -71,72 +106,42 @@ def _country_sections(data: Championship, by: Sequence[str]) -> DataFrame:
     return union_all([
         season_metrics(tallies, by).select(*by, F.struct("year", "iso3", *METRICS).alias("country_seasons")),
         total_metrics(tallies, by).select(*by, F.struct("iso3", *METRICS).alias("country_totals")),
-        top_scorers(tallies, by).select(*by, F.struct("iso3", F.struct("driver", "points")).alias("top_scorers")),
+        top_scorers(tallies, by).selectExpr(*by, "struct(iso3, struct(driver, points)) AS top_scorers"),
     ])
 
 
 def _bump_section(data: Championship, by: Sequence[str]) -> DataFrame:
-    return rank_history(data, by).select(*by, F.struct("year", "round", "rank", "constructor", "points").alias("bumps"))
+    record = "struct(year, round, rank, struct(constructor, round, rank, points) AS shown) AS bumps"
+    return rank_history(data, by).selectExpr(*by, record)
 
 
 def _head_and_tail(records: DataFrame, by: Sequence[str]) -> DataFrame:
     """``records`` has a struct column per section, of which each row fills one."""
-    sections = (F.sort_array(F.collect_list(name)).alias(name) for name in records.columns if name not in by)
-    head = F.regexp_replace(F.to_json(_bounded_keys(), _KEEP_NULLS), r"\}\z", ',"animation_data":{')
+    sections = (F.expr(f"sort_array(collect_list({name})) AS {name}") for name in records.columns if name not in by)
+    bounded = F.struct(*(F.expr(value).alias(key) for key, value in _BOUNDED_KEYS.items()))
+    head = F.regexp_replace(F.to_json(bounded, _KEEP_NULLS), r"\}\z", _OPEN_ANIMATION)
     tail = F.expr("if(size(seasons) > 0, ']}}', '}}')")
     ends = records.groupBy(*by).agg(*sections).select(*by, head.alias("head"), tail.alias("tail"))
     return ends.selectExpr(*by, f"stack(2, {_HEAD}, head, {_TAIL}, tail) AS (part, line)")
 
 
-def _bounded_keys() -> Column:
-    years = F.col("seasons.year")
-
-    def by_name_and_year(section: str, name: str, series: str, amount: str) -> Column:
-        values = F.transform(section, lambda row: F.map_from_arrays(row[series]["year"], row[series][amount]))
-        return F.map_from_arrays(f"{section}.{name}", values)
-
-    def of_year(section: str, year: Column) -> Column:
-        return records_with(F.col(section), "year", year)
-
-    bump_fields = ("constructor", "round", "rank", "points")
-    return F.struct(
-        years.alias("years"),
-        F.col("drivers.driver").alias("top_drivers"),
-        by_name_and_year("drivers", "driver", "seasons", "points").alias("driver_points_season"),
-        F.col("teams.constructor").alias("top_constructors"),
-        by_name_and_year("teams", "constructor", "wins_by_year", "wins").alias("constructor_wins"),
-        tabulate(years, lambda year: _metric_maps(of_year("country_seasons", year))).alias("choropleth_data"),
-        _metric_maps(F.col("country_totals")).alias("choropleth_total"),
-        F.map_from_entries("top_scorers").alias("choropleth_top_driver"),
-        tabulate(years, lambda year: pick_fields(of_year("bumps", year), *bump_fields)).alias("bump_data"),
-        years.alias("bump_years"),
-        F.expr("filter(seasons, season -> season.is_recent).year AS anim_years"),
-    )
-
-
-def _metric_maps(countries: Column) -> Column:
-    def by_country(metric: str) -> Column:
-        values = F.map_from_arrays(countries["iso3"], countries[metric])
-        return F.map_filter(values, lambda _, count: count > 0) if metric in _SPARSE_METRICS else values
-
-    return F.struct(*(by_country(metric).alias(metric) for metric in METRICS))
-
-
-def _race_lines(data: Championship, seasons: DataFrame, by: Sequence[str]) -> DataFrame:
-    races = data.calendar.join(seasons.where("is_recent"), [*by, "year"])
+def _race_lines(data: Championship, by: Sequence[str]) -> DataFrame:
     board = pick_fields(sorted_records("rank", "driver", "points", "wins"), "driver", "points", "wins")
-    boards = leaderboards(data, races).groupBy("race_id").agg(board.alias("standings"))
-    lead_in = F.expr("""if(race_id = opener_id, concat(if(opens_animation, '', '],'), '"', year, '":['), ',')""")
+    boards = leaderboards(data, recent_races(data, by)).groupBy("race_id").agg(board.alias("standings"))
+    is_first = F.row_number().over(Window.partitionBy(*by).orderBy("year")) == 1
+    seasons = _seasons(data, by).where("is_recent").withColumn("is_first", is_first)
+    races = data.calendar.join(seasons, [*by, "year"]).join(boards, "race_id", "left")
+
+    lead_in = F.expr("""if(race_id <=> opener_id, concat(if(is_first, '', '],'), '"', year, '":['), ',')""")
     frame = F.to_json(F.expr("struct(round, race, coalesce(standings, array()) AS standings)"), _KEEP_NULLS)
-    lines = races.join(boards, "race_id", "left").withColumn("part", F.lit(_RACES))
-    return lines.select(*by, *LINE_ORDER, F.concat(lead_in, frame).alias("line"))
+    return races.withColumn("part", F.lit(_RACES)).select(*by, *LINE_ORDER, F.concat(lead_in, frame).alias("line"))
 
 
 def _split_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's value as JSON of its own: ``head`` without the races, or one ``race``."""
+    """Add each line's value as JSON of its own: the bounded keys as ``head``, or one ``race``."""
     return lines.selectExpr(
         "*",
-        "if(startswith(value, '{'), value || '}}', NULL) AS head",
+        f"if(startswith(value, '{{'), left(value, length(value) - {len(_OPEN_ANIMATION)}) || '}}', NULL) AS head",
         "if(instr(value, '{') > 1, substring(value, instr(value, '{')), NULL) AS race",
     )
 
@@ -144,19 +149,18 @@ def _split_lines(lines: DataFrame) -> DataFrame:
 def document_leaves(lines: DataFrame) -> DataFrame:
     """One row per leaf of the one document that ``spark.read.text`` gave as lines."""
     placed = lines.selectExpr("value", "_metadata.file_block_start AS split", "monotonically_increasing_id() AS place")
-    opens_year = """try_cast(regexp_extract(value, '^(?:],)?"(-?[0-9]+)"') AS int) AS opens_year"""
-    parts = pin(_split_lines(placed).selectExpr("*", opens_year, "value = '}}' AS no_races").drop("value"))
-    # Seasons ascend, so a race belongs to the greatest year opened so far.
-    races = scan_blocks(parts.where("race IS NOT NULL"), [], "split", ["place"], opened=max_before("opens_year"))
-    races = races.selectExpr("split", "place", "race", "coalesce(opens_year, opened) AS year")
-    races = scan_blocks(races, ["year"], "split", ["place"], index=count_before())
-
-    head = json_leaves(parts.selectExpr("'' AS path", "head AS json").dropna(), _LINE_DEPTH)
-    animation = union_all([
-        races.selectExpr("concat_ws('/', '/animation_data', year, index) AS path", "race AS json"),
-        parts.where("no_races").selectExpr("'/animation_data' AS path", "'{}' AS json"),
-    ])
-    return head.where("path != '/animation_data'").unionByName(json_leaves(animation, _LINE_DEPTH))
+    numbered = scan_blocks(placed, [], "split", ["place"], number=count_before())
+    opens_year = F.expr("""nullif(regexp_extract(value, '^(?:],)?"(-?[0-9]+)"'), '')""")
+    numbered = pin(numbered.select("value", "number", opens_year.alias("year")))
+
+    # A race is counted from the latest line that opened a season, and there are only a few of those.
+    openings = numbered.where("year IS NOT NULL").agg(F.collect_list(F.struct("number", "year"))).scalar()
+    values = _split_lines(numbered.withColumn("openings", openings)).selectExpr(
+        "array_max(filter(openings, line -> line.number <= number)) AS opening",
+        "if(head IS NULL, concat_ws('/', '/animation_data', opening.year, number - opening.number), '') AS path",
+        "coalesce(head, race, if(opening IS NULL, '{}', NULL)) AS json",
+    )
+    return json_leaves(values.where("json IS NOT NULL"), _LINE_DEPTH)
 
 
 def document_summaries(lines: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -8,13 +8,13 @@ import csv
 import re
 from collections import defaultdict
 from collections.abc import Sequence
-from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitboard.functions.cells import without_markers
+from pitboard.operators.combine import union_all
 from pitboard.sources.files import Files
 from pitboard.sources.schemas import DASHBOARD_INPUTS, NUMERIC_CELLS, SCHEMAS, id_column
 from pitboard.sources.workspace import concurrently
@@ -43,7 +43,7 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 
 
 class CsvInputError(ValueError):
-    """A CSV input is absent, or lacks a column that the reports need."""
+    """A CSV input is absent, or is not fit for the reports."""
 
 
 def write_csv(rows: DataFrame, folder: str, table: str) -> None:
@@ -75,20 +75,32 @@ def read_csv(spark: SparkSession, folder: str, table: str, multiline: bool = Tru
     layouts = _files_by_header(spark, path) if path else {}
     if not layouts:
         raise CsvInputError(f"no CSV input for table '{table}' in {folder}")
-    parts = [_read_layout(spark, table, header, paths, multiline) for header, paths in layouts.items()]
-    rows = reduce(DataFrame.unionByName, parts)
+    rows = union_all(_read_layout(spark, table, header, paths, multiline) for header, paths in layouts.items())
     return rows if table in _TABLES_KEEPING_MARKERS else without_markers(rows)
 
 
+def require_unique_ids(rows: DataFrame, table: str) -> None:
+    """Fail if an id of a table that others are joined to occurs twice, which would multiply their rows."""
+    key = id_column(table)
+    if repeated := rows.groupBy(key).count().where("count > 1").first():
+        raise CsvInputError(f"table '{table}' lists {key} {repeated[key]} more than once")
+
+
 def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
     # Spark binds a schema by position, so files are read together only if their headers agree.
-    paths = sorted(map(unquote, spark.read.text(path).inputFiles()))
+    paths = sorted(map(unquote, spark.read.text(_literal(path)).inputFiles()))
     layouts = defaultdict(list)
-    for file, line in zip(paths, concurrently(spark, Files(spark).first_line, paths), strict=True):
+    for file, line in concurrently(spark, Files(spark).first_line, paths).items():
         if line:
             header = next(csv.reader([line.removeprefix("﻿")]))
             layouts[tuple(map(_column_name, header))].append(file)
-    return layouts
+    # The usual folder has one layout, and is cheaper to list than its files are to look up one by one.
+    return dict.fromkeys(layouts, [path]) if len(layouts) == 1 else layouts
+
+
+def _literal(path: str) -> str:
+    """A path that Spark will not take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def _column_name(heading: str) -> str:
@@ -114,12 +126,14 @@ def _read_layout(
         return stand_ins.get(name, F.lit(None)).cast(kind).alias(name)
 
     cells = ", ".join(f"cell_{index} string" for index in range(len(header)))
-    not_patterns = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-    raw = spark.read.schema(cells).options(multiLine=multiline, **_DIALECT).csv(not_patterns)
+    raw = spark.read.schema(cells).options(multiLine=multiline, **_DIALECT).csv(list(map(_literal, paths)))
     return raw.select(*(column(name, kind) for name, kind in SCHEMAS[table].items()))
 
 
 def _typed(cell: str, kind: str) -> Column:
+    if kind in ("int", "bigint"):
+        # Some tools write whole numbers as 7.0 once their column has a gap.
+        return F.expr(f"try_cast(if(endswith({cell}, '.0'), left({cell}, length({cell}) - 2), {cell}) AS {kind})")
     if kind != "string":
         return F.expr(f"try_cast({cell} AS {kind})")
     tokens = ", ".join(f"'{token}'" for token in MISSING_TOKENS)

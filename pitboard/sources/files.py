@@ -10,7 +10,7 @@ _COPY_BUFFER_BYTES = 1 << 20
 
 
 class Files:
-    """The file systems that a session can reach. It removes only folders that it made itself."""
+    """The file systems that a session can reach. It removes only what it made itself."""
 
     def __init__(self, spark: SparkSession) -> None:
         self._gateway = spark.sparkContext._gateway
@@ -41,11 +41,11 @@ class Files:
         self._made.add(folder)
         return folder
 
-    def discard(self, folder: str) -> None:
-        """Remove a folder if ``new_folder`` of this very object made it; leave any other alone."""
-        if folder in self._made:
-            self._system(folder).delete(self._path(folder), True)
-            self._made.remove(folder)
+    def discard(self, path: str) -> None:
+        """Remove what ``new_folder`` or ``create`` of this very object made; leave anything else alone."""
+        if path in self._made:
+            self._system(path).delete(self._path(path), True)
+            self._made.remove(path)
 
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:
@@ -81,9 +81,10 @@ class Files:
             with closing(self._system(draft).create(self._path(draft))) as stream:
                 stream.write(text.encode())
             self.rename(draft, path)
+        self._made.add(path)
 
     def rename(self, source: str, target: str, replace: bool = False) -> None:
-        """Move a file. An existing file gives way only with ``replace``; a folder never does."""
+        """Move a file or folder. An existing file gives way only with ``replace``; a folder never does."""
         modes = self._java("org.apache.hadoop.fs.Options$Rename")
         options = self._gateway.new_array(modes, 1)
         options[0] = modes.OVERWRITE if replace else modes.NONE

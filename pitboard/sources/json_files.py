@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitboard.config import shuffle_partitions
 from pitboard.sources.files import Files
 
 
@@ -35,7 +36,8 @@ def write_documents(lines: DataFrame, key: str, order: Sequence[str], path: str,
 
     With ``keep_others``, earlier documents stay unless the lines have their key.
     """
-    in_order = lines.repartition(key).sortWithinPartitions(key, *order).select(key, "line")
+    by_document = lines.repartition(shuffle_partitions(lines.sparkSession), key)
+    in_order = by_document.sortWithinPartitions(key, *order).select(key, "line")
     options = {"partitionOverwriteMode": "dynamic" if keep_others else "static", "maxRecordsPerFile": 0}
     in_order.write.mode("overwrite").options(**options).partitionBy(key).text(path, compression="none")
 

@@ -28,12 +28,8 @@ class ParquetTables(dict[str, DataFrame]):
 
 
 def store_table(rows: DataFrame, folder: str, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a table in place of its earlier self, and return it as stored.
-
-    Rebalancing gives each partition few files, yet spreads a large one over many tasks.
-    """
+    """Write a table in place of its earlier self, and return it as stored. The folder's other contents stay."""
     path = table_path(folder, table)
-    laid_out = rows.hint("rebalance", *partition_by) if partition_by else rows
-    writer = laid_out.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

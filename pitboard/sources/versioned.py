@@ -1,42 +1,55 @@
-"""A Parquet table that can be merged into, and that a stopped merge leaves intact.
+"""A Parquet table that can be merged into, and that a stopped write leaves intact.
 
 Spark cannot overwrite files that it is reading, and its partition overwrite is not atomic. So a
-merge writes the partitions that it touches to a new folder, and then adds a small manifest that
-names the current folder of every partition. Readers follow the newest manifest.
+change writes the partitions that it touches to a new folder, and then adds a small manifest that
+names the current folders of every partition. Readers follow the newest manifest.
 """
 
 import json
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitboard.sources.files import Files
 
+_KEPT_MANIFESTS = 50
+# A partition that appends have spread over this many folders is rewritten into one.
+_MAX_FOLDERS = 16
 
-def id_ranges(column: str, width: int = 4096, partitions: int = 4096) -> Column:
+
+def id_ranges(column: str, width: int = 4096, partitions: int = 4096) -> str:
     """A partitioning in which neighbouring ids lie together, so that recent ones touch little."""
-    return F.expr(f"pmod({column} DIV {width}, {partitions})")
+    return f"pmod({column} DIV {width}, {partitions})"
 
 
 @dataclass(frozen=True)
 class _Manifest:
     version: int = 0
     last_batch: int = -1
-    folders: dict[str, str] = field(default_factory=dict)
+    folders: dict[str, list[str]] = field(default_factory=dict)
+
+    def has_batch(self, batch: int | None) -> bool:
+        return batch is not None and batch <= self.last_batch
+
+    def folders_in_use(self) -> set[str]:
+        return {name for names in self.folders.values() for name in names}
 
 
 class VersionedTable:
-    """A stored table for one writer at a time; the later of two overlapping merges fails.
+    """A stored table for one writer at a time; the later of two overlapping changes fails.
 
-    ``partition`` computes a whole number from a row, and must take few values: years, say, or
-    ``id_ranges``. Rows that a merge has to see together must have the same number.
+    ``partitioning`` is an SQL expression that gives a row a whole number out of few: its year, say,
+    or ``id_ranges``. Rows that a merge has to see together must have the same number.
+
+    A change that must not apply twice names its ``batch``, counting upwards. It is skipped if the
+    table has taken in that batch already.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column) -> None:
-        self._spark, self._path, self._partition = spark, path, partition
+    def __init__(self, spark: SparkSession, path: str, schema: str, partitioning: str) -> None:
+        self._spark, self._path, self._partition = spark, path, F.expr(partitioning)
         self._schema = StructType.fromDDL(schema)
         self._files = Files(spark)
         self._superseded: set[str] = set()
@@ -46,8 +59,9 @@ class VersionedTable:
         return self._schema.fieldNames()
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """The last complete version, or some partitions of it; empty before the first merge."""
-        return self._read(self._manifest(), partitions)
+        """The last complete version, or some partitions of it; empty before the first change."""
+        manifest = self._manifest()
+        return self._read(manifest, manifest.folders if partitions is None else partitions)
 
     def partitions(self) -> list[int]:
         """The partitions that hold rows."""
@@ -60,34 +74,46 @@ class VersionedTable:
     def merge(
         self, partitions: Collection[int], revise: Callable[[DataFrame], DataFrame], batch: int | None = None
     ) -> None:
-        """Replace the rows of some partitions by what ``revise`` makes of them, all or nothing.
+        """Replace the rows of some partitions by what ``revise`` makes of them."""
+        old = self._manifest()
+        if partitions and not old.has_batch(batch):
+            self._commit(old, revise(self._read(old, partitions)), partitions, replaced=partitions, batch=batch)
 
-        A merge that must not apply twice names its ``batch``, counting upwards. It is skipped if
-        the table has taken in that batch already.
-        """
+    def upsert(self, partitions: Collection[int], rows: DataFrame, keys: Sequence[str]) -> None:
+        """Put rows of some partitions in place of the stored rows with the same keys."""
+        self.merge(partitions, lambda stored: stored.join(rows, list(keys), "left_anti").unionByName(rows))
+
+    def append(self, partitions: Collection[int], rows: DataFrame, batch: int) -> None:
+        """Add rows of some partitions, as a rule without rewriting the stored ones."""
         old = self._manifest()
-        if not partitions or (batch is not None and batch <= old.last_batch):
-            return
-        revised = revise(self._read(old, partitions)).to(self._schema)
+        if partitions and not old.has_batch(batch):
+            scattered = [part for part in partitions if len(old.folders.get(str(part), ())) >= _MAX_FOLDERS]
+            self._commit(old, self._read(old, scattered).unionByName(rows), partitions, replaced=scattered, batch=batch)
+
+    def _commit(
+        self, old: _Manifest, rows: DataFrame, touched: Collection[int], replaced: Collection[int], batch: int | None
+    ) -> None:
         folder = self._files.new_folder(self._path, "rows")
-        laid_out = revised.withColumn("part", self._partition).hint("rebalance", "part")
+        laid_out = rows.to(self._schema).withColumn("part", self._partition).hint("rebalance", "part")
         laid_out.write.mode("append").partitionBy("part").parquet(folder)
+        written = {name.removeprefix("part=") for name in self._files.names(folder) if name.startswith("part=")}
+        if strays := written - set(map(str, touched)):
+            raise ValueError(f"a change to {self._path} put rows in partitions it did not name: {sorted(strays)}")
 
-        written = [name.removeprefix("part=") for name in self._files.names(folder) if name.startswith("part=")]
-        replaced = set(map(str, partitions))
-        if strays := set(written) - replaced:
-            raise ValueError(f"a merge into {self._path} put rows in partitions it did not name: {sorted(strays)}")
-        folders = {part: name for part, name in old.folders.items() if part not in replaced}
-        folders |= dict.fromkeys(written, folder.rpartition("/")[2])
+        name = folder.rpartition("/")[2]
+        folders = {part: old.folders[part] for part in old.folders.keys() - map(str, replaced)}
+        folders |= {part: [*folders.get(part, ()), name] for part in written}
         new = _Manifest(old.version + 1, old.last_batch if batch is None else batch, folders)
-        self._files.create(f"{self._path}/manifests/{new.version:012d}.json", json.dumps(asdict(new)))
-        self._release(set(old.folders.values()) - set(folders.values()))
+        self._files.create(self._manifest_path(new.version), json.dumps(asdict(new), sort_keys=True))
+
+        # Folders outlive their version by one change, for readers that are still at work.
+        for superseded in self._superseded:
+            self._files.discard(f"{self._path}/{superseded}")
+        self._superseded = (old.folders_in_use() | {name}) - new.folders_in_use()
+        self._files.discard(self._manifest_path(new.version - _KEPT_MANIFESTS))
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Put rows in place of all stored rows with the same keys. The rows are read repeatedly."""
-        self.merge(
-            self.partitions_of(rows), lambda stored: stored.join(rows, list(keys), "left_anti").unionByName(rows)
-        )
+    def _manifest_path(self, version: int) -> str:
+        return f"{self._path}/manifests/{version:012d}.json"
 
     def _manifest(self) -> _Manifest:
         names = [name for name in self._files.names(f"{self._path}/manifests") if name.endswith(".json")]
@@ -95,14 +121,10 @@ class VersionedTable:
             return _Manifest()
         return _Manifest(**json.loads(self._files.first_line(f"{self._path}/manifests/{names[-1]}")))
 
-    def _read(self, manifest: _Manifest, partitions: Collection[int] | None) -> DataFrame:
-        wanted = manifest.folders.keys() if partitions is None else manifest.folders.keys() & map(str, partitions)
-        paths = [f"{self._path}/{manifest.folders[part]}/part={part}" for part in sorted(wanted)]
-        rows = self._spark.read.schema(self._schema).parquet(*paths)
-        return rows if paths else rows.limit(0)
-
-    def _release(self, superseded: set[str]) -> None:
-        # Folders outlive their version by one merge, for readers that are still at work.
-        for name in self._superseded:
-            self._files.discard(f"{self._path}/{name}")
-        self._superseded = superseded
+    def _read(self, manifest: _Manifest, partitions: Collection[int | str]) -> DataFrame:
+        paths = [
+            f"{self._path}/{name}/part={part}" for part in partitions for name in manifest.folders.get(str(part), ())
+        ]
+        if not paths:
+            return self._spark.range(0).select().to(self._schema).limit(0)
+        return self._spark.read.schema(self._schema).parquet(*paths)

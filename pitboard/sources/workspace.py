@@ -4,6 +4,8 @@ import tempfile
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
+from queue import Empty, SimpleQueue
+from threading import Thread
 from typing import Any, TypeVar
 from uuid import uuid4
 
@@ -17,6 +19,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _MAX_THREADS = 8
+_OBSERVATION_WAIT_SECONDS = 10
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -57,13 +60,19 @@ def measured(
     keep: Callable[[DataFrame], DataFrame], rows: DataFrame, /, **metrics: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Keep rows with ``pin`` or ``stage``, and take aggregates of them in the same pass."""
-    observation = Observation()
-    kept = keep(rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())))
-    return kept, observation.get
-
-
-def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run an action for each item side by side, so that independent jobs share the cluster."""
+    aggregates = [metric.alias(name) for name, metric in metrics.items()]
+    observation, observed = Observation(), SimpleQueue()
+    kept = keep(rows.observe(observation, *aggregates))
+    # Observed values come by an event that a busy cluster may drop, and Spark would wait for it forever.
+    Thread(target=lambda: observed.put(observation.get), daemon=True).start()
+    try:
+        return kept, observed.get(timeout=_OBSERVATION_WAIT_SECONDS)
+    except Empty:
+        return kept, kept.agg(*aggregates).first().asDict()
+
+
+def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
+    """Each item with the result of an action on it. Actions run side by side, so their jobs share the cluster."""
     with ThreadPoolExecutor(_MAX_THREADS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in futures]
+        futures = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
+        return {item: future.result() for item, future in futures.items()}

@@ -11,7 +11,7 @@ from pitboard.operators.combine import union_all
 from pitboard.plans.championship import Championship
 from pitboard.plans.countries import on_the_map
 from pitboard.sources.versioned import VersionedTable
-from pitboard.streaming.live import MergingJob
+from pitboard.streaming.live import Batch, MergingJob
 
 
 class CountrySeasonStats(MergingJob):
@@ -22,11 +22,12 @@ class CountrySeasonStats(MergingJob):
     """
 
     feeds = ("race_results",)
+    partitioning = "year DIV 10"
 
     @cached_property
     def statistics(self) -> VersionedTable:
         schema = "year int, iso3 string, points double, wins bigint, drivers bigint, podiums bigint"
-        return VersionedTable(self.spark, f"{self.output_dir}/country_season_stats", schema, F.expr("year DIV 10"))
+        return self.table("country_season_stats", schema)
 
     def changes(self, live: Championship) -> DataFrame:
         results = on_the_map(live, live.in_scope("race_results"))
@@ -39,8 +40,8 @@ class CountrySeasonStats(MergingJob):
             F.count_if(is_podium()).alias("podiums"),
         )
 
-    def merge(self, changes: DataFrame, batch: int) -> None:
-        self.statistics.upsert(changes, ["year", "iso3"])
+    def merge(self, batch: Batch) -> None:
+        self.statistics.upsert(batch.partitions, batch.rows, ["year", "iso3"])
 
     def current(self) -> DataFrame:
         return self.statistics.read()
@@ -50,12 +51,12 @@ class CountryFormWindows(MergingJob):
     """Aggregates unseen results into sliding windows, and stores the windows that each batch revises."""
 
     feeds = ("race_results",)
+    partitioning = "year(window_start) DIV 10"
 
     @cached_property
     def windows(self) -> VersionedTable:
         schema = "window_start date, iso3 string, result_rows bigint, points double, wins bigint"
-        decade = F.expr("year(window_start) DIV 10")
-        return VersionedTable(self.spark, f"{self.output_dir}/country_form", schema, decade)
+        return self.table("country_form", schema)
 
     def changes(self, live: Championship) -> DataFrame:
         results = live.with_drivers(live.typed("race_results")).where("iso3 IS NOT NULL AND published_at IS NOT NULL")
@@ -68,8 +69,8 @@ class CountryFormWindows(MergingJob):
         utc_date = F.expr("date_from_unix_date(int(unix_seconds(window.start) DIV 86400))")
         return totals.withColumn("window_start", utc_date).drop("window")
 
-    def merge(self, changes: DataFrame, batch: int) -> None:
-        self.windows.upsert(changes, ["window_start", "iso3"])
+    def merge(self, batch: Batch) -> None:
+        self.windows.upsert(batch.partitions, batch.rows, ["window_start", "iso3"])
 
     def current(self) -> DataFrame:
         return self.windows.read()

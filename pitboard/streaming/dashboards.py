@@ -11,10 +11,8 @@ from pitboard.operators.combine import union_all
 from pitboard.plans.championship import Championship
 from pitboard.sources.schemas import DASHBOARD_FACTS, DASHBOARD_INPUTS, SCHEMAS
 from pitboard.sources.versioned import VersionedTable, id_ranges
-from pitboard.sources.workspace import stage
-from pitboard.streaming.live import MergingJob
-
-_SERIES_PER_PARTITION = 32
+from pitboard.sources.workspace import pin
+from pitboard.streaming.live import Batch, MergingJob
 
 
 class DashboardRefresh(MergingJob):
@@ -24,14 +22,14 @@ class DashboardRefresh(MergingJob):
     """
 
     feeds = DASHBOARD_FACTS
+    partitioning = id_ranges("series_id", width=32)
 
     @cached_property
     def delivered(self) -> VersionedTable:
         columns = {"feed": "string", "series_id": "bigint"}
         columns |= {name: SCHEMAS[feed][name] for feed in self.feeds for name in DASHBOARD_INPUTS[feed]}
         schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
-        partition = id_ranges("series_id", _SERIES_PER_PARTITION)
-        return VersionedTable(self.spark, f"{self.output_dir}/delivered_rows", schema, partition)
+        return self.table("delivered_rows", schema)
 
     def changes(self, live: Championship) -> DataFrame:
         rows = union_all(
@@ -39,15 +37,17 @@ class DashboardRefresh(MergingJob):
         )
         return rows.join(live.calendar.select("race_id", "series_id"), "race_id")
 
-    def merge(self, changes: DataFrame, batch: int) -> None:
-        touched = self.delivered.partitions_of(changes)
-        self.delivered.merge(touched, lambda stored: stored.unionByName(changes), batch)
+    def merge(self, batch: Batch) -> None:
+        self.delivered.append(batch.partitions, batch.rows, batch.number)
         races = self.data.tables["races"]
-        if batch > 0:
-            if not touched:
-                return
-            races = stage(races.join(changes.select("series_id").distinct(), "series_id", "left_semi"))
-        rows = self.delivered.read(touched)
+        if batch.number == 0:
+            self._publish(races, batch.partitions)
+        elif batch.partitions:
+            touched = batch.rows.select("series_id").distinct()
+            self._publish(pin(races.join(touched, "series_id", "left_semi")), batch.partitions)
+
+    def _publish(self, races: DataFrame, partitions: list[int]) -> None:
+        rows = self.delivered.read(partitions)
         facts = {feed: rows.where(F.col("feed") == feed).select(*DASHBOARD_INPUTS[feed]) for feed in self.feeds}
         publish_series_dashboards(self.data.with_tables(races=races, **facts), self.output_dir, keep_others=True)
 

@@ -6,19 +6,20 @@ No live job sets a watermark. Results are corrected years after a race, and ever
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from functools import partial
 from itertools import pairwise
-from typing import Any, ClassVar
+from typing import Any, ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pitboard.config import DEFAULT_SCOPE, Scope
+from pitboard.config import BATCH_BYTES, DEFAULT_SCOPE, Scope
 from pitboard.plans.championship import Championship
 from pitboard.sources.files import Files
 from pitboard.sources.schemas import ddl, id_column
-from pitboard.sources.workspace import concurrently, scratch_folder
+from pitboard.sources.tables import store_table, table_path
+from pitboard.sources.versioned import VersionedTable
+from pitboard.sources.workspace import concurrently, measured, scratch_folder
 
 # State that never expires outgrows the heap, so it is kept in RocksDB, which saves only its changes.
 _STATE_SETTINGS = {
@@ -31,7 +32,7 @@ _STATE_SETTINGS = {
 
 
 class LiveJob(ABC):
-    """A streaming query over the Parquet files that arrive in ``<inbox_dir>/<table>/``.
+    """A streaming query over the Parquet files that arrive anywhere under ``<inbox_dir>/<table>/``.
 
     The tables named in ``feeds`` are streamed; all others come from ``data``. Progress and results
     are kept in ``output_dir``, so a new job on the same folders carries on where the last stopped.
@@ -41,6 +42,9 @@ class LiveJob(ABC):
 
     def __init__(self, spark: SparkSession, data: Championship, inbox_dir: str, output_dir: str) -> None:
         self.spark, self.data, self.inbox_dir, self.output_dir = spark, data, inbox_dir, output_dir
+        self._files = Files(spark)
+        for table in self.feeds:
+            self._files.ensure_folder(f"{inbox_dir}/{table}")
 
     @abstractmethod
     def sink(self, live: Championship) -> DataStreamWriter:
@@ -52,10 +56,11 @@ class LiveJob(ABC):
 
     def start(self, **trigger: Any) -> StreamingQuery:
         """Start or resume the query, with a trigger such as ``processingTime="1 minute"``."""
-        streams = {}
-        for table in self.feeds:
-            Files(self.spark).ensure_folder(f"{self.inbox_dir}/{table}")
-            streams[table] = self.spark.readStream.schema(ddl(table)).parquet(f"{self.inbox_dir}/{table}")
+        options = {"recursiveFileLookup": True, "maxBytesPerTrigger": BATCH_BYTES.get(self.spark)}
+        streams = {
+            table: self.spark.readStream.schema(ddl(table)).options(**options).parquet(f"{self.inbox_dir}/{table}")
+            for table in self.feeds
+        }
         writer = self.sink(self.data.with_tables(**streams)).trigger(**trigger)
         with _settings(self.spark, _STATE_SETTINGS):
             return writer.option("checkpointLocation", f"{self.output_dir}/progress/{type(self).__name__}").start()
@@ -64,6 +69,37 @@ class LiveJob(ABC):
         """Take in everything that has arrived, then stop."""
         self.start(availableNow=True).awaitTermination()
 
+    def backfill(self, deliveries: int) -> None:
+        """Feed in the stored history of ``data`` in filing order, catching up after each delivery.
+
+        All deliveries are prepared first and then moved to the inbox one by one. So a backfill that
+        was stopped carries on with the rest, and one that is repeated delivers nothing.
+        """
+        pending = f"{self.inbox_dir}/backfill"
+        if not self._files.exists(pending):
+            with self._files.temporary_folder(self.inbox_dir) as staging:
+                draft = f"{staging}/backfill"
+                concurrently(self.spark, lambda table: self._write_deliveries(table, deliveries, draft), self.feeds)
+                self._files.rename(draft, pending)
+        for delivery in self._files.names(pending):
+            for table in self._files.names(f"{pending}/{delivery}"):
+                self._files.rename(f"{pending}/{delivery}/{table}", f"{self.inbox_dir}/{table}/backfill-{delivery}")
+            self.catch_up()
+
+    def _write_deliveries(self, table: str, count: int, folder: str) -> None:
+        """Write all rows of a table as consecutive ranges of ids, of about equal size."""
+        rows, filed = self.data.tables[table], id_column(table)
+        cuts = rows.approxQuantile(filed, [step / count for step in range(1, count)], 0.01) or [0] * (count - 1)
+        bounds = list(pairwise([None, *map(int, cuts), None]))
+
+        def write(index: int) -> None:
+            low, high = bounds[index]
+            above = rows if low is None else rows.where(f"{filed} > {low}")
+            within = above if high is None else above.where(f"{filed} <= {high}")
+            within.write.parquet(f"{folder}/{index:06d}/{table}")
+
+        concurrently(self.spark, write, range(count))
+
     @classmethod
     def replay(
         cls,
@@ -73,56 +109,55 @@ class LiveJob(ABC):
         scope: Scope = DEFAULT_SCOPE,
         deliveries: int = 3,
     ) -> DataFrame:
-        """Backfill from stored tables: deliver their rows in filing order, catching up after each delivery."""
+        """Backfill from a folder of tables through an inbox of the job's own, and return what is stored."""
         output_dir = output_dir or scratch_folder(spark)
-        job = cls(spark, Championship.read(spark, data_dir, scope), f"{output_dir}/inbox", output_dir)
-        if Files(spark).exists(job.inbox_dir):
-            raise FileExistsError(f"a replay would deliver the rows in {job.inbox_dir} again; use a new folder")
-        slices = concurrently(spark, partial(_filing_slices, job.data, count=deliveries), cls.feeds)
-        for delivery in zip(*slices, strict=True):
-            job.deliver(dict(zip(cls.feeds, delivery, strict=True)))
-            job.catch_up()
+        job = cls(spark, Championship.read(spark, data_dir, scope), f"{output_dir}/inbox/{cls.__name__}", output_dir)
+        job.backfill(deliveries)
         return job.current()
 
-    def deliver(self, rows: Mapping[str, DataFrame]) -> None:
-        """Add raw rows to the inbox, by table."""
-        concurrently(self.spark, lambda table: rows[table].write.parquet(f"{self.inbox_dir}/{table}", "append"), rows)
+
+class Batch(NamedTuple):
+    """One batch of a stream: its rows, its number from 0, and the stored partitions that it touches."""
+
+    rows: DataFrame
+    number: int
+    partitions: list[int]
 
 
 class MergingJob(LiveJob):
-    """A live job that merges each batch into stored tables.
+    """A live job that merges each batch into stored tables, all laid out by ``partitioning``.
 
     Spark hands a batch over again if a run stopped before saving its progress, so ``merge`` must
     leave the same tables when it is repeated.
     """
 
+    partitioning: ClassVar[str]
+
     @abstractmethod
     def changes(self, live: Championship) -> DataFrame:
         """The stream to merge. An aggregate passes on only the groups that a batch changed."""
 
     @abstractmethod
-    def merge(self, changes: DataFrame, batch: int) -> None:
+    def merge(self, batch: Batch) -> None:
         """Apply one batch of changes."""
 
+    def table(self, name: str, schema: str) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.output_dir}/{name}", schema, self.partitioning)
+
     def sink(self, live: Championship) -> DataStreamWriter:
-        return self.changes(live).writeStream.outputMode("update").foreachBatch(self._merge_once_computed)
+        return self.changes(live).writeStream.outputMode("update").foreachBatch(self._compute_and_merge)
 
-    def _merge_once_computed(self, changes: DataFrame, batch: int) -> None:
+    def _compute_and_merge(self, changes: DataFrame, number: int) -> None:
         # A merge reads its batch several times, and each read would run the stateful steps again.
-        with Files(self.spark).temporary_folder(self.output_dir) as folder:
-            changes.write.parquet(f"{folder}/batch")
-            self.merge(self.spark.read.schema(changes.schema).parquet(f"{folder}/batch"), batch)
-
-
-def _filing_slices(data: Championship, table: str, count: int) -> list[DataFrame]:
-    """All rows of a table in consecutive ranges of ids, of about equal size."""
-    rows, filed = data.tables[table], id_column(table)
-    cuts = rows.approxQuantile(filed, [step / count for step in range(1, count)], 0.01) or [0] * (count - 1)
-    slices = []
-    for low, high in pairwise([None, *map(int, cuts), None]):
-        above = rows if low is None else rows.where(F.col(filed) > low)
-        slices.append(above if high is None else above.where(F.col(filed) <= high))
-    return slices
+        with self._files.temporary_folder(self.output_dir) as folder:
+            _, touched = measured(
+                lambda rows: store_table(rows, folder, "batch"),
+                changes,
+                partitions=F.collect_set(F.expr(self.partitioning)),
+            )
+            # The stream's own session may have adaptive execution turned off; the job's has not.
+            rows = self.spark.read.schema(changes.schema).parquet(table_path(folder, "batch"))
+            self.merge(Batch(rows, number, touched["partitions"]))
 
 
 @contextmanager

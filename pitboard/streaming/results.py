@@ -12,7 +12,7 @@ from pitboard.operators.combine import union_all
 from pitboard.operators.runs import merge_sessions, time_slot
 from pitboard.plans.championship import ENTRY, Championship
 from pitboard.sources.versioned import VersionedTable, id_ranges
-from pitboard.streaming.live import LiveJob, MergingJob
+from pitboard.streaming.live import Batch, LiveJob, MergingJob
 
 
 class ResultsIngest(LiveJob):
@@ -38,12 +38,13 @@ class PublicationSessions(MergingJob):
     """Merges each batch's unseen results with the stored sessions, which a late row may join."""
 
     feeds = ("race_results",)
+    partitioning = id_ranges("race_id")
     gap = timedelta(minutes=30)
 
     @cached_property
     def sessions(self) -> VersionedTable:
         schema = "race_id bigint, first_at timestamp, last_at timestamp, result_rows bigint, points double"
-        return VersionedTable(self.spark, f"{self.output_dir}/sessions", schema, id_ranges("race_id"))
+        return self.table("sessions", schema)
 
     def changes(self, live: Championship) -> DataFrame:
         dated = live.typed("race_results").select("result_id", "race_id", "published_at", "points").dropna()
@@ -51,11 +52,11 @@ class PublicationSessions(MergingJob):
             "race_id", "published_at AS first_at", "published_at AS last_at", "1L AS result_rows", "points"
         )
 
-    def merge(self, changes: DataFrame, batch: int) -> None:
+    def merge(self, batch: Batch) -> None:
         def extend(stored: DataFrame) -> DataFrame:
-            return merge_sessions(stored.unionByName(changes), ["race_id"], self.gap, ["result_rows", "points"])
+            return merge_sessions(stored.unionByName(batch.rows), ["race_id"], self.gap, ["result_rows", "points"])
 
-        self.sessions.merge(self.sessions.partitions_of(changes), extend, batch)
+        self.sessions.merge(batch.partitions, extend, batch.number)
 
     def current(self) -> DataFrame:
         return self.sessions.read()
@@ -65,38 +66,39 @@ class MissingStandingsAlerts(MergingJob):
     """Opens an alert for each result, and closes it once a standing published in time has arrived.
 
     A stream-to-stream outer join would need a watermark, and with it would miss late standings and
-    never decide the last results. Instead the standings are kept as their first and last time per
-    race, driver and slot of one deadline's length. A result is matched if its own slot has a standing
+    never decide the last results. Instead each batch's standings are kept as their first and last time
+    per race, driver and slot of one deadline's length. A result is matched if its own slot has a standing
     after it, or the next slot has one before its deadline: two lookups, however many standings there are.
     """
 
     feeds = ("race_results", "driver_standings")
+    partitioning = id_ranges("race_id")
     deadline = timedelta(hours=48)
 
     @cached_property
     def alerts(self) -> VersionedTable:
         schema = "result_id bigint, race_id bigint, driver_id bigint, published_at timestamp"
-        return VersionedTable(self.spark, f"{self.output_dir}/alerts", schema, id_ranges("race_id"))
+        return self.table("alerts", schema)
 
     @cached_property
     def slots(self) -> VersionedTable:
         schema = "race_id bigint, driver_id bigint, slot bigint, first_at timestamp, last_at timestamp"
-        return VersionedTable(self.spark, f"{self.output_dir}/standing_slots", schema, id_ranges("race_id"))
+        return self.table("standing_slots", schema)
 
     def changes(self, live: Championship) -> DataFrame:
         results = live.tables["race_results"].select("result_id", *ENTRY, "published_at")
         standings = live.tables["driver_standings"].select(*ENTRY, "published_at")
         return union_all([results, standings]).where("published_at IS NOT NULL")
 
-    def merge(self, changes: DataFrame, batch: int) -> None:
-        touched = self.alerts.partitions_of(changes)
-        standings = changes.where("result_id IS NULL").withColumn("slot", time_slot("published_at", self.deadline))
-        standings = standings.selectExpr(*ENTRY, "slot", "published_at AS first_at", "published_at AS last_at")
-        ends = [F.expr("min(first_at) AS first_at"), F.expr("max(last_at) AS last_at")]
-        self.slots.merge(touched, lambda stored: stored.unionByName(standings).groupBy(*ENTRY, "slot").agg(*ends))
+    def merge(self, batch: Batch) -> None:
+        slot = time_slot("published_at", self.deadline).alias("slot")
+        new_slots = batch.rows.where("result_id IS NULL").groupBy(*ENTRY, slot).agg(
+            F.expr("min(published_at) AS first_at"), F.expr("max(published_at) AS last_at")
+        )
+        self.slots.append(batch.partitions, new_slots, batch.number)
 
-        results, slots = changes.where("result_id IS NOT NULL"), self.slots.read(touched)
-        self.alerts.merge(touched, lambda stored: self._unmatched(stored.unionByName(results), slots).distinct())
+        results, slots = batch.rows.where("result_id IS NOT NULL"), self.slots.read(batch.partitions)
+        self.alerts.merge(batch.partitions, lambda alerts: self._unmatched(alerts.unionByName(results), slots))
 
     def _unmatched(self, results: DataFrame, slots: DataFrame) -> DataFrame:
         # A slot answers for results from one deadline before its first standing up to its last one.
@@ -110,7 +112,7 @@ class MissingStandingsAlerts(MergingJob):
             result.race_id = cover.race_id AND result.driver_id = cover.driver_id
             AND unix_micros(published_at) >= since AND unix_micros(published_at) <= until""")
         in_slot = time_slot("published_at", self.deadline) == F.col("slot")
-        return results.alias("result").join(covers, matched & in_slot, "left_anti")
+        return results.alias("result").join(covers, matched & in_slot, "left_anti").distinct()
 
     def current(self) -> DataFrame:
         return self.alerts.read()

@@ -9,56 +9,59 @@ from pitboard.operators.combine import latest_version
 from pitboard.plans.championship import ENTRY, Championship
 from pitboard.plans.drivers import leaders_after_races, season_finals
 from pitboard.sources.versioned import VersionedTable, id_ranges
-from pitboard.streaming.live import MergingJob
+from pitboard.streaming.live import Batch, MergingJob
 
 
 class FinalDriverStandings(MergingJob):
     """Lets each batch's standings compete with the stored season finals, so arrival order cannot matter."""
 
     feeds = ("driver_standings",)
+    partitioning = id_ranges("driver_id")
 
     @cached_property
     def finals(self) -> VersionedTable:
         schema = "year int, driver_id bigint, race_id bigint, driver_standing_id bigint, points double, wins double"
-        return VersionedTable(self.spark, f"{self.output_dir}/final_standings", schema, id_ranges("driver_id"))
+        return self.table("final_standings", schema)
 
     def changes(self, live: Championship) -> DataFrame:
         return live.driver_standings.select(*self.finals.columns)
 
-    def merge(self, changes: DataFrame, batch: int) -> None:
-        self.finals.merge(self.finals.partitions_of(changes), lambda stored: season_finals(stored.unionByName(changes)))
+    def merge(self, batch: Batch) -> None:
+        self.finals.merge(batch.partitions, lambda stored: season_finals(stored.unionByName(batch.rows)))
 
     def current(self) -> DataFrame:
         return self.finals.read()
 
 
 class RaceLeaderboards(MergingJob):
-    """Keeps every driver's latest standing, as a correction can bring anyone back, and re-ranks touched races."""
+    """Keeps all standings, as a correction can bring any driver back, and ranks each batch's races anew."""
 
     feeds = ("driver_standings",)
+    partitioning = id_ranges("race_id")
 
     @cached_property
-    def latest(self) -> VersionedTable:
+    def filed(self) -> VersionedTable:
         schema = "race_id bigint, driver_id bigint, driver_standing_id bigint, points double, wins double"
-        return VersionedTable(self.spark, f"{self.output_dir}/latest_standings", schema, id_ranges("race_id"))
+        return self.table("filed_standings", schema)
 
     @cached_property
     def boards(self) -> VersionedTable:
         schema = "race_id bigint, rank int, driver_id bigint, points double, wins double"
-        return VersionedTable(self.spark, f"{self.output_dir}/leaderboards", schema, id_ranges("race_id"))
+        return self.table("leaderboards", schema)
 
     def changes(self, live: Championship) -> DataFrame:
-        return live.driver_standings.select(*self.latest.columns)
-
-    def merge(self, changes: DataFrame, batch: int) -> None:
-        touched = self.latest.partitions_of(changes)
-        self.latest.merge(
-            touched, lambda stored: latest_version(stored.unionByName(changes), ENTRY, "driver_standing_id")
-        )
-        races = changes.select("race_id").distinct()
-        standings = self.latest.read(touched).join(races, "race_id", "left_semi")
-        boards = leaders_after_races(standings, self.data.scope.top_n).select(*self.boards.columns)
-        self.boards.merge(touched, lambda stored: stored.join(races, "race_id", "left_anti").unionByName(boards))
+        return live.driver_standings.select(*self.filed.columns)
+
+    def merge(self, batch: Batch) -> None:
+        self.filed.append(batch.partitions, batch.rows, batch.number)
+        races = batch.rows.select("race_id").distinct()
+        filed = self.filed.read(batch.partitions).join(races, "race_id", "left_semi")
+        boards = leaders_after_races(latest_version(filed, ENTRY, "driver_standing_id"), self.data.scope.top_n)
+
+        def replace_boards(stored: DataFrame) -> DataFrame:
+            return stored.join(races, "race_id", "left_anti").unionByName(boards.select(*stored.columns))
+
+        self.boards.merge(batch.partitions, replace_boards)
 
     def current(self) -> DataFrame:
         return self.boards.read()

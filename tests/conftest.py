@@ -4,7 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from pitboard.config import PAIR_LIMIT, WINDOW_LIMIT
+from pitboard.config import BROADCAST_LIMIT, PAIR_LIMIT, WINDOW_LIMIT
 from pitboard.session import create_session
 from tests.support.messy import messy_tables
 from tests.support.tables import Dataset, write_tables
@@ -14,6 +14,8 @@ from tests.support.tables import Dataset, write_tables
 def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "6g",
+        # Thousands of tiny jobs are over before the optimising compiler would pay for itself.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and with daylight saving, so that any dependence on the session's zone shows.
@@ -32,6 +34,7 @@ def strained_spark(spark: SparkSession) -> SparkSession:
     settings = {
         WINDOW_LIMIT.key: "5",
         PAIR_LIMIT.key: "3",
+        BROADCAST_LIMIT.key: "1",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.shuffle.partitions": "3",
@@ -51,6 +54,11 @@ def sample(spark: SparkSession) -> Dataset:
     return Dataset(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.01")
 
 
+@pytest.fixture(scope="session")
+def small_sample(spark: SparkSession) -> Dataset:
+    return Dataset(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001")
+
+
 @pytest.fixture(scope="session")
 def large_sample(spark: SparkSession) -> Dataset:
     return Dataset(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.1")
@@ -66,6 +74,6 @@ def empty(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Data
     return Dataset(spark, write_tables(tmp_path_factory.mktemp("empty")))
 
 
-@pytest.fixture(params=["sample", "messy", "empty"])
+@pytest.fixture(params=["small_sample", "messy", "empty"])
 def dataset(request: pytest.FixtureRequest) -> Dataset:
     return request.getfixturevalue(request.param)

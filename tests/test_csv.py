@@ -66,7 +66,8 @@ def test_each_file_of_a_folder_is_read_by_its_own_header(spark, tmp_path):
 
 @pytest.mark.parametrize("multiline", [True, False])
 def test_absent_optional_columns_and_unreadable_values_are_null(spark, tmp_path, multiline):
-    (tmp_path / "races.csv").write_text('raceId,year,round,name,date\n7,2020,\\N,"A, B",2020-02-29\n8,2021,2,\\N,soon\n')
+    text = 'raceId,year,round,name,date\n7,2020,\\N,"A, B",2020-02-29\n8,2021,2.0,\\N,soon\n'
+    (tmp_path / "races.csv").write_text(text)
     assert sorted(map(tuple, read_csv(spark, str(tmp_path), "races", multiline).collect())) == [
         (7, 1, 2020, None, None, "A, B", date(2020, 2, 29)),
         (8, 1, 2021, 2, None, "\\N", None),

@@ -1,11 +1,13 @@
 """Stored tables under reruns, replays, partial refreshes and stops."""
 
+import time
 from datetime import datetime, timezone
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from pitboard import Championship, Scope
@@ -13,9 +15,9 @@ from pitboard.jobs.enriched import results_enriched
 from pitboard.jobs.incremental import CountryStatistics, CurrentResults, results_upsert
 from pitboard.jobs.validation import results_validation
 from pitboard.plans.countries import country_season_stats
+from pitboard.sources import versioned, workspace
 from pitboard.sources.files import Files
 from pitboard.sources.versioned import VersionedTable
-from pitboard.sources.workspace import shared_folder
 from tests.support.compare import assert_same_rows
 from tests.support.tables import frame, rows_of
 
@@ -23,7 +25,7 @@ SCHEMA = "key int, value int"
 
 
 def _table(spark, folder):
-    return VersionedTable(spark, str(folder), SCHEMA, F.expr("key DIV 10"))
+    return VersionedTable(spark, str(folder), SCHEMA, "key DIV 10")
 
 
 def _contents(table):
@@ -79,14 +81,14 @@ def test_a_refresh_rewrites_only_touched_years_and_can_be_repeated(messy, tmp_pa
 
 
 def test_a_stopped_merge_leaves_the_last_version_and_a_restart_finishes_it(spark, tmp_path, monkeypatch):
-    _table(spark, tmp_path).upsert(frame(spark, [(1, 1), (11, 1)], SCHEMA), ["key"])
+    _table(spark, tmp_path).upsert([0, 1], frame(spark, [(1, 1), (11, 1)], SCHEMA), ["key"])
     changes = frame(spark, [(1, 2), (21, 2)], SCHEMA)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Files, "rename", _stop)
-        _table(spark, tmp_path).upsert(changes, ["key"])
+        _table(spark, tmp_path).upsert([0, 2], changes, ["key"])
     assert _contents(_table(spark, tmp_path)) == [(1, 1), (11, 1)]
 
-    _table(spark, tmp_path).upsert(changes, ["key"])
+    _table(spark, tmp_path).upsert([0, 2], changes, ["key"])
     assert _contents(_table(spark, tmp_path)) == [(1, 2), (11, 1), (21, 2)]
 
 
@@ -98,9 +100,19 @@ def test_a_numbered_batch_is_applied_once_and_a_partition_can_be_emptied(spark,
     assert _contents(table) == [(11, 1), (11, 1)]
 
 
+def test_appends_leave_stored_files_alone_until_a_partition_is_scattered(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "_MAX_FOLDERS", 3)
+    table, files = _table(spark, tmp_path), []
+    for batch in (0, 1, 1, 2, 3):
+        table.append([0], frame(spark, [(1, batch)], SCHEMA), batch)
+        files.append(set(table.read().inputFiles()))
+    assert files[0] < files[1] == files[2] < files[3] and len(files[4]) == 1
+    assert _contents(table) == [(1, 0), (1, 1), (1, 2), (1, 3)]
+
+
 def test_the_later_of_two_overlapping_merges_fails(spark, tmp_path):
     def overtaken(_):
-        _table(spark, tmp_path).upsert(frame(spark, [(1, 1)], SCHEMA), ["key"])
+        _table(spark, tmp_path).upsert([0], frame(spark, [(1, 1)], SCHEMA), ["key"])
         return frame(spark, [(2, 2)], SCHEMA)
 
     with pytest.raises(Py4JJavaError, match="already exists"):
@@ -114,19 +126,26 @@ def test_a_merge_may_not_write_outside_its_partitions(spark, tmp_path):
 
 
 def test_a_table_clears_away_only_its_own_superseded_folders(spark, tmp_path):
-    _table(spark, tmp_path).upsert(frame(spark, [(1, 0)], SCHEMA), ["key"])
+    _table(spark, tmp_path).upsert([0], frame(spark, [(1, 0)], SCHEMA), ["key"])
     (of_earlier_run,) = tmp_path.glob("rows-*")
     table = _table(spark, tmp_path)
     for value in range(1, 5):
-        table.upsert(frame(spark, [(1, value)], SCHEMA), ["key"])
+        table.upsert([0], frame(spark, [(1, value)], SCHEMA), ["key"])
     assert _contents(table) == [(1, 4)]
     assert of_earlier_run.exists() and len(list(tmp_path.glob("rows-*"))) == 3
 
 
+def test_measurements_are_taken_from_the_kept_rows_if_their_event_is_late(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "_OBSERVATION_WAIT_SECONDS", 0.01)
+    monkeypatch.setattr(Observation, "get", property(lambda _: time.sleep(2)))
+    _, figures = workspace.measured(workspace.pin, spark.range(5), total=F.sum("id"))
+    assert figures == {"total": 10}
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        workspace.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"}, sparkContext=context)
-    assert shared_folder(named) == "hdfs:///shared"
+    assert workspace.shared_folder(named) == "hdfs:///shared"

@@ -1,5 +1,6 @@
 """Live jobs under shuffled deliveries, restarts, and stops in the middle of a batch."""
 
+from contextlib import contextmanager
 from pathlib import Path
 from random import Random
 
@@ -8,7 +9,8 @@ from pyspark.errors import StreamingQueryException
 
 from pitboard import Championship
 from pitboard.cli import main
-from pitboard.sources.versioned import VersionedTable
+from pitboard.config import BATCH_BYTES
+from pitboard.sources.files import Files
 from pitboard.streaming import countries, dashboards, results, standings
 from tests.support.compare import assert_same_rows
 from tests.support.document import expected_series_documents, summary
@@ -41,17 +43,18 @@ def _deliver_a_third(kind, dataset: Dataset, folder: Path, third: int) -> None:
         _deliver(folder, feed, rows[third::3])
 
 
-def _stop_after_first_merge(job, monkeypatch) -> None:
-    """Run a batch as far as its first stored change, and stop before progress is saved."""
-    merge = VersionedTable.merge
+@contextmanager
+def _stopping_after_first_change(monkeypatch):
+    """Let a batch get as far as its first stored change, and stop before progress is saved."""
+    create = Files.create
 
-    def merge_and_stop(*arguments):
-        merge(*arguments)
+    def commit_and_stop(*arguments):
+        create(*arguments)
         raise InterruptedError("stopped mid-batch")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped mid-batch"):
-        patch.setattr(VersionedTable, "merge", merge_and_stop)
-        job.catch_up()
+        patch.setattr(Files, "create", commit_and_stop)
+        yield
 
 
 @pytest.mark.parametrize("kind", MERGING_JOBS)
@@ -59,7 +62,8 @@ def test_nothing_is_lost_or_doubled_by_a_stop_in_mid_batch(messy, tmp_path, monk
     for third in range(3):
         _deliver_a_third(kind, messy, tmp_path, third)
         if third == 1:
-            _stop_after_first_merge(_job(kind, messy, tmp_path), monkeypatch)
+            with _stopping_after_first_change(monkeypatch):
+                _job(kind, messy, tmp_path).catch_up()
         else:
             _job(kind, messy, tmp_path).catch_up()
     assert_same_rows(rows_of(_job(kind, messy, tmp_path).current()), messy.expected(MERGING_JOBS[kind]))
@@ -100,7 +104,8 @@ def test_live_dashboards_survive_a_stop_and_republish_only_touched_series(messy,
 
     for feed, rows in late.items():
         _deliver(tmp_path, feed, rows)
-    _stop_after_first_merge(_job(kind, messy, tmp_path), monkeypatch)
+    with _stopping_after_first_change(monkeypatch):
+        _job(kind, messy, tmp_path).catch_up()
     _job(kind, messy, tmp_path).catch_up()
 
     assert {file.parent.name for file in published ^ set(tmp_path.glob("series_dashboards/*/part-*"))} == {"series_id=2"}
@@ -117,10 +122,22 @@ def test_replayed_dashboards_equal_the_batch_ones(dataset, tmp_path):
     )
 
 
-def test_a_replay_runs_three_batches_leaves_the_session_as_it_was_and_is_not_repeated(messy, tmp_path):
-    settings = messy.spark.conf.getAll
-    messy.run(results.stream_results_ingest, output_dir=str(tmp_path))
+def test_a_stopped_replay_carries_on_and_a_repeated_one_changes_nothing(messy, tmp_path, monkeypatch):
+    report, settings = countries.stream_country_season_stats, messy.spark.conf.getAll
+    with _stopping_after_first_change(monkeypatch):
+        messy.run(report, output_dir=str(tmp_path))
+    for _ in range(2):
+        assert_same_rows(messy.run(report, output_dir=str(tmp_path)), messy.expected(report))
     assert len(list(tmp_path.glob("progress/*/commits/[0-9]*"))) == 3
     assert messy.spark.conf.getAll == settings
-    with pytest.raises(FileExistsError):
-        messy.run(results.stream_results_ingest, output_dir=str(tmp_path))
+
+
+def test_a_large_arrival_is_taken_in_as_several_batches(spark, messy, tmp_path):
+    kind, dataset = standings.FinalDriverStandings, Dataset(spark.newSession(), messy.folder)
+    dataset.spark.conf.set(BATCH_BYTES.key, "1")
+    for third in range(3):
+        _deliver_a_third(kind, dataset, tmp_path, third)
+    job = _job(kind, dataset, tmp_path)
+    job.catch_up()
+    assert len(list(tmp_path.glob("progress/*/commits/[0-9]*"))) == 3
+    assert_same_rows(rows_of(job.current()), dataset.expected(standings.stream_final_driver_standings))

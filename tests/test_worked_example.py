@@ -1,6 +1,7 @@
 """A tiny championship, from CSV files to the document, against results worked out by hand."""
 
 import json
+import shutil
 
 import pytest
 
@@ -9,6 +10,7 @@ from pitboard.cli import main
 from pitboard.jobs.dashboards import build_dashboard
 from pitboard.plans.constructors import constructor_rank_history
 from pitboard.plans.preparation_steps import eligibility_counts, season_results
+from pitboard.sources.csv_files import CsvInputError
 from tests.support.tables import Dataset
 
 # Made-up people and teams, in the layout of a plain database export: camel-case headers, one
@@ -170,6 +172,14 @@ def test_a_tied_final_position_goes_to_file_order_not_points(loaded):
     assert shown == [(2000, 2, 1, "Bolt"), (2000, 3, 1, "Bolt"), (2024, 1, 1, "Bolt"), (2024, 2, 1, "Bolt")]
 
 
+def test_a_race_listed_twice_is_refused(spark, csv_dir, tmp_path):
+    shutil.copytree(csv_dir, tmp_path / "csv")
+    with open(tmp_path / "csv" / "races.csv", "a", encoding="utf-8") as races:
+        races.write("\n11,2000,1,Alpha GP")
+    with pytest.raises(CsvInputError, match="lists race_id 11 more than once"):
+        build_dashboard(spark, str(tmp_path / "csv"), str(tmp_path / "charts.json"))
+
+
 def test_command_line_passes_years_and_age_on(spark, csv_dir, tmp_path):
     path = tmp_path / "charts.json"
     main(["dashboard", csv_dir, str(path), "--first-year", "1999", "--last-year", "2000", "--min-age", "17"])
