@@ -31,11 +31,6 @@ def is_of_age(min_age: int) -> Column:
     return F.expr(f"coalesce(CAST(year AS bigint) - birth_year >= {min_age:d}, true)")
 
 
-def share_of(condition: Column) -> Column:
-    """Aggregate: the fraction of rows that meet the condition."""
-    return F.avg(condition.cast("int"))
-
-
 def chart_points(points: Column) -> Column:
     """Points as the map shows them: one decimal, halves to even."""
     return F.bround(points, 1)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitboard.models.linear import as_vector
-from pitboard.plans.careers import finishing_rates
+from pitboard.plans.careers import finish_counts
 from pitboard.plans.championship import Championship
 from pitboard.sources.workspace import measured, pin
 
@@ -22,7 +22,13 @@ def driver_career_clusters(
     The types are k-means clusters of those four traits, standardised so that each weighs the same.
     """
     entries = Championship.read(spark, data_dir).entries()
-    careers = entries.groupBy("driver_id").agg(F.expr("count(*) AS entries"), *finishing_rates())
+    careers = entries.groupBy("driver_id").agg(F.expr("count(*) AS entries"), *finish_counts()).selectExpr(
+        "driver_id",
+        "entries",
+        "wins / entries AS win_rate",
+        "podiums / entries AS podium_rate",
+        "unclassified / entries AS unclassified_rate",
+    )
     careers, traits = measured(
         pin,
         careers.where(F.col("entries") >= min_entries).sortWithinPartitions("driver_id"),

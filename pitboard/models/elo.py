@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pitboard.config import PAIR_LIMIT
 from pitboard.models.finishes import compared_finishes
 from pitboard.operators.combine import union_all
-from pitboard.operators.skew import broadcast_if_few
+from pitboard.operators.skew import broadcast_if_few, join_summary
 from pitboard.plans.championship import ENTRY, Championship
 from pitboard.sources.workspace import measured, pin, stage
 
@@ -58,7 +58,7 @@ def _rating_changes(rated: DataFrame, largest_field: int) -> DataFrame:
     opposed = rated.where(f"field <= {limit}").withColumn("opponents", opponents)
     if largest_field > limit:
         crowded = rated.where(f"field > {limit}")
-        opposed = opposed.unionByName(crowded.join(_fields_on_grid(crowded), "race_id"))
+        opposed = opposed.unionByName(join_summary(crowded, _fields_on_grid(crowded), ["race_id"]))
     chance = f"other.weight / (1 + pow(10, (other.rating - rating) / {RATING_SCALE}))"
     expected = f"aggregate(opponents, 0D, (total, other) -> total + {chance})"
     return opposed.selectExpr("driver_id", "1 AS races", f"{K_FACTOR} * (score - {expected}) / (field - 1) AS change")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pitboard.models.linear import LAST_TRAINING_YEAR, fit_amount
 from pitboard.operators.scans import count_before, scan_groups
+from pitboard.operators.skew import join_summary, with_group_aggregates
 from pitboard.plans.championship import SEASON, Championship
 from pitboard.sources.workspace import pin
 
@@ -46,8 +47,8 @@ def _half_seasons(data: Championship) -> DataFrame:
     """Per season and driver with an early entry: what the early races showed, and the final points."""
     calendar = data.races.select(*SEASON, "round", "race_id")
     lengths = calendar.groupBy(SEASON).agg(F.expr("count(*) AS races"), F.expr("count(*) DIV 2 AS early_races"))
-    calendar = scan_groups(calendar, SEASON, ["round", "race_id"], earlier=count_before()).join(lengths, SEASON)
-    entries = data.current_results("race_results").join(calendar, "race_id")
+    calendar = scan_groups(calendar, SEASON, ["round", "race_id"], earlier=count_before())
+    entries = data.current_results("race_results").join(join_summary(calendar, lengths, SEASON), "race_id")
 
     early = "FILTER (WHERE earlier < early_races)"
     drivers = entries.groupBy(*SEASON, "races", "early_races", "driver_id").agg(
@@ -59,8 +60,6 @@ def _half_seasons(data: Championship) -> DataFrame:
         F.expr(f"zeroifnull(avg(if(grid >= 1, 1 / sqrt(grid), NULL)) {early}) AS grid_merit"),
         F.expr(f"zeroifnull(avg(if(position >= 1, 1 / sqrt(position), NULL)) {early}) AS position_merit"),
     )
-    drivers = pin(drivers.where("starts > 0"))
-    fields = drivers.groupBy(SEASON).agg(
-        F.expr("sum(early_points) / sum(starts) AS par"), F.expr("max(last_start) AS last_race")
-    )
-    return drivers.join(fields, SEASON).withColumn("active", F.expr("int(last_start = last_race)"))
+    field = F.expr("sum(early_points) / sum(starts) AS par"), F.expr("max(last_start) AS last_race")
+    drivers = with_group_aggregates(pin(drivers.where("starts > 0")), SEASON, *field)
+    return drivers.withColumn("active", F.expr("int(last_start = last_race)"))

@@ -7,7 +7,7 @@ from pitboard.functions.rules import is_win
 from pitboard.operators.graphs import chain_starts
 from pitboard.operators.ranking import first_per_group
 from pitboard.plans.championship import SEASON, Championship
-from pitboard.sources.workspace import pin
+from pitboard.sources.workspace import pin, stage
 
 
 def constructor_lineage_inference(spark: SparkSession, data_dir: str, min_continuity: float = 0.35) -> DataFrame:
@@ -30,8 +30,9 @@ def constructor_lineage_inference(spark: SparkSession, data_dir: str, min_contin
     teams = seats.groupBy("constructor_id").agg(
         F.expr("min(year) AS first_year"), F.expr("max(year) AS last_year"), F.expr("sum(wins) AS wins")
     )
+    teams = stage(teams)
     candidates = pin(_succession_candidates(seats, teams).where(F.col("continuity") >= min_continuity))
-    links = pin(_mutual_best(candidates))
+    links = stage(_mutual_best(candidates))
 
     chains = chain_starts(links.selectExpr("constructor_id AS node", "predecessor_id AS parent"))
     members = teams.join(chains.withColumnRenamed("node", "constructor_id"), "constructor_id", "left").withColumns({

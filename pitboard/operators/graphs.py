@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pitboard.config import PAIR_LIMIT
 from pitboard.operators.combine import union_all
 from pitboard.operators.pairs import pairs_of_small_groups
-from pitboard.operators.skew import broadcast_if_few, split_by_size
+from pitboard.operators.skew import broadcast_if_few, join_summary, split_by_size, with_group_aggregates
 from pitboard.sources.workspace import measured, pin, stage
 
 # A long search folds its finished layers into one table this often, to keep its plan small.
@@ -48,8 +48,8 @@ class GroupGraph:
         """Each ``node`` with the smallest node (``component``) and the ``size`` of its component."""
         links = self._links
         if self._crowds is not None:
-            hubs = self._crowds.groupBy("crowd").agg(F.expr("min(node) AS neighbour"))
-            links = stage(links.unionByName(_both_ways(self._crowds.join(hubs, "crowd"))))
+            to_hubs = with_group_aggregates(self._crowds, ["crowd"], F.expr("min(node) AS neighbour"))
+            links = stage(links.unionByName(_both_ways(to_hubs)))
         return connected_components(self._nodes, links)
 
     def nearest(self, sources: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ class GroupGraph:
         if self._crowds is None:
             return offers
         entered = self._crowds.join(frontier, "node").groupBy("crowd").agg(F.expr("min(source) AS source"))
-        return offers.unionByName(self._crowds.join(entered, "crowd").drop("crowd"))
+        return offers.unionByName(join_summary(self._crowds, entered, ["crowd"]).drop("crowd"))
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def _crowd_mates(circles: DataFrame) -> DataFrame:
     classes = circles.groupBy("crowds").count().withColumn("crowd", F.explode("crowds"))
     overlapping = classes.drop("count").join(classes.withColumnRenamed("crowds", "their_crowds"), "crowd")
     mates = overlapping.drop("crowd").distinct().groupBy("crowds").agg(F.expr("sum(count) - 1 AS degree"))
-    return circles.join(mates, "crowds").select("node", "degree")
+    return join_summary(circles, mates, ["crowds"]).select("node", "degree")
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -104,10 +104,12 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     for step in count():
         around = links.selectExpr("node", "explode(array(node, neighbour)) AS nearby")
         merge = around.groupBy("node").agg(F.expr(f"min_by(nearby, xxhash64(nearby, {step})) AS label"))
+        merge, merged = measured(pin, merge, nodes=F.count("*"))
         merges.append(merge)
+        lookup = broadcast_if_few(merge, merged["nodes"])
         contracted = (
-            links.join(merge, "node")
-            .join(merge.toDF("neighbour", "neighbour_label"), "neighbour")
+            links.join(lookup, "node")
+            .join(lookup.toDF("neighbour", "neighbour_label"), "neighbour")
             .where("label != neighbour_label")
             .selectExpr("label AS node", "neighbour_label AS neighbour")
         )
@@ -119,9 +121,8 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     for merge in [*reversed(merges), nodes.selectExpr("node", "node AS label")]:
         labels = merge.join(labels.toDF("label", "root"), "label", "left")
         labels = labels.selectExpr("node", "coalesce(root, label) AS label")
-    labels = pin(labels)
-    components = labels.groupBy("label").agg(F.expr("min(node) AS component"), F.expr("count(*) AS size"))
-    return labels.join(components, "label").drop("label")
+    component = F.expr("min(node) AS component"), F.expr("count(*) AS size")
+    return with_group_aggregates(pin(labels), ["label"], *component).drop("label")
 
 
 def chain_starts(parents: DataFrame) -> DataFrame:
@@ -147,8 +148,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
     along an edge is what all nodes share evenly: one number per update. Reads both tables more
     than once.
     """
-    outgoing = edges.groupBy("source").agg(F.expr("sum(weight) AS outgoing"))
-    shares = stage(edges.join(outgoing, "source").selectExpr("source AS node", "target", "weight / outgoing AS share"))
+    edges = with_group_aggregates(edges, ["source"], F.expr("sum(weight) AS outgoing"))
+    shares = stage(edges.selectExpr("source AS node", "target", "weight / outgoing AS share"))
     size = max(nodes.count(), 1)
     received, even = nodes.selectExpr("node", "0D AS received").limit(0), 1 / size
     for _ in range(iterations):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitboard.operators.combine import union_all
+from pitboard.operators.skew import join_summary, with_group_aggregates
 from pitboard.sources.workspace import measured, pin, stage
 
 _MAX_ITERATIONS = 1000
@@ -22,9 +23,9 @@ def two_way_effects(cells: DataFrame, penalty: float, tolerance: float) -> tuple
     bound, no effect is then further from the optimum than the largest residual over ``penalty``,
     which makes ``tolerance`` a guarantee.
     """
-    cells = pin(cells)
-    rows = cells.groupBy("row").agg(F.expr("sum(count) AS row_count"), F.expr("sum(total) AS row_total"))
-    cells = stage(cells.join(rows, "row").withColumn("share", F.col("count") / (F.col("row_count") + penalty)))
+    row_totals = F.expr("sum(count) AS row_count"), F.expr("sum(total) AS row_total")
+    cells = with_group_aggregates(pin(cells), ["row"], *row_totals)
+    cells = stage(cells.withColumn("share", F.col("count") / (F.col("row_count") + penalty)))
     columns = cells.groupBy(F.col("column").alias("id")).agg(
         (F.expr("sum(count * (1 - share))") + penalty).alias("diagonal"),
         F.expr("sum(total - share * row_total) AS target"),
@@ -33,10 +34,10 @@ def two_way_effects(cells: DataFrame, penalty: float, tolerance: float) -> tuple
     def multiply(vector: DataFrame) -> DataFrame:
         valued = cells.join(vector.toDF("column", "value"), "column")
         row_sums = valued.groupBy("row").agg(F.expr("sum(count * value) AS row_sum"))
-        return union_all([
-            vector.select("id", (F.col("value") * penalty).alias("term")),
-            valued.join(row_sums, "row").selectExpr("column AS id", "count * value - share * row_sum AS term"),
-        ])
+        from_cells = join_summary(valued, row_sums, ["row"]).selectExpr(
+            "column AS id", "count * value - share * row_sum AS term"
+        )
+        return from_cells.union(vector.select("id", F.col("value") * penalty))
 
     solution = conjugate_gradient(columns, multiply, max_residual=tolerance * penalty)
     fitted = cells.join(solution.toDF("column", "effect"), "column")

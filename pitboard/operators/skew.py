@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitboard.config import BROADCAST_LIMIT
@@ -30,6 +30,23 @@ def split_by_size(rows: DataFrame, keys: Sequence[str], limit: int) -> SizeSplit
     return SizeSplit(rows.join(crowds, list(keys), "left_anti"), rows.join(crowds, list(keys)))
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join rows to a table that was just aggregated by the same keys.
+
+    Spark splits a hot join key only if both sides come straight from a shuffle. An aggregate is
+    partitioned by its keys already, so it has to be given a shuffle of its own.
+    """
+    return rows.join(summary.hint("rebalance"), list(keys))
+
+
+def with_group_aggregates(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Add aggregates of each row's group, as a window would, but without sending a group to one task.
+
+    Reads the rows twice.
+    """
+    return join_summary(rows, rows.groupBy(*keys).agg(*aggregates), keys)
+
+
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     """Mark narrow rows for broadcast if their measured count is small; otherwise they are shuffled.
 

@@ -9,6 +9,7 @@ from pitboard.functions.names import match_name
 from pitboard.functions.rules import is_of_age, is_win
 from pitboard.operators.combine import union_all
 from pitboard.operators.similarity import similar_pairs
+from pitboard.operators.skew import with_group_aggregates
 from pitboard.plans.championship import ENTRY, SEASON, Championship
 from pitboard.plans.countries import tally_seasons
 from pitboard.sources.schemas import DASHBOARD_FACTS, NUMERIC_CELLS, SCHEMAS, id_column
@@ -153,8 +154,7 @@ def race_time_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     identity = ["source", "result_id", *ENTRY]
     timed = pin(results.select(*identity, "own_ms", "gap_ms", "stated_ms").dropna("all", subset=["own_ms", "gap_ms"]))
-    winners = timed.groupBy("source", "race_id").agg(F.expr("min(own_ms) AS base_ms"))
-    implied = timed.join(winners, ["source", "race_id"]).selectExpr(
+    implied = with_group_aggregates(timed, ["race_id", "source"], F.expr("min(own_ms) AS base_ms")).selectExpr(
         *identity, "coalesce(own_ms, base_ms + gap_ms) AS implied_ms", "stated_ms"
     )
     return implied.where("implied_ms != stated_ms")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pitboard.functions.nesting import sorted_map
-from pitboard.functions.rules import is_podium, is_unclassified, is_win, share_of
+from pitboard.functions.rules import is_podium, is_unclassified, is_win
 from pitboard.operators.runs import run_number
 from pitboard.plans.championship import Championship
 from pitboard.sources.workspace import pin
@@ -28,33 +28,38 @@ def _first_and_last_race() -> list[Column]:
     return [F.expr("min_by(race_id, entry) AS first_race_id"), F.expr("max_by(race_id, entry) AS last_race_id")]
 
 
-def finishing_rates() -> list[Column]:
-    """Aggregates: the shares of entries that won, reached the podium and were not classified."""
+def finish_counts() -> list[Column]:
+    """Aggregates: the entries that were ``wins``, ``podiums`` and ``unclassified``."""
     return [
-        share_of(is_win()).alias("win_rate"),
-        share_of(is_podium()).alias("podium_rate"),
-        share_of(is_unclassified()).alias("unclassified_rate"),
+        F.count_if(is_win()).alias("wins"),
+        F.count_if(is_podium()).alias("podiums"),
+        F.count_if(is_unclassified()).alias("unclassified"),
     ]
 
 
 def driver_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per driver across all series: span, teams, wins, podiums, poles, points and median place."""
     data = Championship.read(spark, data_dir)
-    # The set of years and the histogram behind the exact median stay small however often a driver races.
-    careers = data.entries().groupBy("driver_id").agg(
-        F.expr("min(year) AS first_year"),
-        F.expr("max(year) AS last_year"),
-        F.expr("bigint(size(collect_set(year))) AS seasons"),
-        F.expr("count(DISTINCT constructor_id) AS teams"),
+    entries = pin(data.entries().select("driver_id", "year", "constructor_id", "grid", "position", "points"))
+    seats = entries.groupBy("driver_id", "year", "constructor_id").agg(
         F.expr("count(*) AS entries"),
-        F.count_if(is_win()).alias("wins"),
-        F.count_if(is_podium()).alias("podiums"),
         F.expr("count_if(grid = 1) AS poles"),
-        F.count_if(is_unclassified()).alias("unclassified"),
         F.expr("sum(points) AS points"),
-        F.expr("median(position) AS median_position"),
+        *finish_counts(),
     )
-    return data.with_drivers(careers).select("driver_id", "driver", *careers.columns[1:])
+    careers = seats.groupBy("driver_id").agg(
+        F.expr("min(year) AS first_year"),
+        F.expr("max(year) AS last_year"),
+        F.expr("count(DISTINCT year) AS seasons"),
+        F.expr("count(DISTINCT constructor_id) AS teams"),
+        *(F.sum(name).alias(name) for name in ("entries", "wins", "podiums", "poles", "unclassified", "points")),
+    )
+    # The exact median comes from a count per position, which stays small however often a driver races.
+    medians = entries.groupBy("driver_id", "position").count().groupBy("driver_id").agg(
+        F.expr("percentile(position, 0.5, count) AS median_position")
+    )
+    named = data.with_drivers(careers.join(medians, "driver_id"))
+    return named.select("driver_id", "driver", *careers.columns[1:], "median_position")
 
 
 def driver_team_spells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,12 +108,22 @@ def driver_rolling_form(spark: SparkSession, data_dir: str, length: int = 5) ->
 def age_performance_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How results vary with the driver's age, including the ages that the charts leave out."""
     data = Championship.read(spark, data_dir)
-    return data.with_drivers(data.entries()).groupBy(F.expr("year - birth_year AS age")).agg(
-        F.expr("count(*) AS entries"),
+    # A driver has one age a year, so only a row per driver and year has to meet the drivers table.
+    seasons = data.entries().groupBy("driver_id", "year").agg(
+        F.expr("count(*) AS starts"),
+        F.expr("sum(points) AS points"),
+        F.expr("sum(points * points) AS squares"),
+        *finish_counts(),
+    )
+    spread = "greatest(sum(squares) - sum(points) * sum(points) / sum(starts), 0)"
+    return data.with_drivers(seasons).groupBy(F.expr("year - birth_year AS age")).agg(
+        F.expr("sum(starts) AS entries"),
         F.expr("count(DISTINCT driver_id) AS drivers"),
-        F.expr("avg(points) AS mean_points"),
-        F.expr("stddev_samp(points) AS stddev_points"),
-        *finishing_rates(),
+        F.expr("sum(points) / sum(starts) AS mean_points"),
+        F.expr(f"sqrt(try_divide({spread}, sum(starts) - 1)) AS stddev_points"),
+        F.expr("sum(wins) / sum(starts) AS win_rate"),
+        F.expr("sum(podiums) / sum(starts) AS podium_rate"),
+        F.expr("sum(unclassified) / sum(starts) AS unclassified_rate"),
     )
 
 

@@ -116,7 +116,7 @@ def first_team_standings(spark: SparkSession, data_dir: str, scope: Scope = DEFA
 
 def seasons_ranked_by_position(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Per season, whether its top teams are chosen by final position or, for lack of any, by points."""
-    return constructors.team_seasons(Championship.read(spark, data_dir, scope)).select("year", "by_position").distinct()
+    return constructors.ranking_bases(_cohort(Championship.read(spark, data_dir, scope)))
 
 
 def _cohort(data: Championship) -> DataFrame:

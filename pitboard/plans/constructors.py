@@ -44,22 +44,30 @@ def round_standings(data: Championship, by: Sequence[str] = POOLED) -> DataFrame
 
 
 def team_seasons(data: Championship, by: Sequence[str] = POOLED, with_history: bool = False) -> DataFrame:
-    """Each team's standing at its own last round of a season, and optionally its ``history`` of rounds.
-
-    ``by_position`` tells whether any team of the season has a final position.
-    """
-    season = [*by, "year"]
+    """Each team's standing at its own last round of a season, and optionally its ``history`` of rounds."""
     final = [F.max_by(name, "round").alias(name) for name in ("round", "constructor_standing_id", "position", "points")]
     if with_history:
         final.append(F.expr("collect_list(struct(round, position, points)) AS history"))
-    finals = pin(round_standings(data, by).groupBy("constructor_id", *season).agg(*final))
-    return finals.join(finals.groupBy(season).agg(F.expr("count(position) > 0 AS by_position")), season)
+    return pin(round_standings(data, by).groupBy("constructor_id", *by, "year").agg(*final))
 
 
 def season_top_teams(finals: DataFrame, top_n: int, by: Sequence[str] = POOLED) -> DataFrame:
-    """The best ``team_seasons`` by final position or, only in a season without any, by final points."""
-    merit = F.expr("if(by_position, position, -points)")
-    return top_k(finals, [*by, "year"], [merit.asc_nulls_last(), "constructor_standing_id"], top_n)
+    """The best ``team_seasons`` with their ``rank``; earlier filing breaks ties.
+
+    Final positions decide, and ``by_position`` is true, unless a season has none. Then points do.
+    """
+    season = [*by, "year"]
+    # Both lists are cut to length first, so the choice between them looks at a few rows per season.
+    merits = finals.selectExpr("*", "stack(2, true, position, false, -points) AS (by_position, merit)")
+    merits = merits.where("by_position OR position IS NULL")
+    lists = top_k(merits, [*season, "by_position"], [F.asc_nulls_last("merit"), "constructor_standing_id"], top_n)
+    has_positions = F.count("position").over(Window.partitionBy(season)) > 0
+    return lists.withColumn("chosen", F.col("by_position") == has_positions).where("chosen").drop("merit", "chosen")
+
+
+def ranking_bases(cohort: DataFrame) -> DataFrame:
+    """Per year of the pooled top teams, whether they were chosen ``by_position``."""
+    return cohort.where("rank = 1").select("year", "by_position")
 
 
 def top_team_snapshots(data: Championship, by: Sequence[str] = POOLED) -> DataFrame:
@@ -96,8 +104,9 @@ def final_constructor_standings(spark: SparkSession, data_dir: str, scope: Scope
     """Every team's season-final standing, and whether it gets the team into that season's bump chart."""
     finals = team_seasons(Championship.read(spark, data_dir, scope))
     keys = ["year", "constructor_id"]
-    cohort = season_top_teams(finals, scope.top_n).select(*keys, "rank")
-    return finals.join(cohort, keys, "left").selectExpr(
+    # The cohort holds at most top_n teams for each year in scope.
+    cohort = F.broadcast(pin(season_top_teams(finals, scope.top_n)))
+    return finals.join(ranking_bases(cohort), "year").join(cohort.select(*keys, "rank"), keys, "left").selectExpr(
         *keys, "round", "position", "points", "by_position", "rank IS NOT NULL AS in_top_ten"
     )
 

@@ -93,7 +93,8 @@ def country_rollup(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SC
 def country_driver_points(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Drill-down from the map: every named driver's points, rank and share within their country."""
     names = pin(points_by_name(country_tallies(Championship.read(spark, data_dir, scope))))
-    totals = names.groupBy("iso3").agg(F.expr("sum(points) AS total"))
+    # There is at most one total per country code.
+    totals = F.broadcast(names.groupBy("iso3").agg(F.expr("sum(points) AS total")))
     ranked = number_rows(names, ["iso3"], [F.desc("points"), "driver"]).join(totals, "iso3")
     return ranked.selectExpr("iso3", "driver", "points", "rank", "try_divide(points, total) AS share")
 

@@ -10,8 +10,9 @@ from pitboard.functions.rules import is_win
 from pitboard.operators.asof import max_over_spans
 from pitboard.operators.ranking import first_per_group, top_k, with_standing
 from pitboard.operators.scans import count_before, scan_groups, sum_before
+from pitboard.operators.skew import join_summary
 from pitboard.plans.championship import ENTRY, SEASON, Championship
-from pitboard.sources.workspace import pin
+from pitboard.sources.workspace import pin, stage
 
 # The points for first to tenth place that seasons are re-scored with.
 MODERN_POINTS = (25, 18, 15, 12, 10, 8, 6, 4, 2, 1)
@@ -38,7 +39,7 @@ def _progress(data: Championship) -> _Progress:
     held = pin(held.select(*SEASON, "round", "race_id", "top_points"))
     last_first = [F.desc("round"), F.desc("race_id")]
     races = scan_groups(held, SEASON, last_first, step=count_before(), points_left=sum_before("top_points"))
-    lengths = held.groupBy(SEASON).agg(F.expr("count(*) AS steps"))
+    races = stage(join_summary(races, held.groupBy(SEASON).agg(F.expr("count(*) AS steps")), SEASON))
 
     in_order = Window.partitionBy("driver_id", *SEASON).orderBy(F.desc("step"))
     totals = entries.join(races, "race_id").select(
@@ -47,9 +48,9 @@ def _progress(data: Championship) -> _Progress:
         F.sum("points").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("points"),
         (F.lead("step", default=-1).over(in_order) + 1).alias("start"),
         F.expr("step + 1 AS stop"),
-        (F.row_number().over(in_order) == 1).alias("first_entry"),
+        F.when(F.row_number().over(in_order) == 1, F.expr("steps - step - 1")).alias("races_before_debut"),
     )
-    return _Progress(races.join(lengths, SEASON), pin(totals))
+    return _Progress(races, pin(totals))
 
 
 def season_leaders(totals: DataFrame, places: int) -> DataFrame:
@@ -75,10 +76,13 @@ def season_title_fights(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("max(if(earlier = 0, leader_id, NULL)) AS leader_id"),
         F.expr("min(leader_id) < max(leader_id) AS changed"),
     )
-    summary = handovers.join(title, SEASON).groupBy(*title.columns).agg(
-        F.expr("count(leader_id) AS races"),
-        F.expr("count_if(changed) AS lead_changes"),
-        F.expr("count_if(leader_id = champion_id) AS races_led"),
+    reigns = handovers.groupBy(*SEASON, "leader_id").agg(
+        F.expr("count(leader_id) AS races"), F.expr("count_if(changed) AS losses")
+    )
+    summary = reigns.join(title, SEASON).groupBy(*title.columns).agg(
+        F.expr("sum(races) AS races"),
+        F.expr("sum(losses) AS lead_changes"),
+        F.expr("sum(if(leader_id = champion_id, races, 0)) AS races_led"),
     )
     return summary.select(
         *SEASON, "races", "champion_id", "champion_points", "runner_up_id", "margin", "lead_changes", "races_led"
@@ -92,12 +96,11 @@ def title_clinch_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     progress = _progress(Championship.read(spark, data_dir))
     champions = progress.top_finishers(1).selectExpr(*SEASON, "driver_id AS champion_id")
-    seasons = champions.join(progress.races.where("step = 0").select(*SEASON, "steps"), SEASON)
     # A driver stands at 0 from the start of the season until their first entry.
-    spans = progress.totals.join(seasons, SEASON).selectExpr(
+    spans = join_summary(progress.totals, champions, SEASON).selectExpr(
         *SEASON,
         "driver_id = champion_id AS is_champion",
-        "stack(2, start, stop, points, stop, if(first_entry, steps, stop), 0D) AS (start, stop, points)",
+        "stack(2, start, stop, points, stop, stop + races_before_debut, 0D) AS (start, stop, points)",
     )
     spans = spans.selectExpr("*", "if(is_champion, points, NULL) AS own", "if(is_champion, NULL, points) AS rival")
     after_races = max_over_spans(spans, progress.races, SEASON, ["own", "rival"]).selectExpr(

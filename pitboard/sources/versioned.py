@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 
 from pitboard.sources.files import Files
 
+# The partitioning of a table that stays small, and is rewritten whole.
+UNPARTITIONED = "0"
+
 _KEPT_MANIFESTS = 50
 # A partition that appends have spread over this many folders is rewritten into one.
 _MAX_FOLDERS = 16
@@ -83,6 +86,11 @@ class VersionedTable:
         """Put rows of some partitions in place of the stored rows with the same keys."""
         self.merge(partitions, lambda stored: stored.join(rows, list(keys), "left_anti").unionByName(rows))
 
+    def add(self, partitions: Collection[int], rows: DataFrame, keys: Sequence[str], batch: int) -> None:
+        """Add the amounts in rows of some partitions to those of the stored rows with the same keys."""
+        sums = [F.sum(name).alias(name) for name in self.columns if name not in keys]
+        self.merge(partitions, lambda stored: stored.unionByName(rows).groupBy(*keys).agg(*sums), batch)
+
     def append(self, partitions: Collection[int], rows: DataFrame, batch: int) -> None:
         """Add rows of some partitions, as a rule without rewriting the stored ones."""
         old = self._manifest()

@@ -6,52 +6,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitboard.config import DEFAULT_SCOPE, Scope
-from pitboard.functions.rules import chart_points, is_podium, is_win
-from pitboard.operators.combine import union_all
+from pitboard.functions.rules import chart_points, is_win
 from pitboard.plans.championship import Championship
-from pitboard.plans.countries import on_the_map
-from pitboard.sources.versioned import VersionedTable
-from pitboard.streaming.live import Batch, MergingJob
+from pitboard.plans.countries import on_the_map, tally_seasons
+from pitboard.sources.versioned import UNPARTITIONED, VersionedTable, id_ranges
+from pitboard.sources.workspace import pin
+from pitboard.streaming.live import Batch, LiveJob, first_arrivals
 
 
-class CountrySeasonStats(MergingJob):
-    """Aggregates the results per year and country, and stores the groups that each batch changes.
-
-    A stream cannot count distinct values. It can drop duplicates, so each driver's first row of a
-    year is added to the stream once more, to be counted.
-    """
+class CountrySeasonStats(LiveJob):
+    """Adds each batch to unrounded totals, and counts a driver in the batch that has their first row of a year."""
 
     feeds = ("race_results",)
-    partitioning = "year DIV 10"
+    partitioning = id_ranges("driver_id")
 
     @cached_property
-    def statistics(self) -> VersionedTable:
+    def totals(self) -> VersionedTable:
         schema = "year int, iso3 string, points double, wins bigint, drivers bigint, podiums bigint"
-        return self.table("country_season_stats", schema)
+        return self.table("country_season_stats", schema, UNPARTITIONED)
+
+    @cached_property
+    def counted(self) -> VersionedTable:
+        return self.table("counted_drivers", "driver_id bigint, year int")
 
     def changes(self, live: Championship) -> DataFrame:
-        results = on_the_map(live, live.in_scope("race_results"))
-        scores = results.select("year", "iso3", "points", "position")
-        newcomers = results.select("year", "iso3", "driver_id").dropDuplicates(["year", "driver_id"])
-        return union_all([scores, newcomers]).groupBy("year", "iso3").agg(
-            chart_points(F.sum("points")).alias("points"),
-            F.count_if(is_win()).alias("wins"),
-            F.count("driver_id").alias("drivers"),
-            F.count_if(is_podium()).alias("podiums"),
-        )
+        return live.in_scope("race_results").select("year", "driver_id", "points", "position")
 
     def merge(self, batch: Batch) -> None:
-        self.statistics.upsert(batch.partitions, batch.rows, ["year", "iso3"])
+        counted = self.counted.read(batch.partitions).withColumn("drivers", F.lit(0))
+        tallies = on_the_map(self.data, tally_seasons(batch.rows)).join(counted, self.counted.columns, "left")
+        tallies = pin(tallies.select("driver_id", *self.totals.columns).fillna({"drivers": 1}))
+        # Totals go first: after a stop between the two steps, the same drivers are still uncounted.
+        self.totals.add([int(UNPARTITIONED)], tallies.drop("driver_id"), ["year", "iso3"], batch.number)
+        self.counted.append(batch.partitions, tallies.where("drivers = 1").select(self.counted.columns), batch.number)
 
     def current(self) -> DataFrame:
-        return self.statistics.read()
+        return self.totals.read().withColumn("points", chart_points(F.col("points")))
 
 
-class CountryFormWindows(MergingJob):
-    """Aggregates unseen results into sliding windows, and stores the windows that each batch revises."""
+class CountryFormWindows(LiveJob):
+    """Adds each result, when it first arrives, to the stored totals of the four windows that it lies in."""
 
     feeds = ("race_results",)
-    partitioning = "year(window_start) DIV 10"
+    partitioning = UNPARTITIONED
 
     @cached_property
     def windows(self) -> VersionedTable:
@@ -59,18 +56,18 @@ class CountryFormWindows(MergingJob):
         return self.table("country_form", schema)
 
     def changes(self, live: Championship) -> DataFrame:
-        results = live.with_drivers(live.typed("race_results")).where("iso3 IS NOT NULL AND published_at IS NOT NULL")
-        results = results.select("result_id", "iso3", "published_at", "points", "position")
+        dated = live.typed("race_results").where("published_at IS NOT NULL")
+        return first_arrivals(dated.select("result_id", "driver_id", "published_at", "points", is_win().alias("won")))
+
+    def merge(self, batch: Batch) -> None:
         # Windows are laid out from the Unix epoch, a Thursday, four days before a Monday.
         four_weeks = F.window("published_at", "28 days", "7 days", startTime="4 days")
-        totals = results.dropDuplicates(["result_id"]).groupBy(four_weeks, "iso3").agg(
-            F.expr("count(*) AS result_rows"), F.expr("sum(points) AS points"), F.count_if(is_win()).alias("wins")
+        added = self.data.with_drivers(batch.rows).where("iso3 IS NOT NULL").groupBy(four_weeks, "iso3").agg(
+            F.expr("count(*) AS result_rows"), F.expr("sum(points) AS points"), F.expr("count_if(won) AS wins")
         )
         utc_date = F.expr("date_from_unix_date(int(unix_seconds(window.start) DIV 86400))")
-        return totals.withColumn("window_start", utc_date).drop("window")
-
-    def merge(self, batch: Batch) -> None:
-        self.windows.upsert(batch.partitions, batch.rows, ["window_start", "iso3"])
+        added = added.withColumn("window_start", utc_date).drop("window")
+        self.windows.add(batch.partitions, added, ["window_start", "iso3"], batch.number)
 
     def current(self) -> DataFrame:
         return self.windows.read()

@@ -12,10 +12,10 @@ from pitboard.plans.championship import Championship
 from pitboard.sources.schemas import DASHBOARD_FACTS, DASHBOARD_INPUTS, SCHEMAS
 from pitboard.sources.versioned import VersionedTable, id_ranges
 from pitboard.sources.workspace import pin
-from pitboard.streaming.live import Batch, MergingJob
+from pitboard.streaming.live import Batch, LiveJob
 
 
-class DashboardRefresh(MergingJob):
+class DashboardRefresh(LiveJob):
     """Files all delivered rows by series, and reruns the batch job on the series that a batch touches.
 
     The first batch publishes every series, so that one without any rows has a document too.

@@ -1,17 +1,20 @@
-"""What the live jobs share: an inbox of arriving files, saved progress, and replay of stored history.
+"""What the live jobs share: an inbox of arriving files, saved progress, and backfill from stored history.
 
-No live job sets a watermark. Results are corrected years after a race, and every row counts.
+No live job sets a watermark: results are corrected years after a race, and every row counts. Spark
+does not split hot join keys in a stream that has state, so jobs with state join in their merge.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import partial
 from itertools import pairwise
+from threading import Lock
 from typing import Any, ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from pitboard.config import BATCH_BYTES, DEFAULT_SCOPE, Scope
 from pitboard.plans.championship import Championship
@@ -29,16 +32,37 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_SETTINGS_LOCK = Lock()
+
+
+class Batch(NamedTuple):
+    """One batch of a stream: its rows, its number from 0, and the stored partitions that it touches."""
+
+    rows: DataFrame
+    number: int
+    partitions: list[int]
+
+
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, once, in the batch in which it first comes.
+
+    ``dropDuplicates`` would send all copies of a row to one task; an aggregate merges them before
+    the shuffle. The current time is the batch's, which Spark keeps when it runs a batch again.
+    """
+    arrivals = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
+    return arrivals.agg(F.expr("min(_batch_time) = max(_batch_time) AS _new")).where("_new").drop("_new")
 
 
 class LiveJob(ABC):
-    """A streaming query over the Parquet files that arrive anywhere under ``<inbox_dir>/<table>/``.
+    """A streaming query that merges the Parquet files arriving under ``<inbox_dir>/<table>/`` into stored tables.
 
-    The tables named in ``feeds`` are streamed; all others come from ``data``. Progress and results
-    are kept in ``output_dir``, so a new job on the same folders carries on where the last stopped.
+    The tables named in ``feeds`` are streamed; all others come from ``data``. ``partitioning`` lays
+    out the stored tables. They and the progress are kept in ``output_dir``, so a new job on the same
+    folders carries on where the last one stopped.
     """
 
     feeds: ClassVar[tuple[str, ...]]
+    partitioning: ClassVar[str]
 
     def __init__(self, spark: SparkSession, data: Championship, inbox_dir: str, output_dir: str) -> None:
         self.spark, self.data, self.inbox_dir, self.output_dir = spark, data, inbox_dir, output_dir
@@ -47,13 +71,20 @@ class LiveJob(ABC):
             self._files.ensure_folder(f"{inbox_dir}/{table}")
 
     @abstractmethod
-    def sink(self, live: Championship) -> DataStreamWriter:
-        """The query, given the data with its feeds as streams."""
+    def changes(self, live: Championship) -> DataFrame:
+        """The stream to merge, given the data with its feeds as streams."""
+
+    @abstractmethod
+    def merge(self, batch: Batch) -> None:
+        """Apply a batch. After a stop Spark may hand the same one over again, which must change nothing."""
 
     @abstractmethod
     def current(self) -> DataFrame:
         """What is stored so far."""
 
+    def table(self, name: str, schema: str, partitioning: str | None = None) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.output_dir}/{name}", schema, partitioning or self.partitioning)
+
     def start(self, **trigger: Any) -> StreamingQuery:
         """Start or resume the query, with a trigger such as ``processingTime="1 minute"``."""
         options = {"recursiveFileLookup": True, "maxBytesPerTrigger": BATCH_BYTES.get(self.spark)}
@@ -61,9 +92,15 @@ class LiveJob(ABC):
             table: self.spark.readStream.schema(ddl(table)).options(**options).parquet(f"{self.inbox_dir}/{table}")
             for table in self.feeds
         }
-        writer = self.sink(self.data.with_tables(**streams)).trigger(**trigger)
+        writer = (
+            self.changes(self.data.with_tables(**streams))
+            .writeStream.outputMode("update")
+            .option("checkpointLocation", f"{self.output_dir}/progress/{type(self).__name__}")
+            .foreachBatch(self._compute_and_merge)
+            .trigger(**trigger)
+        )
         with _settings(self.spark, _STATE_SETTINGS):
-            return writer.option("checkpointLocation", f"{self.output_dir}/progress/{type(self).__name__}").start()
+            return writer.start()
 
     def catch_up(self) -> None:
         """Take in everything that has arrived, then stop."""
@@ -86,20 +123,6 @@ class LiveJob(ABC):
                 self._files.rename(f"{pending}/{delivery}/{table}", f"{self.inbox_dir}/{table}/backfill-{delivery}")
             self.catch_up()
 
-    def _write_deliveries(self, table: str, count: int, folder: str) -> None:
-        """Write all rows of a table as consecutive ranges of ids, of about equal size."""
-        rows, filed = self.data.tables[table], id_column(table)
-        cuts = rows.approxQuantile(filed, [step / count for step in range(1, count)], 0.01) or [0] * (count - 1)
-        bounds = list(pairwise([None, *map(int, cuts), None]))
-
-        def write(index: int) -> None:
-            low, high = bounds[index]
-            above = rows if low is None else rows.where(f"{filed} > {low}")
-            within = above if high is None else above.where(f"{filed} <= {high}")
-            within.write.parquet(f"{folder}/{index:06d}/{table}")
-
-        concurrently(self.spark, write, range(count))
-
     @classmethod
     def replay(
         cls,
@@ -115,59 +138,39 @@ class LiveJob(ABC):
         job.backfill(deliveries)
         return job.current()
 
-
-class Batch(NamedTuple):
-    """One batch of a stream: its rows, its number from 0, and the stored partitions that it touches."""
-
-    rows: DataFrame
-    number: int
-    partitions: list[int]
-
-
-class MergingJob(LiveJob):
-    """A live job that merges each batch into stored tables, all laid out by ``partitioning``.
-
-    Spark hands a batch over again if a run stopped before saving its progress, so ``merge`` must
-    leave the same tables when it is repeated.
-    """
-
-    partitioning: ClassVar[str]
-
-    @abstractmethod
-    def changes(self, live: Championship) -> DataFrame:
-        """The stream to merge. An aggregate passes on only the groups that a batch changed."""
-
-    @abstractmethod
-    def merge(self, batch: Batch) -> None:
-        """Apply one batch of changes."""
-
-    def table(self, name: str, schema: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.output_dir}/{name}", schema, self.partitioning)
-
-    def sink(self, live: Championship) -> DataStreamWriter:
-        return self.changes(live).writeStream.outputMode("update").foreachBatch(self._compute_and_merge)
-
     def _compute_and_merge(self, changes: DataFrame, number: int) -> None:
-        # A merge reads its batch several times, and each read would run the stateful steps again.
+        # A merge reads its batch several times, and each read would run the stream's steps again.
         with self._files.temporary_folder(self.output_dir) as folder:
-            _, touched = measured(
-                lambda rows: store_table(rows, folder, "batch"),
-                changes,
-                partitions=F.collect_set(F.expr(self.partitioning)),
-            )
+            store = partial(store_table, folder=folder, table="batch")
+            _, touched = measured(store, changes, partitions=F.expr(f"collect_set({self.partitioning})"))
             # The stream's own session may have adaptive execution turned off; the job's has not.
             rows = self.spark.read.schema(changes.schema).parquet(table_path(folder, "batch"))
             self.merge(Batch(rows, number, touched["partitions"]))
 
+    def _write_deliveries(self, table: str, count: int, folder: str) -> None:
+        """Write all rows of a table as consecutive ranges of ids, of about equal size."""
+        rows, filed = self.data.tables[table], id_column(table)
+        cuts = rows.approxQuantile(filed, [step / count for step in range(1, count)], 0.01) or [0] * (count - 1)
+        bounds = list(pairwise([None, *map(int, cuts), None]))
+
+        def write(index: int) -> None:
+            low, high = bounds[index]
+            above = rows if low is None else rows.where(f"{filed} > {low}")
+            within = above if high is None else above.where(f"{filed} <= {high}")
+            within.write.parquet(f"{folder}/{index:06d}/{table}")
+
+        concurrently(self.spark, write, range(count))
+
 
 @contextmanager
 def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open, for the length of a ``with`` block."""
-    open_keys = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in open_keys:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
+    with _SETTINGS_LOCK:
+        open_keys = [key for key in settings if spark.conf.get(key, None) is None]
         for key in open_keys:
-            spark.conf.unset(key)
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in open_keys:
+                spark.conf.unset(key)

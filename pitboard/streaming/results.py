@@ -5,36 +5,39 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from pitboard.config import DEFAULT_SCOPE, Scope
 from pitboard.operators.combine import union_all
 from pitboard.operators.runs import merge_sessions, time_slot
 from pitboard.plans.championship import ENTRY, Championship
 from pitboard.sources.versioned import VersionedTable, id_ranges
-from pitboard.streaming.live import Batch, LiveJob, MergingJob
+from pitboard.streaming.live import Batch, LiveJob, first_arrivals
 
 
 class ResultsIngest(LiveJob):
-    """Appends each result once. The file sink's own log hides the files of a batch that did not finish."""
+    """Appends the results that the table lacks. Only the batch's own ranges of ids are searched for them."""
 
     feeds = ("race_results",)
+    partitioning = id_ranges("result_id", width=65536)
 
-    def sink(self, live: Championship) -> DataStreamWriter:
-        # Repeats go before names are added, while the rows are narrow.
-        results = live.in_scope("race_results")
-        results = results.select("result_id", *ENTRY, "year", "constructor_id", "position", "points", "published_at")
-        rows = live.with_teams(live.of_age(results.dropDuplicates(["result_id"]))).select(
-            "result_id", "race_id", "year", "driver_id", "driver", "constructor_id", "constructor",
-            "position", "points", "published_at",
-        )
-        return rows.writeStream.format("parquet").option("path", f"{self.output_dir}/results")
+    @cached_property
+    def results(self) -> VersionedTable:
+        schema = """result_id bigint, race_id bigint, year int, driver_id bigint, driver string,
+            constructor_id bigint, constructor string, position double, points double, published_at timestamp"""
+        return self.table("results", schema)
+
+    def changes(self, live: Championship) -> DataFrame:
+        return live.results.select(*self.results.columns)
+
+    def merge(self, batch: Batch) -> None:
+        unseen = batch.rows.distinct().join(self.results.read(batch.partitions), "result_id", "left_anti")
+        self.results.append(batch.partitions, unseen, batch.number)
 
     def current(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.output_dir}/results")
+        return self.results.read()
 
 
-class PublicationSessions(MergingJob):
+class PublicationSessions(LiveJob):
     """Merges each batch's unseen results with the stored sessions, which a late row may join."""
 
     feeds = ("race_results",)
@@ -48,7 +51,7 @@ class PublicationSessions(MergingJob):
 
     def changes(self, live: Championship) -> DataFrame:
         dated = live.typed("race_results").select("result_id", "race_id", "published_at", "points").dropna()
-        return dated.dropDuplicates(["result_id"]).selectExpr(
+        return first_arrivals(dated).selectExpr(
             "race_id", "published_at AS first_at", "published_at AS last_at", "1L AS result_rows", "points"
         )
 
@@ -62,7 +65,7 @@ class PublicationSessions(MergingJob):
         return self.sessions.read()
 
 
-class MissingStandingsAlerts(MergingJob):
+class MissingStandingsAlerts(LiveJob):
     """Opens an alert for each result, and closes it once a standing published in time has arrived.
 
     A stream-to-stream outer join would need a watermark, and with it would miss late standings and

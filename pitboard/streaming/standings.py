@@ -9,10 +9,11 @@ from pitboard.operators.combine import latest_version
 from pitboard.plans.championship import ENTRY, Championship
 from pitboard.plans.drivers import leaders_after_races, season_finals
 from pitboard.sources.versioned import VersionedTable, id_ranges
-from pitboard.streaming.live import Batch, MergingJob
+from pitboard.sources.workspace import pin
+from pitboard.streaming.live import Batch, LiveJob
 
 
-class FinalDriverStandings(MergingJob):
+class FinalDriverStandings(LiveJob):
     """Lets each batch's standings compete with the stored season finals, so arrival order cannot matter."""
 
     feeds = ("driver_standings",)
@@ -33,7 +34,7 @@ class FinalDriverStandings(MergingJob):
         return self.finals.read()
 
 
-class RaceLeaderboards(MergingJob):
+class RaceLeaderboards(LiveJob):
     """Keeps all standings, as a correction can bring any driver back, and ranks each batch's races anew."""
 
     feeds = ("driver_standings",)
@@ -55,13 +56,10 @@ class RaceLeaderboards(MergingJob):
     def merge(self, batch: Batch) -> None:
         self.filed.append(batch.partitions, batch.rows, batch.number)
         races = batch.rows.select("race_id").distinct()
-        filed = self.filed.read(batch.partitions).join(races, "race_id", "left_semi")
+        # Without the cut, ranking would reuse the join's partitioning and do a large race in one task.
+        filed = pin(self.filed.read(batch.partitions).join(races, "race_id", "left_semi"))
         boards = leaders_after_races(latest_version(filed, ENTRY, "driver_standing_id"), self.data.scope.top_n)
-
-        def replace_boards(stored: DataFrame) -> DataFrame:
-            return stored.join(races, "race_id", "left_anti").unionByName(boards.select(*stored.columns))
-
-        self.boards.merge(batch.partitions, replace_boards)
+        self.boards.upsert(batch.partitions, pin(boards.select(*self.boards.columns)), ["race_id"])
 
     def current(self) -> DataFrame:
         return self.boards.read()
