@@ -1,4 +1,4 @@
-"""An exact edit-distance self-join that does not compare all texts of a group.
+"""An exact edit-distance self-join that does not compare all texts of a large group.
 
 It follows the partition scheme of Pass-Join (Li, Deng, Wang and Feng, VLDB 2011). Cut the shorter
 text of a pair into segments. Each edit damages at most one of them, so with the damaged segments
@@ -12,7 +12,9 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitboard.operators.pairs import pairs_within
+from pitboard.config import PAIR_LIMIT
+from pitboard.operators.pairs import pairs_of_small_groups, pairs_within
+from pitboard.operators.skew import split_by_size
 
 # How many segments are left undamaged. More make remainders rarer, and need more of them per text.
 _INTACT_SEGMENTS = 3
@@ -22,9 +24,19 @@ def similar_pairs(rows: DataFrame, keys: Sequence[str], member: str, text: str,
     """All pairs of a group's members whose texts are at most ``max_edits`` edits apart.
 
     Returns the keys, ``member_a`` < ``member_b`` and ``edits``, the Levenshtein distance in code
-    points. Equal texts are searched for once. Reads the rows more than once.
+    points. Small groups are compared directly. Reads the rows more than once.
     """
     rows = rows.selectExpr(*keys, f"{member} AS member", f"{text} AS text")
+    ordinary, crowded = split_by_size(rows, keys, PAIR_LIMIT.get(rows.sparkSession))
+    compared = pairs_of_small_groups(ordinary, keys, "member").selectExpr(
+        *keys, "a.member AS member_a", "b.member AS member_b", f"levenshtein(a.text, b.text, {max_edits}) AS edits"
+    )
+    close = compared.where("edits >= 0")
+    return close if crowded is None else close.unionByName(_search(crowded.drop("group_size"), keys, max_edits))
+
+
+def _search(rows: DataFrame, keys: Sequence[str], max_edits: int) -> DataFrame:
+    """The pairs of large groups. However many members share a text, it is searched for once."""
     equal = pairs_within(rows, [*keys, "text"], "member").selectExpr(
         *keys, "a.member AS member_a", "b.member AS member_b", "0 AS edits"
     )

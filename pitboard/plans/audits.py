@@ -1,6 +1,6 @@
 """Data-quality reports: what cleaning changes, what the charts lose, and what does not add up."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pitboard.config import DEFAULT_SCOPE, Scope
@@ -118,6 +118,12 @@ def orphan_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return used.join(known, ["column_name", "missing_id"], "left_anti").select(*used.columns)
 
 
+def _season_to_date(entity: str) -> WindowSpec:
+    """A running frame over a driver's or team's season, for rows that are unique per race."""
+    season = Window.partitionBy(entity, *SEASON).orderBy("round", "race_id")
+    return season.rowsBetween(Window.unboundedPreceding, 0)
+
+
 def standings_reconciliation(spark: SparkSession, data_dir: str, tolerance: float = 0.001) -> DataFrame:
     """Published driver standings that differ from the season-to-date totals of race and sprint results."""
     data = Championship.read(spark, data_dir)
@@ -133,8 +139,7 @@ def standings_reconciliation(spark: SparkSession, data_dir: str, tolerance: floa
         F.expr("max_by(points, driver_standing_id) AS published_points"),
         F.expr("max_by(wins, driver_standing_id) AS published_wins"),
     )
-    to_date = Window.partitionBy("driver_id", *SEASON).orderBy("round", "race_id")
-    to_date = to_date.rowsBetween(Window.unboundedPreceding, 0)
+    to_date = _season_to_date("driver_id")
     compared = ledger.join(data.races, "race_id").select(
         *ENTRY,
         *SEASON,
@@ -147,6 +152,35 @@ def standings_reconciliation(spark: SparkSession, data_dir: str, tolerance: floa
     return compared.where(difference > tolerance)
 
 
+def constructor_standings_reconciliation(spark: SparkSession, data_dir: str, tolerance: float = 0.001) -> DataFrame:
+    """Published team standings whose points differ from the season-to-date total of the team's cars.
+
+    Results and standings count in their latest filed version, and sprint points count too.
+    """
+    data = Championship.read(spark, data_dir)
+    team_race = ["race_id", "constructor_id"]
+    filed = union_all([
+        data.race_and_sprint_results().selectExpr(*team_race, "points AS scored"),
+        data.typed("constructor_standings").select(*team_race, "constructor_standing_id", "points"),
+    ])
+    ledger = filed.groupBy(team_race).agg(
+        F.expr("zeroifnull(sum(scored)) AS scored"),
+        F.expr("max_by(points, constructor_standing_id) AS published_points"),
+    )
+    computed = F.sum("scored").over(_season_to_date("constructor_id")).alias("computed_points")
+    compared = ledger.join(data.races, "race_id").select(*team_race, *SEASON, "published_points", computed)
+    return compared.where(F.expr("abs(published_points - computed_points)") > tolerance)
+
+
+def race_coverage_audit(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Races in scope that lack results or either kind of standings: the charts' empty frames and flat stretches."""
+    data = Championship.read(spark, data_dir, scope)
+    rows = union_all(data.tables[table].select("race_id", F.lit(table).alias("feed")) for table in DASHBOARD_FACTS)
+    counts = (F.count_if(F.col("feed") == table).alias(table) for table in DASHBOARD_FACTS)
+    races = data.calendar.join(rows.groupBy("race_id").agg(*counts), "race_id", "left").fillna(0, DASHBOARD_FACTS)
+    return races.where(F.least(*DASHBOARD_FACTS) == 0).select("race_id", *SEASON, "round", *DASHBOARD_FACTS)
+
+
 def race_time_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Results whose stated milliseconds differ from their time, or from the winner's time plus their gap."""
     results = Championship.read(spark, data_dir).race_and_sprint_results(

@@ -15,8 +15,9 @@ from pyspark.sql.types import StructType
 
 from pitboard.sources.files import Files
 
-# The partitioning of a table that stays small, and is rewritten whole.
+# The partitioning of a table that stays small and is rewritten whole, and its only partition.
 UNPARTITIONED = "0"
+WHOLE_TABLE = (0,)
 
 _KEPT_MANIFESTS = 50
 # A partition that appends have spread over this many folders is rewritten into one.

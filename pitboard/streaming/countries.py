@@ -9,7 +9,7 @@ from pitboard.config import DEFAULT_SCOPE, Scope
 from pitboard.functions.rules import chart_points, is_win
 from pitboard.plans.championship import Championship
 from pitboard.plans.countries import on_the_map, tally_seasons
-from pitboard.sources.versioned import UNPARTITIONED, VersionedTable, id_ranges
+from pitboard.sources.versioned import UNPARTITIONED, WHOLE_TABLE, VersionedTable, id_ranges
 from pitboard.sources.workspace import pin
 from pitboard.streaming.live import Batch, LiveJob, first_arrivals
 
@@ -37,7 +37,7 @@ class CountrySeasonStats(LiveJob):
         tallies = on_the_map(self.data, tally_seasons(batch.rows)).join(counted, self.counted.columns, "left")
         tallies = pin(tallies.select("driver_id", *self.totals.columns).fillna({"drivers": 1}))
         # Totals go first: after a stop between the two steps, the same drivers are still uncounted.
-        self.totals.add([int(UNPARTITIONED)], tallies.drop("driver_id"), ["year", "iso3"], batch.number)
+        self.totals.add(WHOLE_TABLE, tallies.drop("driver_id"), ["year", "iso3"], batch.number)
         self.counted.append(batch.partitions, tallies.where("drivers = 1").select(self.counted.columns), batch.number)
 
     def current(self) -> DataFrame:

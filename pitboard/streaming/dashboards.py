@@ -61,4 +61,5 @@ def stream_dashboard_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:
     """Keep every championship's dashboard document current from three feeds, and summarise the documents."""
-    return DashboardRefresh.replay(spark, data_dir, output_dir, scope)
+    # Every delivery of a backfill republishes a large part of the documents, so there are few.
+    return DashboardRefresh.replay(spark, data_dir, output_dir, scope, deliveries=2)

@@ -136,7 +136,9 @@ def test_similar_pairs_misses_none(spark, max_edits):
         return text
 
     originals = ["".join(random.choices(letters, k=length)) for length in [*range(14), 23, 60]]
-    rows = [(index % 2, index, mistyped(random.choice(originals))) for index in range(400)]
+    # Two crowded groups, and three small ones.
+    keys = [0, 1] * 200 + [2, 3, 4] * 40
+    rows = [(key, index, mistyped(random.choice(originals))) for index, key in enumerate(keys)]
     expected = [
         (a[0], a[1], b[1], edits)
         for a, b in combinations(rows, 2)
