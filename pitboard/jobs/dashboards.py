@@ -57,7 +57,7 @@ def summarise_series_dashboards(spark: SparkSession, output_dir: str) -> DataFra
 def dashboard_document_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export stored tables as CSV, run the batch job on the files, and list the leaves of ``dashboard.json``."""
     output_dir = output_dir or scratch_folder(spark)
-    csv_dir, document = f"{output_dir}/csv", f"{output_dir}/dashboard.json"
+    csv_dir, document = f"{output_dir}/exported_csv", f"{output_dir}/dashboard.json"
     export_csv(spark, data_dir, csv_dir)
     build_dashboard(spark, csv_dir, document)
     return document_leaves(spark.read.text(document))

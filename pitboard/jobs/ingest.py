@@ -75,12 +75,12 @@ def _cells(table: str, rows: DataFrame) -> DataFrame:
 def csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the dashboard's six inputs as CSV, load the files into stored tables, and profile those."""
     output_dir = output_dir or scratch_folder(spark)
-    export_csv(spark, data_dir, f"{output_dir}/csv")
-    return profile_tables(load_csv(spark, f"{output_dir}/csv", f"{output_dir}/tables"))
+    export_csv(spark, data_dir, f"{output_dir}/exported_csv")
+    return profile_tables(load_csv(spark, f"{output_dir}/exported_csv", f"{output_dir}/loaded_tables"))
 
 
 def results_from_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the results as CSV and scan the files, to see the rows as a load would read them."""
-    csv_dir = f"{output_dir or scratch_folder(spark)}/csv"
+    csv_dir = f"{output_dir or scratch_folder(spark)}/exported_csv"
     export_csv(spark, data_dir, csv_dir, ["race_results"])
     return read_csv(spark, csv_dir, "race_results")

@@ -12,7 +12,8 @@ checked AS (
             CASE WHEN driver_id NOT IN (SELECT driver_id FROM drivers) THEN 'unknown_driver' END,
             CASE WHEN constructor_id NOT IN (SELECT constructor_id FROM constructors) THEN 'unknown_constructor' END,
             CASE WHEN year - birth_year < 18 THEN 'under_age' END,
-            CASE WHEN (position = '\N' OR (place.value >= 1 AND place.value % 1 = 0)) IS NOT TRUE THEN 'bad_position' END,
+            CASE WHEN (position = '\N' OR (place.value >= 1 AND place.value % 1 = 0)) IS NOT TRUE
+                THEN 'bad_position' END,
             CASE WHEN points IS DISTINCT FROM '\N' AND score.value IS NULL THEN 'bad_points' END,
             CASE WHEN copies > 1 THEN 'repeated' END,
             CASE WHEN latest_id > result_id THEN 'superseded' END

@@ -48,7 +48,9 @@ def find_faults(data: Championship) -> DataFrame:
     flags = [*cell_faults, *faults]
     # Copies share their race and driver, so only the few suspect rows have to be counted by id.
     suspects = joined.withColumns(faults).where(" OR ".join([*flags, "filings > 1"]))
-    counted = suspects.groupBy("result_id", *flags).agg(F.expr("count(*) AS copies"), F.expr("count(*) > 1 AS repeated"))
+    counted = suspects.groupBy("result_id", *flags).agg(
+        F.expr("count(*) AS copies"), F.expr("count(*) > 1 AS repeated")
+    )
     reasons = F.array_compact(F.array(*(F.when(F.col(reason), reason) for reason in REASONS)))
     return counted.where(" OR ".join(REASONS)).select("result_id", "copies", reasons.alias("reasons"))
 
@@ -66,7 +68,7 @@ def results_validation(
     One write fills both, so every row lands in exactly one.
     """
     data = Championship.read(spark, data_dir, scope)
-    judged = data.tables["race_results"].join(stage(find_faults(data)), "result_id", "left")
-    judged = judged.withColumn("verdict", F.expr("if(reasons IS NULL, 'passed', 'review')"))
-    stored = store_table(judged, output_dir or scratch_folder(spark), "validated_results", partition_by=["verdict"])
+    checked = data.tables["race_results"].join(stage(find_faults(data)), "result_id", "left")
+    checked = checked.withColumn("verdict", F.expr("if(reasons IS NULL, 'passed', 'review')"))
+    stored = store_table(checked, output_dir or scratch_folder(spark), "validated_results", partition_by=["verdict"])
     return stored.where("verdict = 'review'").select("result_id", *ENTRY, "copies", "reasons").distinct()

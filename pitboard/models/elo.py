@@ -5,7 +5,7 @@ from math import prod
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitboard.config import PAIR_LIMIT
+from pitboard.config import PAIR_LIMIT, shuffle_partitions
 from pitboard.models.finishes import compared_finishes
 from pitboard.operators.combine import union_all
 from pitboard.operators.skew import broadcast_if_few, join_summary
@@ -55,7 +55,8 @@ def _rating_changes(rated: DataFrame, largest_field: int) -> DataFrame:
     """What each finish adds to its driver's rating."""
     limit = PAIR_LIMIT.get(rated.sparkSession)
     opponents = F.expr("collect_list(struct(rating, 1D AS weight))").over(Window.partitionBy("race_id"))
-    opposed = rated.where(f"field <= {limit}").withColumn("opponents", opponents)
+    by_race = rated.where(f"field <= {limit}").repartition(shuffle_partitions(rated.sparkSession), "race_id")
+    opposed = by_race.withColumn("opponents", opponents)
     if largest_field > limit:
         crowded = rated.where(f"field > {limit}")
         opposed = opposed.unionByName(join_summary(crowded, _fields_on_grid(crowded), ["race_id"]))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from pitboard.operators.ranking import with_standing
 from pitboard.plans.championship import ENTRY, Championship
-from pitboard.sources.workspace import pin
+from pitboard.sources.workspace import stage
 
 
 def compared_finishes(data: Championship, *columns: str) -> DataFrame:
@@ -14,5 +14,5 @@ def compared_finishes(data: Championship, *columns: str) -> DataFrame:
     ``level`` those with the same one, this entry included.
     """
     classified = data.entries().where("position IS NOT NULL").selectExpr(*ENTRY, *columns, "-position AS merit")
-    placed = with_standing(pin(classified), ["race_id"], standing=["merit"])
+    placed = with_standing(stage(classified), ["race_id"], standing=["merit"])
     return placed.where("group_size > 1").selectExpr(*ENTRY, *columns, "group_size AS field", "standing.*")

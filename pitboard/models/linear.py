@@ -8,6 +8,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitboard.sources.workspace import measured, pin
+
 # Models learn from the years up to this one, and score the years after it.
 LAST_TRAINING_YEAR = 2021
 
@@ -18,12 +20,17 @@ _PROBABILITY_MARGIN = 1e-4
 def fit_probability(training: DataFrame, features: Sequence[str], label: str) -> Column:
     """The probability of a boolean label by logistic regression, strictly between 0 and 1.
 
-    The penalty fades as rows grow. Without both outcomes to learn from, it is the smoothed base rate.
+    Equal examples are merged into one weighted row, so with coarse features the solver's passes do
+    not grow with the data. The penalty fades as examples grow. Without both outcomes to learn
+    from, the result is the smoothed base rate.
     """
-    rows, hits = training.agg(F.count("*"), F.count_if(label)).first()
+    merged = training.groupBy(*features, label).agg(F.expr("count(*) AS weight"))
+    merged, seen = measured(pin, merged, rows=F.sum("weight"), hits=F.expr(f"sum(if({label}, weight, 0))"))
+    rows, hits = seen["rows"] or 0, seen["hits"] or 0
     if hits in (0, rows):
         return F.lit((hits + 1) / (rows + 2))
-    model = LogisticRegression(regParam=1 / rows, tol=1e-4).fit(_examples(training, features, label))
+    solver = LogisticRegression(regParam=1 / rows, tol=1e-4, weightCol="weight")
+    model = solver.fit(_examples(merged, features, label, "weight"))
     probability = 1 / (1 + F.exp(-_weighted_sum(features, model.coefficients, model.intercept)))
     return F.least(F.greatest(probability, F.lit(_PROBABILITY_MARGIN)), F.lit(1 - _PROBABILITY_MARGIN))
 
@@ -42,8 +49,8 @@ def as_vector(features: Sequence[str | Column]) -> Column:
     return array_to_vector(F.array(*features).cast("array<double>")).alias("features")
 
 
-def _examples(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    return rows.select(as_vector(features), F.col(label).cast("double").alias("label"))
+def _examples(rows: DataFrame, features: Sequence[str], label: str, *others: str) -> DataFrame:
+    return rows.select(as_vector(features), F.col(label).cast("double").alias("label"), *others)
 
 
 def _weighted_sum(features: Sequence[str], weights: Sequence[float], intercept: float) -> Column:

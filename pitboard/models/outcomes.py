@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pitboard.functions.rules import is_podium, is_retirement
 from pitboard.models.linear import LAST_TRAINING_YEAR, fit_probability
 from pitboard.plans.championship import ENTRY, SEASON, Championship
-from pitboard.sources.workspace import measured, pin
+from pitboard.sources.workspace import measured, stage
 
 # A missing starting place, or a start from the pit lane, is flagged and counted as this place.
 _BACK_OF_GRID = 20
@@ -32,8 +32,9 @@ class TrackRecord(NamedTuple):
     prior_entries: int
 
 
+_DRIVER_SEASON = ["driver_id", *SEASON]
 _PODIUM_RECORDS = {
-    "driver_form": TrackRecord(["driver_id", *SEASON], "round", 3),
+    "driver_form": TrackRecord(_DRIVER_SEASON, "round", 3),
     "driver_history": TrackRecord(["driver_id"], "year", 10),
     "team_history": TrackRecord(["constructor_id"], "year", 20),
 }
@@ -66,7 +67,7 @@ def predict_outcomes(entries: DataFrame, records: Mapping[str, TrackRecord], las
     keys = sorted({*ENTRY, "year", *(key for record in records.values() for key in (*record.keys, record.period))})
     is_training = F.col("year") <= last_training_year
     entries, seen = measured(
-        pin,
+        stage,
         entries.select(*keys, "grid", "outcome"),
         entries=F.count_if(is_training),
         hits=F.count_if(is_training & F.col("outcome")),
@@ -75,18 +76,27 @@ def predict_outcomes(entries: DataFrame, records: Mapping[str, TrackRecord], las
 
     examples = entries.withColumns({name: F.expr(feature) for name, feature in _GRID_FEATURES.items()})
     for name, record in records.items():
-        grain = [*record.keys, record.period]
-        periods = entries.groupBy(grain).agg(F.expr("count(*) AS starts"), F.expr("count_if(outcome) AS hits"))
-        examples = examples.join(periods.select(*grain, _log_odds(record, base_rate).alias(name)), grain)
+        examples = _with_record(examples, entries, name, record, base_rate)
     features = [*_GRID_FEATURES, *records]
-    examples = pin(examples.select(*ENTRY, "year", "outcome", *features))
+    examples = stage(examples.select(*ENTRY, "year", "outcome", *features))
     probability = fit_probability(examples.where(is_training), features, "outcome")
     return examples.where(~is_training).select(*ENTRY, "outcome", probability.alias("probability"))
 
 
-def _log_odds(record: TrackRecord, base_rate: float) -> Column:
-    # The window runs over a row per year or round, however many entries a key has.
-    earlier = Window.partitionBy(*record.keys).orderBy(record.period).rowsBetween(Window.unboundedPreceding, -1)
-    hits = F.zeroifnull(F.sum("hits").over(earlier)) + record.prior_entries * base_rate
-    starts = F.zeroifnull(F.sum("starts").over(earlier)) + record.prior_entries
-    return F.log(hits / (starts - hits))
+def _with_record(
+    examples: DataFrame, entries: DataFrame, name: str, record: TrackRecord, base_rate: float
+) -> DataFrame:
+    """Add the log-odds of a track record, to one decimal."""
+    earlier = Window.partitionBy(*record.keys).orderBy(record.period).rangeBetween(Window.unboundedPreceding, -1)
+
+    def log_odds(starts: Column, hits: Column) -> Column:
+        hits = F.zeroifnull(hits.over(earlier)) + record.prior_entries * base_rate
+        starts = F.zeroifnull(starts.over(earlier)) + record.prior_entries
+        return F.rint(10 * F.log(hits / (starts - hits))) / 10
+
+    if record.keys == _DRIVER_SEASON:
+        # A driver has at most one entry per race of a season, so the window can run on the entries themselves.
+        return examples.withColumn(name, log_odds(F.count("*"), F.count_if("outcome")))
+    grain = [*record.keys, record.period]
+    periods = entries.groupBy(grain).agg(F.expr("count(*) AS starts"), F.expr("count_if(outcome) AS hits"))
+    return examples.join(periods.select(*grain, log_odds(F.sum("starts"), F.sum("hits")).alias(name)), grain)

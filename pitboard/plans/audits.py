@@ -14,7 +14,7 @@ from pitboard.plans.championship import ENTRY, SEASON, Championship
 from pitboard.plans.countries import tally_seasons
 from pitboard.sources.schemas import DASHBOARD_FACTS, NUMERIC_CELLS, SCHEMAS, id_column
 from pitboard.sources.tables import ParquetTables
-from pitboard.sources.workspace import pin
+from pitboard.sources.workspace import pin, stage
 
 _DIMENSIONS = ("races", "drivers", "constructors", "circuits", "finish_statuses")
 
@@ -187,7 +187,8 @@ def race_time_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         own_ms=duration_ms("time"), gap_ms=gap_ms("time"), stated_ms=number("milliseconds")
     )
     identity = ["source", "result_id", *ENTRY]
-    timed = pin(results.select(*identity, "own_ms", "gap_ms", "stated_ms").dropna("all", subset=["own_ms", "gap_ms"]))
+    timed = results.where("coalesce(own_ms, gap_ms) IS NOT NULL")
+    timed = stage(timed.select(*identity, "own_ms", "gap_ms", "stated_ms"))
     implied = with_group_aggregates(timed, ["race_id", "source"], F.expr("min(own_ms) AS base_ms")).selectExpr(
         *identity, "coalesce(own_ms, base_ms + gap_ms) AS implied_ms", "stated_ms"
     )

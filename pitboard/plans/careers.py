@@ -40,26 +40,21 @@ def finish_counts() -> list[Column]:
 def driver_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per driver across all series: span, teams, wins, podiums, poles, points and median place."""
     data = Championship.read(spark, data_dir)
-    entries = pin(data.entries().select("driver_id", "year", "constructor_id", "grid", "position", "points"))
-    seats = entries.groupBy("driver_id", "year", "constructor_id").agg(
-        F.expr("count(*) AS entries"),
-        F.expr("count_if(grid = 1) AS poles"),
-        F.expr("sum(points) AS points"),
-        *finish_counts(),
-    )
-    careers = seats.groupBy("driver_id").agg(
+    # The set of years, and the count per position behind the exact median, stay small in any career.
+    careers = data.entries().groupBy("driver_id").agg(
         F.expr("min(year) AS first_year"),
         F.expr("max(year) AS last_year"),
-        F.expr("count(DISTINCT year) AS seasons"),
+        F.expr("bigint(size(collect_set(year))) AS seasons"),
         F.expr("count(DISTINCT constructor_id) AS teams"),
-        *(F.sum(name).alias(name) for name in ("entries", "wins", "podiums", "poles", "unclassified", "points")),
-    )
-    # The exact median comes from a count per position, which stays small however often a driver races.
-    medians = entries.groupBy("driver_id", "position").count().groupBy("driver_id").agg(
-        F.expr("percentile(position, 0.5, count) AS median_position")
+        F.expr("count(*) AS entries"),
+        F.count_if(is_win()).alias("wins"),
+        F.count_if(is_podium()).alias("podiums"),
+        F.expr("count_if(grid = 1) AS poles"),
+        F.count_if(is_unclassified()).alias("unclassified"),
+        F.expr("sum(points) AS points"),
+        F.expr("median(position) AS median_position"),
     )
-    named = data.with_drivers(careers.join(medians, "driver_id"))
-    return named.select("driver_id", "driver", *careers.columns[1:], "median_position")
+    return data.with_drivers(careers).select("driver_id", "driver", *careers.columns[1:])
 
 
 def driver_team_spells(spark: SparkSession, data_dir: str) -> DataFrame:

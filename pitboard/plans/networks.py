@@ -9,7 +9,7 @@ from pitboard.operators.pairs import pairs_within
 from pitboard.operators.ranking import first_per_group
 from pitboard.plans.championship import SEASON, Championship
 from pitboard.plans.seasons import season_leaders
-from pitboard.sources.workspace import pin
+from pitboard.sources.workspace import pin, stage
 
 _LINE_UP = ["race_id", "constructor_id"]
 
@@ -17,7 +17,7 @@ _LINE_UP = ["race_id", "constructor_id"]
 def teammate_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drivers in equal cars: per year, team and pair of teammates, who finished ahead and who scored more."""
     entries = Championship.read(spark, data_dir).entries()
-    entries = pin(entries.select(*_LINE_UP, "year", "driver_id", "position", "points"))
+    entries = stage(entries.select(*_LINE_UP, "year", "driver_id", "position", "points"))
     pairs = pairs_within(entries, [*_LINE_UP, "year"], "driver_id")
     pair = [F.expr("a.driver_id AS driver_id_a"), F.expr("b.driver_id AS driver_id_b")]
     return pairs.groupBy("year", "constructor_id", *pair).agg(
@@ -31,7 +31,7 @@ def teammate_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def teammate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups that chains of teammates connect, each named by its smallest driver id."""
-    entries = pin(Championship.read(spark, data_dir).entries().select(*_LINE_UP, "driver_id"))
+    entries = stage(Championship.read(spark, data_dir).entries().select(*_LINE_UP, "driver_id"))
     graph = GroupGraph(entries, _LINE_UP, "driver_id")
     return graph.components().join(graph.degrees(), "node").selectExpr(
         "node AS driver_id", "component AS component_id", "size AS component_size", "degree AS teammates"
@@ -40,7 +40,7 @@ def teammate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def champion_teammate_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Degrees of separation: the fewest teammate links from each driver to a champion, and to which one."""
-    entries = pin(Championship.read(spark, data_dir).entries().select(*_LINE_UP, *SEASON, "driver_id", "points"))
+    entries = stage(Championship.read(spark, data_dir).entries().select(*_LINE_UP, *SEASON, "driver_id", "points"))
     totals = entries.groupBy(*SEASON, "driver_id").agg(F.expr("sum(points) AS points"))
     nearest = GroupGraph(entries, _LINE_UP, "driver_id").nearest(season_leaders(totals, 1).select("driver_id"))
     return nearest.selectExpr("node AS driver_id", "hops", "source AS champion_id")

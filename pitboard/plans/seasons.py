@@ -34,7 +34,7 @@ class _Progress(NamedTuple):
 
 
 def _progress(data: Championship) -> _Progress:
-    entries = pin(data.current_results("race_results").select(*ENTRY, "points"))
+    entries = stage(data.current_results("race_results").select(*ENTRY, "points"))
     held = entries.groupBy("race_id").agg(F.expr("max(points) AS top_points")).join(data.races, "race_id")
     held = pin(held.select(*SEASON, "round", "race_id", "top_points"))
     last_first = [F.desc("round"), F.desc("race_id")]
@@ -50,7 +50,7 @@ def _progress(data: Championship) -> _Progress:
         F.expr("step + 1 AS stop"),
         F.when(F.row_number().over(in_order) == 1, F.expr("steps - step - 1")).alias("races_before_debut"),
     )
-    return _Progress(races, pin(totals))
+    return _Progress(races, stage(totals))
 
 
 def season_leaders(totals: DataFrame, places: int) -> DataFrame:

@@ -13,7 +13,8 @@ broken (table_name, row_id, column_name, missing_id) AS (
     SELECT table_name, row_id, 'race_id', race_id FROM pointers ANTI JOIN races USING (race_id)
     UNION ALL SELECT table_name, row_id, 'driver_id', driver_id FROM pointers ANTI JOIN drivers USING (driver_id)
     UNION ALL SELECT table_name, row_id, 'circuit_id', circuit_id FROM pointers ANTI JOIN circuits USING (circuit_id)
-    UNION ALL SELECT table_name, row_id, 'status_id', status_id FROM pointers ANTI JOIN finish_statuses USING (status_id)
+    UNION ALL
+    SELECT table_name, row_id, 'status_id', status_id FROM pointers ANTI JOIN finish_statuses USING (status_id)
     UNION ALL
     SELECT table_name, row_id, 'constructor_id', constructor_id FROM pointers ANTI JOIN teams USING (constructor_id)
 )

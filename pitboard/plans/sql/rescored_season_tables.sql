@@ -3,7 +3,9 @@ WITH totals AS (
         series_id, year, driver_id, points,
         [len(list_filter(positions, lambda p: p = place)) FOR place IN range(1, 11)] AS countback,
         list_dot_product(countback, [25, 18, 15, 12, 10, 8, 6, 4, 2, 1])::BIGINT AS new_points
-    FROM (SELECT series_id, year, driver_id, sum(points) AS points, list(position) AS positions FROM entries GROUP BY ALL)
+    FROM (
+        SELECT series_id, year, driver_id, sum(points) AS points, list(position) AS positions FROM entries GROUP BY ALL
+    )
 )
 SELECT
     series_id, year, driver_id, points, new_points,

@@ -14,6 +14,7 @@ legs AS (
 SELECT series_id, year, count(is_stop) AS stops, count(*) - count(is_stop) AS skipped, sum(km) AS total_km,
     max(km) AS longest_km
 FROM (
-    SELECT *, 2 * 6371 * asin(sqrt(least(coalesce(haversine, 0), 1))) AS km FROM all_races LEFT JOIN legs USING (race_id)
+    SELECT *, 2 * 6371 * asin(sqrt(least(coalesce(haversine, 0), 1))) AS km
+    FROM all_races LEFT JOIN legs USING (race_id)
 )
 GROUP BY ALL

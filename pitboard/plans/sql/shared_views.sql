@@ -124,7 +124,9 @@ team_wins AS (
     GROUP BY ALL
 ),
 team_ranking AS (
-    SELECT (row_number() OVER (ORDER BY sum(wins) DESC, constructor))::INT AS rank, constructor, sum(wins)::BIGINT AS wins
+    SELECT
+        (row_number() OVER (ORDER BY sum(wins) DESC, constructor))::INT AS rank,
+        constructor, sum(wins)::BIGINT AS wins
     FROM team_wins
     GROUP BY constructor
 ),

@@ -52,7 +52,7 @@ def pin(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Like ``pin``, but as Parquet: readers can prune it, and the planner sees its true size."""
+    """Like ``pin``, but as Parquet, for large or joined tables: readers prune it and know its true size."""
     return store_table(rows, scratch_folder(rows.sparkSession), "staged", partition_by)
 
 

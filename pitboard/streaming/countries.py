@@ -11,7 +11,7 @@ from pitboard.plans.championship import Championship
 from pitboard.plans.countries import on_the_map, tally_seasons
 from pitboard.sources.versioned import UNPARTITIONED, WHOLE_TABLE, VersionedTable, id_ranges
 from pitboard.sources.workspace import pin
-from pitboard.streaming.live import Batch, LiveJob, first_arrivals
+from pitboard.streaming.live import Batch, LiveJob, OncePerResultJob
 
 
 class CountrySeasonStats(LiveJob):
@@ -44,30 +44,27 @@ class CountrySeasonStats(LiveJob):
         return self.totals.read().withColumn("points", chart_points(F.col("points")))
 
 
-class CountryFormWindows(LiveJob):
+class CountryFormWindows(OncePerResultJob):
     """Adds each result, when it first arrives, to the stored totals of the four windows that it lies in."""
 
-    feeds = ("race_results",)
-    partitioning = UNPARTITIONED
-
     @cached_property
     def windows(self) -> VersionedTable:
         schema = "window_start date, iso3 string, result_rows bigint, points double, wins bigint"
-        return self.table("country_form", schema)
+        return self.table("country_form", schema, UNPARTITIONED)
 
     def changes(self, live: Championship) -> DataFrame:
         dated = live.typed("race_results").where("published_at IS NOT NULL")
-        return first_arrivals(dated.select("result_id", "driver_id", "published_at", "points", is_win().alias("won")))
+        return dated.select("result_id", "driver_id", "published_at", "points", is_win().alias("won"))
 
-    def merge(self, batch: Batch) -> None:
+    def take_in(self, results: DataFrame, batch: int) -> None:
         # Windows are laid out from the Unix epoch, a Thursday, four days before a Monday.
         four_weeks = F.window("published_at", "28 days", "7 days", startTime="4 days")
-        added = self.data.with_drivers(batch.rows).where("iso3 IS NOT NULL").groupBy(four_weeks, "iso3").agg(
+        added = self.data.with_drivers(results).where("iso3 IS NOT NULL").groupBy(four_weeks, "iso3").agg(
             F.expr("count(*) AS result_rows"), F.expr("sum(points) AS points"), F.expr("count_if(won) AS wins")
         )
         utc_date = F.expr("date_from_unix_date(int(unix_seconds(window.start) DIV 86400))")
         added = added.withColumn("window_start", utc_date).drop("window")
-        self.windows.add(batch.partitions, added, ["window_start", "iso3"], batch.number)
+        self.windows.add(WHOLE_TABLE, added, ["window_start", "iso3"], batch)
 
     def current(self) -> DataFrame:
         return self.windows.read()

@@ -1,15 +1,13 @@
 """What the live jobs share: an inbox of arriving files, saved progress, and backfill from stored history.
 
-No live job sets a watermark: results are corrected years after a race, and every row counts. Spark
-does not split hot join keys in a stream that has state, so jobs with state join in their merge.
+No live job sets a watermark: results are corrected years after a race, and every row counts. State
+that never expires grows as large as the history, so it is kept in stored tables instead of the
+executors' state stores. They are laid out by ranges of ids, and a batch opens only its own ranges.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-from functools import partial
+from functools import cached_property, partial
 from itertools import pairwise
-from threading import Lock
 from typing import Any, ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,19 +18,9 @@ from pitboard.config import BATCH_BYTES, DEFAULT_SCOPE, Scope
 from pitboard.plans.championship import Championship
 from pitboard.sources.files import Files
 from pitboard.sources.schemas import ddl, id_column
-from pitboard.sources.tables import store_table, table_path
-from pitboard.sources.versioned import VersionedTable
-from pitboard.sources.workspace import concurrently, measured, scratch_folder
-
-# State that never expires outgrows the heap, so it is kept in RocksDB, which saves only its changes.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-_SETTINGS_LOCK = Lock()
+from pitboard.sources.tables import store_table
+from pitboard.sources.versioned import VersionedTable, id_ranges
+from pitboard.sources.workspace import concurrently, measured, pin, scratch_folder
 
 
 class Batch(NamedTuple):
@@ -43,16 +31,6 @@ class Batch(NamedTuple):
     partitions: list[int]
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, once, in the batch in which it first comes.
-
-    ``dropDuplicates`` would send all copies of a row to one task; an aggregate merges them before
-    the shuffle. The current time is the batch's, which Spark keeps when it runs a batch again.
-    """
-    arrivals = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
-    return arrivals.agg(F.expr("min(_batch_time) = max(_batch_time) AS _new")).where("_new").drop("_new")
-
-
 class LiveJob(ABC):
     """A streaming query that merges the Parquet files arriving under ``<inbox_dir>/<table>/`` into stored tables.
 
@@ -92,15 +70,8 @@ class LiveJob(ABC):
             table: self.spark.readStream.schema(ddl(table)).options(**options).parquet(f"{self.inbox_dir}/{table}")
             for table in self.feeds
         }
-        writer = (
-            self.changes(self.data.with_tables(**streams))
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.output_dir}/progress/{type(self).__name__}")
-            .foreachBatch(self._compute_and_merge)
-            .trigger(**trigger)
-        )
-        with _settings(self.spark, _STATE_SETTINGS):
-            return writer.start()
+        writer = self.changes(self.data.with_tables(**streams)).writeStream.foreachBatch(self._compute_and_merge)
+        return writer.trigger(**trigger).start(checkpointLocation=f"{self.output_dir}/progress/{type(self).__name__}")
 
     def catch_up(self) -> None:
         """Take in everything that has arrived, then stop."""
@@ -142,9 +113,7 @@ class LiveJob(ABC):
         # A merge reads its batch several times, and each read would run the stream's steps again.
         with self._files.temporary_folder(self.output_dir) as folder:
             store = partial(store_table, folder=folder, table="batch")
-            _, touched = measured(store, changes, partitions=F.expr(f"collect_set({self.partitioning})"))
-            # The stream's own session may have adaptive execution turned off; the job's has not.
-            rows = self.spark.read.schema(changes.schema).parquet(table_path(folder, "batch"))
+            rows, touched = measured(store, changes, partitions=F.expr(f"collect_set({self.partitioning})"))
             self.merge(Batch(rows, number, touched["partitions"]))
 
     def _write_deliveries(self, table: str, count: int, folder: str) -> None:
@@ -162,15 +131,22 @@ class LiveJob(ABC):
         concurrently(self.spark, write, range(count))
 
 
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for the length of a ``with`` block."""
-    with _SETTINGS_LOCK:
-        open_keys = [key for key in settings if spark.conf.get(key, None) is None]
-        for key in open_keys:
-            spark.conf.set(key, settings[key])
-        try:
-            yield
-        finally:
-            for key in open_keys:
-                spark.conf.unset(key)
+class OncePerResultJob(LiveJob):
+    """A live job for which each ``result_id`` counts once, however often and however late it comes."""
+
+    feeds = ("race_results",)
+    partitioning = id_ranges("result_id", width=1 << 18)
+
+    @cached_property
+    def _arrivals(self) -> VersionedTable:
+        return self.table(f"arrivals/{type(self).__name__}", "result_id bigint")
+
+    @abstractmethod
+    def take_in(self, results: DataFrame, batch: int) -> None:
+        """Apply the results that came for the first time in a batch. Doing so again must change nothing."""
+
+    def merge(self, batch: Batch) -> None:
+        results = pin(batch.rows.distinct().join(self._arrivals.read(batch.partitions), "result_id", "left_anti"))
+        # Arrivals are noted last: after a stop between the two steps, the same results are still new.
+        self.take_in(results, batch.number)
+        self._arrivals.append(batch.partitions, results.select("result_id"), batch.number)

@@ -11,14 +11,14 @@ from pitboard.operators.combine import union_all
 from pitboard.operators.runs import merge_sessions, time_slot
 from pitboard.plans.championship import ENTRY, Championship
 from pitboard.sources.versioned import VersionedTable, id_ranges
-from pitboard.streaming.live import Batch, LiveJob, first_arrivals
+from pitboard.streaming.live import Batch, LiveJob, OncePerResultJob
 
 
 class ResultsIngest(LiveJob):
     """Appends the results that the table lacks. Only the batch's own ranges of ids are searched for them."""
 
     feeds = ("race_results",)
-    partitioning = id_ranges("result_id", width=65536)
+    partitioning = id_ranges("result_id", width=1 << 16)
 
     @cached_property
     def results(self) -> VersionedTable:
@@ -37,29 +37,28 @@ class ResultsIngest(LiveJob):
         return self.results.read()
 
 
-class PublicationSessions(LiveJob):
-    """Merges each batch's unseen results with the stored sessions, which a late row may join."""
+class PublicationSessions(OncePerResultJob):
+    """Merges new results with the stored sessions, two of which a late row may join."""
 
-    feeds = ("race_results",)
-    partitioning = id_ranges("race_id")
     gap = timedelta(minutes=30)
 
     @cached_property
     def sessions(self) -> VersionedTable:
         schema = "race_id bigint, first_at timestamp, last_at timestamp, result_rows bigint, points double"
-        return self.table("sessions", schema)
+        return self.table("sessions", schema, id_ranges("race_id"))
 
     def changes(self, live: Championship) -> DataFrame:
-        dated = live.typed("race_results").select("result_id", "race_id", "published_at", "points").dropna()
-        return first_arrivals(dated).selectExpr(
+        return live.typed("race_results").select("result_id", "race_id", "published_at", "points").dropna()
+
+    def take_in(self, results: DataFrame, batch: int) -> None:
+        spans = results.selectExpr(
             "race_id", "published_at AS first_at", "published_at AS last_at", "1L AS result_rows", "points"
         )
 
-    def merge(self, batch: Batch) -> None:
         def extend(stored: DataFrame) -> DataFrame:
-            return merge_sessions(stored.unionByName(batch.rows), ["race_id"], self.gap, ["result_rows", "points"])
+            return merge_sessions(stored.unionByName(spans), ["race_id"], self.gap, ["result_rows", "points"])
 
-        self.sessions.merge(batch.partitions, extend, batch.number)
+        self.sessions.merge(self.sessions.partitions_of(spans), extend, batch)
 
     def current(self) -> DataFrame:
         return self.sessions.read()

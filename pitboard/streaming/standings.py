@@ -1,4 +1,4 @@
-"""Live jobs over the driver standings. Their stored tables are all the state that they need."""
+"""Live jobs over the driver standings."""
 
 from functools import cached_property
 

@@ -34,7 +34,7 @@ def test_ingest_stores_every_row_once_and_profiles_it(dataset, tmp_path):
     profile = dataset.run(csv_ingest, output_dir=str(tmp_path))
     assert_same_rows(profile, [row for table, rows in expected.items() for row in _profile(table, rows)])
 
-    reloaded = load_csv(dataset.spark, f"{tmp_path}/csv", f"{tmp_path}/tables")
+    reloaded = load_csv(dataset.spark, f"{tmp_path}/exported_csv", f"{tmp_path}/loaded_tables")
     assert reloaded.keys() == expected.keys()
     for table, rows in expected.items():
         assert_same_rows(rows_of(reloaded[table]), rows)

@@ -110,7 +110,8 @@ def test_a_span_reaches_exactly_its_steps(spark):
     )
 
     def greatest(key, step):
-        return max((value for other, start, stop, value in spans if other == key and start <= step < stop), default=None)
+        covering = (value for other, start, stop, value in spans if other == key and start <= step < stop)
+        return max(covering, default=None)
 
     assert_same_rows(_tuples(covered), [(key, step, size, greatest(key, step)) for key, step, size in steps])
 

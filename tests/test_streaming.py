@@ -16,11 +16,12 @@ from tests.support.compare import assert_same_rows
 from tests.support.document import expected_series_documents, summary
 from tests.support.tables import Dataset, read_series_documents, rows_of, write_rows, write_tables
 
-MERGING_JOBS = {
+TABLE_JOBS = {
     countries.CountryFormWindows: countries.stream_country_form_windows,
     countries.CountrySeasonStats: countries.stream_country_season_stats,
     results.MissingStandingsAlerts: results.stream_missing_standings_alerts,
     results.PublicationSessions: results.stream_publication_sessions,
+    results.ResultsIngest: results.stream_results_ingest,
     standings.FinalDriverStandings: standings.stream_final_driver_standings,
     standings.RaceLeaderboards: standings.stream_race_leaderboards,
 }
@@ -44,29 +45,34 @@ def _deliver_a_third(kind, dataset: Dataset, folder: Path, third: int) -> None:
 
 
 @contextmanager
-def _stopping_after_first_change(monkeypatch):
-    """Let a batch get as far as its first stored change, and stop before progress is saved."""
-    create = Files.create
+def _stopping_after(monkeypatch, owner: type, step: str):
+    """Let a batch get as far as the end of a step, and stop it before its progress is saved."""
+    run = getattr(owner, step)
 
-    def commit_and_stop(*arguments):
-        create(*arguments)
+    def run_and_stop(*arguments):
+        run(*arguments)
         raise InterruptedError("stopped mid-batch")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped mid-batch"):
-        patch.setattr(Files, "create", commit_and_stop)
+        patch.setattr(owner, step, run_and_stop)
         yield
 
 
-@pytest.mark.parametrize("kind", MERGING_JOBS)
-def test_nothing_is_lost_or_doubled_by_a_stop_in_mid_batch(messy, tmp_path, monkeypatch, kind):
-    for third in range(3):
-        _deliver_a_third(kind, messy, tmp_path, third)
-        if third == 1:
-            with _stopping_after_first_change(monkeypatch):
-                _job(kind, messy, tmp_path).catch_up()
-        else:
-            _job(kind, messy, tmp_path).catch_up()
-    assert_same_rows(rows_of(_job(kind, messy, tmp_path).current()), messy.expected(MERGING_JOBS[kind]))
+def _stopping_after_first_change(monkeypatch):
+    return _stopping_after(monkeypatch, Files, "create")
+
+
+@pytest.mark.parametrize("kind", TABLE_JOBS)
+def test_nothing_is_lost_or_doubled_by_stops_in_mid_batch(messy, tmp_path, monkeypatch, kind):
+    _deliver_a_third(kind, messy, tmp_path, 0)
+    with _stopping_after(monkeypatch, kind, "merge"):
+        _job(kind, messy, tmp_path).catch_up()
+    _deliver_a_third(kind, messy, tmp_path, 1)
+    with _stopping_after_first_change(monkeypatch):
+        _job(kind, messy, tmp_path).catch_up()
+    _deliver_a_third(kind, messy, tmp_path, 2)
+    _job(kind, messy, tmp_path).catch_up()
+    assert_same_rows(rows_of(_job(kind, messy, tmp_path).current()), messy.expected(TABLE_JOBS[kind]))
 
 
 def test_ingest_takes_a_result_once_however_often_it_comes(messy, tmp_path):
@@ -108,7 +114,8 @@ def test_live_dashboards_survive_a_stop_and_republish_only_touched_series(messy,
         _job(kind, messy, tmp_path).catch_up()
     _job(kind, messy, tmp_path).catch_up()
 
-    assert {file.parent.name for file in published ^ set(tmp_path.glob("series_dashboards/*/part-*"))} == {"series_id=2"}
+    changed = published ^ set(tmp_path.glob("series_dashboards/*/part-*"))
+    assert {file.parent.name for file in changed} == {"series_id=2"}
     assert read_series_documents(tmp_path) == expected_series_documents(messy, tmp_path / "expected")
 
 
@@ -123,13 +130,12 @@ def test_replayed_dashboards_equal_the_batch_ones(dataset, tmp_path):
 
 
 def test_a_stopped_replay_carries_on_and_a_repeated_one_changes_nothing(messy, tmp_path, monkeypatch):
-    report, settings = countries.stream_country_season_stats, messy.spark.conf.getAll
+    report = countries.stream_country_season_stats
     with _stopping_after_first_change(monkeypatch):
         messy.run(report, output_dir=str(tmp_path))
     for _ in range(2):
         assert_same_rows(messy.run(report, output_dir=str(tmp_path)), messy.expected(report))
     assert len(list(tmp_path.glob("progress/*/commits/[0-9]*"))) == 3
-    assert messy.spark.conf.getAll == settings
 
 
 def test_a_large_arrival_is_taken_in_as_several_batches(spark, messy, tmp_path):
