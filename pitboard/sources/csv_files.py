@@ -7,11 +7,12 @@ header name, in any order and in either spelling: ``race_id`` or ``raceId``.
 import csv
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from pitboard.functions.cells import without_markers
 from pitboard.operators.combine import union_all
@@ -65,8 +66,8 @@ def read_csv(spark: SparkSession, folder: str, table: str, multiline: bool = Tru
 
     Columns that the dashboard reads must be present, with two exceptions: a calendar without
     ``series_id`` is one championship, and results or standings without an id are numbered in
-    file order. Other absent columns are null, and columns that the table does not declare are
-    ignored.
+    each file's order. Other absent columns are null, and columns that the table does not declare
+    are ignored.
 
     Quoted cells may hold line breaks, which ties each file to one task. Turn ``multiline`` off to
     have Spark split very large files that have no such cells.
@@ -75,7 +76,12 @@ def read_csv(spark: SparkSession, folder: str, table: str, multiline: bool = Tru
     layouts = _files_by_header(spark, path) if path else {}
     if not layouts:
         raise CsvInputError(f"no CSV input for table '{table}' in {folder}")
-    rows = union_all(_read_layout(spark, table, header, paths, multiline) for header, paths in layouts.items())
+    stand_ins = _stand_ins(table, layouts)
+    needed = [name for name in DASHBOARD_INPUTS.get(table, [id_column(table)]) if name not in stand_ins]
+    for headings, paths in layouts.items():
+        _check_header(table, headings, needed, paths[0])
+    rows = union_all(_read_layout(spark, table, headings, paths, multiline) for headings, paths in layouts.items())
+    rows = rows.withColumns(stand_ins)
     return rows if table in _TABLES_KEEPING_MARKERS else without_markers(rows)
 
 
@@ -92,8 +98,8 @@ def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], li
     layouts = defaultdict(list)
     for file, line in concurrently(spark, Files(spark).first_line, paths).items():
         if line:
-            header = next(csv.reader([line.removeprefix("﻿")]))
-            layouts[tuple(map(_column_name, header))].append(file)
+            headings = next(csv.reader([line.removeprefix("\N{BYTE ORDER MARK}")]))
+            layouts[tuple(headings)].append(file)
     # The usual folder has one layout, and is cheaper to list than its files are to look up one by one.
     return dict.fromkeys(layouts, [path]) if len(layouts) == 1 else layouts
 
@@ -108,25 +114,37 @@ def _column_name(heading: str) -> str:
     return _COLUMN_ALIASES.get(name, name)
 
 
-def _read_layout(
-    spark: SparkSession, table: str, header: Sequence[str], paths: list[str], multiline: bool
-) -> DataFrame:
-    stand_ins = {"series_id": F.lit(DEFAULT_SERIES_ID)}
+def _stand_ins(table: str, layouts: Iterable[Sequence[str]]) -> dict[str, Column]:
+    """Values for the ids that no file of a table has."""
+    ids = {"series_id": F.lit(DEFAULT_SERIES_ID).cast("bigint")} if table == "races" else {}
     if table in NUMERIC_CELLS:
-        stand_ins[id_column(table)] = F.monotonically_increasing_id()
-    needed = DASHBOARD_INPUTS.get(table, (id_column(table),))
-    if absent := [name for name in needed if name not in header and name not in stand_ins]:
-        raise CsvInputError(f"{paths[0]} lacks the column(s) {', '.join(absent)} of table '{table}'")
+        ids[id_column(table)] = F.monotonically_increasing_id()
+    given = {_column_name(heading) for headings in layouts for heading in headings}
+    return {name: value for name, value in ids.items() if name not in given}
+
+
+def _check_header(table: str, headings: Sequence[str], needed: Sequence[str], path: str) -> None:
+    header = list(map(_column_name, headings))
+    if absent := [name for name in needed if name not in header]:
+        raise CsvInputError(f"{path} lacks the column(s) {', '.join(absent)} of table '{table}'")
     if doubled := [name for name in SCHEMAS[table] if header.count(name) > 1]:
-        raise CsvInputError(f"{paths[0]} has the column(s) {', '.join(doubled)} more than once")
+        raise CsvInputError(f"{path} has the column(s) {', '.join(doubled)} more than once")
 
-    def column(name: str, kind: str) -> Column:
-        if name in header:
-            return _typed(f"cell_{header.index(name)}", kind).alias(name)
-        return stand_ins.get(name, F.lit(None)).cast(kind).alias(name)
 
-    cells = ", ".join(f"cell_{index} string" for index in range(len(header)))
-    raw = spark.read.schema(cells).options(multiLine=multiline, **_DIALECT).csv(list(map(_literal, paths)))
+def _read_layout(
+    spark: SparkSession, table: str, headings: Sequence[str], paths: list[str], multiline: bool
+) -> DataFrame:
+    header = list(map(_column_name, headings))
+
+    def column(name: str, kind: str) -> Column:
+        value = _typed(f"cell_{header.index(name)}", kind) if name in header else F.lit(None).cast(kind)
+        return value.alias(name)
+
+    # Spark warns about every file whose headings differ from the schema, but refuses repeated names.
+    cells = [f"cell_{index}" for index in range(len(header))]
+    names = headings if len(set(map(str.lower, headings))) == len(headings) else cells
+    reader = spark.read.schema(StructType([StructField(name, StringType()) for name in names]))
+    raw = reader.options(multiLine=multiline, **_DIALECT).csv(list(map(_literal, paths))).toDF(*cells)
     return raw.select(*(column(name, kind) for name, kind in SCHEMAS[table].items()))
 
 

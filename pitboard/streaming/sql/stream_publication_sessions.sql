@@ -1,6 +1,7 @@
 WITH pauses AS (
     SELECT
-        *, epoch_us(published_at) - lag(epoch_us(published_at)) OVER (PARTITION BY race_id ORDER BY published_at) AS pause
+        *,
+        epoch_us(published_at) - lag(epoch_us(published_at)) OVER (PARTITION BY race_id ORDER BY published_at) AS pause
     FROM (SELECT DISTINCT * FROM typed_results WHERE source = 'race' AND published_at IS NOT NULL)
 )
 SELECT

@@ -57,11 +57,27 @@ def test_awkward_text_survives_and_only_missing_values_become_null(spark, tmp_pa
 def test_each_file_of_a_folder_is_read_by_its_own_header(spark, tmp_path):
     folder = tmp_path / "drop 100%" / "constructors"
     folder.mkdir(parents=True)
-    (folder / "a.csv").write_bytes("﻿constructorId,name,nationality\r\n1,Équipe,French\r\n".encode())
+    (folder / "a.csv").write_bytes("\N{BYTE ORDER MARK}constructorId,name,nationality\r\n1,Équipe,French\r\n".encode())
     (folder / "b [2].csv").write_text('"nationality","owner","constructor_id","name"\nThai,Bo,2,"Bolt, Ltd."\n')
     (folder / "c.csv.gz").write_bytes(gzip.compress(b"name,nationality,constructor_id\nComet,Irish,3\n"))
+    (folder / "d.csv").write_text(",constructor_id,name,a.b `c`,nationality\n0,4,Dart,x,Swiss\n")
+    (folder / "e.csv").write_text("constructor_id,note,name,Note,nationality\n5,x,Echo,y,Swiss\n")
     (folder / "empty.csv").touch()
-    assert _teams(spark, folder.parent) == [(1, "Équipe"), (2, "Bolt, Ltd."), (3, "Comet")]
+    assert _teams(spark, folder.parent) == [(1, "Équipe"), (2, "Bolt, Ltd."), (3, "Comet"), (4, "Dart"), (5, "Echo")]
+
+
+def test_rows_without_ids_get_distinct_ones_unless_some_files_have_their_own(spark, tmp_path):
+    folder = tmp_path / "driver_standings"
+    folder.mkdir()
+    (folder / "a.csv").write_text("race_id,driver_id,points,wins\n1,1,0,0\n1,2,0,0\n")
+    (folder / "b.csv").write_text("driver_id,race_id,points,wins\n3,1,0,0\n4,1,0,0\n")
+    rows = read_csv(spark, str(tmp_path), "driver_standings")
+    ids = dict(rows.select("driver_id", "driver_standing_id").collect())
+    assert len(set(ids.values())) == 4 and ids[1] < ids[2] and ids[3] < ids[4]
+
+    (folder / "c.csv").write_text("driverStandingsId,race_id,driver_id,points,wins\n0,1,5,0,0\n")
+    with pytest.raises(CsvInputError, match=r"a\.csv lacks the column\(s\) driver_standing_id"):
+        read_csv(spark, str(tmp_path), "driver_standings")
 
 
 @pytest.mark.parametrize("multiline", [True, False])

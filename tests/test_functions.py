@@ -30,7 +30,7 @@ CASES = {
     | dict.fromkeys([*NOT_DURATIONS, "+1.000"]),
     gap_ms: {"+1.500": 1_500, "+1:01.000": 61_000} | dict.fromkeys([*NOT_DURATIONS, "1.500", "++1.500", "+1 lap"]),
     country_code: {"German": "DEU", "East German": "DEU", "german": None, "German ": None, "Martian": None, None: None},
-    match_name: {"  José   DE  Ávila ": "josé de ávila", "Σοφία\tΚ": "σοφία\tκ", None: None},
+    match_name: {" Jose\N{COMBINING ACUTE ACCENT}  DE   Ávila ": "josé de ávila", "Σο\tΚ": "σο\tκ", None: None},
 }
 
 
