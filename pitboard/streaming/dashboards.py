@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pitboard.config import DEFAULT_SCOPE, Scope
 from pitboard.jobs.dashboards import publish_series_dashboards, summarise_series_dashboards
 from pitboard.operators.combine import union_all
+from pitboard.operators.skew import join_summary
 from pitboard.plans.championship import Championship
 from pitboard.sources.schemas import DASHBOARD_FACTS, DASHBOARD_INPUTS, SCHEMAS
 from pitboard.sources.versioned import VersionedTable, id_ranges
@@ -44,7 +45,7 @@ class DashboardRefresh(LiveJob):
             self._publish(races, batch.partitions)
         elif batch.partitions:
             touched = batch.rows.select("series_id").distinct()
-            self._publish(pin(races.join(touched, "series_id", "left_semi")), batch.partitions)
+            self._publish(pin(join_summary(races, touched, ["series_id"])), batch.partitions)
 
     def _publish(self, races: DataFrame, partitions: list[int]) -> None:
         rows = self.delivered.read(partitions)

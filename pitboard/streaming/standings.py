@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitboard.config import DEFAULT_SCOPE, Scope
 from pitboard.operators.combine import latest_version
+from pitboard.operators.skew import join_summary
 from pitboard.plans.championship import ENTRY, Championship
 from pitboard.plans.drivers import leaders_after_races, season_finals
 from pitboard.sources.versioned import VersionedTable, id_ranges
@@ -57,7 +58,7 @@ class RaceLeaderboards(LiveJob):
         self.filed.append(batch.partitions, batch.rows, batch.number)
         races = batch.rows.select("race_id").distinct()
         # Without the cut, ranking would reuse the join's partitioning and do a large race in one task.
-        filed = pin(self.filed.read(batch.partitions).join(races, "race_id", "left_semi"))
+        filed = pin(join_summary(self.filed.read(batch.partitions), races, ["race_id"]))
         boards = leaders_after_races(latest_version(filed, ENTRY, "driver_standing_id"), self.data.scope.top_n)
         self.boards.upsert(batch.partitions, pin(boards.select(*self.boards.columns)), ["race_id"])
 

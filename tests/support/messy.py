@@ -13,7 +13,8 @@ _POINTS = ["0", "0", "1", "2", "5", "10", "10", "25", "-3", "-10", "0.25", ".5",
 _POSITIONS = ["1", "1", "1.0", "2", "2", "3", "03", "4", "5", "6", "9", "10", "11", "0", "-1", "2.5", "1000", "1e30"]
 _TIMES = ["1:30:00.000", "59:59.999", "99.000", "+1.500", "+1:01.000", "+1 lap", "1:60.000", "++1.500", "\\N", None]
 _LAPS = ["1:20.000", "1:19.999", "1:19.000", "80.000", "59.123", "0.000", "1:00:00.000", "+1.000", "1.2.3", None]
-_FORENAMES = ["Ana", "Ana", "ana", " Ana ", "José", "Jose\N{COMBINING ACUTE ACCENT}", "Σοφία", "Bo", "x\\Ny", None, "NA"]
+_FORENAMES = ["Ana", "Ana", "ana", " Ana ", "José", "Jose\N{COMBINING ACUTE ACCENT}", "Σοφία", "Bo"]
+_FORENAMES += ["x\\Ny", None, "NA"]
 _SURNAMES = ["Kos", "Kos", "Koss", "Kas", "Roy", "O'Neil, Jr.", 'The "Ace"', "a/b~c", "Wu😀", "\\N", ""]
 _DOBS = ["1980-05-01"] * 6 + ["1982-12-31", "1983-01-01", "2004-02-29", "0001-01-01", "0000-01-01", "1999-02-30"]
 _DOBS += ["1980-5-1", "1980-05-01 ", "01/05/1980", "\\N", None]
