@@ -65,6 +65,10 @@ class Files:
     def parent(self, path: str) -> str:
         return self._system(path).makeQualified(self._path(path)).getParent().toString()
 
+    def uri(self, path: str) -> str:
+        """The path with its file system spelled out, which means the same on every machine."""
+        return self._system(path).makeQualified(self._path(path)).toUri().toASCIIString()
+
     def first_line(self, path: str) -> str:
         """The first line of a UTF-8 file, which may be compressed; empty for an empty file."""
         location = self._path(path)
@@ -74,12 +78,12 @@ class Files:
             reader = self._java("java.io.InputStreamReader")(plain, "UTF-8")
             return self._java("java.io.BufferedReader")(reader).readLine() or ""
 
-    def create(self, path: str, text: str) -> None:
+    def create(self, path: str, content: str | bytes) -> None:
         """Make a small file appear whole or not at all. Fails if it exists."""
         with self.temporary_folder(self.parent(path)) as staging:
             draft = f"{staging}/draft"
             with closing(self._system(draft).create(self._path(draft))) as stream:
-                stream.write(text.encode())
+                stream.write(content.encode() if isinstance(content, str) else content)
             self.rename(draft, path)
         self._made.add(path)
 
