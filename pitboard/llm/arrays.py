@@ -132,3 +132,25 @@ def sliding_minima(values: np.ndarray, length: int) -> np.ndarray:
         step = min(covered, length - covered)
         values, covered = np.minimum(values[:-step], values[step:]), covered + step
     return values
+
+
+def range_minima(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The least value in each of some ranges, both ends included."""
+    minima, levels = values[first], (np.frexp(last - first + 1)[1] - 1).astype(np.int8)
+    for level in range(1, levels.max(initial=0) + 1):
+        half, asked = 1 << level - 1, np.flatnonzero(levels == level)
+        values = np.minimum(values[:-half], values[half:])
+        minima[asked] = np.minimum(values[first[asked]], values[last[asked] - (2 * half - 1)])
+    return minima
+
+
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """The stable order of 64-bit keys that are not negative. Sorting values is several times faster than indices."""
+    bits = len(keys).bit_length()
+    if keys.max(initial=0) >> 63 - bits:
+        return np.argsort(keys, kind="stable")
+    packed = keys << bits
+    packed |= np.arange(len(keys))
+    packed.sort()
+    packed &= (1 << bits) - 1
+    return packed

@@ -1,6 +1,7 @@
 """The table of documents, and the expressions on it that all operators share."""
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,6 +29,11 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate a value once. Spark would compute it anew wherever it is named, even for each element of a loop."""
+    return F.transform(F.array(value), body)[0]
+
+
 def document_key() -> Column:
     """What tells documents apart in joins, even where ids are null or reused. Wholly repeated rows share it."""
     return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64(whole_text()).alias("variant"))

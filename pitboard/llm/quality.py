@@ -1,12 +1,12 @@
 """Quality rules: a table of thresholds, compiled into one projection of built-in expressions."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitboard.llm.corpus import read_documents, whole_text, words_of
+from pitboard.llm.corpus import let, read_documents, whole_text, words_of
 
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
@@ -119,7 +119,7 @@ def _verdict(docs: DataFrame, thresholds: Sequence[Threshold], stop_words: Mappi
             failed.alias("failed_rules"),
         )
 
-    return _let(_let(F.struct(words_of(text).alias("words"), lines.alias("lines")), count), judge)
+    return let(let(F.struct(words_of(text).alias("words"), lines.alias("lines")), count), judge)
 
 
 def _breaks(rule: Threshold, counts: Column) -> Column:
@@ -127,11 +127,6 @@ def _breaks(rule: Threshold, counts: Column) -> Column:
     return (counts["n_words"] >= rule.from_words) & ((ratio < F.lit(rule.low)) | (ratio > F.lit(rule.high)))
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate a value once. Spark would compute it anew wherever it is named, even for each element of a loop."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _characters(text: Column, pattern: str) -> Column:
     return F.length(F.concat_ws("", F.regexp_extract_all(text, F.lit(pattern), 0)))
 
@@ -142,9 +137,9 @@ def _repeated_words(words: Column) -> Column:
 
     def covered(windows: Column) -> Column:
         ordered = F.sort_array(F.transform(windows, lambda words, at: F.struct(words.alias("words"), at.alias("at"))))
-        return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(_let(ordered, _covered))
+        return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(let(ordered, _covered))
 
-    return F.when(F.size(words) > REPEAT_WINDOW, _let(windows, covered)).otherwise(0)
+    return F.when(F.size(words) > REPEAT_WINDOW, let(windows, covered)).otherwise(0)
 
 
 def _covered(ordered: Column) -> Column:
@@ -157,4 +152,4 @@ def _covered(ordered: Column) -> Column:
         fresh = F.transform(starts, lambda at, rank: F.least(at - F.get(starts, rank - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(fresh, F.lit(0), lambda so_far, words: so_far + words)
 
-    return _let(F.sort_array(F.filter(ordered, has_twin)["at"]), total)
+    return let(F.sort_array(F.filter(ordered, has_twin)["at"]), total)
