@@ -146,6 +146,6 @@ def _ranges(listed: np.ndarray, starts: np.ndarray, length: int) -> Columns:
     turns = np.flatnonzero(changes(starts - np.arange(len(starts))) | changes(row))
     row, begin = row[turns], starts[turns] - listed["start"][row[turns]]
     end = np.minimum(begin + np.diff(turns, append=len(starts)), windows[row])
-    wanted = (begin < end) & (listed["copies"][row] == 1)
+    wanted = (row >= 0) & (begin < end) & (listed["copies"][row] == 1)
     digests = binary_array(listed["digest"][row[wanted]].ravel(), 32 * np.arange(wanted.sum() + 1))
     return {"digest": digests, "begin": begin[wanted], "end": end[wanted]}

@@ -72,6 +72,12 @@ def test_crowded_buckets_and_little_memory_lose_no_byte_string(strained_spark):
     assert bag(found.withColumn("spans", F.size("spans"))) == bag(list(bytes_by_brute_force(crowded_rows(), 70)))
 
 
+def test_texts_that_open_alike_for_one_byte_too_few_lose_nothing(spark):
+    opening = prose(1, 100).encode("ascii", "ignore").decode()[:399]
+    found = remove_repeated_bytes(table(spark, [row(1, opening + "x"), row(2, opening + "y")]))
+    assert [each.n_removed for each in found.collect()] == [0, 0]
+
+
 def test_windows_that_share_a_hash_are_told_apart(monkeypatch):
     monkeypatch.setattr(substring_dedup, "gram_hashes", lambda codes, _: np.zeros(len(codes), np.uint64))
     order, opens = substring_dedup._sort_windows(np.array([1, 2, 1, 2, 3]), np.arange(4), 2)
