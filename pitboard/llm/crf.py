@@ -63,8 +63,8 @@ class ChainModel:
         for step in range(1, passes + 1):
             expected, expected_pairs = _marginals(lanes.scores(present @ weights), transitions, lanes)
             errors = (expected - wanted).T
-            by_form = np.array([[np.bincount(forms, error, len(present)) for error in errors] for forms in lanes.around])
-            slope = np.vstack([expected_pairs - wanted_pairs, *(by_form @ present).swapaxes(1, 2)])
+            by_form = [[np.bincount(forms, error, len(present)) for error in errors] for forms in lanes.around]
+            slope = np.vstack([expected_pairs - wanted_pairs, *(np.array(by_form) @ present).swapaxes(1, 2)])
             slope += penalty * parameters
             momentum, energy = 0.9 * momentum + 0.1 * slope, 0.9 * energy + 0.1 * slope**2
             parameters -= 0.4 * (1 - step / (passes + 1)) * momentum / (np.sqrt(energy) + 1e-8)

@@ -114,7 +114,8 @@ class HashIndex:
         )
         # The directory comes last: until it is there, this generation does not count and may be written again.
         entries.write.mode("overwrite").option("compression", "zstd").parquet(grown._path("buckets", grown.generation))
-        store_table(directory.withColumn("key_bits", F.lit(self.key_bits)), self.folder, f"directory-{grown.generation}")
+        directory = directory.withColumn("key_bits", F.lit(self.key_bits))
+        store_table(directory, self.folder, f"directory-{grown.generation}")
         return grown
 
     def groups(self, docs: DataFrame) -> DataFrame:

@@ -32,7 +32,9 @@ _MEMBER = "struct(node, size, partner_size, scans, block)"
 _MAY_LINK = "a.size <= b.partner_size AND b.size <= a.partner_size AND (a.scans OR b.scans)"
 
 
-def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), boundary: int | None = None) -> DataFrame:
+def find_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), boundary: int | None = None
+) -> DataFrame:
     """Each row's ``doc_id``, ``n_shingles``, and ``component_id``: the least id that links lead to, its own included.
 
     A text without words has no shingles and no links, not even to its copies. Rows without an id link like
@@ -80,7 +82,8 @@ def _connect(sets: DataFrame, percent: int, boundary: int | None) -> DataFrame:
         F.expr("count(*) AS sets"),
     )
     members = join_summary(members, summary.where("sets > 1 AND a IS NOT NULL"), ["signature"])
-    members = settle(members.where("partner_size >= least_size").selectExpr("signature", "node", "a", f"{_MEMBER} AS b"))
+    members = members.where("partner_size >= least_size")
+    members = settle(members.selectExpr("signature", "node", "a", f"{_MEMBER} AS b"))
 
     components = prefixes.selectExpr("node", "node AS component")
     components = _merged(components, _verified(members.where(f"a.node != b.node AND {_MAY_LINK}"), sets, percent))
@@ -110,10 +113,11 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
 
 def cheapest_boundary(prefixes: DataFrame) -> int:
     """The size from which sets should be heavy. Costs are summed for a few sizes per doubling."""
+    scan = f"1 + {_SCAN_COST} * least(list.sets, {_SLICE_SETS})"
     costs = prefixes.groupBy(F.expr("floor(4 * log2(size)) AS step")).agg(
         F.expr("max(size) AS largest"),
         F.expr("sum(double(size(prefix)) * (size(prefix) - 1) / 2) AS as_light"),
-        F.expr(f"sum(aggregate(prefix, 0D, (c, p) -> c + 1 + {_SCAN_COST} * least(p.sets, {_SLICE_SETS}))) AS as_heavy"),
+        F.expr(f"sum(aggregate(prefix, 0D, (cost, list) -> cost + {scan})) AS as_heavy"),
     )
     options = [(0.0, 0)]
     for step in sorted(costs.collect()):
@@ -125,13 +129,13 @@ def _signatures(prefixes: DataFrame, percent: int, boundary: int) -> DataFrame:
     """Each set under its signatures, with the greatest ``partner_size`` that a first meeting there allows."""
     subsets = prefixes.where(f"size < {boundary}").selectExpr("*", "posexplode(prefix.shingle) AS (place, second)")
     subsets = subsets.selectExpr("*", "explode(slice(prefix.shingle, 1, place)) AS first").selectExpr(
-        "node", "size", "block", "xxhash64(first, second) AS signature", "shared - place + 1 AS overlap", "true AS scans"
+        "node", "size", "block", "xxhash64(first, second) AS signature", "shared - place + 1 AS overlap"
     )
     # A light set is listed only if it is large enough for a heavy partner.
     listed = prefixes.where(f"100 * size >= {percent * boundary}")
     listed = listed.selectExpr("node", "size", "block", "shared", "posexplode(prefix.shingle) AS (place, signature)")
     listed = listed.withColumns({"overlap": F.expr("shared - place"), "scans": F.col("size") >= boundary})
-    members = subsets.unionByName(listed.drop("shared", "place"))
+    members = subsets.withColumn("scans", F.lit(True)).unionByName(listed.drop("shared", "place"))
     return members.withColumn("partner_size", F.expr(f"overlap * {100 + percent} div {percent} - size"))
 
 

@@ -62,7 +62,7 @@ _FEATURES = """
 
 
 def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
-    """One row per possible secret: ``doc_id``, ``path``, ``rule``, ``start``, ``end``, ``value``, ``before``, ``after``.
+    """Each possible secret: ``doc_id``, ``path``, ``rule``, ``start``, ``end``, ``value``, ``before``, ``after``.
 
     ``path`` names the column that says where a document comes from; it may be missing or null. Places are code
     points. A null or empty text has no candidates, and a repeated row has its own. With a column ``is_secret``

@@ -108,7 +108,9 @@ def between_spans(size: Column, take: Callable[[Column, Column], Column]) -> Col
     return F.zip_with(starts, stops, lambda start, stop: take(start + 1, stop - start))
 
 
-def map_buckets(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str) -> DataFrame:
+def map_buckets(
+    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
+) -> DataFrame:
     """Send segments to the task of their ``key``, which gets them in small batches that divide no bucket."""
     dealt = deal(rows, "key").sortWithinPartitions("key")
     return map_partitions(dealt, lambda batches: work(_whole_buckets(batches)), schema)

@@ -41,7 +41,8 @@ class WordMemo:
     def __init__(self, encode: Encoder, vocabulary_size: int) -> None:
         self._encode = encode
         id_type = np.min_scalar_type(vocabulary_size)
-        self._slots = np.zeros(1 << _SLOT_BITS, [("word", "u8", 3), ("count", id_type), ("ids", id_type, _MAX_WORD_IDS)])
+        slot = np.dtype([("word", "u8", 3), ("count", id_type), ("ids", id_type, _MAX_WORD_IDS)])
+        self._slots = np.zeros(1 << _SLOT_BITS, slot)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The same as ``encode_whole``."""

@@ -68,4 +68,5 @@ def _features(shape: str, cue: str) -> list[str]:
     bare = shape.strip("\"'.,;:!?")
     outline = re.sub(r"(.)\1+", r"\1", bare)
     closing = shape[-1] if shape[-1] in ".,:" else ""
-    return ["word", f"shape={bare}", f"outline={outline}", f"digits={bare.count('9')}", f"closing={closing}", f"cue={cue}"]
+    traits = {"shape": bare, "outline": outline, "digits": bare.count("9"), "closing": closing, "cue": cue}
+    return ["word", *(f"{name}={value}" for name, value in traits.items())]

@@ -47,7 +47,8 @@ def test_ids_match_the_library_and_decode_to_the_text(spark, corpus):
 def test_another_pattern_and_separate_decoding(spark):
     rows, pattern = [each for each in odd_rows() if len(each[1] or "") < 2000], r"\S+\s*|\s+"
     encoded = encode_documents(table(spark, rows), multilingual_ranks(), pattern)
-    assert [each.ids for each in encoded.collect()] == [library(pattern).encode_ordinary(each[1] or "") for each in rows]
+    expected = [library(pattern).encode_ordinary(each[1] or "") for each in rows]
+    assert [each.ids for each in encoded.collect()] == expected
     decoded = decode_documents(encoded, multilingual_ranks()).collect()
     assert [bytes(each.decoded).decode() for each in decoded] == [each[1] or "" for each in rows]
 

@@ -25,7 +25,7 @@ def brute_force(rows, width, percent):
         common = len(sets[one] & sets[other])
         if common and 100 * common >= percent * (len(sets[one]) + len(sets[other]) - common):
             group = [group[one] if label == group[other] else label for label in group]
-    ids = {label: [each[0] for each, own in zip(rows, group) if own == label and each[0] is not None] for label in group}
+    ids = {label: {each[0] for each, own in zip(rows, group) if own == label} - {None} for label in group}
     return [(each[0], len(found), min(ids[label], default=None)) for each, found, label in zip(rows, sets, group)]
 
 

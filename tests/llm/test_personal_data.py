@@ -89,7 +89,8 @@ def test_the_tagger_is_right_on_held_out_sentences(spark, tagger):
 def test_redaction_and_very_long_words(spark, tagger):
     long = f"{'a' * 300_000} {'7' * 300_000}.1.1.1"
     docs = table(spark, [row(1, f"ask Dr. Émile Roy, who is at roy@example.org\n{long}")])
-    assert find_personal_data(docs, tagger, redact=True).first().redacted == f"ask Dr. [NAME], who is at [EMAIL]\n{long}"
+    found = find_personal_data(docs, tagger, redact=True).first()
+    assert found.redacted == f"ask Dr. [NAME], who is at [EMAIL]\n{long}"
 
 
 def test_viterbi_finds_the_best_of_all_paths():
