@@ -15,11 +15,12 @@ _MIN_SPREAD = 1e-12
 
 
 def driver_career_clusters(
-    spark: SparkSession, data_dir: str, clusters: int = 5, min_entries: int = 10, seed: int = 1
+    spark: SparkSession, data_dir: str, clusters: int = 5, min_entries: int = 10, seed: int = 1, starts: int = 3
 ) -> DataFrame:
     """Sort drivers with enough entries into career types by wins, podiums, finishing record and experience.
 
     The types are k-means clusters of those four traits, standardised so that each weighs the same.
+    One start can end in a poor optimum, so the tightest clustering of several ``starts`` is kept.
     """
     entries = Championship.read(spark, data_dir).entries()
     careers = entries.groupBy("driver_id").agg(F.expr("count(*) AS entries"), *finish_counts()).selectExpr(
@@ -43,5 +44,6 @@ def driver_career_clusters(
     if not standardised:
         return careers.withColumn("cluster", F.lit(0))
     points = careers.select("*", as_vector(standardised))
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster").fit(points)
-    return model.transform(points).drop("features")
+    solver = KMeans(k=clusters, maxIter=100, tol=0.01, predictionCol="cluster")
+    models = (solver.fit(points, {solver.seed: seed + start}) for start in range(starts))
+    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

@@ -1,14 +1,12 @@
 """Elo ratings of drivers, from whom they finish ahead of."""
 
-from math import prod
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitboard.config import PAIR_LIMIT, shuffle_partitions
 from pitboard.models.finishes import compared_finishes
 from pitboard.operators.combine import union_all
-from pitboard.operators.skew import broadcast_if_few, join_summary
+from pitboard.operators.skew import broadcast_if_few
 from pitboard.plans.championship import ENTRY, Championship
 from pitboard.sources.workspace import measured, pin, stage
 
@@ -18,11 +16,6 @@ K_FACTOR = 16
 # The difference in rating at which the better driver is ten times as likely to be ahead.
 RATING_SCALE = 400
 
-# Ratings of a crowded race are interpolated onto a grid with this spacing, from these nodes around
-# each one. The expected score is so smooth that the error is below 1e-13 per opponent.
-_GRID_SPACING = 2
-_GRID_NODES = range(-2, 4)
-
 
 def driver_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate drivers across series and eras: each one's Elo rating at the end of every year that they raced.
@@ -52,35 +45,26 @@ def driver_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rating_changes(rated: DataFrame, largest_field: int) -> DataFrame:
-    """What each finish adds to its driver's rating."""
+    """What each finish adds to its driver's rating, in one part for each list of ``opponents``."""
     limit = PAIR_LIMIT.get(rated.sparkSession)
-    opponents = F.expr("collect_list(struct(rating, 1D AS weight))").over(Window.partitionBy("race_id"))
+    opponents = F.collect_list("rating").over(Window.partitionBy("race_id"))
     by_race = rated.where(f"field <= {limit}").repartition(shuffle_partitions(rated.sparkSession), "race_id")
-    opposed = by_race.withColumn("opponents", opponents)
+    opposed = by_race.withColumns({"opponents": opponents, "races": F.lit(1)})
     if largest_field > limit:
-        crowded = rated.where(f"field > {limit}")
-        opposed = opposed.unionByName(join_summary(crowded, _fields_on_grid(crowded), ["race_id"]))
-    chance = f"other.weight / (1 + pow(10, (other.rating - rating) / {RATING_SCALE}))"
+        opposed = union_all([opposed, _opposed_in_tiles(rated.where(f"field > {limit}"), limit)])
+    chance = f"1 / (1 + pow(10, (other - rating) / {RATING_SCALE}))"
     expected = f"aggregate(opponents, 0D, (total, other) -> total + {chance})"
-    return opposed.selectExpr("driver_id", "1 AS races", f"{K_FACTOR} * (score - {expected}) / (field - 1) AS change")
-
-
-def _fields_on_grid(rated: DataFrame) -> DataFrame:
-    """Stand in for a race's field, of any size, with weighted ``opponents`` at fixed ratings.
-
-    Each driver is shared out over the nearest nodes by their Lagrange weights, so any smooth
-    function has the same weighted sum over the nodes as over the drivers.
-    """
-
-    def node(index: int) -> str:
-        others = [other for other in _GRID_NODES if other != index]
-        numerator = " * ".join(f"(fraction - ({other}))" for other in others)
-        weight = f"{numerator} / {prod(index - other for other in others)}"
-        return f"struct((cell + ({index})) * {_GRID_SPACING} AS rating, {weight} AS weight)"
-
-    cells = rated.selectExpr(
-        "race_id", f"double(floor(rating / {_GRID_SPACING})) AS cell", f"rating / {_GRID_SPACING} - cell AS fraction"
-    )
-    shares = cells.selectExpr("race_id", f"inline(array({', '.join(map(node, _GRID_NODES))}))")
-    nodes = shares.groupBy("race_id", "rating").agg(F.expr("sum(weight) AS weight"))
-    return nodes.groupBy("race_id").agg(F.expr("collect_list(struct(rating, weight)) AS opponents"))
+    change = f"{K_FACTOR} * (races * score - {expected}) / (field - 1) AS change"
+    return opposed.selectExpr("driver_id", "races", change)
+
+
+def _opposed_in_tiles(rated: DataFrame, limit: int) -> DataFrame:
+    """Cut a crowded field into bands and let every two bands meet. A finish counts in the tile of its own band."""
+    bands = f"ceil(field / {limit})"
+    banded = rated.groupBy("race_id", "field", F.expr(f"pmod(xxhash64(driver_id), {bands}) AS band"))
+    banded = banded.agg(F.expr("collect_list(struct(driver_id, rating, score)) AS drivers"))
+    banded = banded.withColumn("other_band", F.expr(f"explode(sequence(0, {bands} - 1))"))
+    facing = banded.selectExpr("race_id", "other_band AS band", "band AS other_band", "drivers.rating AS opponents")
+    tile = ["race_id", "band", "other_band"]
+    tiles = banded.repartition(shuffle_partitions(rated.sparkSession), *tile).join(facing.hint("shuffle_hash"), tile)
+    return tiles.selectExpr("field", "opponents", "int(band = other_band) AS races", "inline(drivers)")

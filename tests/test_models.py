@@ -58,7 +58,7 @@ def _with_other_results(dataset, folder, races):
     return Dataset(dataset.spark, write_tables(folder, races=dataset.raw("races"), race_results=results))
 
 
-def test_elo_ratings_equal_those_from_all_pairs(dataset):
+def _assert_elo_from_all_pairs(dataset):
     fields, ratings, expected = _fields(dataset), defaultdict(lambda: 1500.0), []
     for year in sorted({field[0]["year"] for field in fields}):
         changes = defaultdict(list)
@@ -74,6 +74,20 @@ def test_elo_ratings_equal_those_from_all_pairs(dataset):
     assert_same_rows(dataset.run(driver_elo_ratings), expected)
 
 
+def test_elo_ratings_equal_those_from_all_pairs(dataset):
+    _assert_elo_from_all_pairs(dataset)
+
+
+def test_elo_compares_every_pair_of_a_race_with_hundreds_of_entries(spark, tmp_path):
+    races = [{"race_id": id_, "series_id": 1, "year": 2000 + id_, "round": 1} for id_ in range(3)]
+    places = np.random.default_rng(0).integers(1, 300, size=1200)
+    results = [
+        {"result_id": id_, "race_id": id_ % 3, "driver_id": id_ // 3, "constructor_id": 1, "position": str(place)}
+        for id_, place in enumerate(places)
+    ]
+    _assert_elo_from_all_pairs(Dataset(spark, write_tables(tmp_path, races=races, race_results=results)))
+
+
 def test_effects_lie_near_the_exact_ridge_fit(dataset):
     finishes = [
         (("driver", entry["driver_id"]), ("constructor", entry["constructor_id"]), 0.5 - ahead / (len(field) - 1))
