@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pitboard.config import PAIR_LIMIT
 from pitboard.operators.combine import union_all
-from pitboard.operators.pairs import pairs_of_small_groups
+from pitboard.operators.pairs import pairs_of_small_groups, pairs_within
 from pitboard.operators.skew import broadcast_if_few, join_summary, split_by_size, with_group_aggregates
 from pitboard.sources.workspace import measured, pin, stage
 
@@ -87,9 +87,10 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 def _crowd_mates(circles: DataFrame) -> DataFrame:
     # Nodes in the very same crowds have the same mates, so classes of nodes are counted, not nodes.
-    classes = circles.groupBy("crowds").count().withColumn("crowd", F.explode("crowds"))
-    overlapping = classes.drop("count").join(classes.withColumnRenamed("crowds", "their_crowds"), "crowd")
-    mates = overlapping.drop("crowd").distinct().groupBy("crowds").agg(F.expr("sum(count) - 1 AS degree"))
+    classes = pin(circles.groupBy("crowds").count())
+    overlapping = pairs_within(classes.withColumn("crowd", F.explode("crowds")), ["crowd"], "crowds")
+    others = overlapping.drop("crowd").distinct().selectExpr("stack(2, a.crowds, b.count, b.crowds, a.count)")
+    mates = classes.union(others).groupBy("crowds").agg(F.expr("sum(count) - 1 AS degree"))
     return join_summary(circles, mates, ["crowds"]).select("node", "degree")
 
 
