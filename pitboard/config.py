@@ -4,13 +4,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from pitboard.functions.cells import ISO_FORMAT, check_date_format
+
 
 @dataclass(frozen=True)
 class Scope:
     """The seasons and drivers that the charts cover, and how much of them they show.
 
     Both years are inclusive. ``top_n`` is the length of every top list, and ``recent_seasons``
-    is the number of seasons that get race-by-race leaderboards.
+    is the number of seasons that get race-by-race leaderboards. A birth date is read by the first of
+    ``birth_date_formats`` that fits it; if none does, the age is unknown and the driver passes.
     """
 
     first_year: int = 2000
@@ -18,12 +21,17 @@ class Scope:
     min_age: int = 18
     top_n: int = 10
     recent_seasons: int = 5
+    birth_date_formats: tuple[str, ...] = (ISO_FORMAT,)
 
     def __post_init__(self) -> None:
         if self.first_year > self.last_year:
             raise ValueError(f"first_year {self.first_year} lies after last_year {self.last_year}")
         if self.top_n < 1 or self.recent_seasons < 1:
             raise ValueError("top_n and recent_seasons must be at least 1")
+        if not self.birth_date_formats:
+            raise ValueError("birth_date_formats must name at least one format")
+        for date_format in self.birth_date_formats:
+            check_date_format(date_format)
 
     @property
     def span(self) -> int:

@@ -1,11 +1,13 @@
 """Publishing chart data as JSON: one document for all series, one per series, or one record per driver."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pitboard.config import DEFAULT_SCOPE, Scope
 from pitboard.jobs.ingest import export_csv
 from pitboard.plans.championship import PER_SERIES, POOLED, Championship
-from pitboard.plans.document import LINE_ORDER, document_leaves, document_lines, document_summaries
+from pitboard.plans.document import LINE_ORDER, SeasonFacts, document_leaves, document_lines, document_summaries
 from pitboard.plans.drivers import driver_totals, race_leaderboards
 from pitboard.sources.csv_files import read_csv, require_unique_ids
 from pitboard.sources.json_files import read_documents, store_records, write_document, write_documents
@@ -20,13 +22,16 @@ def build_dashboard(
     first_year: int = DEFAULT_SCOPE.first_year,
     last_year: int = DEFAULT_SCOPE.last_year,
     min_age: int = DEFAULT_SCOPE.min_age,
+    birth_date_formats: Sequence[str] = DEFAULT_SCOPE.birth_date_formats,
+    multiline: bool = True,
 ) -> None:
     """The whole batch job: from the six CSV inputs in a folder to one JSON file of all chart data.
 
     The file appears only when it is complete, so a stopped run leaves the earlier one in place.
+    Inputs are split over many tasks unless a cell holds a line break; without ``multiline``, that is an error.
     """
-    scope = Scope(first_year, last_year, min_age)
-    inputs = concurrently(spark, lambda table: read_csv(spark, csv_dir, table), DASHBOARD_INPUTS)
+    scope = Scope(first_year, last_year, min_age, birth_date_formats=tuple(birth_date_formats))
+    inputs = concurrently(spark, lambda table: read_csv(spark, csv_dir, table, multiline), DASHBOARD_INPUTS)
 
     def parse(table: str) -> DataFrame:
         # Several sections read each input, and parsing CSV is the costly part, so it is done once.
@@ -40,13 +45,16 @@ def build_dashboard(
 
 def publish_dashboard(data: Championship, output_path: str) -> None:
     """Write the document for all series pooled as one file."""
-    write_document(document_lines(data), LINE_ORDER, output_path)
+    write_document(document_lines(data.as_loaded()), LINE_ORDER, output_path)
+
 
+def publish_series_dashboards(data: Championship, output_dir: str, facts: SeasonFacts | None = None) -> None:
+    """Write ``series_dashboards/series_id=<id>/dashboard.json`` for each series with a race in scope.
 
-def publish_series_dashboards(data: Championship, output_dir: str, keep_others: bool = False) -> None:
-    """Write a document for each series with a race in scope, under ``series_dashboards/series_id=<id>/``."""
-    lines = document_lines(data, PER_SERIES)
-    write_documents(lines, "series_id", LINE_ORDER, f"{output_dir}/series_dashboards", keep_others)
+    From stored ``facts``, this refreshes those series and leaves the documents of others alone.
+    """
+    lines, folder = document_lines(data.as_loaded(), PER_SERIES, facts), f"{output_dir}/series_dashboards"
+    write_documents(lines, "series_id", LINE_ORDER, folder, "dashboard.json", keep_others=facts is not None)
 
 
 def summarise_series_dashboards(spark: SparkSession, output_dir: str) -> DataFrame:

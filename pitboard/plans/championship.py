@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitboard.config import DEFAULT_SCOPE, Scope
-from pitboard.functions.cells import iso_date, number, number_or_zero, unmarked
+from pitboard.functions.cells import date_in_any_format, number, number_or_zero, unmarked, without_missing_tokens
 from pitboard.functions.countries import country_code
 from pitboard.functions.names import full_name
 from pitboard.functions.rules import is_of_age
@@ -45,6 +45,14 @@ class Championship:
         """The same data with some tables exchanged."""
         return Championship(ChainMap(tables, self.tables), self.scope)
 
+    def as_loaded(self) -> "Championship":
+        """The same data with names such as ``NA`` or the empty text missing, as a load from CSV leaves them.
+
+        Results and standings need no such step: none of those spellings is a number.
+        """
+        named = ("races", "drivers", "constructors")
+        return self.with_tables(**{table: without_missing_tokens(self.tables[table]) for table in named})
+
     @cached_property
     def races(self) -> DataFrame:
         """All races, with the name as ``race``."""
@@ -59,7 +67,7 @@ class Championship:
     def drivers(self) -> DataFrame:
         """Drivers without missing-value markers, with full name, birth date and year, and country."""
         texts = {name: unmarked(name) for name in ("forename", "surname", "nationality")}
-        birth_date = iso_date("dob")
+        birth_date = date_in_any_format("dob", self.scope.birth_date_formats)
         return self.tables["drivers"].withColumns(texts).select(
             "driver_id",
             "forename",

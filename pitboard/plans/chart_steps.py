@@ -53,12 +53,14 @@ def constructor_season_wins(spark: SparkSession, data_dir: str, scope: Scope = D
 
 def constructor_total_wins(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Each team name's wins over the period, by which the top teams are chosen."""
-    return constructors.win_totals(Championship.read(spark, data_dir, scope)).select("constructor", "wins")
+    wins = constructors.season_wins(Championship.read(spark, data_dir, scope))
+    return constructors.win_totals(wins).select("constructor", "wins")
 
 
 def top_constructors(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The teams in the wins chart, with their rank and total."""
-    return constructors.best_teams(Championship.read(spark, data_dir, scope)).select("rank", "constructor", "wins")
+    wins = constructors.season_wins(Championship.read(spark, data_dir, scope))
+    return constructors.best_teams(wins, scope.top_n).select("rank", "constructor", "wins")
 
 
 def constructor_win_objects(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -154,8 +156,10 @@ def bump_chart_records(spark: SparkSession, data_dir: str, scope: Scope = DEFAUL
 
 
 def bump_chart_lists(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    """Each season's bump chart as one list of records, by round and rank."""
+    """Each season's bump chart as one list of records, by round and rank; empty for a season without standings."""
     in_order = sorted_records("round", "rank", "constructor", "points")
     records = pick_fields(in_order, "constructor", "round", "rank", "points")
-    history = constructors.rank_history(Championship.read(spark, data_dir, scope))
-    return history.groupBy("year").agg(records.alias("records"))
+    data = Championship.read(spark, data_dir, scope)
+    lists = constructors.rank_history(data).groupBy("year").agg(records.alias("records"))
+    seasons = data.calendar.select("year").distinct().join(lists, "year", "left")
+    return seasons.withColumn("records", F.coalesce("records", F.array()))

@@ -11,9 +11,10 @@ from pitboard.functions.rules import is_retirement, is_win
 from pitboard.operators.asof import as_of
 from pitboard.operators.combine import earliest_version
 from pitboard.operators.ranking import top_k
+from pitboard.operators.skew import broadcast_if_few
 from pitboard.plans.calendars import calendar_rounds
 from pitboard.plans.championship import PER_SERIES, POOLED, Championship
-from pitboard.sources.workspace import pin
+from pitboard.sources.workspace import measured, pin
 
 
 def season_wins(data: Championship, by: Sequence[str] = POOLED) -> DataFrame:
@@ -22,18 +23,18 @@ def season_wins(data: Championship, by: Sequence[str] = POOLED) -> DataFrame:
     return winners.groupBy(*by, "constructor", "year").agg(F.expr("count(*) AS wins"))
 
 
-def win_totals(data: Championship, by: Sequence[str] = POOLED) -> DataFrame:
-    """Each winning team name's ``wins``, its ``best_year`` and the list ``wins_by_year``."""
-    return season_wins(data, by).groupBy(*by, "constructor").agg(
+def win_totals(wins: DataFrame, by: Sequence[str] = POOLED) -> DataFrame:
+    """From ``season_wins``, each team name's ``wins``, its ``best_year`` and the list ``wins_by_year``."""
+    return wins.groupBy(*by, "constructor").agg(
         F.expr("sum(wins) AS wins"),
         F.expr("min_by(year, struct(-wins, year)) AS best_year"),
         sorted_records("year", "wins").alias("wins_by_year"),
     )
 
 
-def best_teams(data: Championship, by: Sequence[str] = POOLED) -> DataFrame:
+def best_teams(wins: DataFrame, top_n: int, by: Sequence[str] = POOLED) -> DataFrame:
     """The win totals of the period's top teams, with their ``rank``."""
-    return top_k(win_totals(data, by), by, [F.desc("wins"), "constructor"], data.scope.top_n)
+    return top_k(win_totals(wins, by), by, [F.desc("wins"), "constructor"], top_n)
 
 
 def round_standings(data: Championship, by: Sequence[str] = POOLED) -> DataFrame:
@@ -48,7 +49,7 @@ def team_seasons(data: Championship, by: Sequence[str] = POOLED, with_history: b
     final = [F.max_by(name, "round").alias(name) for name in ("round", "constructor_standing_id", "position", "points")]
     if with_history:
         final.append(F.expr("collect_list(struct(round, position, points)) AS history"))
-    return pin(round_standings(data, by).groupBy("constructor_id", *by, "year").agg(*final))
+    return round_standings(data, by).groupBy("constructor_id", *by, "year").agg(*final)
 
 
 def season_top_teams(finals: DataFrame, top_n: int, by: Sequence[str] = POOLED) -> DataFrame:
@@ -92,17 +93,18 @@ def rank_history(data: Championship, by: Sequence[str] = POOLED) -> DataFrame:
 
 def top_constructor_season_wins(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Bar-chart data: the wins, season by season, of the teams that won most in the period."""
-    return best_teams(Championship.read(spark, data_dir, scope)).select("rank", "constructor", F.inline("wins_by_year"))
+    best = best_teams(season_wins(Championship.read(spark, data_dir, scope)), scope.top_n)
+    return best.select("rank", "constructor", F.inline("wins_by_year"))
 
 
 def constructor_win_totals(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Every winning team's total wins, best year and wins by season."""
-    return win_totals(Championship.read(spark, data_dir, scope))
+    return win_totals(season_wins(Championship.read(spark, data_dir, scope)))
 
 
 def final_constructor_standings(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Every team's season-final standing, and whether it gets the team into that season's bump chart."""
-    finals = team_seasons(Championship.read(spark, data_dir, scope))
+    finals = pin(team_seasons(Championship.read(spark, data_dir, scope)))
     keys = ["year", "constructor_id"]
     # The cohort holds at most top_n teams for each year in scope.
     cohort = F.broadcast(pin(season_top_teams(finals, scope.top_n)))
@@ -114,7 +116,9 @@ def final_constructor_standings(spark: SparkSession, data_dir: str, scope: Scope
 def constructor_standings_as_of(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Team standings without gaps: every team's latest standing at every round of its seasons."""
     data = Championship.read(spark, data_dir, scope)
-    filled = as_of(round_standings(data), calendar_rounds(data), ["year"], "constructor_id", "round")
+    # The pooled axis has a few hundred rounds. Shuffling the standings to meet it would leave one task per year.
+    axis, found = measured(pin, calendar_rounds(data), rounds=F.count("*"))
+    filled = as_of(round_standings(data), broadcast_if_few(axis, found["rounds"]), ["year"], "constructor_id", "round")
     return filled.select("year", "round", "constructor_id", "source_round", "position", "points")
 
 

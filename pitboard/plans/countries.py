@@ -46,9 +46,10 @@ def _metrics(drivers: Column) -> list[Column]:
     ]
 
 
-def season_metrics(tallies: DataFrame, by: Sequence[str] = POOLED) -> DataFrame:
-    """The four metrics per year and country. A driver has one tally a year, so counting them is exact."""
-    return tallies.groupBy(*by, "year", "iso3").agg(*_metrics(F.count("*")))
+def season_metrics(tallies: DataFrame, by: Sequence[str] = POOLED, split_by_team: bool = False) -> DataFrame:
+    """The four metrics per year and country. Unless they are split by team, a driver has one tally a year."""
+    drivers = F.count_distinct("driver_id") if split_by_team else F.count("*")
+    return tallies.groupBy(*by, "year", "iso3").agg(*_metrics(drivers))
 
 
 def total_metrics(tallies: DataFrame, by: Sequence[str] = POOLED) -> DataFrame:

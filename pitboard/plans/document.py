@@ -12,19 +12,22 @@ value in memory. It is a table of text lines that are built, written and read in
 """
 
 from collections.abc import Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitboard.functions.nesting import pick_fields, sorted_records
+from pitboard.functions.rules import is_win
 from pitboard.operators.combine import union_all
 from pitboard.operators.ranking import top_k
 from pitboard.operators.scans import count_before, scan_blocks
 from pitboard.plans.calendars import recent_races
 from pitboard.plans.championship import POOLED, Championship
 from pitboard.plans.constructors import best_teams, rank_history
-from pitboard.plans.countries import METRICS, country_tallies, season_metrics, top_scorers, total_metrics
-from pitboard.plans.drivers import best_drivers, leaderboards
+from pitboard.plans.countries import METRICS, season_metrics, tally_seasons, top_scorers, total_metrics
+from pitboard.plans.drivers import final_standings, leaderboards, top_of_finals
 from pitboard.sources.json_files import json_leaves
 from pitboard.sources.workspace import concurrently, pin
 
@@ -71,9 +74,46 @@ _BOUNDED_KEYS = {
 }
 
 
-def document_lines(data: Championship, by: Sequence[str] = POOLED) -> DataFrame:
-    """The ``line`` texts of the one pooled document, or of a document per value of ``by``."""
-    builders = (_race_lines, _bump_section, _country_sections, _driver_section, _team_section, _calendar_section)
+class SeasonFacts(NamedTuple):
+    """All that a document needs of results and standings. The rows of a season depend on no other season.
+
+    ``tallies`` are per driver and the team that they won with, ``finals`` are the drivers' last standings,
+    ``bumps`` the rows of the bump chart, and ``boards`` the ``standings`` after each animated race.
+    """
+
+    tallies: DataFrame
+    finals: DataFrame
+    bumps: DataFrame
+    boards: DataFrame
+
+
+def season_facts(data: Championship, by: Sequence[str], animated: DataFrame) -> SeasonFacts:
+    """Reduce the data, with leaderboards for the ``animated`` races. The results are scanned once."""
+    season = [*by, "year"]
+    results = data.in_scope("race_results").withColumn("constructor_id", F.when(is_win(), F.col("constructor_id")))
+    tallies = data.of_age(tally_seasons(results, [*by, "constructor_id"]))
+    board = pick_fields(sorted_records("rank", "driver", "points", "wins"), "driver", "points", "wins")
+    return SeasonFacts(
+        tallies.select(*season, "driver_id", "driver", "iso3", "constructor_id", "points", "wins", "podiums"),
+        final_standings(data, by).select(*season, "driver_id", "driver", "points", "wins"),
+        rank_history(data, by).drop("constructor_id"),
+        leaderboards(data, animated, season).groupBy(*season, "race_id").agg(board.alias("standings")),
+    )
+
+
+def document_lines(data: Championship, by: Sequence[str] = POOLED, facts: SeasonFacts | None = None) -> DataFrame:
+    """The ``line`` texts of the one pooled document, or of a document per value of ``by``.
+
+    Given ``facts``, only the calendar and the teams are taken from the data.
+    """
+    facts = facts or season_facts(data, by, recent_races(data, by))
+    builders = (
+        partial(_race_lines, facts.boards),
+        partial(_bump_section, facts.bumps),
+        partial(_result_sections, facts.tallies),
+        partial(_driver_section, facts.finals),
+        _calendar_section,
+    )
     races, *sections = concurrently(data.calendar.sparkSession, lambda build: pin(build(data, by)), builders).values()
     return union_all([_head_and_tail(union_all(sections), by), races])
 
@@ -89,30 +129,30 @@ def _calendar_section(data: Championship, by: Sequence[str]) -> DataFrame:
     return _seasons(data, by).selectExpr(*by, "struct(year, is_recent) AS seasons")
 
 
-def _driver_section(data: Championship, by: Sequence[str]) -> DataFrame:
+def _driver_section(finals: DataFrame, data: Championship, by: Sequence[str]) -> DataFrame:
     # The chart is keyed by name: namesakes share the best one's place and show the last one's points.
-    names = best_drivers(data, by).where("driver IS NOT NULL").groupBy(*by, "driver")
+    names = top_of_finals(finals, data.scope.top_n, by).where("driver IS NOT NULL").groupBy(*by, "driver")
     record = F.expr("struct(min(rank) AS rank, driver, max_by(seasons, rank) AS finals) AS drivers")
     return names.agg(record).drop("driver")
 
 
-def _team_section(data: Championship, by: Sequence[str]) -> DataFrame:
-    return best_teams(data, by).selectExpr(*by, "struct(rank, constructor, wins_by_year) AS teams")
-
-
-def _country_sections(data: Championship, by: Sequence[str]) -> DataFrame:
-    columns = ("year", "iso3", "driver_id", "driver", "points", "wins", "podiums")
-    tallies = pin(country_tallies(data, by).select(*by, *columns))
+def _result_sections(tallies: DataFrame, data: Championship, by: Sequence[str]) -> DataFrame:
+    tallies = pin(tallies)
+    winners = data.with_teams(tallies.where("wins > 0")).where("constructor IS NOT NULL")
+    wins = winners.groupBy(*by, "constructor", "year").agg(F.expr("sum(wins) AS wins"))
+    tallies = tallies.where("iso3 IS NOT NULL")
+    by_season = season_metrics(tallies, by, split_by_team=True)
     return union_all([
-        season_metrics(tallies, by).select(*by, F.struct("year", "iso3", *METRICS).alias("country_seasons")),
+        best_teams(wins, data.scope.top_n, by).selectExpr(*by, "struct(rank, constructor, wins_by_year) AS teams"),
+        by_season.select(*by, F.struct("year", "iso3", *METRICS).alias("country_seasons")),
         total_metrics(tallies, by).select(*by, F.struct("iso3", *METRICS).alias("country_totals")),
         top_scorers(tallies, by).selectExpr(*by, "struct(iso3, struct(driver, points)) AS top_scorers"),
     ])
 
 
-def _bump_section(data: Championship, by: Sequence[str]) -> DataFrame:
+def _bump_section(bumps: DataFrame, _: Championship, by: Sequence[str]) -> DataFrame:
     record = "struct(year, round, rank, struct(constructor, round, rank, points) AS shown) AS bumps"
-    return rank_history(data, by).selectExpr(*by, record)
+    return bumps.selectExpr(*by, record)
 
 
 def _head_and_tail(records: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -125,12 +165,10 @@ def _head_and_tail(records: DataFrame, by: Sequence[str]) -> DataFrame:
     return ends.selectExpr(*by, f"stack(2, {_HEAD}, head, {_TAIL}, tail) AS (part, line)")
 
 
-def _race_lines(data: Championship, by: Sequence[str]) -> DataFrame:
-    board = pick_fields(sorted_records("rank", "driver", "points", "wins"), "driver", "points", "wins")
-    boards = leaderboards(data, recent_races(data, by)).groupBy("race_id").agg(board.alias("standings"))
+def _race_lines(boards: DataFrame, data: Championship, by: Sequence[str]) -> DataFrame:
     is_first = F.row_number().over(Window.partitionBy(*by).orderBy("year")) == 1
     seasons = _seasons(data, by).where("is_recent").withColumn("is_first", is_first)
-    races = data.calendar.join(seasons, [*by, "year"]).join(boards, "race_id", "left")
+    races = data.calendar.join(seasons, [*by, "year"]).join(boards.select("race_id", "standings"), "race_id", "left")
 
     lead_in = F.expr("""if(race_id <=> opener_id, concat(if(is_first, '', '],'), '"', year, '":['), ',')""")
     frame = F.to_json(F.expr("struct(round, race, coalesce(standings, array()) AS standings)"), _KEEP_NULLS)

@@ -30,7 +30,11 @@ def final_standings(data: Championship, by: Sequence[str] = POOLED) -> DataFrame
 
 def driver_totals(data: Championship, by: Sequence[str] = POOLED) -> DataFrame:
     """Each driver's summed season-final ``points``, and the list of ``seasons`` that they come from."""
-    return final_standings(data, by).groupBy(*by, "driver_id", "driver").agg(
+    return _totals(final_standings(data, by), by)
+
+
+def _totals(finals: DataFrame, by: Sequence[str]) -> DataFrame:
+    return finals.groupBy(*by, "driver_id", "driver").agg(
         F.expr("sum(points) AS points"),
         F.expr("int(count(*)) AS season_count"),
         sorted_records("year", "points", "wins").alias("seasons"),
@@ -39,7 +43,12 @@ def driver_totals(data: Championship, by: Sequence[str] = POOLED) -> DataFrame:
 
 def best_drivers(data: Championship, by: Sequence[str] = POOLED) -> DataFrame:
     """The totals of the period's top drivers, with their ``rank``."""
-    return top_k(driver_totals(data, by), by, [F.desc("points"), "driver_id"], data.scope.top_n)
+    return top_of_finals(final_standings(data, by), data.scope.top_n, by)
+
+
+def top_of_finals(finals: DataFrame, top_n: int, by: Sequence[str] = POOLED) -> DataFrame:
+    """Like ``best_drivers``, from season finals that are known already."""
+    return top_k(_totals(finals, by), by, [F.desc("points"), "driver_id"], top_n)
 
 
 def leaders_after_races(standings: DataFrame, top_n: int) -> DataFrame:
@@ -47,11 +56,11 @@ def leaders_after_races(standings: DataFrame, top_n: int) -> DataFrame:
     return top_k(standings, ["race_id"], [F.desc("points"), "driver_standing_id"], top_n)
 
 
-def leaderboards(data: Championship, races: DataFrame) -> DataFrame:
-    """The leading drivers after each of the given races."""
-    standings = data.of_age(data.typed("driver_standings").join(races.select("race_id", "year"), "race_id"))
-    leaders = leaders_after_races(standings, data.scope.top_n)
-    return leaders.select("race_id", "rank", "driver_id", "driver", "points", "wins")
+def leaderboards(data: Championship, races: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """The leading drivers after each of the given races, with the ``carried`` columns of that race."""
+    races = races.select(*dict.fromkeys(["race_id", "year", *carried]))
+    leaders = leaders_after_races(data.of_age(data.typed("driver_standings").join(races, "race_id")), data.scope.top_n)
+    return leaders.select(*carried, "race_id", "rank", "driver_id", "driver", "points", "wins")
 
 
 def drivers_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:

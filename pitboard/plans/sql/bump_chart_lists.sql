@@ -1,5 +1,9 @@
 SELECT
     year,
-    list({'constructor': constructor, 'round': round, 'rank': rank, 'points': points} ORDER BY round, rank) AS records
-FROM bump_rows
+    coalesce(
+        list({'constructor': constructor, 'round': round, 'rank': rank, 'points': points} ORDER BY round, rank)
+            FILTER (rank IS NOT NULL),
+        []
+    ) AS records
+FROM (SELECT DISTINCT year FROM calendar) LEFT JOIN bump_rows USING (year)
 GROUP BY year

@@ -6,25 +6,19 @@ header name, in any order and in either spelling: ``race_id`` or ``raceId``.
 
 import csv
 import re
-from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from pitboard.functions.cells import without_markers
+from pitboard.functions.cells import without_markers, without_missing_tokens
 from pitboard.operators.combine import union_all
-from pitboard.sources.files import Files
+from pitboard.operators.scans import count_before, scan_large_groups
+from pitboard.sources.files import Files, literal_path
 from pitboard.sources.schemas import DASHBOARD_INPUTS, NUMERIC_CELLS, SCHEMAS, id_column
-from pitboard.sources.workspace import concurrently
-
-# Whole cells that spreadsheets and data-frame tools write for a missing value.
-MISSING_TOKENS = (
-    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
-    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
-)
 
 # Race and team texts are labels and are shown as filed, a missing-value marker included.
 _TABLES_KEEPING_MARKERS = ("races", "constructors")
@@ -41,16 +35,47 @@ _COLUMN_ALIASES = {
 DEFAULT_SERIES_ID = 1
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_PLACE = ("file_path", "file_block_start")
 
 
 class CsvInputError(ValueError):
     """A CSV input is absent, or is not fit for the reports."""
 
 
+class _Layout(NamedTuple):
+    """Files that can be read together. Spark binds a schema by position, so their headers have to agree."""
+
+    headings: list[str]
+    multiline: bool
+    paths: list[str]
+
+
 def write_csv(rows: DataFrame, folder: str, table: str) -> None:
-    """Write a table as a folder of CSV files, in place of its earlier export."""
-    instants = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-    rows.write.mode("overwrite").options(quoteAll=True, **_DIALECT, **instants).csv(f"{folder}/{table}")
+    """Write a table as a folder of CSV files, in place of its earlier export.
+
+    Text is always quoted and a null is a bare empty field. Spark's own writer quotes everything or only
+    what it must, so the lines are put together here.
+    """
+    header = ",".join(rows.columns)
+    line = F.concat_ws(",", *(F.coalesce(_as_cell(name, kind), F.lit("")) for name, kind in rows.dtypes))
+    # The low 33 bits of this id count the rows of a task, and so of a file.
+    opens_file = F.monotonically_increasing_id() % (1 << 33) == 0
+    lines = rows.select(F.concat(F.when(opens_file, f"{header}\n").otherwise(""), line))
+    if rows.isEmpty():
+        lines = rows.sparkSession.range(1, numPartitions=1).select(F.lit(header))
+    lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(f"{folder}/{table}", compression="none")
+    files = Files(rows.sparkSession)
+    for part in files.matching(f"{folder}/{table}", "part-*.txt"):
+        files.rename(part, part.removesuffix(".txt") + ".csv")
+
+
+def _as_cell(name: str, kind: str) -> Column:
+    if kind == "string":
+        return F.expr(f"""'"' || replace(`{name}`, '"', '""') || '"'""")
+    if kind == "timestamp":
+        in_utc = f"TIMESTAMP_NTZ '1970-01-01' + unix_micros(`{name}`) * INTERVAL '0.000001' SECOND"
+        return F.expr(f"replace(string({in_utc}), ' ', 'T') || 'Z'")
+    return F.expr(f"string(`{name}`)")
 
 
 def find_csv(spark: SparkSession, folder: str, table: str) -> str | None:
@@ -65,23 +90,34 @@ def read_csv(spark: SparkSession, folder: str, table: str, multiline: bool = Tru
     """Load a table with its declared columns and types, and with missing values as nulls.
 
     Columns that the dashboard reads must be present, with two exceptions: a calendar without
-    ``series_id`` is one championship, and results or standings without an id are numbered in
-    each file's order. Other absent columns are null, and columns that the table does not declare
+    ``series_id`` is one championship, and results or standings without an id are numbered by
+    file path and then line. Other absent columns are null, and columns that the table does not declare
     are ignored.
 
-    Quoted cells may hold line breaks, which ties each file to one task. Turn ``multiline`` off to
-    have Spark split very large files that have no such cells.
+    A file is split over many tasks unless one of its quoted cells holds a line break, which ties it to
+    one task. Turn ``multiline`` off to refuse such a file.
     """
     path = find_csv(spark, folder, table)
-    layouts = _files_by_header(spark, path) if path else {}
+    layouts = _inspect_files(spark, path) if path else []
     if not layouts:
         raise CsvInputError(f"no CSV input for table '{table}' in {folder}")
-    stand_ins = _stand_ins(table, layouts)
-    needed = [name for name in DASHBOARD_INPUTS.get(table, [id_column(table)]) if name not in stand_ins]
-    for headings, paths in layouts.items():
-        _check_header(table, headings, needed, paths[0])
-    rows = union_all(_read_layout(spark, table, headings, paths, multiline) for headings, paths in layouts.items())
-    rows = rows.withColumns(stand_ins)
+    supplied = _supplied_id(table, layouts)
+    needed = [name for name in DASHBOARD_INPUTS.get(table, [id_column(table)]) if name != supplied]
+    for layout in layouts:
+        _check_header(table, layout.headings, needed, layout.paths[0])
+        if layout.multiline and not multiline:
+            raise CsvInputError(f"{layout.paths[0]} has a line that ends inside a quoted cell")
+    if len(layouts) == 1:
+        # The usual folder is cheaper to list than its files are to look up one by one.
+        layouts = [layouts[0]._replace(paths=[path])]
+
+    rows = union_all(_read_layout(spark, table, layout) for layout in layouts)
+    if supplied == "series_id":
+        rows = rows.withColumn(supplied, F.lit(DEFAULT_SERIES_ID).cast("bigint"))
+    elif supplied:
+        rows = rows.drop(supplied).withColumn("line", F.monotonically_increasing_id())
+        rows = scan_large_groups(rows, [], [*_PLACE, "line"], **{supplied: count_before()})
+    rows = without_missing_tokens(rows.select(*SCHEMAS[table]))
     return rows if table in _TABLES_KEEPING_MARKERS else without_markers(rows)
 
 
@@ -92,21 +128,19 @@ def require_unique_ids(rows: DataFrame, table: str) -> None:
         raise CsvInputError(f"table '{table}' lists {key} {repeated[key]} more than once")
 
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    # Spark binds a schema by position, so files are read together only if their headers agree.
-    paths = sorted(map(unquote, spark.read.text(_literal(path)).inputFiles()))
-    layouts = defaultdict(list)
-    for file, line in concurrently(spark, Files(spark).first_line, paths).items():
-        if line:
-            headings = next(csv.reader([line.removeprefix("\N{BYTE ORDER MARK}")]))
-            layouts[tuple(headings)].append(file)
-    # The usual folder has one layout, and is cheaper to list than its files are to look up one by one.
-    return dict.fromkeys(layouts, [path]) if len(layouts) == 1 else layouts
-
-
-def _literal(path: str) -> str:
-    """A path that Spark will not take for a pattern."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+def _inspect_files(spark: SparkSession, path: str) -> list[_Layout]:
+    """Let the executors find each file's header, and whether any of its lines leaves a quote open."""
+    lines = spark.read.text(literal_path(path)).where("value != ''").selectExpr(
+        "_metadata.file_path",
+        "if(_metadata.file_block_start = 0, struct(monotonically_increasing_id(), value), NULL) AS early_line",
+        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1 AS open_quote""",
+    )
+    files = lines.groupBy("file_path").agg(F.expr("min(early_line).value AS header"), F.expr("any(open_quote) AS open"))
+    layouts = (
+        _Layout(next(csv.reader([header.removeprefix("\N{BYTE ORDER MARK}")])), multiline, sorted(map(unquote, paths)))
+        for header, multiline, paths in files.groupBy("header", "open").agg(F.collect_list("file_path")).collect()
+    )
+    return sorted(layouts, key=lambda layout: layout.paths)
 
 
 def _column_name(heading: str) -> str:
@@ -114,13 +148,11 @@ def _column_name(heading: str) -> str:
     return _COLUMN_ALIASES.get(name, name)
 
 
-def _stand_ins(table: str, layouts: Iterable[Sequence[str]]) -> dict[str, Column]:
-    """Values for the ids that no file of a table has."""
-    ids = {"series_id": F.lit(DEFAULT_SERIES_ID).cast("bigint")} if table == "races" else {}
-    if table in NUMERIC_CELLS:
-        ids[id_column(table)] = F.monotonically_increasing_id()
-    given = {_column_name(heading) for headings in layouts for heading in headings}
-    return {name: value for name, value in ids.items() if name not in given}
+def _supplied_id(table: str, layouts: Iterable[_Layout]) -> str | None:
+    """The id column that the reader has to supply, if the table may lack one and no file has it."""
+    optional = "series_id" if table == "races" else id_column(table) if table in NUMERIC_CELLS else None
+    given = {_column_name(heading) for layout in layouts for heading in layout.headings}
+    return None if optional in given else optional
 
 
 def _check_header(table: str, headings: Sequence[str], needed: Sequence[str], path: str) -> None:
@@ -131,9 +163,8 @@ def _check_header(table: str, headings: Sequence[str], needed: Sequence[str], pa
         raise CsvInputError(f"{path} has the column(s) {', '.join(doubled)} more than once")
 
 
-def _read_layout(
-    spark: SparkSession, table: str, headings: Sequence[str], paths: list[str], multiline: bool
-) -> DataFrame:
+def _read_layout(spark: SparkSession, table: str, layout: _Layout) -> DataFrame:
+    headings, multiline, paths = layout
     header = list(map(_column_name, headings))
 
     def column(name: str, kind: str) -> Column:
@@ -144,15 +175,13 @@ def _read_layout(
     cells = [f"cell_{index}" for index in range(len(header))]
     names = headings if len(set(map(str.lower, headings))) == len(headings) else cells
     reader = spark.read.schema(StructType([StructField(name, StringType()) for name in names]))
-    raw = reader.options(multiLine=multiline, **_DIALECT).csv(list(map(_literal, paths))).toDF(*cells)
-    return raw.select(*(column(name, kind) for name, kind in SCHEMAS[table].items()))
+    raw = reader.options(multiLine=multiline, **_DIALECT).csv(list(map(literal_path, paths)))
+    raw = raw.select("*", "_metadata.file_path", "_metadata.file_block_start").toDF(*cells, *_PLACE)
+    return raw.select(*(column(name, kind) for name, kind in SCHEMAS[table].items()), *_PLACE)
 
 
 def _typed(cell: str, kind: str) -> Column:
     if kind in ("int", "bigint"):
         # Some tools write whole numbers as 7.0 once their column has a gap.
         return F.expr(f"try_cast(if(endswith({cell}, '.0'), left({cell}, length({cell}) - 2), {cell}) AS {kind})")
-    if kind != "string":
-        return F.expr(f"try_cast({cell} AS {kind})")
-    tokens = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
-    return F.expr(f"CASE WHEN {cell} NOT IN ({tokens}) THEN {cell} END")
+    return F.expr(f"try_cast({cell} AS {kind})")

@@ -1,12 +1,16 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-_COPY_BUFFER_BYTES = 1 << 20
+
+def literal_path(path: str) -> str:
+    """A path that Spark will not take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 class Files:
@@ -31,6 +35,11 @@ class Files:
         statuses = self._system(folder).listStatus(self._path(folder))
         return sorted(status.getPath().getName() for status in statuses)
 
+    def matching(self, folder: str, pattern: str) -> list[str]:
+        """The sorted paths under a folder that match a pattern."""
+        statuses = self._system(folder).globStatus(self._path(f"{literal_path(folder)}/{pattern}"))
+        return sorted(status.getPath().toString() for status in statuses or ())
+
     def ensure_folder(self, folder: str) -> None:
         self._system(folder).mkdirs(self._path(folder))
 
@@ -96,28 +105,19 @@ class Files:
         context = contexts.getFileContext(self._system(target).getUri(), self._conf)
         context.rename(self._path(source), self._path(target), options)
 
-    def concatenate(self, parts: Sequence[str]) -> str:
-        """Join files of one folder, in order, into a file of that folder, and return its path.
+    def can_concatenate(self, path: str) -> bool:
+        """Whether the file system can join files by relinking their blocks, as HDFS does."""
+        return self._system(path).hasPathCapability(self._path(path), "fs.capability.paths.concat")
 
-        Where the file system can relink blocks, as HDFS does, no data moves. Elsewhere the bytes
-        are streamed through a fixed buffer.
-        """
+    def concatenate(self, parts: Sequence[str]) -> str:
+        """Join files of one folder, in order, into the first without moving any data, and return its path."""
         first, *rest = parts
-        if not rest:
-            return first
-        system = self._system(first)
-        if system.hasPathCapability(self._path(first), "fs.capability.paths.concat"):
+        if rest:
             sources = self._gateway.new_array(self._path, len(rest))
             for index, part in enumerate(rest):
                 sources[index] = self._path(part)
-            system.concat(self._path(first), sources)
-            return first
-        joined = f"{first}.joined"
-        with closing(system.create(self._path(joined))) as sink:
-            for part in parts:
-                with closing(system.open(self._path(part))) as source:
-                    self._java("org.apache.hadoop.io.IOUtils").copyBytes(source, sink, _COPY_BUFFER_BYTES)
-        return joined
+            self._system(first).concat(self._path(first), sources)
+        return first
 
     def _system(self, path: str):
         return self._path(path).getFileSystem(self._conf)

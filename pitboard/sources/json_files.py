@@ -1,12 +1,14 @@
 """Writing UTF-8 JSON, and reading it back leaf by leaf."""
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitboard.config import shuffle_partitions
 from pitboard.sources.files import Files
+from pitboard.sources.workspace import concurrently
 
 
 def store_records(records: DataFrame, folder: str, name: str) -> DataFrame:
@@ -19,27 +21,36 @@ def store_records(records: DataFrame, folder: str, name: str) -> DataFrame:
 def write_document(lines: DataFrame, order: Sequence[str], path: str) -> None:
     """Write the ``line`` column, in order, as one file that replaces the earlier one when complete.
 
-    The cluster sorts and writes the lines as parts, which are then joined end to end.
+    The cluster sorts and writes the lines as parts, which are then joined end to end. Where the file
+    system cannot join files, a file can have only one writer, so one executor streams the lines into it.
     """
     files = Files(lines.sparkSession)
     if files.is_folder(path):
         raise IsADirectoryError(f"{path} is a folder, but the document is one file")
     with files.temporary_folder(files.parent(path)) as staging:
         parts = f"{staging}/parts"
-        lines.orderBy(*order).select("line").write.text(parts, compression="none")
-        whole = files.concatenate([f"{parts}/{name}" for name in files.names(parts) if name.startswith("part-")])
-        files.rename(whole, path, replace=True)
+        dealt = lines.repartitionByRange(*order) if files.can_concatenate(staging) else lines.repartition(1)
+        dealt.sortWithinPartitions(*order).select("line").write.option("maxRecordsPerFile", 0).text(parts, "none")
+        files.rename(files.concatenate(files.matching(parts, "part-*")), path, replace=True)
 
 
-def write_documents(lines: DataFrame, key: str, order: Sequence[str], path: str, keep_others: bool) -> None:
-    """Write the ``line`` column, in order, as one file per key, in folders named ``key=value``.
+def write_documents(lines: DataFrame, key: str, order: Sequence[str], path: str, name: str, keep_others: bool) -> None:
+    """Write the ``line`` column, in order, as one file per key: ``<path>/<key>=<value>/<name>``.
 
-    With ``keep_others``, earlier documents stay unless the lines have their key.
+    With ``keep_others``, earlier documents stay, and each new one takes its place only when complete.
     """
-    by_document = lines.repartition(shuffle_partitions(lines.sparkSession), key)
-    in_order = by_document.sortWithinPartitions(key, *order).select(key, "line")
-    options = {"partitionOverwriteMode": "dynamic" if keep_others else "static", "maxRecordsPerFile": 0}
-    in_order.write.mode("overwrite").options(**options).partitionBy(key).text(path, compression="none")
+    spark, files = lines.sparkSession, Files(lines.sparkSession)
+    in_order = lines.repartition(shuffle_partitions(spark), key).sortWithinPartitions(key, *order).select(key, "line")
+    writer = in_order.write.mode("overwrite").options(partitionOverwriteMode="static", maxRecordsPerFile=0)
+
+    def publish(part: str) -> None:
+        folder = f"{path}/{part.split('/')[-2]}"
+        files.ensure_folder(folder)
+        files.rename(part, f"{folder}/{name}", replace=True)
+
+    with files.temporary_folder(path) if keep_others else nullcontext(path) as written:
+        writer.partitionBy(key).text(written, compression="none")
+        concurrently(spark, publish, files.matching(written, f"{key}=*/part-*"))
 
 
 def read_documents(spark: SparkSession, key: str, path: str) -> DataFrame:

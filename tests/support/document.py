@@ -4,10 +4,10 @@ from collections.abc import Iterator
 from pathlib import Path
 from typing import Any
 
+from pitboard.functions.cells import MISSING_TOKENS
 from pitboard.plans.constructors import constructor_rank_history, top_constructor_season_wins
 from pitboard.plans.countries import country_season_stats, country_top_driver, country_total_stats
 from pitboard.plans.drivers import race_leaderboards, top_driver_season_points
-from pitboard.sources.csv_files import MISSING_TOKENS
 from pitboard.sources.schemas import DASHBOARD_INPUTS
 from tests.support.tables import Dataset, Row, write_tables
 
@@ -98,7 +98,7 @@ def as_loaded_from_csv(dataset: Dataset) -> dict[str, list[Row]]:
 
 def expected_series_documents(dataset: Dataset, scratch: Path) -> dict[int, dict[str, Any]]:
     """Each series' document: the pooled one of a calendar that holds only that series."""
-    tables = {table: dataset.raw(table) for table in DASHBOARD_INPUTS}
+    tables = as_loaded_from_csv(dataset)
     documents = {}
     for row in dataset.query("SELECT DISTINCT series_id FROM calendar"):
         races = [race for race in tables["races"] if race["series_id"] == row["series_id"]]

@@ -56,7 +56,8 @@ def read_series_documents(output_dir: Path) -> dict[int, Any]:
     """The published documents by series. Each series must have exactly one file."""
     documents = {}
     for folder in output_dir.glob("series_dashboards/series_id=*"):
-        (file,) = folder.glob("part-*")
+        (file,) = folder.glob("[!.]*")
+        assert file.name == "dashboard.json"
         documents[int(folder.name.partition("=")[2])] = json.loads(file.read_text("utf-8"))
     return documents
 

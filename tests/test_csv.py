@@ -1,5 +1,5 @@
 import gzip
-from datetime import date
+from datetime import date, datetime, timezone
 
 import pytest
 
@@ -9,7 +9,7 @@ from pitboard.sources.schemas import SCHEMAS
 from pitboard.sources.tables import read_table
 from tests.support.compare import assert_same_rows
 from tests.support.document import as_loaded_from_csv
-from tests.support.tables import rows_of, write_tables
+from tests.support.tables import frame, rows_of, write_tables
 
 
 def _profile(table, rows):
@@ -54,6 +54,39 @@ def test_awkward_text_survives_and_only_missing_values_become_null(spark, tmp_pa
     assert _teams(spark, tmp_path) == list(enumerate(kept + [None] * len(lost)))
 
 
+def test_text_is_quoted_and_nulls_and_numbers_are_bare(spark, tmp_path):
+    rows = [(1, 'say "Li"', "", datetime(2020, 4, 4, 14, 30, 0, 25, timezone.utc)), (2, None, "7", None)]
+    write_csv(frame(spark, rows, "id int, a string, b string, at timestamp").coalesce(1), str(tmp_path), "notes")
+    (file,) = tmp_path.glob("notes/*.csv")
+    header, *lines = file.read_bytes().splitlines()
+    assert (header, sorted(lines)) == (b"id,a,b,at", [b'1,"say ""Li""","",2020-04-04T14:30:00.000025Z', b'2,,"7",'])
+
+
+def test_rows_without_ids_are_numbered_by_file_then_line_and_a_large_file_is_split(spark, tmp_path):
+    session, folder = spark.newSession(), tmp_path / "driver_standings"
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    folder.mkdir()
+    for name, drivers in {"part-0.csv": range(2), "part-1.csv": range(2, 2000)}.items():
+        (folder / name).write_text("race_id,driver_id,points,wins\n" + "".join(f'1,{id_},"0",0\n' for id_ in drivers))
+    rows = read_csv(session, str(tmp_path), "driver_standings")
+    assert [row.driver_id for row in rows.orderBy("driver_standing_id").collect()] == list(range(2000))
+
+    header = "resultId,raceId,driverId,constructorId,position,points\n"
+    (tmp_path / "results.csv").write_text(header + "1,1,1,1,1,9\n" * 2000)
+    results = read_csv(session, str(tmp_path), "race_results")
+    assert results.rdd.getNumPartitions() > 5 and results.where("points = '9'").count() == results.count() == 2000
+
+
+def test_a_line_break_in_a_cell_is_read_or_refused_but_never_misread(spark, tmp_path):
+    folder = tmp_path / "constructors"
+    folder.mkdir()
+    (folder / "a.csv").write_text('constructor_id,name,nationality\n1,"two\nlines",Thai\n')
+    (folder / "b.csv").write_text("constructor_id,name,nationality\n2,Bolt,Thai\n")
+    assert _teams(spark, tmp_path) == [(1, "two\nlines"), (2, "Bolt")]
+    with pytest.raises(CsvInputError, match=r"a\.csv has a line that ends inside a quoted cell"):
+        read_csv(spark, str(tmp_path), "constructors", multiline=False)
+
+
 def test_each_file_of_a_folder_is_read_by_its_own_header(spark, tmp_path):
     folder = tmp_path / "drop 100%" / "constructors"
     folder.mkdir(parents=True)

@@ -13,6 +13,7 @@ from pitboard.jobs.dashboards import (
 )
 from pitboard.plans.document import document_leaves
 from pitboard.sources.json_files import json_leaves, write_document
+from pitboard.streaming.dashboards import stream_dashboard_refresh
 from tests.support.compare import assert_same_rows
 from tests.support.document import as_loaded_from_csv, expected_document, expected_series_documents, leaves, summary
 from tests.support.tables import Dataset, read_series_documents, rows_of, write_tables
@@ -29,7 +30,7 @@ def test_export_writes_the_document_of_the_loaded_tables_and_lists_its_leaves(da
 
 
 def test_document_from_stored_tables_can_be_read_in_many_splits(messy, tmp_path):
-    expected = expected_document(messy)
+    expected = expected_document(Dataset(messy.spark, write_tables(tmp_path / "loaded", **as_loaded_from_csv(messy))))
     assert_same_rows(messy.run(dashboard_document, output_dir=str(tmp_path)), [summary(expected)])
     assert "😀" in (tmp_path / "dashboard.json").read_text("utf-8")
 
@@ -52,6 +53,28 @@ def test_each_series_gets_the_document_of_its_own_races(dataset, tmp_path):
     assert_same_rows(rows, [summary(document) | {"series_id": series} for series, document in expected.items()])
 
 
+def test_all_three_jobs_take_the_same_names_for_missing(spark, tmp_path):
+    surnames, teams = ["NA", "Roy", ""], ["None", "Bolt", "null"]
+    win = {"race_id": 1, "points": "9", "position": "1"}
+    filed = [win | {"driver_id": id_, "constructor_id": id_} for id_ in range(3)]
+    folder = write_tables(
+        tmp_path / "tables",
+        races=[{"race_id": 1, "series_id": 1, "year": 2020, "round": 1, "name": "N/A"}],
+        drivers=[{"driver_id": id_, "forename": "Bo", "surname": name} for id_, name in enumerate(surnames)],
+        constructors=[{"constructor_id": id_, "name": name} for id_, name in enumerate(teams)],
+        race_results=[row | {"result_id": id_} for id_, row in enumerate(filed)],
+        driver_standings=[row | {"driver_standing_id": id_} for id_, row in enumerate(filed)],
+        constructor_standings=[row | {"constructor_standing_id": id_} for id_, row in enumerate(filed)],
+    )
+    dashboard_document_export(spark, folder, str(tmp_path))
+    document = json.loads((tmp_path / "dashboard.json").read_text("utf-8"))
+    assert (document["top_drivers"], document["top_constructors"]) == (["Bo Roy"], ["Bolt"])
+    assert document["animation_data"]["2020"][0]["race"] is None
+    for job in (series_dashboards_export, stream_dashboard_refresh):
+        job(spark, folder, str(tmp_path / job.__name__))
+        assert read_series_documents(tmp_path / job.__name__) == {1: document}
+
+
 def test_a_failed_write_leaves_the_earlier_document_and_a_rerun_replaces_it(strained_spark, tmp_path):
     path = tmp_path / "with space" / "out.json"
     numbers = strained_spark.range(100).repartition(4).withColumn("line", F.col("id").cast("string"))

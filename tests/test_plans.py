@@ -62,3 +62,8 @@ def test_results_are_tallied_before_they_meet_the_drivers(plan_of):
 @pytest.mark.parametrize("report", [careers.driver_team_spells, careers.podium_streaks, careers.driver_rolling_form])
 def test_career_windows_and_their_aggregates_share_one_shuffle(plan_of, report):
     assert len(re.findall(r"Exchange hashpartitioning\(driver_id", plan_of(report))) == 1
+
+
+def test_team_standings_are_never_shuffled_by_year_alone(plan_of):
+    plan = plan_of(constructors.constructor_standings_as_of)
+    assert "BroadcastHashJoin [year" in plan and not re.search(r"hashpartitioning\(year#\w+, \d+\)", plan)
