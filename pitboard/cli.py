@@ -32,6 +32,7 @@ LIVE_JOBS = {
 }
 
 _SCOPE_OPTIONS = [field.name for field in fields(Scope)]
+_DASHBOARD_OPTIONS = ["first_year", "last_year", "min_age", "birth_date_formats"]
 
 
 class UsageError(Exception):
@@ -49,8 +50,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _dashboard(options: argparse.Namespace) -> None:
     """Turn a folder of CSV files into the dashboard's JSON document."""
-    scope = _scope(options)
-    build_dashboard(_session(options), options.csv_dir, options.file, scope.first_year, scope.last_year, scope.min_age)
+    scope = {name: getattr(_scope(options), name) for name in _DASHBOARD_OPTIONS}
+    build_dashboard(_session(options), options.csv_dir, options.file, **scope, multiline=not options.single_line)
     print(f"wrote {options.file}")
 
 
@@ -91,6 +92,8 @@ def _follow(options: argparse.Namespace) -> None:
         job.start(processingTime=options.every).awaitTermination()
     else:
         job.catch_up()
+    if options.list_expired:
+        print(*job.expired_folders(), sep="\n")
 
 
 def _session(options: argparse.Namespace) -> SparkSession:
@@ -104,6 +107,10 @@ def _scope(options: argparse.Namespace) -> Scope:
         raise UsageError(error) from error
 
 
+def _comma_separated(text: str) -> tuple[str, ...]:
+    return tuple(text.split(","))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pitboard", description="Championship analytics on PySpark.")
     parser.add_argument("--master", help="Spark master; by default the one given to spark-submit, or local[*]")
@@ -114,17 +121,20 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(run=run)
         for option in scope_options:
             flag = f"--{option.replace('_', '-')}"
-            sub.add_argument(flag, type=int, default=getattr(Scope, option), help="default: %(default)s")
+            default = getattr(Scope, option)
+            kind = int if isinstance(default, int) else _comma_separated
+            sub.add_argument(flag, type=kind, default=default, help="default: %(default)s")
         return sub
 
-    dashboard = command("dashboard", _dashboard, ["first_year", "last_year", "min_age"])
+    dashboard = command("dashboard", _dashboard, _DASHBOARD_OPTIONS)
     dashboard.add_argument("csv_dir")
     dashboard.add_argument("file")
 
     ingest = command("ingest", _ingest)
     ingest.add_argument("csv_dir")
     ingest.add_argument("data_dir")
-    ingest.add_argument("--single-line", action="store_true", help="no cell has a line break, so files may be split")
+    for reader in (dashboard, ingest):
+        reader.add_argument("--single-line", action="store_true", help="refuse a file with a line break in a cell")
 
     command("list", _list)
 
@@ -140,4 +150,5 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("inbox_dir")
     follow.add_argument("output_dir")
     follow.add_argument("--every", metavar="INTERVAL", help='keep running, as in --every "1 minute"')
+    follow.add_argument("--list-expired", action="store_true", help="print the old folders that may be deleted")
     return parser

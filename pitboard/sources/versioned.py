@@ -29,6 +29,16 @@ def id_ranges(column: str, width: int = 4096, partitions: int = 4096) -> str:
     return f"pmod({column} DIV {width}, {partitions})"
 
 
+def id_ranges_by_year(column: str, width: int = 4096) -> str:
+    """A partitioning by ``year`` and, within it, by ranges of ids, for ids that say nothing about time."""
+    return f"pmod(year, 64) * 64 + {id_ranges(column, width, 64)}"
+
+
+def utc_years(instant: str) -> str:
+    """A partitioning by the year of a timestamp, whatever the session's time zone."""
+    return f"pmod(year(date_from_unix_date(int(floor(unix_seconds({instant}) / 86400)))), 4096)"
+
+
 @dataclass(frozen=True)
 class _Manifest:
     version: int = 0
@@ -75,6 +85,15 @@ class VersionedTable:
         """The partitions that rows belong to."""
         return rows.agg(F.collect_set(self._partition)).first()[0]
 
+    def expired_folders(self) -> list[str]:
+        """The folders that only versions before the last two name. They may be deleted at any time.
+
+        A table clears away what it wrote in the same run. These are left from earlier runs.
+        """
+        manifests = [self._load(name) for name in self._manifest_names()]
+        old, recent = (set().union(*map(_Manifest.folders_in_use, part)) for part in (manifests[:-2], manifests[-2:]))
+        return [f"{self._path}/{name}" for name in self._files.names(self._path) if name in old - recent]
+
     def merge(
         self, partitions: Collection[int], revise: Callable[[DataFrame], DataFrame], batch: int | None = None
     ) -> None:
@@ -124,11 +143,15 @@ class VersionedTable:
     def _manifest_path(self, version: int) -> str:
         return f"{self._path}/manifests/{version:012d}.json"
 
+    def _manifest_names(self) -> list[str]:
+        return [name for name in self._files.names(f"{self._path}/manifests") if name.endswith(".json")]
+
+    def _load(self, name: str) -> _Manifest:
+        return _Manifest(**json.loads(self._files.first_line(f"{self._path}/manifests/{name}")))
+
     def _manifest(self) -> _Manifest:
-        names = [name for name in self._files.names(f"{self._path}/manifests") if name.endswith(".json")]
-        if not names:
-            return _Manifest()
-        return _Manifest(**json.loads(self._files.first_line(f"{self._path}/manifests/{names[-1]}")))
+        names = self._manifest_names()
+        return self._load(names[-1]) if names else _Manifest()
 
     def _read(self, manifest: _Manifest, partitions: Collection[int | str]) -> DataFrame:
         paths = [

@@ -1,56 +1,88 @@
 """The live job that republishes a championship's document when its results or standings arrive."""
 
 from functools import cached_property
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from pitboard.config import DEFAULT_SCOPE, Scope
 from pitboard.jobs.dashboards import publish_series_dashboards, summarise_series_dashboards
 from pitboard.operators.combine import union_all
-from pitboard.operators.skew import join_summary
-from pitboard.plans.championship import Championship
+from pitboard.plans.calendars import recent_races
+from pitboard.plans.championship import PER_SERIES, SEASON, Championship
+from pitboard.plans.document import SeasonFacts, season_facts
 from pitboard.sources.schemas import DASHBOARD_FACTS, DASHBOARD_INPUTS, SCHEMAS
-from pitboard.sources.versioned import VersionedTable, id_ranges
-from pitboard.sources.workspace import pin
+from pitboard.sources.versioned import VersionedTable, id_ranges_by_year
+from pitboard.sources.workspace import stage
 from pitboard.streaming.live import Batch, LiveJob
 
 
 class DashboardRefresh(LiveJob):
-    """Files all delivered rows by series, and reruns the batch job on the series that a batch touches.
+    """Reduces anew only the seasons that a batch touches, and assembles their series' documents from stored seasons.
 
-    The first batch publishes every series, so that one without any rows has a document too.
+    Delivered rows and reduced seasons are both filed by year and series. The first start publishes
+    every series from the calendar alone, so that one without any rows has a document too.
     """
 
     feeds = DASHBOARD_FACTS
-    partitioning = id_ranges("series_id", width=32)
+    partitioning = id_ranges_by_year("series_id", width=32)
 
     @cached_property
     def delivered(self) -> VersionedTable:
-        columns = {"feed": "string", "series_id": "bigint"}
+        columns = {"feed": "string", "series_id": "bigint", "year": "int"}
         columns |= {name: SCHEMAS[feed][name] for feed in self.feeds for name in DASHBOARD_INPUTS[feed]}
         schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
         return self.table("delivered_rows", schema)
 
+    @cached_property
+    def seasons(self) -> VersionedTable:
+        """A struct column for each kind of ``SeasonFacts``, of which a row fills one."""
+        schema = """series_id bigint, year int,
+            tallies struct<driver_id bigint, driver string, iso3 string, constructor_id bigint,
+                points double, wins bigint, podiums bigint>,
+            finals struct<driver_id bigint, driver string, points double, wins double>,
+            bumps struct<round int, rank int, constructor string, points double>,
+            boards struct<race_id bigint, standings array<struct<driver string, points double, wins double>>>"""
+        return self.table("season_facts", schema)
+
+    def start(self, **trigger: Any) -> StreamingQuery:
+        opened = f"{self.output_dir}/series_dashboards/_OPENED"
+        if not self._files.exists(opened):
+            self._publish(self.data, self.seasons.read())
+            self._files.create(opened, "")
+        return super().start(**trigger)
+
     def changes(self, live: Championship) -> DataFrame:
         rows = union_all(
             live.tables[feed].select(F.lit(feed).alias("feed"), *DASHBOARD_INPUTS[feed]) for feed in self.feeds
         )
-        return rows.join(live.calendar.select("race_id", "series_id"), "race_id")
+        return rows.join(live.calendar.select("race_id", *SEASON), "race_id")
 
     def merge(self, batch: Batch) -> None:
+        if not batch.partitions:
+            return
         self.delivered.append(batch.partitions, batch.rows, batch.number)
-        races = self.data.tables["races"]
-        if batch.number == 0:
-            self._publish(races, batch.partitions)
-        elif batch.partitions:
-            touched = batch.rows.select("series_id").distinct()
-            self._publish(pin(join_summary(races, touched, ["series_id"])), batch.partitions)
-
-    def _publish(self, races: DataFrame, partitions: list[int]) -> None:
-        rows = self.delivered.read(partitions)
-        facts = {feed: rows.where(F.col("feed") == feed).select(*DASHBOARD_INPUTS[feed]) for feed in self.feeds}
-        publish_series_dashboards(self.data.with_tables(races=races, **facts), self.output_dir, keep_others=True)
+        touched = stage(batch.rows.select(*SEASON).distinct())
+        series = self.data.with_tables(races=stage(self.data.tables["races"].join(touched, "series_id", "left_semi")))
+        reduced = self._reduce(series.as_loaded(), touched, self.delivered.read(batch.partitions))
+        self.seasons.merge(batch.partitions, lambda old: old.join(touched, SEASON, "left_anti").unionByName(reduced))
+        stored = self.seasons.read(self.seasons.partitions_of(series.calendar))
+        self._publish(series, stage(stored.join(touched, "series_id", "left_semi")))
+
+    def _reduce(self, series: Championship, touched: DataFrame, rows: DataFrame) -> DataFrame:
+        feeds = {feed: rows.where(F.col("feed") == feed).select(*DASHBOARD_INPUTS[feed]) for feed in self.feeds}
+        seasons = series.with_tables(races=series.tables["races"].join(touched, SEASON, "left_semi"), **feeds)
+        facts = season_facts(seasons, PER_SERIES, recent_races(series, PER_SERIES).join(touched, SEASON, "left_semi"))
+        return union_all(
+            kind.select(*SEASON, F.struct(*kind.drop(*SEASON).columns).alias(name))
+            for name, kind in facts._asdict().items()
+        )
+
+    def _publish(self, series: Championship, stored: DataFrame) -> None:
+        kinds = (stored.where(f"{name} IS NOT NULL").select(*SEASON, f"{name}.*") for name in SeasonFacts._fields)
+        publish_series_dashboards(series, self.output_dir, SeasonFacts(*kinds))
 
     def current(self) -> DataFrame:
         return summarise_series_dashboards(self.spark, self.output_dir).select(
@@ -62,5 +94,4 @@ def stream_dashboard_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:
     """Keep every championship's dashboard document current from three feeds, and summarise the documents."""
-    # Every delivery of a backfill republishes a large part of the documents, so there are few.
-    return DashboardRefresh.replay(spark, data_dir, output_dir, scope, deliveries=2)
+    return DashboardRefresh.replay(spark, data_dir, output_dir, scope)

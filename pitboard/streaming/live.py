@@ -2,7 +2,8 @@
 
 No live job sets a watermark: results are corrected years after a race, and every row counts. State
 that never expires grows as large as the history, so it is kept in stored tables instead of the
-executors' state stores. They are laid out by ranges of ids, and a batch opens only its own ranges.
+executors' state stores. They are laid out by season, time of publication or order of filing, so a
+batch of recent rows opens only recent parts.
 """
 
 from abc import ABC, abstractmethod
@@ -45,6 +46,7 @@ class LiveJob(ABC):
     def __init__(self, spark: SparkSession, data: Championship, inbox_dir: str, output_dir: str) -> None:
         self.spark, self.data, self.inbox_dir, self.output_dir = spark, data, inbox_dir, output_dir
         self._files = Files(spark)
+        self._tables: list[VersionedTable] = []
         for table in self.feeds:
             self._files.ensure_folder(f"{inbox_dir}/{table}")
 
@@ -61,7 +63,13 @@ class LiveJob(ABC):
         """What is stored so far."""
 
     def table(self, name: str, schema: str, partitioning: str | None = None) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.output_dir}/{name}", schema, partitioning or self.partitioning)
+        table = VersionedTable(self.spark, f"{self.output_dir}/{name}", schema, partitioning or self.partitioning)
+        self._tables.append(table)
+        return table
+
+    def expired_folders(self) -> list[str]:
+        """What earlier runs left behind in the tables that this job has opened, and no reader needs any more."""
+        return [folder for table in self._tables for folder in table.expired_folders()]
 
     def start(self, **trigger: Any) -> StreamingQuery:
         """Start or resume the query, with a trigger such as ``processingTime="1 minute"``."""

@@ -10,7 +10,7 @@ from pitboard.config import DEFAULT_SCOPE, Scope
 from pitboard.operators.combine import union_all
 from pitboard.operators.runs import merge_sessions, time_slot
 from pitboard.plans.championship import ENTRY, Championship
-from pitboard.sources.versioned import VersionedTable, id_ranges
+from pitboard.sources.versioned import VersionedTable, id_ranges, utc_years
 from pitboard.streaming.live import Batch, LiveJob, OncePerResultJob
 
 
@@ -38,14 +38,18 @@ class ResultsIngest(LiveJob):
 
 
 class PublicationSessions(OncePerResultJob):
-    """Merges new results with the stored sessions, two of which a late row may join."""
+    """Merges new results with the stored sessions, two of which a late row may join.
+
+    Sessions are stored by their year of publication. One that runs over New Year is kept as two parts
+    and put together when it is read.
+    """
 
     gap = timedelta(minutes=30)
 
     @cached_property
     def sessions(self) -> VersionedTable:
-        schema = "race_id bigint, first_at timestamp, last_at timestamp, result_rows bigint, points double"
-        return self.table("sessions", schema, id_ranges("race_id"))
+        schema = "period int, race_id bigint, first_at timestamp, last_at timestamp, result_rows bigint, points double"
+        return self.table("sessions", schema, "period")
 
     def changes(self, live: Championship) -> DataFrame:
         return live.typed("race_results").select("result_id", "race_id", "published_at", "points").dropna()
@@ -53,15 +57,18 @@ class PublicationSessions(OncePerResultJob):
     def take_in(self, results: DataFrame, batch: int) -> None:
         spans = results.selectExpr(
             "race_id", "published_at AS first_at", "published_at AS last_at", "1L AS result_rows", "points"
-        )
+        ).withColumn("period", F.expr(utc_years("first_at")))
 
         def extend(stored: DataFrame) -> DataFrame:
-            return merge_sessions(stored.unionByName(spans), ["race_id"], self.gap, ["result_rows", "points"])
+            return self._joined(stored.unionByName(spans), ["period", "race_id"])
 
         self.sessions.merge(self.sessions.partitions_of(spans), extend, batch)
 
+    def _joined(self, spans: DataFrame, keys: list[str]) -> DataFrame:
+        return merge_sessions(spans, keys, self.gap, ["result_rows", "points"])
+
     def current(self) -> DataFrame:
-        return self.sessions.read()
+        return self._joined(self.sessions.read().drop("period"), ["race_id"])
 
 
 class MissingStandingsAlerts(LiveJob):
@@ -71,30 +78,36 @@ class MissingStandingsAlerts(LiveJob):
     never decide the last results. Instead each batch's standings are kept as their first and last time
     per race, driver and slot of one deadline's length. A result is matched if its own slot has a standing
     after it, or the next slot has one before its deadline: two lookups, however many standings there are.
+
+    Both are stored by the ``period`` in which the result was published, so a standing from just after New
+    Year is filed under the old year too.
     """
 
     feeds = ("race_results", "driver_standings")
-    partitioning = id_ranges("race_id")
+    partitioning = "period"
     deadline = timedelta(hours=48)
 
     @cached_property
     def alerts(self) -> VersionedTable:
-        schema = "result_id bigint, race_id bigint, driver_id bigint, published_at timestamp"
+        schema = "period int, result_id bigint, race_id bigint, driver_id bigint, published_at timestamp"
         return self.table("alerts", schema)
 
     @cached_property
     def slots(self) -> VersionedTable:
-        schema = "race_id bigint, driver_id bigint, slot bigint, first_at timestamp, last_at timestamp"
+        schema = "period int, race_id bigint, driver_id bigint, slot bigint, first_at timestamp, last_at timestamp"
         return self.table("standing_slots", schema)
 
     def changes(self, live: Championship) -> DataFrame:
-        results = live.tables["race_results"].select("result_id", *ENTRY, "published_at")
-        standings = live.tables["driver_standings"].select(*ENTRY, "published_at")
+        earliest = f"timestamp_seconds(unix_seconds(published_at) - {self.deadline // timedelta(seconds=1)})"
+        own, periods = utc_years("published_at"), f"array({utc_years(earliest)}, {utc_years('published_at')})"
+        results = live.tables["race_results"].selectExpr("result_id", *ENTRY, "published_at", f"{own} AS period")
+        standings = live.tables["driver_standings"]
+        standings = standings.selectExpr(*ENTRY, "published_at", f"explode(array_distinct({periods})) AS period")
         return union_all([results, standings]).where("published_at IS NOT NULL")
 
     def merge(self, batch: Batch) -> None:
         slot = time_slot("published_at", self.deadline).alias("slot")
-        new_slots = batch.rows.where("result_id IS NULL").groupBy(*ENTRY, slot).agg(
+        new_slots = batch.rows.where("result_id IS NULL").groupBy("period", *ENTRY, slot).agg(
             F.expr("min(published_at) AS first_at"), F.expr("max(published_at) AS last_at")
         )
         self.slots.append(batch.partitions, new_slots, batch.number)
@@ -117,7 +130,7 @@ class MissingStandingsAlerts(LiveJob):
         return results.alias("result").join(covers, matched & in_slot, "left_anti").distinct()
 
     def current(self) -> DataFrame:
-        return self.alerts.read()
+        return self.alerts.read().drop("period")
 
 
 def stream_results_ingest(

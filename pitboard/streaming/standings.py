@@ -9,7 +9,7 @@ from pitboard.operators.combine import latest_version
 from pitboard.operators.skew import join_summary
 from pitboard.plans.championship import ENTRY, Championship
 from pitboard.plans.drivers import leaders_after_races, season_finals
-from pitboard.sources.versioned import VersionedTable, id_ranges
+from pitboard.sources.versioned import VersionedTable, id_ranges_by_year
 from pitboard.sources.workspace import pin
 from pitboard.streaming.live import Batch, LiveJob
 
@@ -18,7 +18,7 @@ class FinalDriverStandings(LiveJob):
     """Lets each batch's standings compete with the stored season finals, so arrival order cannot matter."""
 
     feeds = ("driver_standings",)
-    partitioning = id_ranges("driver_id")
+    partitioning = id_ranges_by_year("driver_id", width=1 << 16)
 
     @cached_property
     def finals(self) -> VersionedTable:
@@ -39,16 +39,16 @@ class RaceLeaderboards(LiveJob):
     """Keeps all standings, as a correction can bring any driver back, and ranks each batch's races anew."""
 
     feeds = ("driver_standings",)
-    partitioning = id_ranges("race_id")
+    partitioning = id_ranges_by_year("race_id", width=1 << 16)
 
     @cached_property
     def filed(self) -> VersionedTable:
-        schema = "race_id bigint, driver_id bigint, driver_standing_id bigint, points double, wins double"
+        schema = "year int, race_id bigint, driver_id bigint, driver_standing_id bigint, points double, wins double"
         return self.table("filed_standings", schema)
 
     @cached_property
     def boards(self) -> VersionedTable:
-        schema = "race_id bigint, rank int, driver_id bigint, points double, wins double"
+        schema = "year int, race_id bigint, rank int, driver_id bigint, points double, wins double"
         return self.table("leaderboards", schema)
 
     def changes(self, live: Championship) -> DataFrame:
@@ -59,11 +59,12 @@ class RaceLeaderboards(LiveJob):
         races = batch.rows.select("race_id").distinct()
         # Without the cut, ranking would reuse the join's partitioning and do a large race in one task.
         filed = pin(join_summary(self.filed.read(batch.partitions), races, ["race_id"]))
-        boards = leaders_after_races(latest_version(filed, ENTRY, "driver_standing_id"), self.data.scope.top_n)
+        latest = latest_version(filed, ENTRY, "driver_standing_id")
+        boards = leaders_after_races(latest, self.data.scope.top_n)
         self.boards.upsert(batch.partitions, pin(boards.select(*self.boards.columns)), ["race_id"])
 
     def current(self) -> DataFrame:
-        return self.boards.read()
+        return self.boards.read().drop("year")
 
 
 def stream_final_driver_standings(

@@ -133,6 +133,7 @@ def test_a_table_clears_away_only_its_own_superseded_folders(spark, tmp_path):
         table.upsert([0], frame(spark, [(1, value)], SCHEMA), ["key"])
     assert _contents(table) == [(1, 4)]
     assert of_earlier_run.exists() and len(list(tmp_path.glob("rows-*"))) == 3
+    assert table.expired_folders() == [str(of_earlier_run)]
 
 
 def test_measurements_are_taken_from_the_kept_rows_if_their_event_is_late(spark, monkeypatch):

@@ -1,6 +1,7 @@
 """Live jobs under shuffled deliveries, restarts, and stops in the middle of a batch."""
 
 from contextlib import contextmanager
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
 from random import Random
 
@@ -44,6 +45,16 @@ def _deliver_a_third(kind, dataset: Dataset, folder: Path, third: int) -> None:
         _deliver(folder, feed, rows[third::3])
 
 
+def _stamps(folder: Path, pattern: str) -> set[tuple[Path, int]]:
+    return {(file, file.stat().st_mtime_ns) for file in folder.glob(pattern)}
+
+
+def _filed(id_: int, race_id: int, published_at: datetime) -> dict:
+    """A row that fits every feed."""
+    ids = dict.fromkeys(["result_id", "driver_standing_id", "constructor_standing_id"], id_)
+    return ids | {"race_id": race_id, "driver_id": 1, "constructor_id": 1, "points": "1", "published_at": published_at}
+
+
 @contextmanager
 def _stopping_after(monkeypatch, owner: type, step: str):
     """Let a batch get as far as the end of a step, and stop it before its progress is saved."""
@@ -106,7 +117,7 @@ def test_live_dashboards_survive_a_stop_and_republish_only_touched_series(messy,
         late[feed] = [row for row in rows[::2] if row["race_id"] in of_series_two]
         _deliver(tmp_path, feed, rows[1::2] + [row for row in rows[::2] if row["race_id"] not in of_series_two])
     _job(kind, messy, tmp_path).catch_up()
-    published = set(tmp_path.glob("series_dashboards/*/part-*"))
+    published = _stamps(tmp_path, "series_dashboards/*/*.json")
 
     for feed, rows in late.items():
         _deliver(tmp_path, feed, rows)
@@ -114,11 +125,58 @@ def test_live_dashboards_survive_a_stop_and_republish_only_touched_series(messy,
         _job(kind, messy, tmp_path).catch_up()
     _job(kind, messy, tmp_path).catch_up()
 
-    changed = published ^ set(tmp_path.glob("series_dashboards/*/part-*"))
-    assert {file.parent.name for file in changed} == {"series_id=2"}
+    changed = published ^ _stamps(tmp_path, "series_dashboards/*/*.json")
+    assert {file.parent.name for file, _ in changed} == {"series_id=2"}
     assert read_series_documents(tmp_path) == expected_series_documents(messy, tmp_path / "expected")
 
 
+def test_an_empty_inbox_gives_every_series_the_document_of_its_calendar(spark, tmp_path):
+    races = [{"race_id": id_, "series_id": id_, "year": 2020, "round": 1} for id_ in (1, 2)]
+    dataset = Dataset(spark, write_tables(tmp_path / "tables", races=races))
+    job = _job(dashboards.DashboardRefresh, dataset, tmp_path)
+    job.catch_up()
+    assert read_series_documents(tmp_path) == expected_series_documents(dataset, tmp_path / "expected")
+    assert job.current().count() == 2
+
+
+@pytest.mark.parametrize(
+    "kind",
+    [
+        dashboards.DashboardRefresh,
+        results.MissingStandingsAlerts,
+        results.PublicationSessions,
+        standings.FinalDriverStandings,
+        standings.RaceLeaderboards,
+    ],
+)
+def test_one_week_of_rows_rewrites_no_other_season(spark, tmp_path, kind):
+    years = {1: 2024, 2: 2005, 3: 2015, 4: 2024}
+    races = [{"race_id": id_, "series_id": 1, "year": year, "round": id_} for id_, year in years.items()]
+    job, stored = _job(kind, Dataset(spark, write_tables(tmp_path / "tables", races=races)), tmp_path), []
+    for race_ids in ([1, 2, 3], [4]):
+        for days, feed in enumerate(kind.feeds):
+            dates = {id_: datetime(years[id_], 6, 1 + 3 * days, tzinfo=timezone.utc) for id_ in race_ids}
+            _deliver(tmp_path, feed, [_filed(id_, id_, date) for id_, date in dates.items()])
+        job.catch_up()
+        stored.append(_stamps(tmp_path, "*/rows-*/part=*/*.parquet"))
+    assert len({file.parent.name for file, _ in stored[0]}) == 3
+    assert len({file.parent.name for file, _ in stored[0] ^ stored[1]}) == 1
+
+
+def test_sessions_and_alerts_reach_across_new_year(spark, tmp_path):
+    dataset, midnight = Dataset(spark, write_tables(tmp_path / "tables")), datetime(2021, 1, 1, tzinfo=timezone.utc)
+    early, late = midnight - timedelta(minutes=15), midnight + timedelta(minutes=15)
+    _deliver(tmp_path, "race_results", [_filed(1, 1, early), _filed(2, 1, late), _filed(3, 2, early)])
+    deadline = timedelta(hours=48)
+    _deliver(tmp_path, "driver_standings", [_filed(1, 1, early + deadline), _filed(2, 2, late + deadline)])
+    sessions = _job(results.PublicationSessions, dataset, tmp_path)
+    alerts = _job(results.MissingStandingsAlerts, dataset, tmp_path)
+    sessions.catch_up()
+    alerts.catch_up()
+    assert sorted((row["race_id"], row["result_rows"]) for row in rows_of(sessions.current())) == [(1, 2), (2, 1)]
+    assert [row["result_id"] for row in rows_of(alerts.current())] == [3]
+
+
 def test_replayed_dashboards_equal_the_batch_ones(dataset, tmp_path):
     expected = expected_series_documents(dataset, tmp_path / "expected")
     rows = dataset.run(dashboards.stream_dashboard_refresh, output_dir=str(tmp_path))
