@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pitboard.functions.nesting import sorted_map
 from pitboard.functions.rules import is_podium, is_unclassified, is_win
 from pitboard.operators.runs import run_number
+from pitboard.operators.skew import with_group_aggregates
 from pitboard.plans.championship import Championship
 from pitboard.sources.workspace import pin
 
@@ -103,19 +104,16 @@ def driver_rolling_form(spark: SparkSession, data_dir: str, length: int = 5) ->
 def age_performance_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How results vary with the driver's age, including the ages that the charts leave out."""
     data = Championship.read(spark, data_dir)
-    # A driver has one age a year, so only a row per driver and year has to meet the drivers table.
-    seasons = data.entries().groupBy("driver_id", "year").agg(
-        F.expr("count(*) AS starts"),
-        F.expr("sum(points) AS points"),
-        F.expr("sum(points * points) AS squares"),
-        *finish_counts(),
-    )
-    spread = "greatest(sum(squares) - sum(points) * sum(points) / sum(starts), 0)"
-    return data.with_drivers(seasons).groupBy(F.expr("year - birth_year AS age")).agg(
+    # A driver has one age a year, so their equal scores of a year meet the drivers table as one row.
+    scores = data.entries().groupBy("driver_id", "year", "points").agg(F.expr("count(*) AS starts"), *finish_counts())
+    scores = data.with_drivers(scores).selectExpr("struct(year - birth_year AS age) AS peers", *scores.columns)
+    # Deviations are taken from the mean itself: a sum of squares less a squared sum would cancel for large points.
+    mean = "least(greatest(sum(points * starts) / sum(starts), min(points)), max(points)) AS mean"
+    return with_group_aggregates(pin(scores), ["peers"], F.expr(mean)).groupBy("peers.age").agg(
         F.expr("sum(starts) AS entries"),
         F.expr("count(DISTINCT driver_id) AS drivers"),
-        F.expr("sum(points) / sum(starts) AS mean_points"),
-        F.expr(f"sqrt(try_divide({spread}, sum(starts) - 1)) AS stddev_points"),
+        F.expr("max(mean) AS mean_points"),
+        F.expr("sqrt(try_divide(sum(starts * pow(points - mean, 2)), sum(starts) - 1)) AS stddev_points"),
         F.expr("sum(wins) / sum(starts) AS win_rate"),
         F.expr("sum(podiums) / sum(starts) AS podium_rate"),
         F.expr("sum(unclassified) / sum(starts) AS unclassified_rate"),
