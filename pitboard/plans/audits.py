@@ -1,10 +1,22 @@
 """Data-quality reports: what cleaning changes, what the charts lose, and what does not add up."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pitboard.config import DEFAULT_SCOPE, Scope
-from pitboard.functions.cells import duration_ms, gap_ms, has_marker, number, unmarked
+from pitboard.functions.cells import (
+    ISO_FORMAT,
+    date_in_any_format,
+    date_in_format,
+    duration_ms,
+    gap_ms,
+    has_marker,
+    number,
+    unmarked,
+)
 from pitboard.functions.names import match_name
 from pitboard.functions.rules import is_of_age, is_win
 from pitboard.operators.combine import union_all
@@ -19,6 +31,32 @@ from pitboard.sources.workspace import pin, stage
 _DIMENSIONS = ("races", "drivers", "constructors", "circuits", "finish_statuses")
 
 
+def birth_date_recovery(
+    spark: SparkSession,
+    data_dir: str,
+    scope: Scope = DEFAULT_SCOPE,
+    birth_date_formats: Sequence[str] = (ISO_FORMAT, "yyyy/MM/dd", "dd/MM/yyyy"),
+) -> DataFrame:
+    """Read birth dates in further formats, and count the under-age rows that pass only because of a format.
+
+    A driver has ``slipped_through`` if they have such rows and their format is not among the scope's own.
+    """
+    data = Championship.read(spark, data_dir, replace(scope, birth_date_formats=tuple(birth_date_formats)))
+    fitting = (F.when(date_in_format("dob", name).isNotNull(), name) for name in birth_date_formats)
+    drivers = data.tables["drivers"].select(
+        "driver_id",
+        F.coalesce(*fitting).alias("dob_format"),
+        date_in_any_format("dob", birth_date_formats).alias("birth_date"),
+    )
+    counts = {"race_results": "under_age_results", "driver_standings": "under_age_standings"}
+    sums = [F.sum(name).alias(name) for name in counts.values()]
+    rows = union_all(data.tables[table].selectExpr(*ENTRY, f"1 AS {name}") for table, name in counts.items())
+    seasons = data.with_drivers(rows.join(data.calendar, "race_id").groupBy("driver_id", "year").agg(*sums))
+    too_young = seasons.where(~is_of_age(scope.min_age)).groupBy("driver_id").agg(*sums)
+    slipped = (sum(map(F.col, counts.values())) > 0) & ~F.col("dob_format").isin(*scope.birth_date_formats)
+    return drivers.join(too_young, "driver_id", "left").fillna(0).withColumn("slipped_through", slipped)
+
+
 def nationality_coverage(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Each nationality spelling with its code, if any, and its results: what the map shows and loses."""
     data = Championship.read(spark, data_dir, scope)
@@ -124,9 +162,8 @@ def _season_to_date(entity: str) -> WindowSpec:
     return season.rowsBetween(Window.unboundedPreceding, 0)
 
 
-def standings_reconciliation(spark: SparkSession, data_dir: str, tolerance: float = 0.001) -> DataFrame:
-    """Published driver standings that differ from the season-to-date totals of race and sprint results."""
-    data = Championship.read(spark, data_dir)
+def driver_ledger(data: Championship) -> DataFrame:
+    """Per known race and driver, in the latest versions: what they ``scored`` and ``won``, and what was published."""
     # Each source keeps its own id column, which max_by skips in the rows of the other two.
     filed = union_all([
         data.typed("race_results").select(*ENTRY, "result_id", "points", is_win().alias("won")),
@@ -139,8 +176,13 @@ def standings_reconciliation(spark: SparkSession, data_dir: str, tolerance: floa
         F.expr("max_by(points, driver_standing_id) AS published_points"),
         F.expr("max_by(wins, driver_standing_id) AS published_wins"),
     )
+    return ledger.join(data.races.select("race_id", *SEASON, "round"), "race_id")
+
+
+def standings_reconciliation(spark: SparkSession, data_dir: str, tolerance: float = 0.001) -> DataFrame:
+    """Published driver standings that differ from the season-to-date totals of race and sprint results."""
     to_date = _season_to_date("driver_id")
-    compared = ledger.join(data.races, "race_id").select(
+    compared = driver_ledger(Championship.read(spark, data_dir)).select(
         *ENTRY,
         *SEASON,
         "published_points",
