@@ -33,7 +33,9 @@ def defining_sql(report: Report) -> str | None:
 
     It lies in the ``sql`` folder beside the report, and builds on ``plans/sql/shared_views.sql``.
     """
-    statement = resources.files(report.__module__.rpartition(".")[0]) / "sql" / f"{report.__name__}.sql"
+    if not (package := report.__module__.rpartition(".")[0]):
+        return None
+    statement = resources.files(package) / "sql" / f"{report.__name__}.sql"
     return with_shared_views(statement.read_text("utf-8")) if statement.is_file() else None
 
 
