@@ -11,6 +11,11 @@ def table_path(folder: str, table: str) -> str:
     return f"{folder}/{table}.parquet"
 
 
+def quoted(column: str) -> str:
+    """A column's name in a form that Spark takes literally, dots included."""
+    return "`{}`".format(column.replace("`", "``"))
+
+
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """An input table with its declared schema, so that no job has to infer one."""
     return spark.read.schema(ddl(table)).parquet(table_path(folder, table))
@@ -32,4 +37,4 @@ def store_table(rows: DataFrame, folder: str, table: str, partition_by: Sequence
     path = table_path(folder, table)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*map(quoted, rows.columns))
