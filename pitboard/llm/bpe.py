@@ -15,7 +15,7 @@ from pitboard.llm.arrays import binary_array, flat_bytes, list_array, offsets_of
 from pitboard.llm.corpus import read_documents, tokenizer_file, whole_text
 from pitboard.llm.prefix_codec import PrefixCodec
 from pitboard.llm.runtime import Columns, map_partitions, map_texts
-from pitboard.llm.word_memo import SPLIT_PATTERN, WordMemo, encode_whole
+from pitboard.llm.word_memo import SPLIT_PATTERN, WordMemo, encode_whole, word_breaks
 
 
 class _Vocabulary:
@@ -47,11 +47,25 @@ class _Vocabulary:
         return list_array(*self._encode(texts))
 
     def decode(self, ids: pa.Array) -> pa.Array:
-        tokens = self._tokens.take(ids.flatten())
+        data, offsets = self._spell(ids.flatten())
+        return binary_array(data, offsets[offsets_of(ids.value_lengths().fill_null(0).to_numpy())])
+
+    def edit(self, ids: np.ndarray, start: int | None, end: int | None, replacement: bytes) -> np.ndarray:
+        data, offsets = self._spell(ids)
+        start, end = (len(data) if place is None else place for place in (start, end))
+        if not 0 <= start <= end <= len(data):
+            raise ValueError(f"the edit from {start} to {end} does not lie in a text of {len(data)} bytes")
+        breaks = np.flatnonzero(word_breaks(data))
+        left, right = breaks[breaks + 2 <= start].max(initial=0), breaks[breaks >= end].min(initial=len(data))
+        changed = pa.array([data[left:start].tobytes() + replacement + data[end:right].tobytes()])
+        first, beyond = np.searchsorted(offsets, [left, right])
+        return np.concatenate([ids[:first], self._encode(changed)[0], ids[beyond:]])
+
+    def _spell(self, ids: np.ndarray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        tokens = self._tokens.take(ids)
         if tokens.null_count:
             raise ValueError("some ids are null or not in the vocabulary")
-        data, offsets = flat_bytes(tokens)
-        return binary_array(data, offsets[offsets_of(ids.value_lengths().fill_null(0).to_numpy())])
+        return flat_bytes(tokens)
 
 
 def encode_documents(docs: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN, decode: bool = False) -> DataFrame:
@@ -81,6 +95,24 @@ def decode_documents(encoded: DataFrame, rank_file: str) -> DataFrame:
     return map_partitions(encoded.select("doc_id", "ids"), partial(map, decode), "doc_id long, decoded binary")
 
 
+def apply_edits(edits: DataFrame, rank_file: str) -> DataFrame:
+    """Each row's ``doc_id`` and its ``ids`` once the bytes from ``start`` to ``end`` give way to ``replacement``.
+
+    The result is exactly the encoding of the edited text, but only the words that the edit touches are
+    encoded again. A null place is the end of the text, so two of them append. Null ids or replacements are empty.
+    """
+    vocabulary = _broadcast(edits, rank_file, SPLIT_PATTERN)
+
+    def edit(batch: pa.RecordBatch) -> Columns:
+        changes = (batch[name].to_pylist() for name in ("start", "end", "replacement"))
+        ids = map(vocabulary.value.edit, batch["ids"].to_numpy(zero_copy_only=False), *changes)
+        return {"doc_id": batch["doc_id"], "ids": list(ids)}
+
+    filled = "coalesce(ids, array()) AS ids", "coalesce(binary(replacement), X'') AS replacement"
+    rows = edits.selectExpr("doc_id", "start", "end", *filled)
+    return map_partitions(rows, partial(map, edit), "doc_id long, ids array<int>")
+
+
 def _broadcast(rows: DataFrame, rank_file: str, pattern: str) -> Broadcast:
     return rows.sparkSession.sparkContext.broadcast(_Vocabulary(rank_file, pattern))
 

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitboard.sources.tables import table_path
+from pitboard.sources.tables import quoted, table_path
 
 KEY_TYPE = "struct<id:bigint,variant:bigint>"
 
@@ -51,7 +51,7 @@ def spare_name(rows: DataFrame) -> str:
 
 def first_per_key(docs: DataFrame, key: Column, name: str) -> DataFrame:
     """One row per key, which is added as column ``name``: the row whose other columns come first as JSON text."""
-    others = [F.col("`{}`".format(column.replace("`", "``"))) for column in docs.columns if column != "text"]
+    others = [quoted(column) for column in docs.columns if column != "text"]
     keyed = docs.withColumn(name, key)
     rank = spare_name(keyed)
     # Spark applies a limit on the rank before the shuffle too, so a row that is repeated very often stays cheap.

@@ -2,6 +2,7 @@
 
 import io
 import zipfile
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 from importlib import resources
@@ -25,7 +26,8 @@ Columns = dict[str, object]
 # Small enough for a batch's working arrays to stay in the processor's cache.
 _SLICE_BYTES = 1 << 19
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_shipping = Lock()
+_lock = Lock()
+_settling: dict[SparkSession, list[str]] = defaultdict(list)
 
 
 def map_partitions(
@@ -66,13 +68,16 @@ def deal(rows: DataFrame, *keys: str) -> DataFrame:
 
 def settle(rows: DataFrame) -> DataFrame:
     """``stage`` rows, and free the shuffle files that led to them at once instead of at some later time."""
-    conf = rows.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
+    spark = rows.sparkSession
+    # Several threads may be here at once. The last one to leave puts the session's own setting back.
+    with _lock:
+        _settling[spark].append(spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         return stage(rows)
     finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
+        with _lock:
+            spark.conf.set(_SHUFFLE_CLEANUP, _settling[spark].pop())
 
 
 def task_folder(spark: SparkSession, folder: str | None = None) -> str:
@@ -89,7 +94,7 @@ def open_location(uri: str) -> tuple[fs.FileSystem, str]:
 
 def ship_library(spark: SparkSession) -> None:
     """Let the executors import this library, whether or not it is installed there."""
-    with _shipping:
+    with _lock:
         _ship(spark.sparkContext)
 
 

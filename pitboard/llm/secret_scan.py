@@ -97,7 +97,7 @@ def train_secret_filter(
         describe,
         CountVectorizerModel.from_vocabulary(vocabulary, "words", "word_flags", binary=True),
         VectorAssembler(inputCols=[*_NUMBERS, "word_flags"], outputCol="features"),
-        RandomForestClassifier(numTrees=trees, maxDepth=10, featureSubsetStrategy="onethird", seed=seed),
+        RandomForestClassifier(numTrees=trees, maxDepth=10, maxBins=512, featureSubsetStrategy="onethird", seed=seed),
     ]
     *preparation, forest = Pipeline(stages=stages).fit(sample).stages
     # A freshly fitted forest holds its training summary and through that the session, which cannot go to executors.

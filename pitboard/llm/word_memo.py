@@ -20,6 +20,13 @@ _MAX_WORD_IDS = 11
 _OPENS_WORD = (np.arange(256) > 32) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 
 
+def word_breaks(data: np.ndarray) -> np.ndarray:
+    """For each place in some bytes, the end included, whether the last white space before a word stands there."""
+    breaks = np.zeros(len(data) + 1, bool)
+    breaks[:-2] = is_space(data[:-1]) & _OPENS_WORD.take(data[1:])
+    return breaks
+
+
 def encode_whole(texts: pa.Array, encode: Encoder) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts, end to end, and the offsets of the texts in them."""
     data, offsets = flat_bytes(texts)
@@ -47,8 +54,7 @@ class WordMemo:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The same as ``encode_whole``."""
         data, offsets = flat_bytes(texts)
-        cut = np.zeros(len(data) + 1, bool)
-        cut[:-2] = is_space(data[:-1]) & _OPENS_WORD.take(data[1:])
+        cut = word_breaks(data)
         cut[offsets] = True
         cuts = np.flatnonzero(cut)
         starts, lengths = cuts[:-1], np.diff(cuts)

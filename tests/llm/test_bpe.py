@@ -9,7 +9,13 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pitboard.llm.bpe import decode_documents, encode_documents, multilingual_ranks, token_round_trip_report
+from pitboard.llm.bpe import (
+    apply_edits,
+    decode_documents,
+    encode_documents,
+    multilingual_ranks,
+    token_round_trip_report,
+)
 from pitboard.llm.prefix_codec import PrefixCodec
 from pitboard.llm.word_memo import SPLIT_PATTERN, WordMemo
 from tests.llm.support import bag, odd_rows, prose, sha256, table
@@ -89,3 +95,14 @@ def test_an_edit_reuses_the_entries_far_from_it():
     data = prose(4, 400).encode()
     marked = [*codec().last_tokens(data)[:-1], "untouched"]
     assert codec().edit(data, marked, 10, 12, b"x")[-1] == "untouched"
+
+
+def test_edited_and_appended_documents_get_the_ids_of_their_new_texts(spark):
+    chance, rows, expected = random.Random(5), [(None, None, None, None, None)], [[]]
+    for number in range(400):
+        before, old, new, after = ("".join(chance.choices("the 's  \n\xa0é1", k=chance.randrange(9))) for _ in range(4))
+        places = (len(before.encode()), len((before + old).encode())) if old or after else (None, None)
+        rows.append((number, library().encode_ordinary(before + old + after), *places, new))
+        expected.append(library().encode_ordinary(before + new + after))
+    edits = spark.createDataFrame(rows, "doc_id long, ids array<int>, start int, end int, replacement string")
+    assert [each.ids for each in apply_edits(edits.coalesce(1), multilingual_ranks()).collect()] == expected
