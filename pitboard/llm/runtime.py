@@ -1,6 +1,7 @@
 """Running Python on batches of rows, and keeping the results of heavy steps."""
 
 import io
+import re
 import zipfile
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
@@ -88,8 +89,8 @@ def task_folder(spark: SparkSession, folder: str | None = None) -> str:
 
 
 def open_location(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a URI as a task reaches it, and the path in it."""
-    return fs.FileSystem.from_uri(uri)
+    """The file system of a URI as a task reaches it, and the path in it. Hadoop's ``s3a`` is Arrow's ``s3``."""
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
 
 
 def ship_library(spark: SparkSession) -> None:
