@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from pitboard.llm.arrays import Words, changes, flat_bytes, gram_hashes, pieces, sliding_minima, spans
 from pitboard.llm.corpus import KEY_TYPE, keyed_texts
 from pitboard.llm.runtime import Columns, deal, map_partitions, map_texts, settle, slices
-from pitboard.operators.skew import join_summary, split_by_size
+from pitboard.operators.skew import broadcast_if_few, join_summary, split_by_size
+from pitboard.sources.workspace import measured
 
 # Takes distinct segments: their bucket's ``key``, ``digest``, ``text``, number of ``copies``, the least ``first_id``
 # among those, and the ``place`` of one, which is a hash of its document plus its offset in that.
@@ -95,7 +96,9 @@ def with_removed_spans(docs: DataFrame, found: DataFrame, length: int) -> DataFr
         " filter(ranges, (r, i) -> (get(ranges, i + 1).begin <= r.end) IS NOT TRUE),"
         " (opening, closing) -> struct(opening.begin, closing.end)) AS spans",
     )
-    return keyed_texts(docs).join(settle(merged), "doc", "left").withColumn("spans", F.coalesce("spans", F.array()))
+    merged, total = measured(settle, merged, spans=F.zeroifnull(F.sum(F.size("spans"))))
+    marked = keyed_texts(docs).join(broadcast_if_few(merged, total["spans"]), "doc", "left")
+    return marked.withColumn("spans", F.coalesce("spans", F.array()))
 
 
 def removed_units() -> Column:
