@@ -6,6 +6,7 @@ header name, in any order and in either spelling: ``race_id`` or ``raceId``.
 
 import csv
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -19,6 +20,7 @@ from pitboard.operators.combine import union_all
 from pitboard.operators.scans import count_before, scan_large_groups
 from pitboard.sources.files import Files, literal_path
 from pitboard.sources.schemas import DASHBOARD_INPUTS, NUMERIC_CELLS, SCHEMAS, id_column
+from pitboard.sources.workspace import concurrently
 
 # Race and team texts are labels and are shown as filed, a missing-value marker included.
 _TABLES_KEEPING_MARKERS = ("races", "constructors")
@@ -61,12 +63,12 @@ def write_csv(rows: DataFrame, folder: str, table: str) -> None:
     # The low 33 bits of this id count the rows of a task, and so of a file.
     opens_file = F.monotonically_increasing_id() % (1 << 33) == 0
     lines = rows.select(F.concat(F.when(opens_file, f"{header}\n").otherwise(""), line))
-    if rows.isEmpty():
-        lines = rows.sparkSession.range(1, numPartitions=1).select(F.lit(header))
-    lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(f"{folder}/{table}", compression="none")
-    files = Files(rows.sparkSession)
-    for part in files.matching(f"{folder}/{table}", "part-*.txt"):
-        files.rename(part, part.removesuffix(".txt") + ".csv")
+    files, path = Files(rows.sparkSession), f"{folder}/{table}"
+    lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path, compression="none")
+    parts = files.matching(path, "part-*.txt")
+    if not any(map(files.first_line, parts)):
+        files.create(f"{path}/header.csv", f"{header}\n")
+    concurrently(rows.sparkSession, lambda part: files.change_suffix(part, ".csv"), parts)
 
 
 def _as_cell(name: str, kind: str) -> Column:
@@ -132,15 +134,20 @@ def _inspect_files(spark: SparkSession, path: str) -> list[_Layout]:
     """Let the executors find each file's header, and whether any of its lines leaves a quote open."""
     lines = spark.read.text(literal_path(path)).where("value != ''").selectExpr(
         "_metadata.file_path",
-        "if(_metadata.file_block_start = 0, struct(monotonically_increasing_id(), value), NULL) AS early_line",
-        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1 AS open_quote""",
+        "monotonically_increasing_id() AS line",
+        # Most lines start with a digit and name no id. No usable header does, so their text need not be kept.
+        "if(ascii(value) BETWEEN 48 AND 57 AND NOT contains(lower(value), 'id'), '', value) AS text",
+        "_metadata.file_block_start = 0 AS is_early",
+        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1 AS is_open""",
     )
-    files = lines.groupBy("file_path").agg(F.expr("min(early_line).value AS header"), F.expr("any(open_quote) AS open"))
-    layouts = (
-        _Layout(next(csv.reader([header.removeprefix("\N{BYTE ORDER MARK}")])), multiline, sorted(map(unquote, paths)))
-        for header, multiline, paths in files.groupBy("header", "open").agg(F.collect_list("file_path")).collect()
-    )
-    return sorted(layouts, key=lambda layout: layout.paths)
+    is_open = F.expr("any(is_open) AS is_open")
+    texts = lines.groupBy("file_path", F.expr("if(is_early, text, NULL) AS text"))
+    texts = texts.agg(F.expr("min(line) AS line"), is_open)
+    header = F.expr("min_by(text, line) FILTER (WHERE text IS NOT NULL)")
+    layouts = defaultdict(list)
+    for file, line, multiline in sorted(texts.groupBy("file_path").agg(header, is_open).collect()):
+        layouts[line.removeprefix("\N{BYTE ORDER MARK}"), multiline].append(unquote(file))
+    return [_Layout(next(csv.reader([line])), multiline, paths) for (line, multiline), paths in layouts.items()]
 
 
 def _column_name(heading: str) -> str:

@@ -105,6 +105,11 @@ class Files:
         context = contexts.getFileContext(self._system(target).getUri(), self._conf)
         context.rename(self._path(source), self._path(target), options)
 
+    def change_suffix(self, path: str, suffix: str) -> None:
+        """Give a file that has just been written another ending."""
+        if not self._system(path).rename(self._path(path), self._path(path.rpartition(".")[0] + suffix)):
+            raise OSError(f"{path} could not be renamed")
+
     def can_concatenate(self, path: str) -> bool:
         """Whether the file system can join files by relinking their blocks, as HDFS does."""
         return self._system(path).hasPathCapability(self._path(path), "fs.capability.paths.concat")
