@@ -111,6 +111,6 @@ def _ship(context: SparkContext) -> None:
             elif name.endswith(".py"):
                 archive.writestr(name, entry.read_bytes())
     spark = SparkSession.active()
-    path = f"{scratch_folder(spark)}/pitboard-tasks.zip"
-    Files(spark).create(path, packed.getvalue())
-    context.addPyFile(path)
+    files, path = Files(spark), f"{scratch_folder(spark)}/pitboard-tasks.zip"
+    files.create(path, packed.getvalue())
+    context.addPyFile(files.uri(path))
