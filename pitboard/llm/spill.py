@@ -7,6 +7,7 @@ from math import inf
 from uuid import uuid4
 
 import numpy as np
+import zstandard
 
 from pitboard.llm.arrays import changes
 from pitboard.llm.runtime import open_location
@@ -20,12 +21,13 @@ class Spill:
     """
 
     def __init__(self, location: str, memory_bytes: int) -> None:
-        self.page_records, self.written_bytes = max(memory_bytes >> 10, 16), 0
+        self.page_records, self.spilled_bytes = max(memory_bytes >> 10, 16), 0
         self._system, self._folder = open_location(location)
         self._memory_bytes, self._held_bytes, self._numbers = memory_bytes, 0, count()
         self._held: dict[int, np.ndarray] = {}
         self._stored: dict[int, tuple[str, int, int, np.dtype]] = {}
         self._pages_in: Counter[str] = Counter()
+        self._packer, self._unpacker = zstandard.ZstdCompressor(level=1), zstandard.ZstdDecompressor()
 
     def put(self, records: np.ndarray) -> int:
         self._held[page := next(self._numbers)] = joined([records])
@@ -39,7 +41,8 @@ class Spill:
             return self._held[page]
         path, offset, size, kind = self._stored[page]
         with self._system.open_input_file(path) as source:
-            return np.frombuffer(source.read_at(size, offset), kind)
+            planes = np.frombuffer(self._unpacker.decompress(source.read_at(size, offset)), np.uint8)
+        return np.frombuffer(planes.reshape(kind.itemsize, -1).T.copy(), kind)
 
     def take(self, page: int) -> np.ndarray:
         """Read a page for the last time."""
@@ -61,9 +64,12 @@ class Spill:
         with self._system.open_output_stream(path, compression=None, buffer_size=1 << 20) as sink:
             self._pages_in[path] = len(self._held)
             for page, records in self._held.items():
-                self._stored[page] = path, offset, records.nbytes, records.dtype
-                offset += sink.write(records.view(np.uint8))
-        self._held, self._held_bytes, self.written_bytes = {}, 0, self.written_bytes + offset
+                # Most bytes of a record hardly vary, so they pack far better with their like than with each other.
+                planes = records.view(np.uint8).reshape(-1, records.itemsize).T.copy()
+                size = sink.write(self._packer.compress(planes.ravel()))
+                self._stored[page], offset = (path, offset, size, records.dtype), offset + size
+        self.spilled_bytes += self._held_bytes
+        self._held, self._held_bytes = {}, 0
 
     def _remove(self, path: str) -> None:
         del self._pages_in[path]

@@ -18,7 +18,7 @@ def assert_sorted_like_brute_force(text, folder, memory_bytes):
     ordered = sorted((text[at:] for at in range(len(text))), reverse=True)
     assert found == [(len(b), len(os.path.commonprefix([a, b]))) for a, b in zip([b"", *ordered], ordered)]
     assert not list(folder.iterdir())
-    return spill.written_bytes
+    return spill.spilled_bytes
 
 
 @pytest.mark.parametrize("memory_bytes", [20_000, 1 << 24])
