@@ -109,7 +109,8 @@ def mix_sources(
 
     shuffled = rows.withColumn("lot", F.xxhash64("doc", F.lit(seed)))
     layout = scan_large_groups(shuffled, ["stream"], ["lot", "doc", "row"], offset=sum_before("size")).drop("lot")
-    slots = _draw_slots(sources, block_tokens, shard_blocks, seed)
+    # Slots come from the few rows of the sources, so Spark would take them for small and broadcast them.
+    slots = stage(_draw_slots(sources, block_tokens, shard_blocks, seed))
     return Mix(sources, stage(layout), slots, block_tokens, totals["count"])
 
 
@@ -156,7 +157,8 @@ def _draw_slots(sources: DataFrame, block_tokens: int, shard_blocks: int, seed:
     quotas = quotas.selectExpr("*", draws, f"xxhash64(stream, {seed}) AS salt")
     total = quotas.agg(F.sum("draws")).first()[0] or 0
     lanes = 1 + total // (_SHARDS_PER_LANE * shard_blocks)
-    shares = quotas.selectExpr("*", f"explode(sequence(0, least(draws, {lanes}) - 1)) AS turn").selectExpr(
+    shares = deal(quotas, "stream").selectExpr("*", f"explode(sequence(0, least(draws, {lanes}) - 1)) AS turn")
+    shares = shares.selectExpr(
         "stream",
         "source_size",
         "quota",
