@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from pitboard.config import shuffle_partitions
 from pitboard.llm.corpus import document_key, keep_once, read_documents, whole_text
-from pitboard.llm.runtime import deal
 from pitboard.operators.combine import union_all
 from pitboard.operators.skew import broadcast_if_few
 from pitboard.sources.files import Files
@@ -103,15 +102,18 @@ class HashIndex:
         merged_early = _merged(rows.join(hot, "key", "left_semi"), "key")
         arrivals = union_all([rows.join(hot, "key", "left_anti"), merged_early, self.entries().select(*rows.columns)])
         owned = grown._located(arrivals, directory).where(F.col("generation") == grown.generation)
-        chain = Window.partitionBy("bucket", "key").orderBy("text")
+        # Each owner takes an equal range of keys, which is a run of neighbouring buckets.
+        owners = shuffle_partitions(self.spark)
+        owned = owned.withColumn("owner", F.expr(f"int((bucket / shiftleft(1L, depth) - 1) * {owners})"))
+        chain = Window.partitionBy("owner", "key").orderBy("text")
         whole_chain = chain.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        entries = _merged(deal(owned, "bucket"), "bucket", "key").withColumns(
+        entries = _merged(owned.repartitionById(owners, "owner"), "owner", "bucket", "key").withColumns(
             {
                 "link": F.row_number().over(chain),
                 "chain": F.count("*").over(whole_chain).cast("int"),
                 "bytes": F.octet_length("text").cast("long"),
             }
-        )
+        ).drop("owner")
         # The directory comes last: until it is there, this generation does not count and may be written again.
         entries.write.mode("overwrite").option("compression", "zstd").parquet(grown._path("buckets", grown.generation))
         directory = directory.withColumn("key_bits", F.lit(self.key_bits))
