@@ -1,12 +1,13 @@
 """All credentials in these tests are made up from random characters."""
 
 import random
+import re
 import string
 
 import pytest
 from pyspark.sql import functions as F
 
-from pitboard.llm.secret_scan import find_candidates, scan_for_secrets, train_secret_filter
+from pitboard.llm.secret_scan import RULES, find_candidates, scan_for_secrets, train_secret_filter
 from tests.llm.support import prose, row, sha256, table
 
 
@@ -43,7 +44,8 @@ def test_the_forest_is_right_on_held_out_findings(spark, model):
 
 def test_findings_point_at_their_values(corpus, model):
     verdicts = scan_for_secrets(corpus.docs, model).collect()
-    assert bool(verdicts) == bool(corpus.rows)
+    suspects = {each[0] for each in corpus.rows if any(re.search(rule, each[1] or "") for rule in RULES.values())}
+    assert {each.doc_id for each in verdicts} == suspects
     for each in verdicts:
         values = {sha256(text[each.start : each.end]) for doc_id, text, *_ in corpus.rows if doc_id == each.doc_id}
         assert each.value_sha256 in values and 0 <= each.probability <= 1
