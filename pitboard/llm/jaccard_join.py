@@ -19,7 +19,7 @@ from pitboard.llm.corpus import keep_once, read_documents
 from pitboard.llm.runtime import deal, settle
 from pitboard.llm.shingles import Similarity, count_private_shingles, load_sets, profile_documents
 from pitboard.operators.graphs import connected_components
-from pitboard.operators.skew import join_summary, with_group_aggregates
+from pitboard.operators.skew import broadcast_if_few, join_summary, with_group_aggregates
 from pitboard.sources.workspace import measured
 
 # A long list is scanned in slices of this many sets.
@@ -60,11 +60,12 @@ def _groups(docs: DataFrame, similarity: Similarity, boundary: int | None) -> Da
     profiles, probed = measured(settle, profiles, size=F.sum(F.octet_length("probe")))
     first = F.expr("min(struct(doc.id IS NULL AS nameless, doc, node)) AS first")
     classes = profiles.where("size > 0").groupBy("digest", "size").agg(first)
-    classes = settle(classes.select("*", "first.doc", "first.node"))
+    classes = settle(classes).select("*", "first.doc", "first.node")
     private = count_private_shingles(profiles.join(classes, "node", "left_semi"), (probed["size"] or 0) // 8)
     hopeful = classes.join(private, "node", "left")
     hopeful = hopeful.where(f"100 * (size - zeroifnull(private)) >= {similarity.percent} * size")
-    sets = settle(load_sets(docs, settle(hopeful.select("node", "doc")), similarity))
+    hopeful, found = measured(settle, hopeful.select("node", "doc"), sets=F.count("*"))
+    sets = settle(load_sets(docs, broadcast_if_few(hopeful, found["sets"]), similarity))
 
     labelled = classes.join(_connect(sets, similarity.percent, boundary), "node", "left")
     labelled = settle(labelled.selectExpr("digest", "first", "coalesce(component, node) AS component"))
@@ -85,9 +86,9 @@ def _connect(sets: DataFrame, percent: int, boundary: int | None) -> DataFrame:
     members = members.where("partner_size >= least_size")
     members = settle(members.selectExpr("signature", "node", "a", f"{_MEMBER} AS b"))
 
-    components = prefixes.selectExpr("node", "node AS component")
-    components = _merged(components, _verified(members.where(f"a.node != b.node AND {_MAY_LINK}"), sets, percent))
-    strangers = _unconnected_pairs(settle(members.drop("a").join(components, "node")))
+    stars, _ = _both_ways(_verified(members.where(f"a.node != b.node AND {_MAY_LINK}"), sets, percent))
+    components = settle(connected_components(prefixes.select("node"), stars).drop("size"))
+    strangers = _unconnected_pairs(members.drop("a").join(components, "node"))
     return _merged(components, _verified(strangers, sets, percent))
 
 
@@ -189,13 +190,19 @@ def _spanning_links(pairs: pa.Table, sets: pa.Table, percent: int) -> pa.Table:
     return pa.table({"node": links[:, 0], "neighbour": links[:, 1]})
 
 
+def _both_ways(links: DataFrame) -> tuple[DataFrame, int]:
+    both_ways = links.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
+    both_ways, found = measured(settle, both_ways, links=F.count("*"))
+    return both_ways, found["links"]
+
+
 def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
     """Each ``node`` with its ``component`` once some more links are known."""
-    ends = links.join(components, "node").join(components.toDF("neighbour", "other"), "neighbour")
-    both_ways = ends.selectExpr("stack(2, component, other, other, component) AS (node, neighbour)")
-    both_ways, found = measured(settle, both_ways, links=F.count("*"))
-    if not found["links"]:
+    others = components.selectExpr("node AS neighbour", "component AS other")
+    ends = links.join(components, "node").join(others, "neighbour")
+    bridges, count = _both_ways(ends.selectExpr("component AS node", "other AS neighbour"))
+    if not count:
         return components
-    merges = connected_components(both_ways.select("node").distinct(), both_ways)
+    merges = connected_components(bridges.select("node").distinct(), bridges)
     merged = components.join(merges.selectExpr("node AS component", "component AS merged"), "component", "left")
-    return settle(merged.selectExpr("node", "coalesce(merged, component) AS component"))
+    return merged.selectExpr("node", "coalesce(merged, component) AS component")

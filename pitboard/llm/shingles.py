@@ -25,8 +25,8 @@ from pitboard.llm.arrays import (
 from pitboard.llm.corpus import KEY_TYPE, keyed_texts
 from pitboard.llm.runtime import Columns, deal, map_texts
 
-# The screen looks at this many times the share of a set that a similar one may lack.
-_PROBE_MARGIN = 2
+# The screen looks at the percentage of a set that a similar one may lack, and this much more.
+_PROBE_MARGIN = 20
 _BUCKET_SHINGLES = 1 << 20
 _PARCEL_BATCH_BYTES = 8 << 20
 _SHARED = -1
@@ -59,7 +59,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 def profile_documents(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's ``doc``, the ``digest`` and ``size`` of its set, and its ``probe``: the shingles with low hashes."""
-    share = min(_PROBE_MARGIN * (100 - similarity.percent), 100)
+    share = 100 - similarity.percent + _PROBE_MARGIN
     highest = ((1 << 64) - 1) * share // 100 - (1 << 63)
 
     def profile(batch: pa.RecordBatch) -> Columns:
