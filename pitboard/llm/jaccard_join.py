@@ -12,7 +12,7 @@ that are not yet connected are compared. No link between two groups is missed.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitboard.llm.corpus import keep_once, read_documents
@@ -24,8 +24,8 @@ from pitboard.sources.workspace import measured
 
 # A long list is scanned in slices of this many sets.
 _SLICE_SETS = 256
-# The cost of one step along an inverted list, where shuffling one signature costs 1.
-_SCAN_COST = 1 / 16
+# The cost of one step along a list inside a task, where a signature, which is shuffled and stored, costs 1.
+_SCAN_COST = 1 / 64
 # Sets are verified in blocks of about this many shingles, with each set counting at least _SLICE_SETS.
 _BLOCK_SHINGLES = 1 << 18
 _MEMBER = "struct(node, size, partner_size, scans, block)"
@@ -114,11 +114,18 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
 
 def cheapest_boundary(prefixes: DataFrame) -> int:
     """The size from which sets should be heavy. Costs are summed for a few sizes per doubling."""
-    scan = f"1 + {_SCAN_COST} * least(list.sets, {_SLICE_SETS})"
+
+    def meeting(sets: str) -> str:
+        return f"(1 + {_SCAN_COST} * least({sets}, {_SLICE_SETS}))"
+
+    def total(cost: str) -> Column:
+        return F.expr(f"sum(aggregate(transform(prefix, (list, place) -> {cost}), 0D, (sum, cost) -> sum + cost))")
+
+    # Anything from one set to the whole list of its rarer shingle holds a subset. The estimate is the geometric mean.
     costs = prefixes.groupBy(F.expr("floor(4 * log2(size)) AS step")).agg(
         F.expr("max(size) AS largest"),
-        F.expr("sum(double(size(prefix)) * (size(prefix) - 1) / 2) AS as_light"),
-        F.expr(f"sum(aggregate(prefix, 0D, (cost, list) -> cost + {scan})) AS as_heavy"),
+        total(f"(size(prefix) - 1 - place) * {meeting('sqrt(list.sets)')}").alias("as_light"),
+        total(meeting("list.sets")).alias("as_heavy"),
     )
     options = [(0.0, 0)]
     for step in sorted(costs.collect()):

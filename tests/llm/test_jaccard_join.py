@@ -65,7 +65,7 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_the_boundary_follows_the_costs(spark):
     def boundary(list_length):
-        rows = [(size, [(list_length, 0)] * (size // 10 + 2)) for size in (10, 100, 1000, 10_000)]
+        rows = [(size, [(list_length, 0)] * (size // 10 + 2)) for size in (10, 30, 100, 1000, 10_000)]
         return cheapest_boundary(spark.createDataFrame(rows, "size long, prefix array<struct<sets:long,shingle:long>>"))
 
-    assert (boundary(2), boundary(500)) == (11, 101)
+    assert (boundary(2), boundary(500)) == (11, 31)
