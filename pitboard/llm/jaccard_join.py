@@ -5,11 +5,14 @@ Light sets enumerate the two-shingle subsets of their prefixes and meet on equal
 which that costs too much, scan the inverted lists of their prefixes' shingles. The size that parts light
 from heavy is the one with the least estimated cost. Either way, sets meet under a ``signature``.
 
-Only the groups that links connect are wanted, so no group is expanded into all its pairs: copies become
-one set, the sets of a signature are first compared with one central member, and after that only sets
-that are not yet connected are compared. No link between two groups is missed.
+Copies become one set, and are never expanded into pairs. Where only the groups that links connect are
+wanted, the sets of a signature are first compared with one central member, and after that only sets that
+are not yet connected are compared. No link between two groups is missed.
 """
 
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +33,19 @@ _SCAN_COST = 1 / 64
 _BLOCK_SHINGLES = 1 << 18
 _MEMBER = "struct(node, size, partner_size, scans, block)"
 _MAY_LINK = "a.size <= b.partner_size AND b.size <= a.partner_size AND (a.scans OR b.scans)"
+_LINK_TYPE = pa.struct({"node": pa.int64(), "neighbour": pa.int64(), "jaccard": pa.float64()})
+_Link = tuple[int, int, float]
+
+
+class Links(NamedTuple):
+    """All links of a corpus. Rows with the same set of shingles are represented by the least ``doc_id`` among them.
+
+    ``pairs`` has two representatives, ``doc_id`` and ``other_id``, with their ``jaccard`` index. ``members`` has the
+    ``doc_id`` and the ``representative_id`` of every row that has a word.
+    """
+
+    pairs: DataFrame
+    members: DataFrame
 
 
 def find_near_duplicates(
@@ -50,12 +66,35 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return keep_once(docs, _groups(docs, similarity, None).where("doc = leader"))
 
 
+def find_links(docs: DataFrame, similarity: Similarity = Similarity(), boundary: int | None = None) -> Links:
+    """Every link behind ``find_near_duplicates``. A family of near copies may have one for each of its pairs."""
+    profiles, classes, sets = _distinct_sets(docs, similarity)
+    members = _meetings(settle(_prefixes(sets, similarity.percent)), similarity.percent, boundary)
+    candidates = _unconnected_pairs(members.drop("a").withColumn("component", F.col("node")))
+    pairs = _verified(candidates, sets, similarity.percent, _all_links)
+    for end in ("node", "neighbour"):
+        pairs = pairs.join(classes.selectExpr(f"node AS {end}", f"first AS {end}_first"), end)
+    ends = "node_first, neighbour_first"
+    pairs = pairs.selectExpr(f"least({ends}).doc.id AS doc_id", f"greatest({ends}).doc.id AS other_id", "jaccard")
+    rows = profiles.join(classes.drop("doc"), "digest")
+    return Links(pairs, rows.selectExpr("doc.id AS doc_id", "first.doc.id AS representative_id"))
+
+
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of texts that are linked by sharing 90% of their three-word shingles."""
     return find_near_duplicates(read_documents(spark, data_dir), Similarity(words=3, percent=90))
 
 
 def _groups(docs: DataFrame, similarity: Similarity, boundary: int | None) -> DataFrame:
+    profiles, classes, sets = _distinct_sets(docs, similarity)
+    labelled = classes.join(_connect(sets, similarity.percent, boundary), "node", "left")
+    labelled = settle(labelled.selectExpr("digest", "first", "coalesce(component, node) AS component"))
+    leaders = with_group_aggregates(labelled, ["component"], F.expr("min(first).doc AS leader"))
+    return profiles.join(leaders, "digest", "left").selectExpr("doc", "size", "coalesce(leader, doc) AS leader")
+
+
+def _distinct_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each row's profile, each distinct set as a ``node``, and the shingles of the nodes that may have a link."""
     profiles = profile_documents(docs, similarity).withColumn("node", F.monotonically_increasing_id())
     profiles, probed = measured(settle, profiles, size=F.sum(F.octet_length("probe")))
     first = F.expr("min(struct(doc.id IS NULL AS nameless, doc, node)) AS first")
@@ -65,17 +104,22 @@ def _groups(docs: DataFrame, similarity: Similarity, boundary: int | None) -> Da
     hopeful = classes.join(private, "node", "left")
     hopeful = hopeful.where(f"100 * (size - zeroifnull(private)) >= {similarity.percent} * size")
     hopeful, found = measured(settle, hopeful.select("node", "doc"), sets=F.count("*"))
-    sets = settle(load_sets(docs, broadcast_if_few(hopeful, found["sets"]), similarity))
-
-    labelled = classes.join(_connect(sets, similarity.percent, boundary), "node", "left")
-    labelled = settle(labelled.selectExpr("digest", "first", "coalesce(component, node) AS component"))
-    leaders = with_group_aggregates(labelled, ["component"], F.expr("min(first).doc AS leader"))
-    return profiles.join(leaders, "digest", "left").selectExpr("doc", "size", "coalesce(leader, doc) AS leader")
+    return profiles, classes, settle(load_sets(docs, broadcast_if_few(hopeful, found["sets"]), similarity))
 
 
 def _connect(sets: DataFrame, percent: int, boundary: int | None) -> DataFrame:
     """The ``component`` of every ``node`` that may have a link."""
     prefixes = settle(_prefixes(sets, percent))
+    members = _meetings(prefixes, percent, boundary)
+    spokes = members.where(f"a.node != b.node AND {_MAY_LINK}")
+    stars, _ = _both_ways(_verified(spokes, sets, percent, _spanning_links))
+    components = settle(connected_components(prefixes.select("node"), stars).drop("size"))
+    strangers = _unconnected_pairs(members.drop("a").join(components, "node"))
+    return _merged(components, _verified(strangers, sets, percent, _spanning_links))
+
+
+def _meetings(prefixes: DataFrame, percent: int, boundary: int | None) -> DataFrame:
+    """Each member ``b`` of a ``signature`` that several sets have, beside its most central member ``a``."""
     members = _signatures(prefixes, percent, cheapest_boundary(prefixes) if boundary is None else boundary)
     summary = members.groupBy("signature").agg(
         F.expr(f"max(if(scans, struct(partner_size / size, {_MEMBER} AS member), NULL)).member AS a"),
@@ -84,12 +128,7 @@ def _connect(sets: DataFrame, percent: int, boundary: int | None) -> DataFrame:
     )
     members = join_summary(members, summary.where("sets > 1 AND a IS NOT NULL"), ["signature"])
     members = members.where("partner_size >= least_size")
-    members = settle(members.selectExpr("signature", "node", "a", f"{_MEMBER} AS b"))
-
-    stars, _ = _both_ways(_verified(members.where(f"a.node != b.node AND {_MAY_LINK}"), sets, percent))
-    components = settle(connected_components(prefixes.select("node"), stars).drop("size"))
-    strangers = _unconnected_pairs(members.drop("a").join(components, "node"))
-    return _merged(components, _verified(strangers, sets, percent))
+    return settle(members.selectExpr("signature", "node", "a", f"{_MEMBER} AS b"))
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
@@ -164,37 +203,45 @@ def _unconnected_pairs(members: DataFrame) -> DataFrame:
     return pairs.where(f"(component = largest OR own < component) AND {_MAY_LINK}")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Enough links to connect all the pairs that are similar. A set travels once per pair of blocks, not per pair."""
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int, choose: Callable[..., Iterator[_Link]]) -> DataFrame:
+    """The links that ``choose`` finds among some pairs. A set travels once per pair of blocks, not once per pair."""
     tile = "xxhash64(least(a.block, b.block), greatest(a.block, b.block)) AS tile"
     pairs = pairs.selectExpr(tile, "least(a.node, b.node) AS node", "greatest(a.node, b.node) AS neighbour")
     pairs = settle(pairs.distinct())
     needed = pairs.selectExpr("tile AS place", "explode(array(node, neighbour)) AS node").distinct().join(sets, "node")
 
     def verify(asked: pa.Table, given: pa.Table) -> pa.Table:
-        return _spanning_links(asked, given, percent)
+        shingles = dict(zip(given["node"].to_pylist(), given["shingles"].to_numpy()))
+
+        def similar(node: int, neighbour: int) -> float | None:
+            both = np.sort(np.concatenate([shingles[node], shingles[neighbour]]))
+            common = np.count_nonzero(both[1:] == both[:-1])
+            return common / (len(both) - common) if 100 * common >= percent * (len(both) - common) else None
+
+        links = choose(zip(asked["node"].to_numpy().tolist(), asked["neighbour"].to_numpy().tolist()), similar)
+        return pa.Table.from_struct_array(pa.array(list(links), _LINK_TYPE))
 
     tiles = deal(pairs, "tile").groupBy("tile").cogroup(deal(needed, "place").groupBy("place"))
-    return tiles.applyInArrow(verify, "node long, neighbour long")
+    return tiles.applyInArrow(verify, "node long, neighbour long, jaccard double")
 
 
-def _spanning_links(pairs: pa.Table, sets: pa.Table, percent: int) -> pa.Table:
-    shingles = dict(zip(sets["node"].to_pylist(), sets["shingles"].to_numpy()))
-    parents = {node: node for node in shingles}
+def _all_links(pairs: Iterable[tuple[int, int]], similar: Callable[[int, int], float | None]) -> Iterator[_Link]:
+    return ((*pair, jaccard) for pair in pairs if (jaccard := similar(*pair)))
+
+
+def _spanning_links(pairs: Iterable[tuple[int, int]], similar: Callable[[int, int], float | None]) -> Iterator[_Link]:
+    """Enough links to connect all similar pairs. Sets that are connected already are not compared."""
+    parents: dict[int, int] = {}
 
     def root(node: int) -> int:
-        while parents[node] != node:
-            parents[node] = node = parents[parents[node]]
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node], node = parents[parent], parent
         return node
 
-    for node, neighbour in zip(pairs["node"].to_numpy().tolist(), pairs["neighbour"].to_numpy().tolist()):
-        if root(node) != root(neighbour):
-            both = np.sort(np.concatenate([shingles[node], shingles[neighbour]]))
-            common = np.count_nonzero(both[1:] == both[:-1])
-            if 100 * common >= percent * (len(both) - common):
-                parents[root(neighbour)] = root(node)
-    links = np.array([(node, root(node)) for node in shingles if node != root(node)], np.int64).reshape(-1, 2)
-    return pa.table({"node": links[:, 0], "neighbour": links[:, 1]})
+    for node, neighbour in pairs:
+        if root(node) != root(neighbour) and (jaccard := similar(node, neighbour)):
+            parents[root(neighbour)] = root(node)
+            yield node, neighbour, jaccard
 
 
 def _both_ways(links: DataFrame) -> tuple[DataFrame, int]:

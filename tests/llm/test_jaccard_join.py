@@ -7,6 +7,7 @@ import pytest
 from pitboard.llm.jaccard_join import (
     cheapest_boundary,
     drop_near_duplicates,
+    find_links,
     find_near_duplicates,
     near_duplicate_report,
 )
@@ -55,6 +56,18 @@ def test_no_link_is_lost_wherever_the_boundary_lies(strained_spark, boundary):
     assert bag(found) == bag(brute_force(drifting_rows(), 2, 80))
 
 
+def test_all_links_between_different_sets_are_listed(spark):
+    rows, representatives = drifting_rows(), {}
+    members = [(each[0], representatives.setdefault(frozenset(shingles(each[1], 2)), each[0])) for each in rows]
+    pairs = [
+        (representatives[one], representatives[other], len(one & other) / len(one | other))
+        for one, other in combinations(representatives, 2)
+        if 100 * len(one & other) >= 80 * len(one | other)
+    ]
+    links = find_links(table(spark, rows), Similarity(2, 80), boundary=30)
+    assert (bag(links.pairs), bag(links.members)) == (bag(pairs), bag(members))
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 200)
     rows = [row(5, text + " more"), row(3, text.upper().replace("É", "é").replace("SS", "ß")), row(None, text)]
