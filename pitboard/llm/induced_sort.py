@@ -47,7 +47,7 @@ def sort_suffixes(backwards: Iterable[np.ndarray], spill: Spill) -> Iterator[tup
     if chains.offsets[-1] == 1:
         return
     sample = np.concatenate(samples)
-    seeds, name_commons = _name_seeds(_induce(chains, sample, spill), first_suffixes, spill)
+    seeds, name_commons = _name_seeds(_induce(chains, sample, spill, complete=False), first_suffixes, spill)
     names = (page["name"][page["suffix"] > 0] for page in seeds)
     neighbours = _measure(sort_suffixes(names, spill), seeds, name_commons)
     for tuples, places, common in _induce(_in_order(neighbours, chains, seeds.offsets, spill), sample, spill):
@@ -105,18 +105,21 @@ def _cut_into_chains(pages: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     yield tuples
 
 
-def _induce(seeds: Iterable[np.ndarray], sample: np.ndarray, spill: Spill) -> Iterator[Step]:
-    """Sweep upwards for the large suffixes, then downwards for all. Inverted kinds make the two sweeps alike."""
+def _induce(seeds: Iterable[np.ndarray], sample: np.ndarray, spill: Spill, complete: bool = True) -> Iterator[Step]:
+    """Sweep upwards for the large suffixes, then downwards for all. Inverted kinds make the two sweeps alike.
+
+    Unless the order has to be ``complete``, the large suffixes that induce no small one are left out of it.
+    """
     stack, since = [], 0
     for tuples, places, common in _sweep(seeds, sample, spill):
-        large = np.flatnonzero(tuples["common"][places] < 0)
-        common, since = _thin(common, large, since)
         # The last large suffix of a chain takes the small ones behind it along.
-        small, ends, lengths = _is_small(tuples["kind"]), _bounds(tuples)[1:], np.ones(len(tuples), np.int64)
-        behind = small & (tuples["common"] < 0)
+        small, induced = _is_small(tuples["kind"]), tuples["common"] < 0
+        behind, ends, lengths = small & induced, _bounds(tuples)[1:], (induced & complete).astype(np.int64)
         peaks = np.flatnonzero(~small[:-1] & behind[1:])
         lengths[peaks] = ends[behind[ends - 1]] - peaks
-        starts = places[large][::-1]
+        kept = np.flatnonzero(lengths[places] > 0)
+        common, since = _thin(common, kept, since)
+        starts = places[kept][::-1]
         stack.append(spill.put(_copy_chains(tuples, starts, lengths[starts], common[::-1])))
 
     def downwards() -> Iterator[np.ndarray]:
@@ -156,7 +159,8 @@ def _sweep(seeds: Iterable[np.ndarray], sample: np.ndarray, spill: Spill) -> Ite
             large = ~_is_small(kinds)
             due = is_head | large & (kinds < limit)
             nodes, heads = np.flatnonzero(due), np.flatnonzero(is_head)
-            order, common = _sort_page(kinds[nodes], is_head[nodes], tuples["common"][heads], floor, previous)
+            sort = _sort_one_kind if limit - floor == 1 else _sort_page
+            order, common = sort(kinds[nodes], is_head[nodes], tuples["common"][heads], floor, previous)
             places = nodes[order]
             previous = kinds[places[-1]]
 
@@ -172,11 +176,22 @@ def _sweep(seeds: Iterable[np.ndarray], sample: np.ndarray, spill: Spill) -> Ite
             since_push = np.minimum(since_push, from_here[0])
             since_push[targets[last]] = from_here[leaving[last] + 1]
             starts = places[leaving]
-            lengths = np.append(heads, len(tuples))[np.cumsum(is_head)[starts]] - starts
+            lengths = np.append(heads, len(tuples))[np.cumsum(is_head, dtype=np.int32)[starts]] - starts
             queue.push(np.repeat(targets, lengths), _copy_chains(tuples, starts, lengths, carried))
             yield tuples, places, common
 
 
+def _sort_one_kind(
+    kinds: np.ndarray, is_head: np.ndarray, carried: np.ndarray, kind: int, previous: np.int64
+) -> tuple[np.ndarray, np.ndarray]:
+    """Suffixes of one kind came in order. Induced ones share one symbol more than their heads."""
+    order = np.flatnonzero(kinds == kind)
+    common = carried + ~is_head[order[0]]
+    if previous != kind:
+        common[0] = _common_of_kinds(previous, np.int64(kind))
+    return order, common
+
+
 def _sort_page(
     kinds: np.ndarray, is_head: np.ndarray, carried: np.ndarray, floor: int, previous: np.int64
 ) -> tuple[np.ndarray, np.ndarray]:

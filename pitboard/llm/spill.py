@@ -30,7 +30,7 @@ class Spill:
         self._packer, self._unpacker = zstandard.ZstdCompressor(level=1), zstandard.ZstdDecompressor()
 
     def put(self, records: np.ndarray) -> int:
-        self._held[page := next(self._numbers)] = joined([records])
+        self._held[page := next(self._numbers)] = np.frombuffer(records.tobytes(), records.dtype)
         self._held_bytes += records.nbytes
         if self._held_bytes > self._memory_bytes:
             self._write_out()

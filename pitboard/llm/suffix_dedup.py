@@ -25,7 +25,7 @@ from pitboard.llm.spill import BucketQueue, PagedTable, Spill
 
 _SEGMENT = np.dtype([("digest", "u1", 32), ("start", "i8"), ("size", "i8"), ("copies", "i8")])
 _SEPARATOR, _FIRST_BYTE = 1, 2
-_SMALL_BUCKET, _STRETCH_BITS = 16, 13
+_SMALL_BUCKET, _STRETCH_BITS = 64, 13
 
 
 class _Stretch(NamedTuple):
