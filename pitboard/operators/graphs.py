@@ -10,7 +10,7 @@ from pitboard.config import PAIR_LIMIT
 from pitboard.operators.combine import union_all
 from pitboard.operators.pairs import pairs_of_small_groups, pairs_within
 from pitboard.operators.skew import broadcast_if_few, join_summary, split_by_size, with_group_aggregates
-from pitboard.sources.workspace import measured, pin, stage
+from pitboard.sources.workspace import measured, pin, stage, successive_stages
 
 # A long search folds its finished layers into one table this often, to keep its plan small.
 _MAX_LAYERS = 32
@@ -101,7 +101,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     (Bögeholz, Brand and Todor, ICDE 2020): every node merges into the one with the least hash around
     it. The graph shrinks by a constant factor per step, so even a long chain needs few steps.
     """
-    merges = []
+    merges, stage_next = [], successive_stages(links.sparkSession)
     for step in count():
         around = links.selectExpr("node", "explode(array(node, neighbour)) AS nearby")
         merge = around.groupBy("node").agg(F.expr(f"min_by(nearby, xxhash64(nearby, {step})) AS label"))
@@ -114,7 +114,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
             .where("label != neighbour_label")
             .selectExpr("label AS node", "neighbour_label AS neighbour")
         )
-        links, left = measured(stage, contracted.distinct(), links=F.count("*"))
+        links, left = measured(stage_next, contracted.distinct(), links=F.count("*"))
         if not left["links"]:
             break
 
@@ -132,11 +132,12 @@ def chain_starts(parents: DataFrame) -> DataFrame:
     Parents must not form a cycle. Every step doubles the distance that a node has looked back.
     """
     reach = parents.selectExpr("node", "parent AS start", "1 AS depth")
+    stage_next = successive_stages(parents.sparkSession)
     while True:
         further = reach.join(reach.toDF("start", "earlier", "extra"), "start", "left").selectExpr(
             "node", "coalesce(earlier, start) AS start", "depth + zeroifnull(extra) AS depth", "earlier"
         )
-        further, step = measured(stage, further, moved=F.count("earlier"))
+        further, step = measured(stage_next, further, moved=F.count("earlier"))
         reach = further.drop("earlier")
         if not step["moved"]:
             return reach

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitboard.operators.combine import union_all
 from pitboard.operators.skew import join_summary, with_group_aggregates
-from pitboard.sources.workspace import measured, pin, stage
+from pitboard.sources.workspace import measured, pin, stage, successive_stages
 
 _MAX_ITERATIONS = 1000
 
@@ -62,10 +62,11 @@ def conjugate_gradient(system: DataFrame, multiply: Callable[[DataFrame], DataFr
     state = system.selectExpr(
         "id", "diagonal", "0D AS solution", "target AS residual", "target / diagonal AS direction"
     )
+    stage_next = successive_stages(system.sparkSession)
     for _ in range(_MAX_ITERATIONS):
         terms = union_all([state, multiply(state.selectExpr("id", "direction AS value"))])
         state, dot = measured(
-            stage,
+            stage_next,
             terms.groupBy("id").agg(*(F.sum(name).alias(name) for name in terms.columns if name != "id")),
             largest=F.expr("zeroifnull(max(abs(residual)))"),
             curvature=F.expr("sum(direction * term)"),

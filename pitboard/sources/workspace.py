@@ -3,11 +3,14 @@
 import atexit
 import shutil
 import tempfile
-from collections.abc import Callable, Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
 from queue import Empty, SimpleQueue
-from threading import Thread
+from threading import Lock, Thread
 from typing import Any, TypeVar
 from uuid import uuid4
 
@@ -22,6 +25,10 @@ Result = TypeVar("Result")
 
 _MAX_THREADS = 8
 _OBSERVATION_WAIT_SECONDS = 10
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_cleanup_lock = Lock()
+_cleanup_before: dict[SparkSession, list[str]] = defaultdict(list)
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,13 +46,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 @cache
-def _session_folder(spark: SparkSession) -> str:
+def session_folder(spark: SparkSession) -> str:
+    """This session's own part of the shared folder, which lasts until the application ends."""
     return Files(spark).application_folder(shared_folder(spark), "pitboard")
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """An unused path in the shared folder. What is written there lasts until the application ends."""
-    return f"{_session_folder(spark)}/{uuid4().hex}"
+    """An unused path in the shared folder. It lasts until the application ends, or the ``distil`` it is asked in."""
+    return f"{_step_folder.get() or session_folder(spark)}/{uuid4().hex}"
 
 
 def pin(rows: DataFrame) -> DataFrame:
@@ -59,6 +67,47 @@ def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return store_table(rows, scratch_folder(rows.sparkSession), "staged", partition_by)
 
 
+def successive_stages(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
+    """A ``stage`` for the state of a loop. Once a state is written, the one before it is removed."""
+    files, parent, folders = Files(spark), scratch_folder(spark), []
+
+    def stage_next(rows: DataFrame) -> DataFrame:
+        folders.append(files.new_folder(parent, "state"))
+        stored = store_table(rows, folders[-1], "staged")
+        while len(folders) > 1:
+            files.discard(folders.pop(0))
+        return stored
+
+    return stage_next
+
+
+def distil(
+    spark: SparkSession, compute: Callable[[], DataFrame], keep: Callable[[DataFrame], DataFrame] = stage
+) -> DataFrame:
+    """Keep the rows that a function returns, and remove the scratch tables that its thread made on the way."""
+    files, context = Files(spark), copy_context()
+    folder = files.new_folder(session_folder(spark), "step")
+    context.run(_step_folder.set, folder)
+    try:
+        return keep(context.run(compute))
+    finally:
+        files.discard(folder)
+
+
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """In this block, a query's shuffle files go when it ends instead of at some later garbage collection."""
+    # Several threads may be here at once. The last one to leave puts the session's own setting back.
+    with _cleanup_lock:
+        _cleanup_before[spark].append(spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _cleanup_lock:
+            spark.conf.set(_SHUFFLE_CLEANUP, _cleanup_before[spark].pop())
+
+
 def measured(
     keep: Callable[[DataFrame], DataFrame], rows: DataFrame, /, **metrics: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
