@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitboard.config import shuffle_partitions
+from pitboard.config import BROADCAST_LIMIT, shuffle_partitions
 from pitboard.llm.corpus import document_key, keep_once, read_documents, whole_text
 from pitboard.operators.combine import union_all
 from pitboard.operators.skew import broadcast_if_few
@@ -29,8 +29,7 @@ _DOUBLINGS_PER_PASS = 14
 _MIN_KEYS_TO_SPLIT = 16
 _MAX_BUCKET_BYTES = 256 << 20
 _BUCKETS_PER_OWNER = 8
-# Copies beyond this number are merged where they are read, before they travel to their owner.
-_HOT_COPIES = 32
+_MIN_HOT_COPIES = 32
 
 
 @dataclass(frozen=True)
@@ -92,13 +91,13 @@ class HashIndex:
             F.lit(1).cast("long").alias("group_size"),
         )
         census = rows.groupBy("key").agg(F.max(F.octet_length("text")).alias("bytes"), F.count("*").alias("copies"))
-        is_hot = F.col("copies") > _HOT_COPIES
-        census, totals = measured(stage, census, size=F.sum("bytes"), hot=F.count_if(is_hot))
+        census, totals = measured(stage, census, size=F.sum("bytes"), rows=F.sum("copies"))
         buckets, depth = self._grown_buckets(census.select("key", "bytes"), totals["size"] or 0)
         grown = replace(self, generation=self.generation + 1, depth=depth)
         directory = _directory(buckets, depth)
 
-        hot = broadcast_if_few(census.where(is_hot).select("key"), totals["hot"])
+        # The copies under a hot key are merged where they are read, before they travel to their owner.
+        hot = F.broadcast(census.where(F.col("copies") > self._hot_copies(totals["rows"] or 0)).select("key"))
         merged_early = _merged(rows.join(hot, "key", "left_semi"), "key")
         arrivals = union_all([rows.join(hot, "key", "left_anti"), merged_early, self.entries().select(*rows.columns)])
         owned = grown._located(arrivals, directory).where(F.col("generation") == grown.generation)
@@ -124,7 +123,7 @@ class HashIndex:
         """For rows that were inserted: ``doc`` (their key), ``text_sha256``, ``keep_id`` and ``group_size``.
 
         The owners have compared all their bytes already, so a text travels again only to pick its link
-        in a chain of several.
+        in a chain of several. The rows of a hot key are salted by id.
         """
         rows = docs.select(
             document_key().alias("doc"),
@@ -133,9 +132,10 @@ class HashIndex:
             whole_text().alias("text"),
         )
         entries = self.entries()
-        found = [rows.drop("text").join(entries.where("chain = 1").drop("text"), "key")]
-        chained = entries.where("chain > 1")
-        if links := chained.count():
+        links, total = entries.selectExpr("count_if(chain > 1)", "zeroifnull(sum(group_size))").first()
+        found = [_salted_lookup(rows.drop("text"), entries.where("chain = 1").drop("text"), self._hot_copies(total))]
+        if links:
+            chained = entries.where("chain > 1")
             collided = rows.join(broadcast_if_few(chained.select("key"), links), "key", "left_semi")
             found.append(collided.join(chained, ["key", "text"]))
         return union_all(part.select("doc", "text_sha256", "keep_id", "group_size") for part in found)
@@ -179,6 +179,10 @@ class HashIndex:
         slot = F.shiftright("key", self.key_bits - self.depth)
         return rows.withColumn("slot", slot).join(broadcast_if_few(directory, 1 << self.depth), "slot")
 
+    def _hot_copies(self, rows: int) -> int:
+        """A key is hot if it has more of the rows than this. So few keys can that they always fit a broadcast."""
+        return max(_MIN_HOT_COPIES, rows // BROADCAST_LIMIT.get(self.spark))
+
     def _key(self) -> Column:
         return F.shiftrightunsigned(F.xxhash64(whole_text()), 64 - self.key_bits)
 
@@ -195,6 +199,14 @@ def _merged(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys, "text").agg(F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
 
 
+def _salted_lookup(rows: DataFrame, entries: DataFrame, hot_copies: int) -> DataFrame:
+    """Join rows to their key's entry, which is replicated once for every ``hot_copies`` rows of its group."""
+    entries = entries.withColumn("salts", F.ceil(F.col("group_size") / hot_copies))
+    rows = rows.join(F.broadcast(entries.where("salts > 1").select("key", "salts")), "key", "left")
+    rows = rows.withColumn("salt", F.expr("pmod(xxhash64(doc.id), coalesce(salts, 1))")).drop("salts")
+    return rows.join(entries.withColumn("salt", F.expr("explode(sequence(0, salts - 1))")), ["key", "salt"])
+
+
 def find_exact_duplicates(docs: DataFrame, index: HashIndex | None = None) -> DataFrame:
     """Each row's ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 

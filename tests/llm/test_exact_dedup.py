@@ -1,5 +1,8 @@
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
+from pitboard.config import BROADCAST_LIMIT
 from pitboard.llm.exact_dedup import HashIndex, drop_exact_duplicates, exact_duplicate_report, find_exact_duplicates
 from tests.llm.support import bag, row, sha256, table
 
@@ -24,11 +27,22 @@ def test_one_row_of_each_text_stays(corpus):
     assert bag([(each.doc_id, sha256(each.text or "")) for each in kept.collect()]) == bag(list(expected))
 
 
-def test_colliding_keys_are_chained_and_a_hot_text_is_counted_whole(strained_spark, tmp_path):
+def test_colliding_keys_are_chained_and_a_hot_text_is_counted_whole(any_spark, tmp_path):
     rows = [row(number, "hot" if number % 3 == 0 else f"text {number % 100}") for number in range(300)]
-    index = HashIndex.open(strained_spark, str(tmp_path), bucket_bytes=1, key_bits=6)
-    assert bag(find_exact_duplicates(table(strained_spark, rows), index)) == brute_force(rows)
-    assert HashIndex.open(strained_spark, str(tmp_path)).entries().where("link > 1").count() > 20
+    index = HashIndex.open(any_spark, str(tmp_path), bucket_bytes=1, key_bits=6)
+    assert bag(find_exact_duplicates(table(any_spark, rows), index)) == brute_force(rows)
+    assert HashIndex.open(any_spark, str(tmp_path)).entries().where("link > 1").count() > 20
+
+
+def test_a_hot_text_is_spread_over_tasks_though_too_many_others_repeat_to_broadcast_them(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT.key, "30")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = [row(number, "hot" if number % 3 == 0 else f"text {number % 50}") for number in range(3000)]
+    found = find_exact_duplicates(table(session, rows)).withColumn("task", F.spark_partition_id()).collect()
+    assert bag([each[:-1] for each in found]) == brute_force(rows)
+    assert max(bag([(each.task,) for each in found if each.group_size == 1000]).values()) < 400
 
 
 def test_insertions_split_overfull_buckets_and_rewrite_no_others(spark, tmp_path):
