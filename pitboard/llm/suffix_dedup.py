@@ -7,6 +7,7 @@ enough bytes are the repeats.
 
 from collections.abc import Iterable, Iterator
 from contextlib import closing
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -51,12 +52,8 @@ def remove_repeated_bytes(
     """
     if not 1 <= shard_bytes <= MAX_SYMBOLS // 4:
         raise ValueError(f"shard_bytes must lie between 1 and {MAX_SYMBOLS // 4}")
-    location = task_folder(docs.sparkSession)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for _, shard in groupby(_number_shards(batches, shard_bytes), itemgetter(0)):
-            with closing(Spill(location, memory_bytes)) as spill:
-                yield from _search_shard(map(itemgetter(1), shard), length, spill)
+    windows, location = segments.Windows(length, gram=min(length, 64), by_word=False), task_folder(docs.sparkSession)
+    search = partial(search_buckets, windows=windows, shard_bytes=shard_bytes, location=location, memory=memory_bytes)
 
     def sorter(buckets: DataFrame) -> DataFrame:
         copied = buckets.where("copies > 1").selectExpr("digest", "0 AS begin", f"length(text) - {length - 1} AS end")
@@ -66,7 +63,6 @@ def remove_repeated_bytes(
         kept = segments.between_spans(F.length(data), lambda start, size: F.substring(data, start, size).cast("string"))
         return F.concat_ws("", kept).cast("binary")
 
-    windows = segments.Windows(length, gram=min(length, 64), by_word=False)
     marked = segments.with_removed_spans(docs, segments.find_windows(docs, windows, sorter, bucket_segments), length)
     return marked.select(
         F.col("doc.id").alias("doc_id"),
@@ -93,22 +89,36 @@ def _routed(buckets: DataFrame) -> DataFrame:
     return routed.where("undecided").select("key", "digest", "text", "copies", "place")
 
 
-def _number_shards(batches: Iterable[pa.RecordBatch], shard_bytes: int) -> Iterator[tuple[int, _Stretch]]:
+def search_buckets(
+    batches: Iterable[pa.RecordBatch], windows: segments.Windows, shard_bytes: int, location: str, memory: int
+) -> Iterator[Columns]:
+    """One task's work: the ranges of repeated windows in batches of whole buckets, by segment ``digest``."""
+    stretches = (_string_together(batch, windows.length) for batch in batches)
+    for _, shard in groupby(_number_shards(stretches, shard_bytes), itemgetter(0)):
+        with closing(Spill(location, memory)) as spill:
+            yield from _search_shard(map(itemgetter(1), shard), windows.length, spill)
+
+
+def _number_shards(stretches: Iterable[_Stretch], shard_bytes: int) -> Iterator[tuple[int, _Stretch]]:
     total = 0
-    for stretch in map(_string_together, batches):
+    for stretch in stretches:
         yield total // shard_bytes, stretch
         total += len(stretch.symbols)
 
 
-def _string_together(batch: pa.RecordBatch) -> _Stretch:
-    """Segments that overlap in their document overlap here too, so that no byte is sorted twice."""
+def _string_together(batch: pa.RecordBatch, length: int) -> _Stretch:
+    """Segments that follow each other in their document share their overlap, which is then sorted only once.
+
+    Others stay apart even if they overlap. Joined, they would spell out the windows between them, and those
+    would be taken for repeats of themselves if their own segment is in the shard too.
+    """
     batch = batch.sort_by("place")
     (data, offsets), places = flat_bytes(batch["text"]), batch["place"].to_numpy()
     starts, sizes = offsets[:-1], np.diff(offsets)
-    overlaps = np.append(0, np.maximum((places + sizes)[:-1] - places[1:], 0))
+    overlaps = (length - 1) * np.append(False, (places + sizes)[:-1] - places[1:] == length - 1)
     shared = spans(starts, overlaps)
     # Places are hashes, so those of two documents could meet by chance.
-    if (overlaps >= sizes).any() or (data[shared] != data[shared - np.repeat(overlaps, overlaps)]).any():
+    if (data[shared] != data[shared - (length - 1)]).any():
         overlaps[:] = 0
     symbols = data[spans(starts + overlaps, sizes - overlaps)] + np.int16(_FIRST_BYTE)
     listed = np.empty(len(batch), _SEGMENT)
