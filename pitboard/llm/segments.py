@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitboard.llm.arrays import Words, changes, flat_bytes, gram_hashes, pieces, sliding_minima, spans
+from pitboard.llm.arrays import Words, changes, flat_bytes, gram_hashes, offsets_of, pieces, sliding_minima, spans
 from pitboard.llm.corpus import KEY_TYPE, keyed_texts
 from pitboard.llm.runtime import Columns, deal, map_partitions, map_texts, settle, slices
 from pitboard.operators.skew import broadcast_if_few, join_summary, split_by_size
@@ -130,6 +130,20 @@ def _whole_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.concat_batches(held)
 
 
+def minimiser_places(data: np.ndarray, offsets: np.ndarray, windows: Windows) -> tuple[np.ndarray, np.ndarray]:
+    """The place and hash of every gram that is least in some window, ties included. Each text has a window."""
+    sizes, gram, reach = np.diff(offsets), windows.gram, windows.length - windows.gram + 1
+    blocks = (data[at : at + _BLOCK_WINDOWS + gram - 1] for at in range(0, len(data) - gram + 1, _BLOCK_WINDOWS))
+    places = spans(offsets[:-1], sizes - gram + 1)
+    hashes = np.concatenate([gram_hashes(block, gram) for block in blocks])[places]
+    starts = spans(offsets_of(sizes - gram + 1)[:-1], sizes - windows.length + 1)
+    minima = np.zeros(len(hashes) + reach - 1, np.uint64)
+    minima[starts + reach - 1] = sliding_minima(hashes, reach)[starts]
+    # No window over a gram has a greater minimum than that gram, so the greatest tells whether any chose it.
+    chosen = ~sliding_minima(~minima, reach) == hashes
+    return places[chosen], hashes[chosen]
+
+
 class _Runs(NamedTuple):
     """Segments of a batch: ``row``, minimiser, first unit, place in bytes, and whether the minimiser recurs nearby."""
 

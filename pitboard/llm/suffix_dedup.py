@@ -18,13 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitboard.llm import segments
-from pitboard.llm.arrays import binary_array, changes, flat_bytes, offsets_of, spans
+from pitboard.llm.arrays import binary_array, changes, flat_bytes, offsets_of, scrambled, spans
 from pitboard.llm.corpus import let, read_documents
 from pitboard.llm.induced_sort import MAX_SYMBOLS, sort_suffixes
 from pitboard.llm.runtime import Columns, task_folder
 from pitboard.llm.spill import BucketQueue, PagedTable, Spill
 
-_SEGMENT = np.dtype([("digest", "u1", 32), ("start", "i8"), ("size", "i8"), ("copies", "i8")])
+_SEGMENT = np.dtype([("digest", "u1", 32), ("start", "i8"), ("size", "i8"), ("skipped", "i8"), ("copies", "i8")])
 _SEPARATOR, _FIRST_BYTE = 1, 2
 _SMALL_BUCKET, _STRETCH_BITS = 64, 13
 
@@ -85,20 +85,48 @@ def _routed(buckets: DataFrame) -> DataFrame:
     bucket = Window.partitionBy("key")
     stretch = F.shiftright(F.min("place").over(bucket), _STRETCH_BITS)
     key = F.when(F.count("*").over(bucket) <= _SMALL_BUCKET, stretch).otherwise(F.col("key"))
-    routed = buckets.withColumns({"key": key, "undecided": F.min("copies").over(bucket) == 1})
-    return routed.where("undecided").select("key", "digest", "text", "copies", "place")
+    routed = buckets.withColumns({"key": key, "bucket": F.col("key"), "undecided": F.min("copies").over(bucket) == 1})
+    return routed.where("undecided").select("key", "bucket", "digest", "text", "copies", "place")
 
 
 def search_buckets(
     batches: Iterable[pa.RecordBatch], windows: segments.Windows, shard_bytes: int, location: str, memory: int
 ) -> Iterator[Columns]:
     """One task's work: the ranges of repeated windows in batches of whole buckets, by segment ``digest``."""
-    stretches = (_string_together(batch, windows.length) for batch in batches)
+    trimmed = (_trimmed(batch, windows.finer()) for batch in batches)
+    stretches = (_string_together(batch, windows.length) for batch in trimmed if len(batch))
     for _, shard in groupby(_number_shards(stretches, shard_bytes), itemgetter(0)):
         with closing(Spill(location, memory)) as spill:
             yield from _search_shard(map(itemgetter(1), shard), windows.length, spill)
 
 
+def _trimmed(batch: pa.RecordBatch, finer: segments.Windows) -> pa.RecordBatch:
+    """Segments without the ends at which there is nothing to find, each with the bytes ``skipped`` at its start.
+
+    Equal windows agree in their ``finer`` minimiser too. So a window is worth sorting only if that stands
+    twice in its bucket, and at least once in a segment that is undecided.
+    """
+    data, offsets = flat_bytes(batch["text"])
+    places, hashes = segments.minimiser_places(data, offsets, finer)
+    row = np.searchsorted(offsets, places, "right") - 1
+    group = np.unique(scrambled(hashes, batch["bucket"].to_numpy()[row]), return_inverse=True)[1]
+    undecided = batch["copies"].to_numpy()[row] == 1
+    wanted = ((np.bincount(group) > 1) & (np.bincount(group, undecided) > 0))[group]
+    places, opens = places[wanted], changes(row[wanted])
+    row = row[wanted][opens]
+    starts = np.maximum(places[opens] - (finer.length - finer.gram), offsets[row])
+    sizes = np.minimum(places[np.roll(opens, -1)] + finer.length, offsets[row + 1]) - starts
+    return pa.record_batch(
+        {
+            "digest": batch["digest"].take(row),
+            "copies": batch["copies"].take(row),
+            "skipped": starts - offsets[row],
+            "place": batch["place"].to_numpy()[row] + starts - offsets[row],
+            "text": binary_array(data[spans(starts, sizes)], offsets_of(sizes)),
+        }
+    )
+
+
 def _number_shards(stretches: Iterable[_Stretch], shard_bytes: int) -> Iterator[tuple[int, _Stretch]]:
     total = 0
     for stretch in stretches:
@@ -124,6 +152,7 @@ def _string_together(batch: pa.RecordBatch, length: int) -> _Stretch:
     listed = np.empty(len(batch), _SEGMENT)
     listed["digest"], listed["copies"] = flat_bytes(batch["digest"])[0].reshape(-1, 32), batch["copies"]
     listed["start"], listed["size"] = np.cumsum(sizes - overlaps + (overlaps == 0)) - sizes, sizes
+    listed["skipped"] = batch["skipped"]
     return _Stretch(listed, np.insert(symbols, offsets_of(sizes - overlaps)[:-1][overlaps == 0], _SEPARATOR))
 
 
@@ -158,4 +187,5 @@ def _ranges(listed: np.ndarray, starts: np.ndarray, length: int) -> Columns:
     end = np.minimum(begin + np.diff(turns, append=len(starts)), windows[row])
     wanted = (row >= 0) & (begin < end) & (listed["copies"][row] == 1)
     digests = binary_array(listed["digest"][row[wanted]].ravel(), 32 * np.arange(wanted.sum() + 1))
-    return {"digest": digests, "begin": begin[wanted], "end": end[wanted]}
+    skipped = listed["skipped"][row[wanted]]
+    return {"digest": digests, "begin": begin[wanted] + skipped, "end": end[wanted] + skipped}
