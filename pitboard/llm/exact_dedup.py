@@ -20,7 +20,7 @@ from pitboard.operators.combine import union_all
 from pitboard.operators.skew import broadcast_if_few
 from pitboard.sources.files import Files
 from pitboard.sources.tables import store_table, table_path
-from pitboard.sources.workspace import measured, scratch_folder, stage
+from pitboard.sources.workspace import distil, measured, scratch_folder, shuffles_freed, stage
 
 # A bucket is named by a 1 bit followed by the bits that its keys start with, so bucket b splits into 2b and 2b + 1.
 _ENTRIES = "bucket long, key long, link int, chain int, text string, keep_id long, group_size long, bytes long"
@@ -220,8 +220,12 @@ def find_exact_duplicates(docs: DataFrame, index: HashIndex | None = None) -> Da
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """One row for each distinct text, with all its columns: the one that ``find_exact_duplicates`` keeps."""
-    groups = HashIndex.open(docs.sparkSession).insert(docs).groups(docs)
-    return keep_once(docs, groups.where("doc.id <=> keep_id"))
+
+    def keepers() -> DataFrame:
+        return HashIndex.open(docs.sparkSession).insert(docs).groups(docs).where("doc.id <=> keep_id").select("doc")
+
+    with shuffles_freed(docs.sparkSession):
+        return keep_once(docs, distil(docs.sparkSession, keepers))
 
 
 def exact_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

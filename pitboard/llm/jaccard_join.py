@@ -23,7 +23,7 @@ from pitboard.llm.runtime import deal, settle
 from pitboard.llm.shingles import Similarity, count_private_shingles, load_sets, profile_documents
 from pitboard.operators.graphs import connected_components
 from pitboard.operators.skew import broadcast_if_few, join_summary, with_group_aggregates
-from pitboard.sources.workspace import measured
+from pitboard.sources.workspace import distil, measured
 
 # A long list is scanned in slices of this many sets.
 _SLICE_SETS = 256
@@ -63,7 +63,11 @@ def find_near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each group that ``find_near_duplicates`` finds, with all its columns: the one with the least id."""
-    return keep_once(docs, _groups(docs, similarity, None).where("doc = leader"))
+
+    def leaders() -> DataFrame:
+        return _groups(docs, similarity, None).where("doc = leader").select("doc")
+
+    return keep_once(docs, distil(docs.sparkSession, leaders, settle))
 
 
 def find_links(docs: DataFrame, similarity: Similarity = Similarity(), boundary: int | None = None) -> Links:

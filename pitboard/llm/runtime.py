@@ -3,7 +3,6 @@
 import io
 import re
 import zipfile
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 from importlib import resources
@@ -20,15 +19,13 @@ from pyspark.sql.types import StructType
 
 from pitboard.config import shuffle_partitions
 from pitboard.sources.files import Files
-from pitboard.sources.workspace import scratch_folder, stage
+from pitboard.sources.workspace import scratch_folder, session_folder, shuffles_freed, stage
 
 Columns = dict[str, object]
 
 # Small enough for a batch's working arrays to stay in the processor's cache.
 _SLICE_BYTES = 1 << 19
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _lock = Lock()
-_settling: dict[SparkSession, list[str]] = defaultdict(list)
 
 
 def map_partitions(
@@ -69,16 +66,8 @@ def deal(rows: DataFrame, *keys: str) -> DataFrame:
 
 def settle(rows: DataFrame) -> DataFrame:
     """``stage`` rows, and free the shuffle files that led to them at once instead of at some later time."""
-    spark = rows.sparkSession
-    # Several threads may be here at once. The last one to leave puts the session's own setting back.
-    with _lock:
-        _settling[spark].append(spark.conf.get(_SHUFFLE_CLEANUP))
-        spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with shuffles_freed(rows.sparkSession):
         return stage(rows)
-    finally:
-        with _lock:
-            spark.conf.set(_SHUFFLE_CLEANUP, _settling[spark].pop())
 
 
 def task_folder(spark: SparkSession, folder: str | None = None) -> str:
@@ -111,6 +100,6 @@ def _ship(context: SparkContext) -> None:
             elif name.endswith(".py"):
                 archive.writestr(name, entry.read_bytes())
     spark = SparkSession.active()
-    files, path = Files(spark), f"{scratch_folder(spark)}/pitboard-tasks.zip"
+    files, path = Files(spark), f"{session_folder(spark)}/pitboard-tasks.zip"
     files.create(path, packed.getvalue())
     context.addPyFile(files.uri(path))
