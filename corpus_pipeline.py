@@ -4,6 +4,8 @@ Every stage is a function of a session, the documents that the stage before it k
 input tables. All but the last return the columns of ``documents``.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pitboard.llm.bpe import encode_documents, multilingual_ranks
@@ -12,7 +14,7 @@ from pitboard.llm.exact_dedup import drop_exact_duplicates
 from pitboard.llm.jaccard_join import drop_near_duplicates
 from pitboard.llm.mixing import mix_by_words
 from pitboard.llm.quality import keep_good_documents
-from pitboard.llm.runtime import settle
+from pitboard.sources.workspace import distil, shuffles_freed, successive_stages
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,8 +53,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents. Each result is written to the shared folder and read again."""
-    docs = read_documents(spark, sf_dir)
+    """Apply the stages to a folder's documents.
+
+    Each result is written to the shared folder and read again. The stage's scratch tables and the result
+    before it are then removed, so the folder never holds more than one stage's work.
+    """
+    docs, stage_next = read_documents(spark, sf_dir), successive_stages(spark)
+
+    def keep(rows: DataFrame) -> DataFrame:
+        with shuffles_freed(spark):
+            return stage_next(rows)
+
     for _, step in STAGES:
-        docs = settle(step(spark, docs, sf_dir))
+        docs = distil(spark, partial(step, spark, docs, sf_dir), keep)
     return docs
