@@ -31,12 +31,14 @@ def _is_report(function: Callable) -> bool:
 def defining_sql(report: Report) -> str | None:
     """DuckDB SQL over the raw tables that gives a report's rows for its default arguments, if any can.
 
-    It lies in the ``sql`` folder beside the report, and builds on ``plans/sql/shared_views.sql``.
+    It lies in the ``sql`` folder beside the report. That of a racing report builds on ``plans/sql/shared_views.sql``.
     """
     if not (package := report.__module__.rpartition(".")[0]):
         return None
-    statement = resources.files(package) / "sql" / f"{report.__name__}.sql"
-    return with_shared_views(statement.read_text("utf-8")) if statement.is_file() else None
+    if not (file := resources.files(package) / "sql" / f"{report.__name__}.sql").is_file():
+        return None
+    statement = file.read_text("utf-8")
+    return with_shared_views(statement) if package in _PACKAGES else statement
 
 
 def with_shared_views(statement: str) -> str:
