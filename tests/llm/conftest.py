@@ -1,11 +1,14 @@
 import os
+from collections import Counter
 from typing import NamedTuple
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from pitboard.catalog import Report
 from pitboard.llm.corpus import read_documents
-from tests.llm.support import odd_rows, table, with_clashing_columns
+from tests.llm.support import bag, odd_rows, table, with_clashing_columns
+from tests.support.tables import Dataset
 
 
 class Corpus(NamedTuple):
@@ -13,6 +16,9 @@ class Corpus(NamedTuple):
     docs: DataFrame
     rows: list[tuple]
 
+    def by_sql(self, report: Report) -> Counter:
+        return bag([each.values() for each in Dataset(self.docs.sparkSession, self.folder).expected(report)])
+
 
 @pytest.fixture(scope="session", params=["odd", "empty", "sample"])
 def corpus(request: pytest.FixtureRequest, spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Corpus:

@@ -17,7 +17,8 @@ def brute_force(rows, earlier=()):
 
 
 def test_groups_match_brute_force(spark, corpus):
-    assert bag(exact_duplicate_report(spark, corpus.folder)) == brute_force(corpus.rows)
+    found = bag(exact_duplicate_report(spark, corpus.folder))
+    assert found == brute_force(corpus.rows) == corpus.by_sql(exact_duplicate_report)
 
 
 def test_one_row_of_each_text_stays(corpus):

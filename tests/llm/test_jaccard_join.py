@@ -47,7 +47,8 @@ def drifting_rows():
 
 
 def test_groups_match_brute_force(spark, corpus):
-    assert bag(near_duplicate_report(spark, corpus.folder)) == bag(brute_force(corpus.rows, 3, 90))
+    found = bag(near_duplicate_report(spark, corpus.folder))
+    assert found == bag(brute_force(corpus.rows, 3, 90)) == corpus.by_sql(near_duplicate_report)
 
 
 @pytest.mark.parametrize("boundary", [0, 24, 10_000])

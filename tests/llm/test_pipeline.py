@@ -1,9 +1,10 @@
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
-from pitboard.sources.workspace import stage
+from pitboard.sources.workspace import session_folder, stage
 from tests.llm.support import odd_rows, prose, row, sha256, table, with_clashing_columns
 
 
@@ -29,6 +30,9 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark):
 
 
 @pytest.mark.parametrize("corpus", ["empty"], indirect=True)
-def test_no_documents_give_no_tokens(spark, corpus):
+def test_no_documents_give_no_tokens_and_leave_only_the_last_table(spark, corpus):
+    scratch = Path(session_folder(spark).removeprefix("file:"))
+    before = set(scratch.rglob("_SUCCESS"))
     result = corpus_pipeline.run(spark, corpus.folder)
+    assert len(set(scratch.rglob("_SUCCESS")) - before) == 1
     assert result.columns == ["doc_id", "n_tokens", "ids", "decoded_sha256"] and result.isEmpty()

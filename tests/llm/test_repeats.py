@@ -53,12 +53,12 @@ def crowded_rows():
 
 def test_passages_match_brute_force(spark, corpus):
     expected = [(*counts, sha256(kept)) for *counts, kept in passages_by_brute_force(corpus.rows, 50)]
-    assert bag(repeated_passage_report(spark, corpus.folder)) == bag(expected)
+    assert bag(repeated_passage_report(spark, corpus.folder)) == bag(expected) == corpus.by_sql(repeated_passage_report)
 
 
 def test_bytes_match_brute_force(spark, corpus):
     expected = [(*counts, sha256(kept)) for *counts, kept in bytes_by_brute_force(corpus.rows, 400)]
-    assert bag(repeated_bytes_report(spark, corpus.folder)) == bag(expected)
+    assert bag(repeated_bytes_report(spark, corpus.folder)) == bag(expected) == corpus.by_sql(repeated_bytes_report)
 
 
 def test_crowded_buckets_lose_no_passage(strained_spark):
