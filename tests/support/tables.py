@@ -83,7 +83,7 @@ class Dataset:
     def execute(self, sql: str) -> pa.Table:
         with duckdb.connect() as connection:
             connection.execute("SET TimeZone = 'UTC'")
-            for table in (*SCHEMAS, "documents"):
+            for table in (*SCHEMAS, "documents", "benchmark"):
                 path = Path(self.folder, f"{table}.parquet")
                 if path.exists():
                     connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
