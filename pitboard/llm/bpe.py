@@ -35,7 +35,7 @@ class _Vocabulary:
             return list(map(codec.encode, texts))
 
         if self._pattern == SPLIT_PATTERN:
-            return WordMemo(each, max(self._ranks.values())).encode
+            return WordMemo(each, np.diff(flat_bytes(self._tokens.fill_null(b""))[1])).encode
         return partial(encode_whole, encode=each)
 
     @cached_property

@@ -6,6 +6,7 @@ repeated tasks do no harm.
 """
 
 import json
+import os
 from collections.abc import Callable, Collection, Iterator
 from functools import cached_property, partial
 from itertools import chain
@@ -38,7 +39,11 @@ class _Tokenizer:
 
     def __init__(self, path: str) -> None:
         self._definition = Path(path).read_text("utf-8")
-        self.largest_id = max(Tokenizer.from_str(self._definition).get_vocab().values())
+        vocabulary = Tokenizer.from_str(self._definition).get_vocab()
+        self.largest_id = max(vocabulary.values())
+        # A byte-level vocabulary spells each byte as one character.
+        self._token_bytes = np.zeros(self.largest_id + 1, np.int32)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         parts = json.loads(self._definition)
         splitter = parts.get("pre_tokenizer") or {}
         self._splits_by_word = (
@@ -54,6 +59,8 @@ class _Tokenizer:
 
     @cached_property
     def _encode_each(self) -> Callable[[list[str]], list[list[int]]]:
+        # A task has one core, so the library's own threads would only wait for each other.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -61,7 +68,7 @@ class _Tokenizer:
 
     @cached_property
     def _memo(self) -> WordMemo:
-        return WordMemo(self._encode_each, self.largest_id)
+        return WordMemo(self._encode_each, self._token_bytes)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         # An added token is cut out before the text is split, which changes how the space before it is split.

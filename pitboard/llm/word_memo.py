@@ -2,11 +2,12 @@
 
 from collections.abc import Callable
 from itertools import chain
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
 
-from pitboard.llm.arrays import flat_bytes, is_space, offsets_of, padded_words, pieces, scrambled, spans
+from pitboard.llm.arrays import binary_array, flat_bytes, is_space, offsets_of, padded_words, pieces, scrambled, spans
 
 # The split pattern of the common byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -16,8 +17,10 @@ Encoder = Callable[[list[str]], list[list[int]]]
 _SLOT_BITS = 21
 _MAX_WORD_BYTES = 23
 _MAX_WORD_IDS = 11
+_WORDS_PER_TEXT = 32
 # Bytes that no white-space character starts with in UTF-8.
 _OPENS_WORD = (np.arange(256) > 32) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
+_IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
 
 
 def word_breaks(data: np.ndarray) -> np.ndarray:
@@ -41,22 +44,21 @@ def _encoded(texts: list[bytes], encode: Encoder) -> tuple[np.ndarray, np.ndarra
 class WordMemo:
     """A table of fixed size in front of an encoder that splits by ``SPLIT_PATTERN``.
 
-    That pattern always starts a new match at the last white-space character before a word, so cutting a
-    text there changes no id. A slot holds a word's very bytes, so a lookup is never wrong.
+    That pattern always starts a new match at the last white-space character before a word, and at a comma
+    or full stop after a letter, so cutting a text there changes no id. A slot holds a word's very bytes, so a
+    lookup is never wrong. ``token_bytes`` has the length of each id's token.
     """
 
-    def __init__(self, encode: Encoder, vocabulary_size: int) -> None:
-        self._encode = encode
-        id_type = np.min_scalar_type(vocabulary_size)
+    def __init__(self, encode: Encoder, token_bytes: np.ndarray) -> None:
+        self._encode, self._token_bytes = encode, token_bytes
+        id_type = np.min_scalar_type(len(token_bytes))
         slot = np.dtype([("word", "u8", 3), ("count", id_type), ("ids", id_type, _MAX_WORD_IDS)])
         self._slots = np.zeros(1 << _SLOT_BITS, slot)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The same as ``encode_whole``."""
         data, offsets = flat_bytes(texts)
-        cut = word_breaks(data)
-        cut[offsets] = True
-        cuts = np.flatnonzero(cut)
+        cuts = _cuts(data, offsets)
         starts, lengths = cuts[:-1], np.diff(cuts)
         word = padded_words(data, starts, np.minimum(lengths, _MAX_WORD_BYTES), 3)
         word[2] |= np.minimum(lengths, _MAX_WORD_BYTES + 1).astype(np.uint64) << np.uint64(56)
@@ -64,10 +66,8 @@ class WordMemo:
         held = self._slots.take(slot)
         missed = np.flatnonzero(np.logical_or.reduce([held["word"][:, part] != word[part] for part in range(3)]))
 
-        numbers: dict[bytes, int] = {}
-        unknown = pieces(data, starts[missed], cuts[missed + 1])
-        number = np.array([numbers.setdefault(text, len(numbers)) for text in unknown], np.int64)
-        fresh, fresh_offsets = _encoded(list(numbers), self._encode)
+        unknown = binary_array(data, cuts).take(missed).dictionary_encode()
+        number, (fresh, fresh_offsets) = unknown.indices.to_numpy(), self._encode_words(unknown.dictionary)
         pool = np.concatenate([held["ids"].ravel(), fresh.astype(held["ids"].dtype)])
         places, counts = np.arange(len(held)) * _MAX_WORD_IDS, held["count"].astype(np.int64)
         places[missed], counts[missed] = held["ids"].size + fresh_offsets[number], np.diff(fresh_offsets)[number]
@@ -78,3 +78,25 @@ class WordMemo:
         learnt["ids"] = pool.take(places[fits, None] + np.arange(_MAX_WORD_IDS), mode="clip")
         self._slots.put(slot[fits], learnt)
         return pool.take(spans(places, counts)).astype(np.int32), offsets_of(counts)[np.searchsorted(cuts, offsets)]
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each text costs the encoder more than a word does, so words that open with a break travel together."""
+        data, offsets = flat_bytes(words)
+        joins = word_breaks(data)[offsets[:-1]] & (np.diff(offsets) > 1)
+        joins[::_WORDS_PER_TEXT] = False
+        ids, _ = encode_whole(binary_array(data, offsets[np.append(~joins, True)]), self._encode)
+        spelled = offsets_of(self._token_bytes[ids])
+        # Invalid UTF-8 is encoded as replacement characters, whose lengths do not tell where a word ends.
+        if spelled[-1] != len(data):
+            return encode_whole(words, self._encode)
+        return ids, np.searchsorted(spelled, offsets)
+
+
+def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    cut = word_breaks(data)
+    # White space at the end of a text stands before no word, whatever the next text starts with.
+    cut[offsets[offsets > 0] - 1] = False
+    stops = np.flatnonzero((data == ord(",")) | (data == ord(".")))
+    cut[stops[_IS_LETTER.take(data[stops - 1])]] = True
+    cut[offsets] = True
+    return np.flatnonzero(cut)

@@ -3,10 +3,11 @@ import random
 from functools import cache
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from pitboard.llm.bpe import (
@@ -20,7 +21,7 @@ from pitboard.llm.prefix_codec import PrefixCodec
 from pitboard.llm.word_memo import SPLIT_PATTERN, WordMemo
 from tests.llm.support import bag, odd_rows, prose, sha256, table
 
-TRICKY = st.text(st.sampled_from("aab ste'l  \n\t\r\x0b\x1c\x85\xa0 　é日ж😀09.!\x00"), max_size=60)
+TRICKY = st.text(st.sampled_from("aab ste'l  \n\t\r\x0b\x1c\x85\xa0 　é日ж😀09.,!\x00"), max_size=60)
 
 
 @cache
@@ -41,7 +42,8 @@ def codec():
 
 @cache
 def memo():
-    return WordMemo(lambda texts: list(map(codec().encode, texts)), len(ranks()))
+    token_bytes = np.array([len(token) for token in sorted(ranks(), key=ranks().get)])
+    return WordMemo(lambda texts: list(map(codec().encode, texts)), token_bytes)
 
 
 def test_ids_match_the_library_and_decode_to_the_text(spark, corpus):
@@ -61,6 +63,7 @@ def test_another_pattern_and_separate_decoding(spark):
 
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(TRICKY, min_size=1, max_size=4))
+@example(["ends in space\n\n", "opens with a word   ", "it's,.. so."])
 def test_remembering_words_changes_no_id(texts):
     ids, offsets = memo().encode(pa.array(texts))
     found = [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:])]
