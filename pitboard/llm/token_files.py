@@ -1,8 +1,8 @@
 """Token ids as binary files from which a reader unpacks only the documents that it wants.
 
 A token folder has files in the format of ``seekable`` and a Parquet manifest that lists them in order.
-Every attempt of a task writes under new names, and only what the manifest lists counts, so lost or
-repeated tasks do no harm.
+Every run has a subfolder and every attempt of a task writes under new names. Only what the manifest
+lists counts, so lost or repeated tasks do no harm.
 """
 
 import json
@@ -32,6 +32,7 @@ from pitboard.sources.workspace import scratch_folder
 
 _FILES = "task int, part int, file string, id_bytes int, first_id long, last_id long, n_docs long, n_tokens long"
 _READ_BYTES = 4 << 20
+_RUN_PREFIX = "run-"
 
 
 class _Tokenizer:
@@ -84,10 +85,12 @@ def write_token_files(
 
     Null ids come last, and rows of one id in the order of a hash of their texts. Repeated rows are all
     written. A null or empty text is the end id alone. An empty table gives a manifest without files. A
-    file is closed once it has ``file_tokens`` ids. Writing to a folder again replaces its manifest.
+    file is closed once it has ``file_tokens`` ids. Writing to a folder again replaces its manifest, and
+    leaves the earlier files in a subfolder that ``expired_runs`` names.
     """
     spark = docs.sparkSession
-    location, tokenizer = task_folder(spark, folder), _Tokenizer(tokenizer_path)
+    run = f"{_RUN_PREFIX}{uuid4().hex}"
+    location, tokenizer = task_folder(spark, f"{folder}/{run}"), _Tokenizer(tokenizer_path)
     id_bytes = 2 if max(tokenizer.largest_id, end_id) < 1 << 16 else 4
     shared, end = spark.sparkContext.broadcast(tokenizer), end_id.to_bytes(id_bytes, "little")
 
@@ -100,7 +103,7 @@ def write_token_files(
         documents = chain.from_iterable(map(encoded, slices(batches)))
         for part, first in enumerate(documents):
             summary = _write_file(location, chain([first], documents), file_tokens, id_bytes, level)
-            summary |= {"task": TaskContext.get().partitionId(), "part": part}
+            summary |= {"task": TaskContext.get().partitionId(), "part": part, "file": f"{run}/{summary['file']}"}
             yield {name: [value] for name, value in summary.items()}
 
     # The reading task is the last sort key, so that even copies of one row can be spread over several ranges.
@@ -131,6 +134,13 @@ def _write_file(
     return dict(file=name, id_bytes=id_bytes, first_id=ids[0], last_id=last_id, n_docs=len(ids), n_tokens=tokens)
 
 
+def expired_runs(spark: SparkSession, folder: str) -> list[str]:
+    """The subfolders that the manifest does not use. They may be deleted whenever no write is under way."""
+    used = spark.read.parquet(table_path(folder, "manifest")).selectExpr("substring_index(file, '/', 1)").take(1)
+    runs = {name for name in Files(spark).names(folder) if name.startswith(_RUN_PREFIX)}
+    return [f"{folder}/{name}" for name in sorted(runs.difference(*used))]
+
+
 def read_token_files(spark: SparkSession, folder: str, doc_ids: Collection[int] | None = None) -> DataFrame:
     """The documents of a token folder, or only those with the given ids, whose frames alone are unpacked.
 

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from pitboard.llm.corpus import tokenizer_file
 from pitboard.llm.seekable import CorruptFileError, FrameReader, write_frames
-from pitboard.llm.token_files import read_token_files, token_file_report, write_token_files
+from pitboard.llm.token_files import expired_runs, read_token_files, token_file_report, write_token_files
 from tests.llm.support import bag, prose, row, table
 
 
@@ -46,6 +46,16 @@ def test_a_reader_unpacks_only_what_it_asks_for(spark, tmp_path):
         read_token_files(spark, str(folder), [0]).collect()
 
 
+def test_writing_again_leaves_the_earlier_files_in_a_folder_that_is_listed_as_expired(spark, tmp_path):
+    def write(doc_id):
+        docs = table(spark, [row(doc_id, "some text")])
+        return write_token_files(docs, str(tmp_path), tokenizer_file("byte_bpe_50k.json"), end_id=2).first().file
+
+    earlier, _ = write(1), write(2)
+    assert expired_runs(spark, str(tmp_path)) == [str((tmp_path / earlier).parent)]
+    assert [each.doc_id for each in read_token_files(spark, str(tmp_path)).collect()] == [2]
+
+
 def test_a_file_is_plain_zstandard_and_damage_is_noticed():
     sink = pa.BufferOutputStream()
     write_frames(sink, [(5, b"first"), (None, b""), (-1, b"third" * 99)], level=1)
