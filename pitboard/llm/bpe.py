@@ -28,11 +28,13 @@ class _Vocabulary:
             raise ValueError(f"{rank_file} is not byte-level: some single bytes have no rank")
 
     @cached_property
-    def _encode(self) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
-        codec = PrefixCodec(self._ranks, self._pattern)
+    def _codec(self) -> PrefixCodec:
+        return PrefixCodec(self._ranks, self._pattern)
 
+    @cached_property
+    def _encode(self) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
         def each(texts: list[str]) -> list[list[int]]:
-            return list(map(codec.encode, texts))
+            return list(map(self._codec.encode, texts))
 
         if self._pattern == SPLIT_PATTERN:
             return WordMemo(each, np.diff(flat_bytes(self._tokens.fill_null(b""))[1])).encode
@@ -50,16 +52,24 @@ class _Vocabulary:
         data, offsets = self._spell(ids.flatten())
         return binary_array(data, offsets[offsets_of(ids.value_lengths().fill_null(0).to_numpy())])
 
-    def edit(self, ids: np.ndarray, start: int | None, end: int | None, replacement: bytes) -> np.ndarray:
+    def edit(
+        self, ids: np.ndarray, table: np.ndarray | None, start: int | None, end: int | None, replacement: bytes
+    ) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = self._spell(ids)
+        if table is None:
+            table = np.array(self._codec.revise("", [], data.tobytes().decode())[0], np.int32)
+        if len(table) != len(data):
+            raise ValueError(f"a table of {len(table)} last tokens does not belong to a text of {len(data)} bytes")
         start, end = (len(data) if place is None else place for place in (start, end))
         if not 0 <= start <= end <= len(data):
             raise ValueError(f"the edit from {start} to {end} does not lie in a text of {len(data)} bytes")
         breaks = np.flatnonzero(word_breaks(data))
         left, right = breaks[breaks + 2 <= start].max(initial=0), breaks[breaks >= end].min(initial=len(data))
-        changed = pa.array([data[left:start].tobytes() + replacement + data[end:right].tobytes()])
+        old, new = data[left:right].tobytes(), data[left:start].tobytes() + replacement + data[end:right].tobytes()
+        revised = self._codec.revise(old.decode(), table[left:right].tolist(), new.decode())
+        entries, fresh = (np.array(values, np.int32) for values in revised)
         first, beyond = np.searchsorted(offsets, [left, right])
-        return np.concatenate([ids[:first], self._encode(changed)[0], ids[beyond:]])
+        return np.concatenate([ids[:first], fresh, ids[beyond:]]), np.concatenate([table[:left], entries, table[right:]])
 
     def _spell(self, ids: np.ndarray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
         tokens = self._tokens.take(ids)
@@ -96,21 +106,25 @@ def decode_documents(encoded: DataFrame, rank_file: str) -> DataFrame:
 
 
 def apply_edits(edits: DataFrame, rank_file: str) -> DataFrame:
-    """Each row's ``doc_id`` and its ``ids`` once the bytes from ``start`` to ``end`` give way to ``replacement``.
+    """Each row's ``doc_id``, ``ids`` and ``last_tokens`` once bytes ``start`` to ``end`` give way to ``replacement``.
 
-    The result is exactly the encoding of the edited text, but only the words that the edit touches are
-    encoded again. A null place is the end of the text, so two of them append. Null ids or replacements are empty.
+    ``last_tokens`` is the table of each prefix's last token. Pass it back in with the next edit, and only its
+    entries near that edit are worked out again; where it is absent or null, it is built first. Either way the ids
+    are exactly those of the edited text. A null place is the end of the text, so two of them append. Null ids or
+    replacements are empty.
     """
     vocabulary = _broadcast(edits, rank_file, SPLIT_PATTERN)
 
     def edit(batch: pa.RecordBatch) -> Columns:
+        stored = (batch[name].to_numpy(zero_copy_only=False) for name in ("ids", "last_tokens"))
         changes = (batch[name].to_pylist() for name in ("start", "end", "replacement"))
-        ids = map(vocabulary.value.edit, batch["ids"].to_numpy(zero_copy_only=False), *changes)
-        return {"doc_id": batch["doc_id"], "ids": list(ids)}
+        ids, tables = zip(*map(vocabulary.value.edit, *stored, *changes))
+        return {"doc_id": batch["doc_id"], "ids": ids, "last_tokens": tables}
 
+    tables = "last_tokens" if "last_tokens" in edits.columns else "CAST(NULL AS array<int>) AS last_tokens"
     filled = "coalesce(ids, array()) AS ids", "coalesce(binary(replacement), X'') AS replacement"
-    rows = edits.selectExpr("doc_id", "start", "end", *filled)
-    return map_partitions(rows, partial(map, edit), "doc_id long, ids array<int>")
+    rows = edits.selectExpr("doc_id", "start", "end", tables, *filled)
+    return map_partitions(rows, partial(map, edit), "doc_id long, ids array<int>, last_tokens array<int>")
 
 
 def _broadcast(rows: DataFrame, rank_file: str, pattern: str) -> Broadcast:

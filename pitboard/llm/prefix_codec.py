@@ -6,9 +6,10 @@ the last token of what precedes it. A table of these gives the encoding of every
 entry per appended byte, and after an edit differs from its former self only near that edit.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cache, lru_cache
 from math import inf
+from os.path import commonprefix
 
 import ahocorasick
 import regex
@@ -68,6 +69,29 @@ class PrefixCodec:
                 return fresh + list(table[length - shift + 1 :])
         return self.last_tokens(edited, fresh)
 
+    def revise(self, old: str, old_table: Sequence[int], new: str) -> tuple[list[int], list[int]]:
+        """The table of a text, and its ids, from the table of an earlier version, which may be the empty text.
+
+        A text's table has an entry for every byte: the tables of its matches without their first entries.
+        A match that starts where an earlier one did takes over all entries that the change does not reach.
+        """
+        earlier, table = dict(self._matches(old)), []
+        for start, piece in self._matches(new):
+            # A match that is a token counts as that token even if merges would not make it, so it is no basis.
+            basis = b"" if earlier.get(start) in self._ranks else earlier.get(start, b"")
+            head = len(commonprefix([basis, piece]))
+            tail = len(commonprefix([basis[head:][::-1], piece[head:][::-1]]))
+            known = [_START, *old_table[start : start + len(basis)]]
+            table += self.edit(basis, known, head, len(basis) - tail, piece[head : len(piece) - tail])[1:]
+            table[-1] = self._ranks.get(piece, table[-1])
+        return table, self.trace([_START, *table])
+
+    def _matches(self, text: str) -> Iterator[tuple[int, bytes]]:
+        start = 0
+        for piece in filter(None, (match[0].encode() for match in self._pattern.finditer(text))):
+            yield start, piece
+            start += len(piece)
+
     def _extend(self, table: list[int], data: bytes, stop: int) -> None:
         skipped, follows = max(len(table) - self._longest, 0), self._follows
         wanted = len(table) - 1 - skipped

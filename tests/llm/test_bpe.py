@@ -9,6 +9,7 @@ import pytest
 import tiktoken
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from pitboard.llm.bpe import (
     apply_edits,
@@ -19,7 +20,7 @@ from pitboard.llm.bpe import (
 )
 from pitboard.llm.prefix_codec import PrefixCodec
 from pitboard.llm.word_memo import SPLIT_PATTERN, WordMemo
-from tests.llm.support import bag, odd_rows, prose, sha256, table
+from tests.llm.support import bag, odd_rows, prose, sha256, table, words
 
 TRICKY = st.text(st.sampled_from("aab ste'l  \n\t\r\x0b\x1c\x85\xa0 　é日ж😀09.,!\x00"), max_size=60)
 
@@ -109,3 +110,25 @@ def test_edited_and_appended_documents_get_the_ids_of_their_new_texts(spark):
         expected.append(library().encode_ordinary(before + new + after))
     edits = spark.createDataFrame(rows, "doc_id long, ids array<int>, start int, end int, replacement string")
     assert [each.ids for each in apply_edits(edits.coalesce(1), multilingual_ranks()).collect()] == expected
+
+
+def test_a_stored_table_carries_over_from_edit_to_edit(spark):
+    text, last = "start " + "".join(words(prose(8, 300))).translate({ord(","): None, ord("."): None}), 2**30
+    rows = spark.createDataFrame([(1, library().encode_ordinary(text))], "doc_id long, ids array<int>").coalesce(1)
+    for start, end, replacement in [(None, None, "ing"), (6, 6, "the"), (0, 5, "an end")]:
+        change = {"start": F.lit(start).cast("int"), "end": F.lit(end).cast("int"), "replacement": F.lit(replacement)}
+        rows = apply_edits(rows.withColumns(change), multilingual_ranks())
+        text = text[:start] + replacement + text[last if end is None else end :]
+    edited = rows.first()
+    assert (edited.last_tokens, edited.ids) == codec().revise("", [], text)
+    assert edited.ids == library().encode_ordinary(text)
+
+
+def test_revising_a_long_word_keeps_the_entries_far_from_the_change():
+    word = "thequickbrownfox" * 100
+    marked = codec().revise("", [], word)[0]
+    # An entry inside a token is never traced, so a mark there shows whether it was worked out again.
+    inside = next(at for at in range(1200, 1300) if word[at : at + 3] == "own")
+    marked[inside] = "untouched"
+    table, ids = codec().revise(word, marked, "a" + word[1:])
+    assert table[inside] == "untouched" and ids == library().encode_ordinary("a" + word[1:])
