@@ -84,7 +84,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def _verdict(docs: DataFrame, thresholds: Sequence[Threshold], stop_words: Mapping[str, list[str]]) -> Column:
     if unknown := {rule.ratio for rule in thresholds} - RATIOS.keys():
         raise ValueError(f"unknown ratios {sorted(unknown)}; choose from {sorted(RATIOS)}")
-    language = F.col("lang") if "lang" in docs.columns else F.lit(None)
+    language = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None)
     listed = language.isNull() | language.isin(*stop_words)
     common = sorted({word for words in stop_words.values() for word in words})
     text = whole_text()
@@ -103,7 +103,7 @@ def _verdict(docs: DataFrame, thresholds: Sequence[Threshold], stop_words: Mappi
             "n_stop_words": F.when(listed, F.size(F.filter(words, lambda word: F.lower(word).isin(common)))),
             "n_lines": F.size(lines),
             "n_bullet_lines": F.size(F.filter(lines, lambda line: F.left(F.ltrim(line), F.lit(1)).isin(*"-*•"))),
-            "n_ellipsis_lines": F.size(F.filter(lines, lambda line: line.endswith("...") | line.endswith("…"))),
+            "n_ellipsis_lines": F.size(F.filter(lines, _trails_off)),
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in counts.items()))
 
@@ -122,6 +122,11 @@ def _verdict(docs: DataFrame, thresholds: Sequence[Threshold], stop_words: Mappi
     return let(let(F.struct(words_of(text).alias("words"), lines.alias("lines")), count), judge)
 
 
+def _trails_off(line: Column) -> Column:
+    trimmed = F.rtrim(F.replace(line, F.lit("\r")))
+    return trimmed.endswith("...") | trimmed.endswith("…")
+
+
 def _breaks(rule: Threshold, counts: Column) -> Column:
     ratio = F.try_divide(*(counts[name] for name in RATIOS[rule.ratio]))
     return (counts["n_words"] >= rule.from_words) & ((ratio < F.lit(rule.low)) | (ratio > F.lit(rule.high)))

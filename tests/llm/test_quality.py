@@ -65,3 +65,9 @@ def test_thresholds_are_a_table_and_compile_without_python_or_shuffles(spark):
     assert "Python" not in plan and "Exchange" not in plan
     with pytest.raises(ValueError, match="unknown ratios"):
         assess_quality(docs, [Threshold("beauty", low=1)])
+
+
+def test_windows_line_ends_hide_no_ellipsis_and_a_numeric_language_is_just_unlisted(spark):
+    text = "".join(" ".join(words(prose(seed, 12))) + "... \r\n" for seed in range(9))
+    docs = table(spark, [row(1, text)]).selectExpr("doc_id", "text", "7 AS lang")
+    assert assess_quality(docs).first().failed_rules == ["ellipsis_lines"]
