@@ -19,15 +19,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitboard.llm.arrays import Words, changes, flat_bytes, gram_hashes, offsets_of, pieces, sliding_minima, spans
+from pitboard.llm.arrays import Words, changes, flat_bytes, gram_hashes, pieces, sliding_minima, spans
 from pitboard.llm.corpus import KEY_TYPE, keyed_texts
 from pitboard.llm.runtime import Columns, deal, map_partitions, map_texts, settle, slices
 from pitboard.operators.skew import broadcast_if_few, join_summary, split_by_size
 from pitboard.sources.workspace import measured
 
-# Takes distinct segments: their bucket's ``key``, ``digest``, ``text``, number of ``copies``, the least ``first_id``
-# among those, and the ``place`` of one, which is a hash of its document plus its offset in that.
-# Returns ranges of windows, from ``begin`` to before ``end``, by ``digest``.
+# Takes distinct segments: their bucket's ``key``, ``digest``, ``text``, number of ``copies``, and the least
+# ``first_id`` among those. Returns ranges of windows, from ``begin`` to before ``end``, by ``digest``.
 Sorter = Callable[[DataFrame], DataFrame]
 
 BUCKET_SEGMENTS = 1024
@@ -66,20 +65,19 @@ def find_windows(docs: DataFrame, windows: Windows, sorter: Sorter, bucket_segme
     segments = join_summary(texts, wanted, ["doc"]).select(
         F.col("doc").alias("origin"), F.inline(F.transform(F.sort_array("runs"), cut))
     )
-    place = F.shiftright(F.xxhash64("origin"), 2) + F.col("shift")
-    segments = segments.withColumns({"first_id": F.col("origin.id"), "copies": F.lit(1), "place": place})
+    segments = segments.withColumns({"first_id": F.col("origin.id"), "copies": F.lit(1)})
     return _judge(segments, windows, sorter, bucket_segments).withColumnRenamed("origin", "doc")
 
 
 def _judge(segments: DataFrame, windows: Windows, sorter: Sorter, limit: int) -> DataFrame:
     """The sorter's findings in the ``origin`` of each segment, in which that starts at unit ``shift``."""
     segments = settle(segments.withColumn("digest", F.unhex(F.sha2("text", 256))))
-    merged = F.min("first_id").alias("first_id"), F.sum("copies").alias("copies"), F.min("place").alias("place")
+    merged = F.min("first_id").alias("first_id"), F.sum("copies").alias("copies")
     distinct = settle(segments.groupBy("key", "digest", "text").agg(*merged))
     ordinary, crowded = split_by_size(distinct, ["key"], limit) if windows.gram < windows.length else (distinct, None)
     found = sorter(ordinary)
     if crowded is not None:
-        schema = "origin binary, key long, shift int, text binary, first_id long, copies long, place long"
+        schema = "origin binary, key long, shift int, text binary, first_id long, copies long"
         finer = map_texts(deal(crowded, "digest"), partial(_subdivide, windows=windows.finer()), schema)
         found = found.unionByName(_judge(finer, windows.finer(), sorter, limit).withColumnRenamed("origin", "digest"))
     placed = segments.select("digest", "origin", "shift").join(found, "digest")
@@ -130,20 +128,6 @@ def _whole_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.concat_batches(held)
 
 
-def minimiser_places(data: np.ndarray, offsets: np.ndarray, windows: Windows) -> tuple[np.ndarray, np.ndarray]:
-    """The place and hash of every gram that is least in some window, ties included. Each text has a window."""
-    sizes, gram, reach = np.diff(offsets), windows.gram, windows.length - windows.gram + 1
-    blocks = (data[at : at + _BLOCK_WINDOWS + gram - 1] for at in range(0, len(data) - gram + 1, _BLOCK_WINDOWS))
-    places = spans(offsets[:-1], sizes - gram + 1)
-    hashes = np.concatenate([gram_hashes(block, gram) for block in blocks])[places]
-    starts = spans(offsets_of(sizes - gram + 1)[:-1], sizes - windows.length + 1)
-    minima = np.zeros(len(hashes) + reach - 1, np.uint64)
-    minima[starts + reach - 1] = sliding_minima(hashes, reach)[starts]
-    # No window over a gram has a greater minimum than that gram, so the greatest tells whether any chose it.
-    chosen = ~sliding_minima(~minima, reach) == hashes
-    return places[chosen], hashes[chosen]
-
-
 class _Runs(NamedTuple):
     """Segments of a batch: ``row``, minimiser, first unit, place in bytes, and whether the minimiser recurs nearby."""
 
@@ -164,8 +148,7 @@ def _subdivide(batch: pa.RecordBatch, windows: Windows) -> Columns:
     runs, (data, offsets) = _runs(batch["text"], windows), flat_bytes(batch["text"])
     starts, parents = offsets[runs.row] + runs.at, batch.drop_columns("text").take(runs.row)
     inherited = {"origin": parents["digest"], "first_id": parents["first_id"], "copies": parents["copies"]}
-    place = parents["place"].to_numpy() + runs.shift
-    return {**runs._asdict(), **inherited, "place": place, "text": pieces(data, starts, starts + runs.size)}
+    return {**runs._asdict(), **inherited, "text": pieces(data, starts, starts + runs.size)}
 
 
 def _runs(texts: pa.Array, windows: Windows) -> _Runs:

@@ -8,10 +8,13 @@ from uuid import uuid4
 
 import numpy as np
 import zstandard
+from pyarrow import NativeFile
 
 from pitboard.llm.arrays import changes
 from pitboard.llm.runtime import open_location
 
+_OPEN_FILES = 64
+
 
 class Spill:
     """Holds pages of records: up to ``memory_bytes`` of them in memory, the others in files under ``location``.
@@ -27,6 +30,7 @@ class Spill:
         self._held: dict[int, np.ndarray] = {}
         self._stored: dict[int, tuple[str, int, int, np.dtype]] = {}
         self._pages_in: Counter[str] = Counter()
+        self._readers: dict[str, NativeFile] = {}
         self._packer, self._unpacker = zstandard.ZstdCompressor(level=1), zstandard.ZstdDecompressor()
 
     def put(self, records: np.ndarray) -> int:
@@ -40,8 +44,7 @@ class Spill:
         if page in self._held:
             return self._held[page]
         path, offset, size, kind = self._stored[page]
-        with self._system.open_input_file(path) as source:
-            planes = np.frombuffer(self._unpacker.decompress(source.read_at(size, offset)), np.uint8)
+        planes = np.frombuffer(self._unpacker.decompress(self._reader(path).read_at(size, offset)), np.uint8)
         return np.frombuffer(planes.reshape(kind.itemsize, -1).T.copy(), kind)
 
     def take(self, page: int) -> np.ndarray:
@@ -71,7 +74,16 @@ class Spill:
         self.spilled_bytes += self._held_bytes
         self._held, self._held_bytes = {}, 0
 
+    def _reader(self, path: str) -> NativeFile:
+        """The files read last stay open, because opening one is slow on a remote store."""
+        self._readers[path] = self._readers.pop(path, None) or self._system.open_input_file(path)
+        if len(self._readers) > _OPEN_FILES:
+            self._readers.pop(next(iter(self._readers))).close()
+        return self._readers[path]
+
     def _remove(self, path: str) -> None:
+        if path in self._readers:
+            self._readers.pop(path).close()
         del self._pages_in[path]
         self._system.delete_file(path)
 

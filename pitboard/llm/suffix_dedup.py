@@ -1,8 +1,8 @@
 """Removing every long byte string that occurs twice, by suffix arrays.
 
-``segments`` brings all occurrences of a string into one bucket. A task strings its buckets together
-into shards and sorts each shard's suffixes in external memory. Neighbours in that order that share
-enough bytes are the repeats.
+``segments`` brings all occurrences of a string into one bucket. A task strings its buckets together into
+shards, cuts those into ``phrases``, and sorts the suffixes of each shard's phrases in external memory. Every
+repeat is read off that order and its common prefixes: a segment that has copies enters the shard twice.
 """
 
 from collections.abc import Iterable, Iterator
@@ -10,54 +10,46 @@ from contextlib import closing
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitboard.llm import segments
-from pitboard.llm.arrays import binary_array, changes, flat_bytes, offsets_of, scrambled, spans
+from pitboard.llm.arrays import binary_array, changes, flat_bytes
 from pitboard.llm.corpus import let, read_documents
 from pitboard.llm.induced_sort import MAX_SYMBOLS, sort_suffixes
+from pitboard.llm.phrases import Phrasing, phrase_names, window_starts
 from pitboard.llm.runtime import Columns, task_folder
-from pitboard.llm.spill import BucketQueue, PagedTable, Spill
+from pitboard.llm.spill import BucketQueue, Spill
 
-_SEGMENT = np.dtype([("digest", "u1", 32), ("start", "i8"), ("size", "i8"), ("skipped", "i8"), ("copies", "i8")])
-_SEPARATOR, _FIRST_BYTE = 1, 2
-_SMALL_BUCKET, _STRETCH_BITS = 64, 13
-
-
-class _Stretch(NamedTuple):
-    """A part of a shard's text, and where its segments lie in it."""
-
-    listed: np.ndarray
-    symbols: np.ndarray
+_NEIGHBOUR = np.dtype([("suffix", "i4"), ("common", "i4")])
+_DIGEST_BYTES = 32
 
 
 def remove_repeated_bytes(
     docs: DataFrame,
     length: int = 400,
-    shard_bytes: int = 2 << 20,
-    memory_bytes: int = 64 << 20,
+    shard_bytes: int = 250 << 20,
+    memory_bytes: int = 32 << 20,
     bucket_segments: int = segments.BUCKET_SEGMENTS,
 ) -> DataFrame:
     """Remove every byte inside ``length`` bytes in a row that also start anywhere else, in any document.
 
     Returns each row's ``doc_id``, ``n_bytes``, ``n_removed``, the removed ``spans``, and the ``kept`` bytes, which
     may end within a character. A null text has no bytes. Ids play no part, so a repeated row is a repeat.
-    A task keeps ``memory_bytes`` of its queues in memory and the rest in the shared folder, however large
+    A task keeps ``memory_bytes`` of its texts and queues in memory and the rest in the shared folder, however large
     ``shard_bytes`` is. These two and ``bucket_segments`` affect only the speed.
     """
     if not 1 <= shard_bytes <= MAX_SYMBOLS // 4:
         raise ValueError(f"shard_bytes must lie between 1 and {MAX_SYMBOLS // 4}")
     windows, location = segments.Windows(length, gram=min(length, 64), by_word=False), task_folder(docs.sparkSession)
-    search = partial(search_buckets, windows=windows, shard_bytes=shard_bytes, location=location, memory=memory_bytes)
+    search = partial(search_buckets, length=length, shard_bytes=shard_bytes, location=location, memory=memory_bytes)
 
     def sorter(buckets: DataFrame) -> DataFrame:
-        copied = buckets.where("copies > 1").selectExpr("digest", "0 AS begin", f"length(text) - {length - 1} AS end")
-        return segments.map_buckets(_routed(buckets), search, "digest binary, begin int, end int").unionByName(copied)
+        rows = buckets.select("key", "digest", "text", "copies")
+        return segments.map_buckets(rows, search, "digest binary, begin int, end int")
 
     def rest(data: Column) -> Column:
         kept = segments.between_spans(F.length(data), lambda start, size: F.substring(data, start, size).cast("string"))
@@ -80,112 +72,62 @@ def repeated_bytes_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _routed(buckets: DataFrame) -> DataFrame:
-    """The buckets in which some segment is still undecided. Small ones from one stretch of a document share a key."""
-    bucket = Window.partitionBy("key")
-    stretch = F.shiftright(F.min("place").over(bucket), _STRETCH_BITS)
-    key = F.when(F.count("*").over(bucket) <= _SMALL_BUCKET, stretch).otherwise(F.col("key"))
-    routed = buckets.withColumns({"key": key, "bucket": F.col("key"), "undecided": F.min("copies").over(bucket) == 1})
-    return routed.where("undecided").select("key", "bucket", "digest", "text", "copies", "place")
-
-
 def search_buckets(
-    batches: Iterable[pa.RecordBatch], windows: segments.Windows, shard_bytes: int, location: str, memory: int
+    batches: Iterable[pa.RecordBatch], length: int, shard_bytes: int, location: str, memory: int
 ) -> Iterator[Columns]:
     """One task's work: the ranges of repeated windows in batches of whole buckets, by segment ``digest``."""
-    trimmed = (_trimmed(batch, windows.finer()) for batch in batches)
-    stretches = (_string_together(batch, windows.length) for batch in trimmed if len(batch))
-    for _, shard in groupby(_number_shards(stretches, shard_bytes), itemgetter(0)):
+    for _, shard in groupby(_number_shards(batches, shard_bytes), itemgetter(0)):
         with closing(Spill(location, memory)) as spill:
-            yield from _search_shard(map(itemgetter(1), shard), windows.length, spill)
-
+            yield from _search_shard(map(itemgetter(1), shard), Phrasing.for_windows(length), spill)
 
-def _trimmed(batch: pa.RecordBatch, finer: segments.Windows) -> pa.RecordBatch:
-    """Segments without the ends at which there is nothing to find, each with the bytes ``skipped`` at its start.
 
-    Equal windows agree in their ``finer`` minimiser too. So a window is worth sorting only if that stands
-    twice in its bucket, and at least once in a segment that is undecided.
-    """
-    data, offsets = flat_bytes(batch["text"])
-    places, hashes = segments.minimiser_places(data, offsets, finer)
-    row = np.searchsorted(offsets, places, "right") - 1
-    group = np.unique(scrambled(hashes, batch["bucket"].to_numpy()[row]), return_inverse=True)[1]
-    undecided = batch["copies"].to_numpy()[row] == 1
-    wanted = ((np.bincount(group) > 1) & (np.bincount(group, undecided) > 0))[group]
-    places, opens = places[wanted], changes(row[wanted])
-    row = row[wanted][opens]
-    starts = np.maximum(places[opens] - (finer.length - finer.gram), offsets[row])
-    sizes = np.minimum(places[np.roll(opens, -1)] + finer.length, offsets[row + 1]) - starts
-    return pa.record_batch(
-        {
-            "digest": batch["digest"].take(row),
-            "copies": batch["copies"].take(row),
-            "skipped": starts - offsets[row],
-            "place": batch["place"].to_numpy()[row] + starts - offsets[row],
-            "text": binary_array(data[spans(starts, sizes)], offsets_of(sizes)),
-        }
-    )
-
-
-def _number_shards(stretches: Iterable[_Stretch], shard_bytes: int) -> Iterator[tuple[int, _Stretch]]:
+def _number_shards(batches: Iterable[pa.RecordBatch], shard_bytes: int) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Each batch with the number of its shard, and followed by a second copy of the segments that have any."""
     total = 0
-    for stretch in stretches:
-        yield total // shard_bytes, stretch
-        total += len(stretch.symbols)
-
+    for batch in batches:
+        batch = pa.concat_batches([batch, batch.filter(batch["copies"].to_numpy() > 1)])
+        yield total // shard_bytes, batch
+        total += batch["text"].nbytes
 
-def _string_together(batch: pa.RecordBatch, length: int) -> _Stretch:
-    """Segments that follow each other in their document share their overlap, which is then sorted only once.
 
-    Others stay apart even if they overlap. Joined, they would spell out the windows between them, and those
-    would be taken for repeats of themselves if their own segment is in the shard too.
-    """
-    batch = batch.sort_by("place")
-    (data, offsets), places = flat_bytes(batch["text"]), batch["place"].to_numpy()
-    starts, sizes = offsets[:-1], np.diff(offsets)
-    overlaps = (length - 1) * np.append(False, (places + sizes)[:-1] - places[1:] == length - 1)
-    shared = spans(starts, overlaps)
-    # Places are hashes, so those of two documents could meet by chance.
-    if (data[shared] != data[shared - (length - 1)]).any():
-        overlaps[:] = 0
-    symbols = data[spans(starts + overlaps, sizes - overlaps)] + np.int16(_FIRST_BYTE)
-    listed = np.empty(len(batch), _SEGMENT)
-    listed["digest"], listed["copies"] = flat_bytes(batch["digest"])[0].reshape(-1, 32), batch["copies"]
-    listed["start"], listed["size"] = np.cumsum(sizes - overlaps + (overlaps == 0)) - sizes, sizes
-    listed["skipped"] = batch["skipped"]
-    return _Stretch(listed, np.insert(symbols, offsets_of(sizes - overlaps)[:-1][overlaps == 0], _SEPARATOR))
-
-
-def _search_shard(stretches: Iterable[_Stretch], length: int, spill: Spill) -> Iterator[Columns]:
-    # Each stretch goes in front of the text so far. ``longest`` has the length of the text after each.
-    listing, repeats, longest = PagedTable(spill), BucketQueue(spill), [0]
+def _search_shard(batches: Iterable[pa.RecordBatch], phrasing: Phrasing, spill: Spill) -> Iterator[Columns]:
+    # Each batch goes in front of the text so far. ``longest`` has the number of phrases after each.
+    stored, neighbours, longest = [], BucketQueue(spill), [0]
 
     def backwards() -> Iterator[np.ndarray]:
-        for listed, symbols in stretches:
-            listing.append(listed)
-            longest.append(longest[-1] + len(symbols))
-            yield symbols[::-1]
-
-    suffixes, is_repeat = np.zeros(1, np.int32), [False]
-    for following, common in sort_suffixes(backwards(), spill):
-        reported, matches = is_repeat[-1], common >= length
-        suffixes, is_repeat = np.append(suffixes[-1], following), np.append(matches, False) | np.append(False, matches)
-        is_repeat[0] &= not reported
-        found = np.sort(suffixes[is_repeat])
-        repeats.push(np.searchsorted(longest, found), found)
-
-    for number, listed in enumerate(listing, 1):
-        starts = longest[number] - np.concatenate([np.zeros(0, np.int64), *repeats.pop(number)])
-        yield _ranges(listed, np.sort(starts), length)
-
-
-def _ranges(listed: np.ndarray, starts: np.ndarray, length: int) -> Columns:
-    """The windows that begin at some starts, by segment. A segment with copies is known to repeat as a whole."""
-    row, windows = np.searchsorted(listed["start"], starts, "right") - 1, listed["size"] - length + 1
-    turns = np.flatnonzero(changes(starts - np.arange(len(starts))) | changes(row))
-    row, begin = row[turns], starts[turns] - listed["start"][row[turns]]
-    end = np.minimum(begin + np.diff(turns, append=len(starts)), windows[row])
-    wanted = (row >= 0) & (begin < end) & (listed["copies"][row] == 1)
-    digests = binary_array(listed["digest"][row[wanted]].ravel(), 32 * np.arange(wanted.sum() + 1))
-    skipped = listed["skipped"][row[wanted]]
-    return {"digest": digests, "begin": begin[wanted] + skipped, "end": end[wanted] + skipped}
+        for batch in batches:
+            data, offsets = flat_bytes(batch["text"])
+            anchors, originals = phrasing.anchors(data), len(batch) - (batch["copies"].to_numpy() > 1).sum() // 2
+            digests = flat_bytes(batch["digest"].slice(0, originals))[0]
+            stored.append(list(map(spill.put, (data, offsets, anchors.ravel(), digests))))
+            # Equal windows share a bucket and so a batch, which can therefore name its phrases by itself.
+            names = phrase_names(data, anchors[:, 0]) + np.int64(longest[-1] + 1)
+            longest.append(longest[-1] + len(names))
+            yield names[::-1]
+
+    for suffixes, common in sort_suffixes(backwards(), spill):
+        records = np.empty(len(suffixes), _NEIGHBOUR)
+        records["suffix"], records["common"] = suffixes, common
+        neighbours.push(np.searchsorted(longest, suffixes), records)
+
+    for number, pages in enumerate(stored, 1):
+        data, offsets, anchors, digests = map(spill.take, pages)
+        for records in neighbours.pop(number):
+            classes = phrasing.classes(anchors[::2], longest[number] - records["suffix"], records["common"])
+            starts = phrasing.repeated(data, window_starts(offsets, phrasing.length), anchors.reshape(-1, 2), classes)
+            yield _ranges(starts, offsets, digests.reshape(-1, _DIGEST_BYTES))
+
+
+def _ranges(starts: np.ndarray, offsets: np.ndarray, digests: np.ndarray) -> Columns:
+    """Ascending starts of windows as ranges in their segments. Second copies, which have no digest, are left out."""
+    starts = starts[starts < offsets[len(digests)]]
+    opens = np.append(changes(starts - np.arange(len(starts))), False)
+    opens[np.searchsorted(starts, offsets)] = True
+    turns = np.flatnonzero(opens[:-1])
+    row = np.searchsorted(offsets, starts[turns], "right") - 1
+    begin, digest = starts[turns] - offsets[row], digests[row].ravel()
+    return {
+        "digest": binary_array(digest, _DIGEST_BYTES * np.arange(len(row) + 1)),
+        "begin": begin,
+        "end": begin + np.diff(turns, append=len(starts)),
+    }

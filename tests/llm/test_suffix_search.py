@@ -7,46 +7,92 @@ from hashlib import sha256
 import pyarrow as pa
 import pytest
 
-from pitboard.llm.segments import Windows
-from pitboard.llm.suffix_dedup import search_buckets
+from pitboard.llm import suffix_dedup
+from pitboard.llm.induced_sort import sort_suffixes
+from pitboard.llm.spill import Spill
 
-WINDOWS = Windows(400, 64, by_word=False)
 
+def segment(text, copies=1):
+    return {"digest": sha256(text).digest(), "text": text, "copies": copies}
 
-def segment(text, place, bucket=0, copies=1):
-    return {"bucket": bucket, "digest": sha256(text).digest(), "text": text, "copies": copies, "place": place}
 
+def search(batches, folder, length=400, memory=1 << 24):
+    found = suffix_dedup.search_buckets(map(pa.RecordBatch.from_pylist, batches), length, 1 << 28, folder.as_uri(), memory)
+    return [each for ranges in found for each in zip(ranges["digest"].to_pylist(), ranges["begin"], ranges["end"])]
 
-def assert_found_like_brute_force(batches, folder):
-    found = set()
-    for ranges in search_buckets(map(pa.RecordBatch.from_pylist, batches), WINDOWS, 1 << 20, folder.as_uri(), 1 << 24):
-        for digest, begin, end in zip(ranges["digest"].to_pylist(), ranges["begin"], ranges["end"]):
-            found |= {(digest, at) for at in range(begin, end)}
-    places = [(each, at) for batch in batches for each in batch for at in range(len(each["text"]) - 399)]
-    times = Counter(each["text"][at : at + 400] for each, at in places)
-    repeated = [(each, at) for each, at in places if times[each["text"][at : at + 400]] > 1]
-    assert found == {(each["digest"], at) for each, at in repeated if each["copies"] == 1}
+
+def assert_found_like_brute_force(batches, folder, length=400):
+    windows = [
+        (each, at, each["text"][at : at + length])
+        for batch in batches
+        for each in batch
+        for at in range(len(each["text"]) - length + 1)
+    ]
+    times = Counter(window for each, _, window in windows for _ in range(each["copies"]))
+    found = [(digest, at) for digest, begin, end in search(batches, folder, length) for at in range(begin, end)]
+    assert found == [(each["digest"], at) for each, at, window in windows if times[window] > 1]
 
 
 def test_a_window_between_two_overlapping_segments_does_not_match_itself(tmp_path):
     text = random.Random(0).randbytes(700)
 
-    def with_partner(start, stop, bucket):
+    def with_partner(start, stop):
         own = text[start:stop]
-        return [segment(own, start, bucket), segment(own[:400] + b"|" + own[-400:], 10_000 * bucket, bucket)]
+        return [segment(own), segment(own[:400] + b"|" + own[-400:])]
 
-    batches = [with_partner(0, 499, 1) + with_partner(150, 700, 2), with_partner(100, 549, 3)]
-    assert_found_like_brute_force(batches, tmp_path)
+    assert_found_like_brute_force([with_partner(0, 499) + with_partner(150, 700), with_partner(100, 549)], tmp_path)
+
+
+def test_no_window_reaches_from_one_segment_into_the_next(tmp_path):
+    text = random.Random(1).randbytes(900)
+    assert search([[segment(text[:450]), segment(text[450:]), segment(text[200:700])]], tmp_path) == []
 
 
 @pytest.mark.parametrize("seed", range(20))
 def test_edited_shifted_and_periodic_segments(seed, tmp_path):
     chance, batches = random.Random(seed), []
-    for bucket in range(4):
+    for _ in range(4):
         original, texts = (chance.randbytes(chance.choice([1, 7, 45, 300, 900, 900])) * 900)[:900], set()
         for _ in range(chance.choice([1, 2, 6])):
             text, start = bytearray(original), chance.randrange(100)
             text[chance.randrange(900)] ^= 1
             texts.add(bytes(text[start : start + chance.choice([400, 401, 443, 600, 799])]))
-        batches.append([segment(text, chance.getrandbits(60), bucket, chance.choice([1, 1, 2])) for text in sorted(texts)])
+        batches.append([segment(text, chance.choice([1, 1, 2])) for text in sorted(texts)])
     assert_found_like_brute_force(batches, tmp_path)
+
+
+@pytest.mark.parametrize("length", [1, 2, 3, 9, 16, 17, 25, 70, 600])
+def test_windows_of_any_length_over_a_tiny_alphabet(length, tmp_path):
+    chance = random.Random(length)
+    original, texts = chance.choices(b"\0a", k=4 * length), set()
+    for _ in range(40):
+        text = bytearray(original)
+        for _ in range(4):
+            text[chance.randrange(len(text))] = chance.choice(b"\0abc")
+        texts.add(bytes(text[chance.randrange(length) :]))
+    assert_found_like_brute_force([list(map(segment, sorted(texts)))], tmp_path, length)
+
+
+def test_nothing_is_found_unless_the_suffix_array_shows_a_common_prefix(tmp_path, monkeypatch):
+    text = random.Random(2).randbytes(1200)
+    batches = [[segment(text[:500], copies=9), segment(text[500:]), segment(text[600:])]]
+    assert len(search(batches, tmp_path)) == 3
+
+    def without_prefixes(*arguments):
+        return ((suffixes, 0 * common) for suffixes, common in sort_suffixes(*arguments))
+
+    monkeypatch.setattr(suffix_dedup, "sort_suffixes", without_prefixes)
+    assert search(batches, tmp_path) == []
+
+
+def test_a_shard_of_megabytes_is_searched_in_a_fraction_of_that_memory(tmp_path, monkeypatch):
+    chance, batches, expected, spills = random.Random(3), [], [], []
+    for _ in range(64):
+        texts = [chance.randbytes(700) for _ in range(94)]
+        texts[-1] = texts[0][150:600] + bytes([texts[0][600] ^ 1]) + texts[-1]
+        batches.append(list(map(segment, texts)))
+        expected += [(batches[-1][0]["digest"], 150, 201), (batches[-1][-1]["digest"], 0, 51)]
+    monkeypatch.setattr(suffix_dedup, "Spill", lambda *arguments: spills.append(Spill(*arguments)) or spills[-1])
+
+    assert search(batches, tmp_path, memory=1 << 20) == expected
+    assert len(spills) == 1 and spills[0].spilled_bytes > 20 << 20 and not list(tmp_path.iterdir())
