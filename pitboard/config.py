@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from pitboard.functions.cells import ISO_FORMAT, check_date_format
+from pitboard.functions.dates import ISO_FORMAT, check_date_format
 
 
 @dataclass(frozen=True)
@@ -13,7 +13,8 @@ class Scope:
 
     Both years are inclusive. ``top_n`` is the length of every top list, and ``recent_seasons``
     is the number of seasons that get race-by-race leaderboards. A birth date is read by the first of
-    ``birth_date_formats`` that fits it; if none does, the age is unknown and the driver passes.
+    ``birth_date_formats`` that fits it; if none does, the age is unknown and the driver passes. With
+    ``infer_birth_date_format``, all dates are read by the one of those formats that fits the most of them.
     """
 
     first_year: int = 2000
@@ -22,6 +23,7 @@ class Scope:
     top_n: int = 10
     recent_seasons: int = 5
     birth_date_formats: tuple[str, ...] = (ISO_FORMAT,)
+    infer_birth_date_format: bool = False
 
     def __post_init__(self) -> None:
         if self.first_year > self.last_year:
@@ -65,6 +67,13 @@ PAIR_LIMIT = Setting("spark.pitboard.pairLimit", 64)
 BROADCAST_LIMIT = Setting("spark.pitboard.broadcastLimit", 200_000)
 # The bytes of each feed that a live job takes in per batch, which bounds what a hot key can send to one task.
 BATCH_BYTES = Setting("spark.pitboard.batchBytes", 4 << 30)
+# The most join keys that a Bloom filter is built for. Every task gets a copy, of two bytes per key.
+FILTER_KEYS = Setting("spark.pitboard.filterKeys", 4_000_000)
+# The bytes of one file that a task copies into place, or holds in memory to take a checksum.
+COPY_BYTES = Setting("spark.pitboard.copyBytes", 64 << 20)
+
+# How far a quoted CSV cell may run on through whole splits before its file is refused for a stray quote.
+RECORD_BYTES = Setting("spark.pitboard.recordBytes", 64 << 20)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -1,8 +1,5 @@
 """Reading raw text cells. A cell that cannot be read becomes null; none ever fails a job."""
 
-import re
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,11 +12,8 @@ MISSING_TOKENS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-ISO_FORMAT = "yyyy-MM-dd"
-
-# Spark's own casts are more lenient (they take "1d", "NaN" or "1980-5"), so patterns guard them.
+# Spark's own casts are more lenient (they take "1d" or "NaN"), so patterns guard them.
 _NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
-_DATE_FIELDS = ("yyyy", "MM", "dd")
 _DURATION = r"[0-9]{1,2}(?::[0-5][0-9]){0,2}\.[0-9]{3}\z"
 
 
@@ -67,31 +61,6 @@ def is_whole(value: Column) -> Column:
     return value == F.rint(value)
 
 
-def iso_date(cell: str) -> Column:
-    """The calendar date that the cell spells as exactly ``yyyy-MM-dd``."""
-    return date_in_format(cell, ISO_FORMAT)
-
-
-def date_in_format(cell: str, date_format: str) -> Column:
-    """The calendar date, from year 1 on, that the whole cell spells in ASCII digits in exactly this format."""
-    check_date_format(date_format)
-    shape = re.sub("[yMd]", "[0-9]", re.escape(date_format))
-    year, month, day = (f"substr(`{cell}`, {date_format.index(field) + 1}, {len(field)})" for field in _DATE_FIELDS)
-    date = F.expr(f"try_cast(nullif({year}, '0000') || '-' || {month} || '-' || {day} AS date)")
-    return F.when(F.col(f"`{cell}`").rlike(rf"\A{shape}\z"), date)
-
-
-def date_in_any_format(cell: str, date_formats: Sequence[str]) -> Column:
-    """The date by the first of some formats that the cell fits."""
-    return F.coalesce(*(date_in_format(cell, date_format) for date_format in date_formats))
-
-
-def check_date_format(date_format: str) -> None:
-    """Fail unless a format is ``yyyy``, ``MM`` and ``dd``, once each and in any order, with no other letters."""
-    if sorted(re.findall("yyyy|MM|dd|[A-Za-z]", date_format)) != sorted(_DATE_FIELDS):
-        raise ValueError(f"the date format '{date_format}' must have yyyy, MM and dd once each, and no other letters")
-
-
 def duration_ms(cell: str) -> Column:
     """The milliseconds in ``s.mmm``, ``m:ss.mmm`` or ``h:mm:ss.mmm``."""
     return _clock_ms(cell, r"\A" + _DURATION)

@@ -7,19 +7,13 @@ from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pitboard.config import DEFAULT_SCOPE, Scope
-from pitboard.functions.cells import (
-    ISO_FORMAT,
-    date_in_any_format,
-    date_in_format,
-    duration_ms,
-    gap_ms,
-    has_marker,
-    number,
-    unmarked,
-)
+from pitboard.functions.cells import duration_ms, gap_ms, has_marker, number, unmarked
+from pitboard.functions.dates import COMMON_FORMATS, ISO_FORMAT, date_in_any_format, date_in_format
 from pitboard.functions.names import match_name
 from pitboard.functions.rules import is_of_age, is_win
+from pitboard.functions.sums import final_sum
 from pitboard.operators.combine import union_all
+from pitboard.operators.date_formats import with_inferred_dates
 from pitboard.operators.similarity import similar_pairs
 from pitboard.operators.skew import with_group_aggregates
 from pitboard.plans.championship import ENTRY, SEASON, Championship
@@ -57,13 +51,23 @@ def birth_date_recovery(
     return drivers.join(too_young, "driver_id", "left").fillna(0).withColumn("slipped_through", slipped)
 
 
+def inferred_birth_dates(
+    drivers: DataFrame, cell: str = "dob", source: str = "nationality", formats: Sequence[str] = COMMON_FORMATS
+) -> DataFrame:
+    """Read each driver's birth date in the format that most records of their source use.
+
+    National federations register drivers, each in its own way, so by default a nationality is a source.
+    """
+    return with_inferred_dates(drivers.select("driver_id", source, cell), cell, "birth_date", [source], formats)
+
+
 def nationality_coverage(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Each nationality spelling with its code, if any, and its results: what the map shows and loses."""
     data = Championship.read(spark, data_dir, scope)
     spellings = data.of_age(tally_seasons(data.in_scope("race_results"))).groupBy("nationality", "iso3").agg(
         F.expr("sum(result_rows) AS result_rows"),
         F.expr("count(DISTINCT driver_id) AS drivers"),
-        F.expr("sum(points) AS points"),
+        final_sum("points").alias("points"),
     )
     spellings = pin(spellings)
     return spellings.withColumn("row_share", F.col("result_rows") / spellings.agg(F.sum("result_rows")).scalar())

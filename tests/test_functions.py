@@ -6,8 +6,9 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from pitboard.functions.cells import duration_ms, gap_ms, iso_date, number, number_or_zero, unmarked
+from pitboard.functions.cells import duration_ms, gap_ms, number, number_or_zero, unmarked
 from pitboard.functions.countries import COUNTRY_CODES, country_code
+from pitboard.functions.dates import iso_date
 from pitboard.functions.geo import great_circle_km
 from pitboard.functions.names import match_name
 from pitboard.functions.rules import chart_points
