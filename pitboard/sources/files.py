@@ -74,6 +74,18 @@ class Files:
     def parent(self, path: str) -> str:
         return self._system(path).makeQualified(self._path(path)).getParent().toString()
 
+    def qualified(self, path: str) -> str:
+        """The path made absolute, with its file system named."""
+        return self._system(path).makeQualified(self._path(path)).toString()
+
+    def mounted_path(self, path: str) -> str | None:
+        """The path as the operating system knows it, if it lies on a mounted file system."""
+        location = self._system(path).makeQualified(self._path(path)).toUri()
+        return location.getPath() if location.getScheme() == "file" else None
+
+    def size(self, path: str) -> int:
+        return self._system(path).getFileStatus(self._path(path)).getLen()
+
     def uri(self, path: str) -> str:
         """The path with its file system spelled out, which means the same on every machine."""
         return self._system(path).makeQualified(self._path(path)).toUri().toASCIIString()

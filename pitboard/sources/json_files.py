@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pitboard.config import shuffle_partitions
 from pitboard.sources.files import Files
+from pitboard.sources.whole_files import join_parts
 from pitboard.sources.workspace import concurrently
 
 
@@ -21,17 +22,17 @@ def store_records(records: DataFrame, folder: str, name: str) -> DataFrame:
 def write_document(lines: DataFrame, order: Sequence[str], path: str) -> None:
     """Write the ``line`` column, in order, as one file that replaces the earlier one when complete.
 
-    The cluster sorts and writes the lines as parts, which are then joined end to end. Where the file
-    system cannot join files, a file can have only one writer, so one executor streams the lines into it.
+    Tasks sort a range of the lines each and write it as a part, and ``join_parts`` puts those end to end.
+    The ranges come from a sample, so the lines are read twice.
     """
-    files = Files(lines.sparkSession)
+    spark, files = lines.sparkSession, Files(lines.sparkSession)
     if files.is_folder(path):
         raise IsADirectoryError(f"{path} is a folder, but the document is one file")
     with files.temporary_folder(files.parent(path)) as staging:
-        parts = f"{staging}/parts"
-        dealt = lines.repartitionByRange(*order) if files.can_concatenate(staging) else lines.repartition(1)
-        dealt.sortWithinPartitions(*order).select("line").write.option("maxRecordsPerFile", 0).text(parts, "none")
-        files.rename(files.concatenate(files.matching(parts, "part-*")), path, replace=True)
+        in_order = lines.repartitionByRange(*order).sortWithinPartitions(*order).select("line")
+        in_order.write.option("maxRecordsPerFile", 0).text(f"{staging}/parts", compression="none")
+        (document,) = join_parts(spark, [files.matching(staging, "parts/part-*")])
+        files.rename(document, path, replace=True)
 
 
 def write_documents(lines: DataFrame, key: str, order: Sequence[str], path: str, name: str, keep_others: bool) -> None:

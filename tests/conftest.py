@@ -4,7 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from pitboard.config import BROADCAST_LIMIT, PAIR_LIMIT, WINDOW_LIMIT
+from pitboard.config import BROADCAST_LIMIT, COPY_BYTES, PAIR_LIMIT, WINDOW_LIMIT
 from pitboard.session import create_session
 from tests.support.messy import messy_tables
 from tests.support.tables import Dataset, write_tables
@@ -35,6 +35,7 @@ def strained_spark(spark: SparkSession) -> SparkSession:
         WINDOW_LIMIT.key: "5",
         PAIR_LIMIT.key: "3",
         BROADCAST_LIMIT.key: "1",
+        COPY_BYTES.key: "8192",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.shuffle.partitions": "3",
