@@ -5,14 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from pitboard.config import DEFAULT_SCOPE, Scope
-from pitboard.jobs.ingest import export_csv
+from pitboard.functions.dates import COMMON_FORMATS
+from pitboard.jobs.ingest import export_csv, store_ragged_records
 from pitboard.plans.championship import PER_SERIES, POOLED, Championship
 from pitboard.plans.document import LINE_ORDER, SeasonFacts, document_leaves, document_lines, document_summaries
 from pitboard.plans.drivers import driver_totals, race_leaderboards
-from pitboard.sources.csv_files import read_csv, require_unique_ids
+from pitboard.sources.csv_files import CsvLoad, require_unique_ids, scan_csv, sort_out
 from pitboard.sources.json_files import read_documents, store_records, write_document, write_documents
 from pitboard.sources.schemas import DASHBOARD_FACTS, DASHBOARD_INPUTS
-from pitboard.sources.workspace import concurrently, scratch_folder, stage
+from pitboard.sources.workspace import concurrently, scratch_folder
 
 
 def build_dashboard(
@@ -22,25 +23,33 @@ def build_dashboard(
     first_year: int = DEFAULT_SCOPE.first_year,
     last_year: int = DEFAULT_SCOPE.last_year,
     min_age: int = DEFAULT_SCOPE.min_age,
-    birth_date_formats: Sequence[str] = DEFAULT_SCOPE.birth_date_formats,
+    birth_date_formats: Sequence[str] | None = None,
     multiline: bool = True,
+    infer_birth_date_format: bool = False,
+    rejects_dir: str | None = None,
 ) -> None:
     """The whole batch job: from the six CSV inputs in a folder to one JSON file of all chart data.
 
-    The file appears only when it is complete, so a stopped run leaves the earlier one in place.
-    Inputs are split over many tasks unless a cell holds a line break; without ``multiline``, that is an error.
+    The file appears only when it is complete, so a stopped run leaves the earlier one in place. A record
+    with too many cells fails the job, unless there is a ``rejects_dir`` to set it aside in. So does a line
+    break in a cell, if ``multiline`` is off. Birth dates are read as ``yyyy-MM-dd`` unless other formats are
+    named, or unless their format is to be inferred, which chooses among the named or else the common ones.
     """
-    scope = Scope(first_year, last_year, min_age, birth_date_formats=tuple(birth_date_formats))
-    inputs = concurrently(spark, lambda table: read_csv(spark, csv_dir, table, multiline), DASHBOARD_INPUTS)
+    formats = birth_date_formats or (COMMON_FORMATS if infer_birth_date_format else DEFAULT_SCOPE.birth_date_formats)
+    dates = {"birth_date_formats": tuple(formats), "infer_birth_date_format": infer_birth_date_format}
+    scope = Scope(first_year, last_year, min_age, **dates)
 
-    def parse(table: str) -> DataFrame:
-        # Several sections read each input, and parsing CSV is the costly part, so it is done once.
-        rows = stage(inputs[table].select(*DASHBOARD_INPUTS[table]))
+    def load(table: str) -> CsvLoad:
+        records = scan_csv(spark, csv_dir, table, multiline).select(*DASHBOARD_INPUTS[table], "fault")
+        loaded = sort_out(records, table, strict=rejects_dir is None)
         if table not in DASHBOARD_FACTS:
-            require_unique_ids(rows, table)
-        return rows
+            require_unique_ids(loaded.rows, table)
+        return loaded
 
-    publish_dashboard(Championship(concurrently(spark, parse, inputs), scope), output_path)
+    loads = concurrently(spark, load, DASHBOARD_INPUTS)
+    if rejects_dir is not None:
+        store_ragged_records(spark, loads.values(), rejects_dir)
+    publish_dashboard(Championship({table: loaded.rows for table, loaded in loads.items()}, scope), output_path)
 
 
 def publish_dashboard(data: Championship, output_path: str) -> None:

@@ -1,16 +1,18 @@
 """Moving the input tables between CSV files and stored Parquet tables."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitboard.operators.combine import union_all
-from pitboard.sources.csv_files import find_csv, read_csv, write_csv
+from pitboard.sources.csv_files import CsvLoad, find_csv, read_csv, scan_csv, sort_out, write_csv, write_csv_file
 from pitboard.sources.schemas import DASHBOARD_INPUTS, SCHEMAS
-from pitboard.sources.tables import read_table, store_table
+from pitboard.sources.tables import read_table, store_table, table_path
 from pitboard.sources.workspace import concurrently, scratch_folder
 
+_RAGGED_TABLES = ("rejected_records", "padded_records")
+
 # How the profile tells apart the values of a column without formatting them as text.
 _AS_WHOLE_NUMBER = {
     "int": "bigint({})",
@@ -25,15 +27,30 @@ def export_csv(spark: SparkSession, data_dir: str, csv_dir: str, tables: Iterabl
     concurrently(spark, lambda table: write_csv(read_table(spark, data_dir, table), csv_dir, table), tables)
 
 
-def load_csv(spark: SparkSession, csv_dir: str, output_dir: str, multiline: bool = True) -> dict[str, DataFrame]:
+def load_csv(
+    spark: SparkSession, csv_dir: str, output_dir: str, multiline: bool = True, strict: bool = True
+) -> dict[str, DataFrame]:
     """Store the CSV inputs as the tables that reports read, in place of earlier ones, and return them.
 
     The dashboard's six inputs must be there; sprints, circuits, statuses and seasons are loaded if
-    they are. Every header is checked before anything is written.
+    they are. Every header and record is checked before any table is replaced. A rejected record fails
+    a ``strict`` load; any other sets it aside, for ``ragged_records`` to list.
     """
     names = [table for table in SCHEMAS if table in DASHBOARD_INPUTS or find_csv(spark, csv_dir, table)]
-    loaded = concurrently(spark, lambda table: read_csv(spark, csv_dir, table, multiline), names)
-    return concurrently(spark, lambda table: store_table(loaded[table], output_dir, table), names)
+    loads = concurrently(spark, lambda table: sort_out(scan_csv(spark, csv_dir, table, multiline), table, strict), names)
+    store_ragged_records(spark, loads.values(), output_dir)
+    return concurrently(spark, lambda table: store_table(loads[table].rows, output_dir, table), names)
+
+
+def store_ragged_records(spark: SparkSession, loads: Collection[CsvLoad], output_dir: str) -> None:
+    """Store the tables ``rejected_records`` and ``padded_records``, in place of those of an earlier load."""
+    tables = dict(zip(_RAGGED_TABLES, ([load.rejected for load in loads], [load.padded for load in loads])))
+    concurrently(spark, lambda name: store_table(union_all(tables[name]).hint("rebalance"), output_dir, name), tables)
+
+
+def ragged_records(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The records that the last load into a folder rejected or padded, raw, each with its table, id and file."""
+    return union_all(spark.read.parquet(table_path(output_dir, name)) for name in _RAGGED_TABLES)
 
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -84,3 +101,10 @@ def results_from_csv(spark: SparkSession, data_dir: str, output_dir: str | None
     csv_dir = f"{output_dir or scratch_folder(spark)}/exported_csv"
     export_csv(spark, data_dir, csv_dir, ["race_results"])
     return read_csv(spark, csv_dir, "race_results")
+
+
+def calendar_from_one_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the calendar as a single file, line breaks in race names and all, and scan that in as many tasks as any."""
+    csv_dir = f"{output_dir or scratch_folder(spark)}/single_csv"
+    write_csv_file(read_table(spark, data_dir, "races"), ["race_id"], f"{csv_dir}/races.csv")
+    return read_csv(spark, csv_dir, "races")

@@ -2,31 +2,33 @@
 
 A table is one file (``races.csv``) or a folder of files (``races/``). Columns are matched by
 header name, in any order and in either spelling: ``race_id`` or ``raceId``.
+
+A record with fewer cells than its header is *padded* with nulls and loaded. One with more cells, or
+with a quote that never closes, is *rejected* whole, since nobody can tell which cell is which.
 """
 
 import csv
 import re
-from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from pitboard.functions.cells import without_markers, without_missing_tokens
+from pitboard.functions.cells import MISSING_MARKER, without_markers, without_missing_tokens
 from pitboard.operators.combine import union_all
 from pitboard.operators.scans import count_before, scan_large_groups
-from pitboard.sources.files import Files, literal_path
+from pitboard.sources.csv_records import RECORD_ORDER, CsvInputError, FileGroup, cell_count, group_files, read_records
+from pitboard.sources.files import Files
+from pitboard.sources.json_files import write_document
 from pitboard.sources.schemas import DASHBOARD_INPUTS, NUMERIC_CELLS, SCHEMAS, id_column
-from pitboard.sources.workspace import concurrently
+from pitboard.sources.workspace import concurrently, measured, stage
 
 # Race and team texts are labels and are shown as filed, a missing-value marker included.
 _TABLES_KEEPING_MARKERS = ("races", "constructors")
 
 # Other names under which exports deliver a table or a column.
-_FILE_ALIASES = {"race_results": "results", "finish_statuses": "status"}
+FILE_ALIASES = {"race_results": "results", "finish_statuses": "status"}
 _COLUMN_ALIASES = {
     "constructor_standings_id": "constructor_standing_id",
     "date": "race_date",
@@ -36,34 +38,40 @@ _COLUMN_ALIASES = {
 # The series of every race in a calendar that names none.
 DEFAULT_SERIES_ID = 1
 
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_PLACE = ("file_path", "file_block_start")
-
-
-class CsvInputError(ValueError):
-    """A CSV input is absent, or is not fit for the reports."""
+_DIALECT = {
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "corrupt",
+}
+_IS_REJECTED = "fault.outcome <=> 'rejected'"
+_COMPLAINT = """format_string('%s has a record with %s: %s', fault.file, if(
+    fault.cells > fault.header_cells,
+    format_string('%d cells, but its header has %d', fault.cells, fault.header_cells),
+    'a cell that cannot be read to its end'
+), left(fault.record, 200))"""
 
 
-class _Layout(NamedTuple):
-    """Files that can be read together. Spark binds a schema by position, so their headers have to agree."""
+class CsvLoad(NamedTuple):
+    """The ``rows`` that were loaded, and the records that were ``padded`` to be among them or ``rejected``."""
 
-    headings: list[str]
-    multiline: bool
-    paths: list[str]
+    rows: DataFrame
+    padded: DataFrame
+    rejected: DataFrame
 
 
 def write_csv(rows: DataFrame, folder: str, table: str) -> None:
-    """Write a table as a folder of CSV files, in place of its earlier export.
+    """Write a table as a folder of CSV files, in place of its earlier export."""
+    write_lines(rows, ",".join(rows.columns), csv_line(dict(rows.dtypes)), f"{folder}/{table}")
 
-    Text is always quoted and a null is a bare empty field. Spark's own writer quotes everything or only
-    what it must, so the lines are put together here.
-    """
-    header = ",".join(rows.columns)
-    line = F.concat_ws(",", *(F.coalesce(_as_cell(name, kind), F.lit("")) for name, kind in rows.dtypes))
+
+def write_lines(rows: DataFrame, header: str, line: Column, path: str) -> None:
+    """Write a record for each row into a folder of CSV files, each of which starts with the header."""
     # The low 33 bits of this id count the rows of a task, and so of a file.
     opens_file = F.monotonically_increasing_id() % (1 << 33) == 0
     lines = rows.select(F.concat(F.when(opens_file, f"{header}\n").otherwise(""), line))
-    files, path = Files(rows.sparkSession), f"{folder}/{table}"
+    files = Files(rows.sparkSession)
     lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path, compression="none")
     parts = files.matching(path, "part-*.txt")
     if not any(map(files.first_line, parts)):
@@ -71,9 +79,27 @@ def write_csv(rows: DataFrame, folder: str, table: str) -> None:
     concurrently(rows.sparkSession, lambda part: files.change_suffix(part, ".csv"), parts)
 
 
-def _as_cell(name: str, kind: str) -> Column:
+def write_csv_file(rows: DataFrame, order: Sequence[str], path: str) -> None:
+    """Write a table in order as one CSV file, which replaces the earlier one when it is complete."""
+    header = rows.sparkSession.range(1).select(F.lit(False).alias("is_row"), F.lit(",".join(rows.columns)).alias("line"))
+    line = csv_line(dict(rows.dtypes)).alias("line")
+    body = rows.select(F.lit(True).alias("is_row"), F.struct(*order).alias("place"), line)
+    write_document(union_all([header, body]), ["is_row", "place"], path)
+
+
+def csv_line(columns: dict[str, str], bare_marker: bool = False) -> Column:
+    """The record of some columns, given with their types. A null is an empty field, and text is always quoted.
+
+    With ``bare_marker``, a cell that is exactly the missing-value marker is not. Spark's own writer quotes
+    everything or only what it must, so the lines are put together here.
+    """
+    return F.concat_ws(",", *(F.coalesce(_as_cell(*column, bare_marker), F.lit("")) for column in columns.items()))
+
+
+def _as_cell(name: str, kind: str, bare_marker: bool) -> Column:
     if kind == "string":
-        return F.expr(f"""'"' || replace(`{name}`, '"', '""') || '"'""")
+        in_quotes = f"""'"' || replace(`{name}`, '"', '""') || '"'"""
+        return F.expr(f"if(`{name}` = r'{MISSING_MARKER}', `{name}`, {in_quotes})" if bare_marker else in_quotes)
     if kind == "timestamp":
         in_utc = f"TIMESTAMP_NTZ '1970-01-01' + unix_micros(`{name}`) * INTERVAL '0.000001' SECOND"
         return F.expr(f"replace(string({in_utc}), ' ', 'T') || 'Z'")
@@ -83,46 +109,62 @@ def _as_cell(name: str, kind: str) -> Column:
 def find_csv(spark: SparkSession, folder: str, table: str) -> str | None:
     """The file or folder that holds a table, if there is one."""
     files = Files(spark)
-    names = dict.fromkeys((table, _FILE_ALIASES.get(table, table)))
+    names = dict.fromkeys((table, FILE_ALIASES.get(table, table)))
     paths = (f"{folder}/{name}{suffix}" for name in names for suffix in (".csv", "", ".csv.gz"))
     return next(filter(files.exists, paths), None)
 
 
-def read_csv(spark: SparkSession, folder: str, table: str, multiline: bool = True) -> DataFrame:
-    """Load a table with its declared columns and types, and with missing values as nulls.
+def scan_csv(spark: SparkSession, folder: str, table: str, multiline: bool = True) -> DataFrame:
+    """Every record of a table, in its declared columns and types and with missing values as nulls, and its ``fault``.
+
+    The fault is null for a record that fits its header. Otherwise it has the ``outcome``, the numbers of
+    ``cells`` and ``header_cells``, the raw ``record`` and its ``file``.
 
     Columns that the dashboard reads must be present, with two exceptions: a calendar without
     ``series_id`` is one championship, and results or standings without an id are numbered by
     file path and then line. Other absent columns are null, and columns that the table does not declare
-    are ignored.
-
-    A file is split over many tasks unless one of its quoted cells holds a line break, which ties it to
-    one task. Turn ``multiline`` off to refuse such a file.
+    are ignored. Turn ``multiline`` off to refuse a file in which a quoted cell holds a line break.
     """
     path = find_csv(spark, folder, table)
-    layouts = _inspect_files(spark, path) if path else []
-    if not layouts:
+    groups = group_files(spark, path) if path else []
+    if not groups:
         raise CsvInputError(f"no CSV input for table '{table}' in {folder}")
-    supplied = _supplied_id(table, layouts)
+    headers = list(map(_header, groups))
+    supplied = _supplied_id(table, headers)
     needed = [name for name in DASHBOARD_INPUTS.get(table, [id_column(table)]) if name != supplied]
-    for layout in layouts:
-        _check_header(table, layout.headings, needed, layout.paths[0])
-        if layout.multiline and not multiline:
-            raise CsvInputError(f"{layout.paths[0]} has a line that ends inside a quoted cell")
-    if len(layouts) == 1:
+    for files, header in zip(groups, headers):
+        _check_header(table, header, needed, files.paths[0])
+        if files.multiline and not multiline:
+            raise CsvInputError(f"{files.paths[0]} has a line that ends inside a quoted cell")
+    if len(groups) == 1:
         # The usual folder is cheaper to list than its files are to look up one by one.
-        layouts = [layouts[0]._replace(paths=[path])]
+        groups = [groups[0]._replace(paths=[path])]
 
-    rows = union_all(_read_layout(spark, table, layout) for layout in layouts)
+    rows = union_all(_parse(read_records(spark, files), table, header) for files, header in zip(groups, headers))
     if supplied == "series_id":
         rows = rows.withColumn(supplied, F.lit(DEFAULT_SERIES_ID).cast("bigint"))
     elif supplied:
-        rows = rows.drop(supplied).withColumn("line", F.monotonically_increasing_id())
-        rows = scan_large_groups(rows, [], [*_PLACE, "line"], **{supplied: count_before()})
-    rows = without_missing_tokens(rows.select(*SCHEMAS[table]))
+        rows = scan_large_groups(rows.drop(supplied), [], RECORD_ORDER, **{supplied: count_before()})
+    rows = without_missing_tokens(rows.selectExpr(*SCHEMAS[table], "fault"))
     return rows if table in _TABLES_KEEPING_MARKERS else without_markers(rows)
 
 
+def read_csv(spark: SparkSession, folder: str, table: str, multiline: bool = True) -> DataFrame:
+    """The rows of ``scan_csv``. A job that meets a rejected record among them fails, naming its file."""
+    accepted = f"if({_IS_REJECTED}, raise_error({_COMPLAINT}) IS NULL, true)"
+    return scan_csv(spark, folder, table, multiline).where(accepted).drop("fault")
+
+
+def sort_out(records: DataFrame, table: str, strict: bool) -> CsvLoad:
+    """Parse the records of ``scan_csv`` once, into scratch space. If ``strict``, a rejected one is an error."""
+    records, found = measured(stage, records, complaint=F.expr(f"min(if({_IS_REJECTED}, {_COMPLAINT}, NULL))"))
+    if strict and found["complaint"]:
+        raise CsvInputError(found["complaint"])
+    faults = records.selectExpr(f"'{table}' AS table_name", f"bigint({id_column(table)}) AS row_id", "fault.*")
+    rows = records.where(f"NOT {_IS_REJECTED}").drop("fault") if found["complaint"] else records.drop("fault")
+    return CsvLoad(rows, faults.where("outcome = 'padded'"), faults.where("outcome = 'rejected'"))
+
+
 def require_unique_ids(rows: DataFrame, table: str) -> None:
     """Fail if an id of a table that others are joined to occurs twice, which would multiply their rows."""
     key = id_column(table)
@@ -130,24 +172,11 @@ def require_unique_ids(rows: DataFrame, table: str) -> None:
         raise CsvInputError(f"table '{table}' lists {key} {repeated[key]} more than once")
 
 
-def _inspect_files(spark: SparkSession, path: str) -> list[_Layout]:
-    """Let the executors find each file's header, and whether any of its lines leaves a quote open."""
-    lines = spark.read.text(literal_path(path)).where("value != ''").selectExpr(
-        "_metadata.file_path",
-        "monotonically_increasing_id() AS line",
-        # Most lines start with a digit and name no id. No usable header does, so their text need not be kept.
-        "if(ascii(value) BETWEEN 48 AND 57 AND NOT contains(lower(value), 'id'), '', value) AS text",
-        "_metadata.file_block_start = 0 AS is_early",
-        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1 AS is_open""",
-    )
-    is_open = F.expr("any(is_open) AS is_open")
-    texts = lines.groupBy("file_path", F.expr("if(is_early, text, NULL) AS text"))
-    texts = texts.agg(F.expr("min(line) AS line"), is_open)
-    header = F.expr("min_by(text, line) FILTER (WHERE text IS NOT NULL)")
-    layouts = defaultdict(list)
-    for file, line, multiline in sorted(texts.groupBy("file_path").agg(header, is_open).collect()):
-        layouts[line.removeprefix("\N{BYTE ORDER MARK}"), multiline].append(unquote(file))
-    return [_Layout(next(csv.reader([line])), multiline, paths) for (line, multiline), paths in layouts.items()]
+def _header(files: FileGroup) -> list[str]:
+    try:
+        return list(map(_column_name, next(csv.reader([files.header], strict=True))))
+    except csv.Error as error:
+        raise CsvInputError(f"{files.paths[0]} has no header of one well-quoted line") from error
 
 
 def _column_name(heading: str) -> str:
@@ -155,40 +184,34 @@ def _column_name(heading: str) -> str:
     return _COLUMN_ALIASES.get(name, name)
 
 
-def _supplied_id(table: str, layouts: Iterable[_Layout]) -> str | None:
+def _supplied_id(table: str, headers: Iterable[Sequence[str]]) -> str | None:
     """The id column that the reader has to supply, if the table may lack one and no file has it."""
     optional = "series_id" if table == "races" else id_column(table) if table in NUMERIC_CELLS else None
-    given = {_column_name(heading) for layout in layouts for heading in layout.headings}
-    return None if optional in given else optional
+    return None if any(optional in header for header in headers) else optional
 
 
-def _check_header(table: str, headings: Sequence[str], needed: Sequence[str], path: str) -> None:
-    header = list(map(_column_name, headings))
+def _check_header(table: str, header: Sequence[str], needed: Sequence[str], path: str) -> None:
     if absent := [name for name in needed if name not in header]:
         raise CsvInputError(f"{path} lacks the column(s) {', '.join(absent)} of table '{table}'")
     if doubled := [name for name in SCHEMAS[table] if header.count(name) > 1]:
         raise CsvInputError(f"{path} has the column(s) {', '.join(doubled)} more than once")
 
 
-def _read_layout(spark: SparkSession, table: str, layout: _Layout) -> DataFrame:
-    headings, multiline, paths = layout
-    header = list(map(_column_name, headings))
-
-    def column(name: str, kind: str) -> Column:
-        value = _typed(f"cell_{header.index(name)}", kind) if name in header else F.lit(None).cast(kind)
-        return value.alias(name)
-
-    # Spark warns about every file whose headings differ from the schema, but refuses repeated names.
-    cells = [f"cell_{index}" for index in range(len(header))]
-    names = headings if len(set(map(str.lower, headings))) == len(headings) else cells
-    reader = spark.read.schema(StructType([StructField(name, StringType()) for name in names]))
-    raw = reader.options(multiLine=multiline, **_DIALECT).csv(list(map(literal_path, paths)))
-    raw = raw.select("*", "_metadata.file_path", "_metadata.file_block_start").toDF(*cells, *_PLACE)
-    return raw.select(*(column(name, kind) for name, kind in SCHEMAS[table].items()), *_PLACE)
-
-
-def _typed(cell: str, kind: str) -> Column:
-    if kind in ("int", "bigint"):
-        # Some tools write whole numbers as 7.0 once their column has a gap.
-        return F.expr(f"try_cast(if(endswith({cell}, '.0'), left({cell}, length({cell}) - 2), {cell}) AS {kind})")
-    return F.expr(f"try_cast({cell} AS {kind})")
+def _parse(records: DataFrame, table: str, header: Sequence[str]) -> DataFrame:
+    width = len(header)
+    schema = "".join(f"cell_{index} string, " for index in range(width)) + "corrupt string"
+    # As a generator the parser runs once per record. Spark would copy a plain expression into every filter.
+    cells = records.select("*", F.inline(F.array(F.from_csv("record", schema, _DIALECT))))
+    cells = cells.withColumn("cells", F.when(F.expr("unclosed OR corrupt IS NOT NULL"), cell_count("record")))
+    fault = f"""if(cells IS NULL, NULL, struct(
+        if(cells < {width} AND NOT unclosed, 'padded', 'rejected') AS outcome,
+        cells, {width} AS header_cells, record, url_decode(replace(file, '+', '%2B')) AS file)) AS fault"""
+
+    def column(name: str, kind: str) -> str:
+        cell = f"cell_{header.index(name)}" if name in header else "string(NULL)"
+        if kind in ("int", "bigint"):
+            # Some tools write whole numbers as 7.0 once their column has a gap.
+            cell = f"if(endswith({cell}, '.0'), left({cell}, length({cell}) - 2), {cell})"
+        return f"try_cast({cell} AS {kind}) AS {name}"
+
+    return cells.selectExpr(*(column(name, kind) for name, kind in SCHEMAS[table].items()), fault, *RECORD_ORDER)

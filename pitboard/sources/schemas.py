@@ -111,3 +111,8 @@ def ddl(table: str) -> str:
 def id_column(table: str) -> str:
     """The name of a table's id."""
     return next(iter(SCHEMAS[table]))
+
+
+def source_columns(table: str) -> dict[str, str]:
+    """A table's columns in the files of a single championship, which name no series and are no feed."""
+    return {name: kind for name, kind in SCHEMAS[table].items() if name not in ("series_id", "published_at")}

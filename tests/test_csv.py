@@ -4,7 +4,8 @@ from datetime import date, datetime, timezone
 import pytest
 
 from pitboard.jobs.ingest import csv_ingest, load_csv, results_from_csv
-from pitboard.sources.csv_files import CsvInputError, read_csv, write_csv
+from pitboard.sources.csv_files import read_csv, write_csv
+from pitboard.sources.csv_records import CsvInputError
 from pitboard.sources.schemas import SCHEMAS
 from pitboard.sources.tables import read_table
 from tests.support.compare import assert_same_rows

@@ -10,7 +10,7 @@ from pitboard.cli import main
 from pitboard.jobs.dashboards import build_dashboard
 from pitboard.plans.constructors import constructor_rank_history
 from pitboard.plans.preparation_steps import eligibility_counts, season_results
-from pitboard.sources.csv_files import CsvInputError
+from pitboard.sources.csv_records import CsvInputError
 from tests.support.tables import Dataset
 
 # Made-up people and teams, in the layout of a plain database export: camel-case headers, one
