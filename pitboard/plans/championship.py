@@ -7,18 +7,23 @@ driver's result in each known race, of all years and ages.
 
 from collections import ChainMap
 from collections.abc import Mapping
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitboard.config import DEFAULT_SCOPE, Scope
-from pitboard.functions.cells import date_in_any_format, number, number_or_zero, unmarked, without_missing_tokens
+from pitboard.functions.cells import number, number_or_zero, unmarked, without_missing_tokens
 from pitboard.functions.countries import country_code
+from pitboard.functions.dates import date_in_any_format
 from pitboard.functions.names import full_name
 from pitboard.functions.rules import is_of_age
 from pitboard.operators.combine import latest_version
-from pitboard.sources.schemas import NUMERIC_CELLS
+from pitboard.operators.date_formats import elect_date_format
+from pitboard.operators.key_filters import may_be_among, will_be_broadcast
+from pitboard.sources.bucketed import BUCKET_KEYS, open_bucketed
+from pitboard.sources.schemas import DASHBOARD_FACTS, NUMERIC_CELLS
 from pitboard.sources.tables import ParquetTables
 
 # The charts pool all championships, or are drawn for each one: the columns that they are split by.
@@ -30,20 +35,30 @@ ENTRY = ["race_id", "driver_id"]
 
 
 class Championship:
-    """Raw tables by name, batch or streaming, and the scope that they are reported in."""
+    """Raw tables by name, batch or streaming, and the scope that they are reported in.
 
-    def __init__(self, tables: Mapping[str, DataFrame], scope: Scope = DEFAULT_SCOPE) -> None:
+    ``bucketed`` has the same calendar and facts as ``open_bucketed`` gives them, if they are stored that way.
+    """
+
+    def __init__(
+        self,
+        tables: Mapping[str, DataFrame],
+        scope: Scope = DEFAULT_SCOPE,
+        bucketed: Mapping[str, DataFrame] | None = None,
+    ) -> None:
         self.tables = tables
         self.scope = scope
+        self._bucketed = dict(bucketed or {})
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> "Championship":
-        """The tables of a Parquet folder."""
-        return cls(ParquetTables(spark, data_dir), scope)
+        """The tables of a Parquet folder, plain or bucketed."""
+        return cls(ParquetTables(spark, data_dir), scope, open_bucketed(spark, data_dir))
 
     def with_tables(self, **tables: DataFrame) -> "Championship":
         """The same data with some tables exchanged."""
-        return Championship(ChainMap(tables, self.tables), self.scope)
+        unchanged = {table: rows for table, rows in self._bucketed.items() if table not in tables}
+        return Championship(ChainMap(tables, self.tables), self.scope, unchanged)
 
     def as_loaded(self) -> "Championship":
         """The same data with names such as ``NA`` or the empty text missing, as a load from CSV leaves them.
@@ -51,7 +66,14 @@ class Championship:
         Results and standings need no such step: none of those spellings is a number.
         """
         named = ("races", "drivers", "constructors")
-        return self.with_tables(**{table: without_missing_tokens(self.tables[table]) for table in named})
+        tables = {table: without_missing_tokens(self.tables[table]) for table in named}
+        slices = {table: without_missing_tokens(rows) for table, rows in self._bucketed.items() if table in named}
+        return Championship(ChainMap(tables, self.tables), self.scope, self._bucketed | slices)
+
+    def published_before(self, cutoff: datetime) -> "Championship":
+        """The data as it stood at a time: without the results and standings that are known to have come later."""
+        earlier = F.col("published_at").isNull() | (F.col("published_at") < cutoff)
+        return self.with_tables(**{table: self.tables[table].where(earlier) for table in DASHBOARD_FACTS})
 
     @cached_property
     def races(self) -> DataFrame:
@@ -61,13 +83,21 @@ class Championship:
     @cached_property
     def calendar(self) -> DataFrame:
         """The races of the seasons in scope."""
-        return self.races.where(F.col("year").between(self.scope.first_year, self.scope.last_year))
+        return self.races.where(self._year_in_scope())
+
+    @cached_property
+    def birth_date_formats(self) -> tuple[str, ...]:
+        """The formats that birth dates are read by: the scope's, or the one of them that the drivers table elects."""
+        formats = self.scope.birth_date_formats
+        if not self.scope.infer_birth_date_format:
+            return formats
+        return (elect_date_format(self.tables["drivers"], "dob", formats).first().source_format or formats[0],)
 
     @cached_property
     def drivers(self) -> DataFrame:
         """Drivers without missing-value markers, with full name, birth date and year, and country."""
         texts = {name: unmarked(name) for name in ("forename", "surname", "nationality")}
-        birth_date = date_in_any_format("dob", self.scope.birth_date_formats)
+        birth_date = date_in_any_format("dob", self.birth_date_formats)
         return self.tables["drivers"].withColumns(texts).select(
             "driver_id",
             "forename",
@@ -88,12 +118,40 @@ class Championship:
 
     def typed(self, table: str) -> DataFrame:
         """A table of results or standings with numbers: unreadable points and wins are 0, positions null."""
-        numbers = {name: number(name) if name == "position" else number_or_zero(name) for name in NUMERIC_CELLS[table]}
-        return self.tables[table].withColumns(numbers)
+        return _with_numbers(self.tables[table], table)
 
     def in_scope(self, table: str) -> DataFrame:
         """The typed rows of known races of the seasons in scope, with their race's columns."""
-        return self.typed(table).join(self.calendar, "race_id")
+        if self._is_bucketed(table):
+            return self._join_buckets(self._bucketed[table], table)
+        return self._join_races(table, self.calendar)
+
+    def in_seasons(self, table: str, seasons: DataFrame) -> DataFrame:
+        """Like ``in_scope``, for some of those seasons, given by ``year`` or by ``series_id`` and ``year``."""
+        if not self._is_bucketed(table):
+            return self._join_races(table, self.calendar.join(seasons, seasons.columns, "left_semi"))
+        # There is at most one row per year in scope. Spark skips the files of all other years when the query runs.
+        years = F.broadcast(seasons.where(self._year_in_scope()).select("year").distinct())
+        rows = self._join_buckets(self._bucketed[table].join(years, "year", "left_semi"), table)
+        return rows if seasons.columns == ["year"] else rows.join(seasons, seasons.columns, "left_semi")
+
+    def _year_in_scope(self) -> Column:
+        return F.col("year").between(self.scope.first_year, self.scope.last_year)
+
+    def _is_bucketed(self, table: str) -> bool:
+        return {table, "races"} <= self._bucketed.keys()
+
+    def _join_buckets(self, facts: DataFrame, table: str) -> DataFrame:
+        slices = self._bucketed["races"].withColumnRenamed("name", "race")
+        facts, slices = (rows.where(self._year_in_scope()) for rows in (facts, slices))
+        return _with_numbers(facts.drop("year"), table).join(slices, BUCKET_KEYS).drop("slice")
+
+    def _join_races(self, table: str, races: DataFrame) -> DataFrame:
+        rows = self.tables[table]
+        # A calendar that is too large to broadcast has the rows shuffled to it, so those of other races go first.
+        if not rows.isStreaming and not will_be_broadcast(self.calendar):
+            rows = rows.where(may_be_among(races, "race_id"))
+        return _with_numbers(rows, table).join(races, "race_id")
 
     def with_drivers(self, rows: DataFrame) -> DataFrame:
         """Add the driver's columns, which are null for an unknown driver."""
@@ -142,3 +200,9 @@ class Championship:
             for source in ("race", "sprint")
         )
         return races.unionByName(sprints)
+
+
+def _with_numbers(rows: DataFrame, table: str) -> DataFrame:
+    return rows.withColumns(
+        {name: number(name) if name == "position" else number_or_zero(name) for name in NUMERIC_CELLS[table]}
+    )

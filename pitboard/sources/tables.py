@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitboard.sources.schemas import ddl
+from pitboard.sources.schemas import SCHEMAS, ddl
 
 
 def table_path(folder: str, table: str) -> str:
@@ -18,7 +18,9 @@ def quoted(column: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """An input table with its declared schema, so that no job has to infer one."""
-    return spark.read.schema(ddl(table)).parquet(table_path(folder, table))
+    rows = spark.read.schema(ddl(table)).parquet(table_path(folder, table))
+    # A table that is stored by year would bring that column along.
+    return rows if "year" in SCHEMAS[table] else rows.drop("year")
 
 
 class ParquetTables(dict[str, DataFrame]):
