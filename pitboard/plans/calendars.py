@@ -20,9 +20,9 @@ def latest_seasons(data: Championship, by: Sequence[str] = POOLED) -> DataFrame:
     return top_k(data.calendar.select(*by, "year").distinct(), by, [F.desc("year")], data.scope.recent_seasons)
 
 
-def recent_races(data: Championship, by: Sequence[str] = POOLED) -> DataFrame:
-    """The races of the most recent seasons."""
-    return data.calendar.join(latest_seasons(data, by), [*by, "year"], "left_semi")
+def animated_seasons(data: Championship, by: Sequence[str] = POOLED) -> DataFrame:
+    """The keys of the seasons that get race-by-race leaderboards."""
+    return latest_seasons(data, by).drop("rank")
 
 
 def season_calendar(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pitboard.config import DEFAULT_SCOPE, Scope
 from pitboard.functions.nesting import pick_fields, sorted_map, sorted_records
 from pitboard.functions.rules import chart_points
+from pitboard.functions.sums import final_sum
 from pitboard.plans import calendars, constructors, countries, drivers
 from pitboard.plans.championship import Championship
 
@@ -42,8 +43,8 @@ def top_driver_standings(spark: SparkSession, data_dir: str, scope: Scope = DEFA
 
 def race_top_drivers(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The leading drivers after every race in scope, not only after those that are animated."""
-    data = Championship.read(spark, data_dir, scope)
-    return drivers.leaderboards(data, data.calendar)
+    leaders = drivers.leaders_after_races(Championship.read(spark, data_dir, scope).driver_standings, scope.top_n)
+    return leaders.select("race_id", "rank", "driver_id", "driver", "points", "wins")
 
 
 def constructor_season_wins(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -96,7 +97,7 @@ def country_podiums(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_S
 def country_points_rounding(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Each country's exact points per season beside the rounded figure on the map."""
     return countries.country_tallies(Championship.read(spark, data_dir, scope)).groupBy("year", "iso3").agg(
-        F.expr("sum(points) AS exact_points"), chart_points(F.sum("points")).alias("points")
+        final_sum("points").alias("exact_points"), chart_points(final_sum("points")).alias("points")
     )
 
 

@@ -9,19 +9,23 @@ from pitboard.config import DEFAULT_SCOPE, Scope
 from pitboard.functions.countries import country_code
 from pitboard.functions.nesting import sorted_map
 from pitboard.functions.rules import chart_points, is_podium, is_win
+from pitboard.functions.sums import exact_sum, final_sum, merged_sum
 from pitboard.operators.combine import union_all
 from pitboard.operators.ranking import first_per_group, number_rows
 from pitboard.plans.championship import POOLED, Championship
-from pitboard.sources.workspace import pin
+from pitboard.sources.workspace import pin, stage
 
 METRICS = ("points", "wins", "drivers", "podiums")
 
 
 def tally_seasons(results: DataFrame, by: Sequence[str] = POOLED) -> DataFrame:
-    """Reduce results to one row per year and driver, which is all that has to meet the drivers table."""
+    """Reduce results to one row per year and driver, which is all that has to meet the drivers table.
+
+    ``points`` is an exact amount, so that no later sum depends on the order of the rows.
+    """
     return results.groupBy(*by, "year", "driver_id").agg(
         F.expr("count(*) AS result_rows"),
-        F.expr("sum(points) AS points"),
+        exact_sum("points").alias("points"),
         F.count_if(is_win()).alias("wins"),
         F.count_if(is_podium()).alias("podiums"),
     )
@@ -39,7 +43,7 @@ def country_tallies(data: Championship, by: Sequence[str] = POOLED) -> DataFrame
 
 def _metrics(drivers: Column) -> list[Column]:
     return [
-        chart_points(F.sum("points")).alias("points"),
+        chart_points(final_sum("points")).alias("points"),
         F.expr("sum(wins) AS wins"),
         drivers.alias("drivers"),
         F.expr("sum(podiums) AS podiums"),
@@ -57,10 +61,41 @@ def total_metrics(tallies: DataFrame, by: Sequence[str] = POOLED) -> DataFrame:
     return tallies.groupBy(*by, "iso3").agg(*_metrics(F.count_distinct("driver_id")))
 
 
+def season_summaries(tallies: DataFrame) -> DataFrame:
+    """Tallies reduced to what can be merged without loss: exact sums, and the set of ``driver_ids`` as a bitmap.
+
+    A row covers one year, one country and one ``id_range`` of 32,768 ids, so no country has to fit one task.
+    """
+    ids = F.bitmap_construct_agg(F.bitmap_bit_position("driver_id"))
+    return tallies.groupBy("year", "iso3", F.bitmap_bucket_number("driver_id").alias("id_range")).agg(*_summary(ids))
+
+
+def merge_summaries(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One summary per key and range of ids. A driver who is in several of them counts once."""
+    return summaries.groupBy(*keys, "id_range").agg(*_summary(F.bitmap_or_agg("driver_ids")))
+
+
+def _summary(driver_ids: Column) -> list[Column]:
+    counts = (F.sum(name).alias(name) for name in ("wins", "podiums"))
+    return [merged_sum("points").alias("points"), *counts, driver_ids.alias("driver_ids")]
+
+
+def summary_metrics(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The four metrics per key, from summaries that have one row per key and range of ids."""
+    return summaries.groupBy(*keys).agg(*_metrics(F.sum(F.bitmap_count("driver_ids"))))
+
+
+def both_grains(summaries: DataFrame) -> DataFrame:
+    """From stored ``season_summaries``, the metrics per season and, with a null year, overall."""
+    seasons = summary_metrics(summaries, ["iso3", "year"]).withColumn("grain", F.lit("season"))
+    totals = summary_metrics(merge_summaries(summaries, ["iso3"]), ["iso3"]).withColumn("grain", F.lit("total"))
+    return union_all([seasons, totals]).select("iso3", "grain", "year", *METRICS)
+
+
 def points_by_name(tallies: DataFrame, by: Sequence[str] = POOLED) -> DataFrame:
     """Unrounded points per country and driver name. Namesakes merge; nameless drivers are left out."""
     named = tallies.where("driver IS NOT NULL")
-    return named.groupBy(*by, "iso3", "driver").agg(F.expr("sum(points) AS points"))
+    return named.groupBy(*by, "iso3", "driver").agg(final_sum("points").alias("points"))
 
 
 def top_scorers(tallies: DataFrame, by: Sequence[str] = POOLED) -> DataFrame:
@@ -85,10 +120,7 @@ def country_top_driver(spark: SparkSession, data_dir: str, scope: Scope = DEFAUL
 
 def country_rollup(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The country metrics per season and overall in one table, for the map's season selector."""
-    tallies = country_tallies(Championship.read(spark, data_dir, scope))
-    grain = F.expr("if(grouping(year) = 1, 'total', 'season') AS grain")
-    grains = tallies.groupingSets([["iso3", "year"], ["iso3"]], "iso3", "year")
-    return grains.agg(grain, *_metrics(F.count_distinct("driver_id"))).select("iso3", "grain", "year", *METRICS)
+    return both_grains(stage(season_summaries(country_tallies(Championship.read(spark, data_dir, scope)))))
 
 
 def country_driver_points(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -108,14 +140,15 @@ def country_points_with_sprints(spark: SparkSession, data_dir: str, scope: Scope
         for table, sprint in (("race_results", False), ("sprint_results", True))
     )
     tallies = rows.join(data.calendar, "race_id").groupBy("year", "driver_id").agg(
-        F.expr("sum(if(sprint, 0, points)) AS race_points"),
-        F.expr("sum(if(sprint, points, 0)) AS sprint_points"),
+        exact_sum("if(sprint, 0, points)").alias("race_points"),
+        exact_sum("if(sprint, points, 0)").alias("sprint_points"),
+        exact_sum("points").alias("points"),
         F.count_if(F.col("sprint") & is_win()).alias("sprint_wins"),
     )
     return on_the_map(data, tallies).groupBy("year", "iso3").agg(
-        F.expr("sum(race_points) AS race_points"),
-        F.expr("sum(sprint_points) AS sprint_points"),
-        chart_points(F.expr("sum(race_points) + sum(sprint_points)")).alias("total_points"),
+        final_sum("race_points").alias("race_points"),
+        final_sum("sprint_points").alias("sprint_points"),
+        chart_points(final_sum("points")).alias("total_points"),
         F.expr("sum(sprint_wins) AS sprint_wins"),
         F.expr("count(*) AS drivers"),
     )
@@ -124,7 +157,7 @@ def country_points_with_sprints(spark: SparkSession, data_dir: str, scope: Scope
 def country_year_on_year(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Trend lines without gaps: each country's points, rank, change and running total in every season."""
     data = Championship.read(spark, data_dir, scope)
-    scored = country_tallies(data).groupBy("iso3", "year").agg(F.expr("sum(points) AS points"))
+    scored = country_tallies(data).groupBy("iso3", "year").agg(final_sum("points").alias("points"))
     years = data.calendar.agg(F.collect_set("year")).scalar()
     # From here on there is at most one row per country code and year in scope.
     filled = (
@@ -152,6 +185,6 @@ def driver_team_country_flows(spark: SparkSession, data_dir: str, scope: Scope =
         F.expr("sum(result_rows) AS result_rows"),
         F.expr("count(DISTINCT driver_id) AS drivers"),
         F.expr("count(DISTINCT constructor_id) AS teams"),
-        F.expr("sum(points) AS points"),
+        final_sum("points").alias("points"),
     )
     return flows.withColumn("share", F.expr("result_rows / sum(result_rows) OVER (PARTITION BY driver_iso3)"))

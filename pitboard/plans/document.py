@@ -11,9 +11,8 @@ value in memory. It is a table of text lines that are built, written and read in
     ]}}                                               the tail
 """
 
-from collections.abc import Sequence
-from functools import partial
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,11 +22,11 @@ from pitboard.functions.rules import is_win
 from pitboard.operators.combine import union_all
 from pitboard.operators.ranking import top_k
 from pitboard.operators.scans import count_before, scan_blocks
-from pitboard.plans.calendars import recent_races
+from pitboard.plans.calendars import animated_seasons
 from pitboard.plans.championship import POOLED, Championship
 from pitboard.plans.constructors import best_teams, rank_history
 from pitboard.plans.countries import METRICS, season_metrics, tally_seasons, top_scorers, total_metrics
-from pitboard.plans.drivers import final_standings, leaderboards, top_of_finals
+from pitboard.plans.drivers import leaders_after_races, season_finals, top_of_finals
 from pitboard.sources.json_files import json_leaves
 from pitboard.sources.workspace import concurrently, pin
 
@@ -88,16 +87,37 @@ class SeasonFacts(NamedTuple):
 
 
 def season_facts(data: Championship, by: Sequence[str], animated: DataFrame) -> SeasonFacts:
-    """Reduce the data, with leaderboards for the ``animated`` races. The results are scanned once."""
-    season = [*by, "year"]
+    """Reduce the data, with leaderboards for the ``animated`` seasons. Each fact table is scanned once."""
+    finals, boards = _finals_and_boards(data, by, animated)
+    return SeasonFacts(_tallies(data, by), finals, _bumps(data, by), boards)
+
+
+def _tallies(data: Championship, by: Sequence[str]) -> DataFrame:
     results = data.in_scope("race_results").withColumn("constructor_id", F.when(is_win(), F.col("constructor_id")))
     tallies = data.of_age(tally_seasons(results, [*by, "constructor_id"]))
+    return tallies.select(*by, "year", "driver_id", "driver", "iso3", "constructor_id", "points", "wins", "podiums")
+
+
+def _bumps(data: Championship, by: Sequence[str]) -> DataFrame:
+    return rank_history(data, by).drop("constructor_id")
+
+
+def _finals_and_boards(data: Championship, by: Sequence[str], animated: DataFrame) -> tuple[DataFrame, DataFrame]:
+    season, top_n = [*by, "year"], data.scope.top_n
+    # Pooled seasons are bounded by the years in scope. Those of many series are not, and Spark decides by their size.
+    marks = animated.withColumn("is_animated", F.lit(True))
+    standings = data.in_scope("driver_standings").join(marks if by else F.broadcast(marks), season, "left")
+    standing = "struct(race_id, ~driver_standing_id AS earliness, driver_standing_id, points, wins)"
+    # One pass serves both: an animated season keeps each standing, and any other only each driver's last.
+    kept = standings.groupBy("driver_id", *season, F.expr(f"if(is_animated, {standing}, NULL) AS shown")).agg(
+        F.expr(f"max({standing}) AS standing"), F.expr(f"int(least(count_if(is_animated), {top_n})) AS places")
+    )
+    kept = pin(data.of_age(kept).select(*season, "driver_id", "driver", "standing.*", "places"))
+    leaders = leaders_after_races(kept.withColumn("copy", F.expr("explode(array_repeat(0, places))")), top_n)
     board = pick_fields(sorted_records("rank", "driver", "points", "wins"), "driver", "points", "wins")
-    return SeasonFacts(
-        tallies.select(*season, "driver_id", "driver", "iso3", "constructor_id", "points", "wins", "podiums"),
-        final_standings(data, by).select(*season, "driver_id", "driver", "points", "wins"),
-        rank_history(data, by).drop("constructor_id"),
-        leaderboards(data, animated, season).groupBy(*season, "race_id").agg(board.alias("standings")),
+    return (
+        season_finals(kept, by).select(*season, "driver_id", "driver", "points", "wins"),
+        leaders.groupBy(*season, "race_id").agg(board.alias("standings")),
     )
 
 
@@ -106,16 +126,22 @@ def document_lines(data: Championship, by: Sequence[str] = POOLED, facts: Season
 
     Given ``facts``, only the calendar and the teams are taken from the data.
     """
-    facts = facts or season_facts(data, by, recent_races(data, by))
-    builders = (
-        partial(_race_lines, facts.boards),
-        partial(_bump_section, facts.bumps),
-        partial(_result_sections, facts.tallies),
-        partial(_driver_section, facts.finals),
-        _calendar_section,
+
+    def side_by_side(*steps: Callable[[], Any]) -> list:
+        return list(concurrently(data.calendar.sparkSession, lambda step: step(), steps).values())
+
+    def from_standings() -> list[DataFrame]:
+        given = facts and (facts.finals, facts.boards)
+        finals, boards = given or _finals_and_boards(data, by, animated_seasons(data, by))
+        return side_by_side(lambda: pin(_race_lines(boards, data, by)), lambda: pin(_driver_section(finals, data, by)))
+
+    (races, drivers), *sections = side_by_side(
+        from_standings,
+        lambda: pin(_bump_section(facts.bumps if facts else _bumps(data, by), by)),
+        lambda: pin(_result_sections(facts.tallies if facts else _tallies(data, by), data, by)),
+        lambda: pin(_calendar_section(data, by)),
     )
-    races, *sections = concurrently(data.calendar.sparkSession, lambda build: pin(build(data, by)), builders).values()
-    return union_all([_head_and_tail(union_all(sections), by), races])
+    return union_all([pin(_head_and_tail(union_all([drivers, *sections]), by)), races])
 
 
 def _seasons(data: Championship, by: Sequence[str]) -> DataFrame:
@@ -150,7 +176,7 @@ def _result_sections(tallies: DataFrame, data: Championship, by: Sequence[str])
     ])
 
 
-def _bump_section(bumps: DataFrame, _: Championship, by: Sequence[str]) -> DataFrame:
+def _bump_section(bumps: DataFrame, by: Sequence[str]) -> DataFrame:
     record = "struct(year, round, rank, struct(constructor, round, rank, points) AS shown) AS bumps"
     return bumps.selectExpr(*by, record)
 

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from pitboard.config import DEFAULT_SCOPE, Scope
 from pitboard.functions.nesting import pick_fields, sorted_records
 from pitboard.functions.rules import is_podium, is_win
+from pitboard.functions.sums import as_double, exact_sum
 from pitboard.operators.asof import as_of
 from pitboard.operators.combine import earliest_version
 from pitboard.operators.ranking import first_per_group, number_rows, top_k
-from pitboard.plans.calendars import calendar_rounds, recent_races
+from pitboard.plans.calendars import animated_seasons, calendar_rounds
 from pitboard.plans.championship import PER_SERIES, POOLED, SEASON, Championship
 
 
@@ -35,7 +36,7 @@ def driver_totals(data: Championship, by: Sequence[str] = POOLED) -> DataFrame:
 
 def _totals(finals: DataFrame, by: Sequence[str]) -> DataFrame:
     return finals.groupBy(*by, "driver_id", "driver").agg(
-        F.expr("sum(points) AS points"),
+        as_double(exact_sum("points")).alias("points"),
         F.expr("int(count(*)) AS season_count"),
         sorted_records("year", "points", "wins").alias("seasons"),
     )
@@ -56,13 +57,6 @@ def leaders_after_races(standings: DataFrame, top_n: int) -> DataFrame:
     return top_k(standings, ["race_id"], [F.desc("points"), "driver_standing_id"], top_n)
 
 
-def leaderboards(data: Championship, races: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
-    """The leading drivers after each of the given races, with the ``carried`` columns of that race."""
-    races = races.select(*dict.fromkeys(["race_id", "year", *carried]))
-    leaders = leaders_after_races(data.of_age(data.typed("driver_standings").join(races, "race_id")), data.scope.top_n)
-    return leaders.select(*carried, "race_id", "rank", "driver_id", "driver", "points", "wins")
-
-
 def drivers_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every driver with missing-value markers removed, and with full name, birth year and country code."""
     return Championship.read(spark, data_dir).drivers
@@ -93,7 +87,10 @@ def race_leaderboards(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT
     Standings are shown as filed: a repeated row takes a place, and nothing is carried forward.
     """
     data = Championship.read(spark, data_dir, scope)
-    boards = leaderboards(data, recent_races(data)).join(data.calendar, "race_id")
+    standings = data.of_age(data.in_seasons("driver_standings", animated_seasons(data)))
+    # A race's name is long, so it joins the few leaders rather than travel with every standing.
+    leaders = leaders_after_races(standings, scope.top_n).drop("race")
+    boards = leaders.join(data.calendar.select("race_id", "race"), "race_id")
     return boards.select("year", "round", "race_id", "race", "rank", "driver_id", "driver", "points", "wins")
 
 

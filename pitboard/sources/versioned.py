@@ -106,9 +106,14 @@ class VersionedTable:
         """Put rows of some partitions in place of the stored rows with the same keys."""
         self.merge(partitions, lambda stored: stored.join(rows, list(keys), "left_anti").unionByName(rows))
 
-    def add(self, partitions: Collection[int], rows: DataFrame, keys: Sequence[str], batch: int) -> None:
-        """Add the amounts in rows of some partitions to those of the stored rows with the same keys."""
-        sums = [F.sum(name).alias(name) for name in self.columns if name not in keys]
+    def add(
+        self, partitions: Collection[int], rows: DataFrame, keys: Sequence[str], batch: int, **adders: Callable
+    ) -> None:
+        """Add the amounts in rows of some partitions to those of the stored rows with the same keys.
+
+        ``adders`` has the aggregate function of each column that a plain sum does not suit.
+        """
+        sums = [adders.get(name, F.sum)(name).alias(name) for name in self.columns if name not in keys]
         self.merge(partitions, lambda stored: stored.unionByName(rows).groupBy(*keys).agg(*sums), batch)
 
     def append(self, partitions: Collection[int], rows: DataFrame, batch: int) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pitboard.config import DEFAULT_SCOPE, Scope
 from pitboard.functions.rules import chart_points, is_win
+from pitboard.functions.sums import EXACT_TYPE, as_double, merged_sum
 from pitboard.plans.championship import Championship
 from pitboard.plans.countries import on_the_map, tally_seasons
 from pitboard.sources.versioned import UNPARTITIONED, WHOLE_TABLE, VersionedTable, id_ranges
@@ -15,14 +16,14 @@ from pitboard.streaming.live import Batch, LiveJob, OncePerResultJob
 
 
 class CountrySeasonStats(LiveJob):
-    """Adds each batch to unrounded totals, and counts a driver in the batch that has their first row of a year."""
+    """Adds each batch to exact totals, and counts a driver in the batch that has their first row of a year."""
 
     feeds = ("race_results",)
     partitioning = id_ranges("driver_id")
 
     @cached_property
     def totals(self) -> VersionedTable:
-        schema = "year int, iso3 string, points double, wins bigint, drivers bigint, podiums bigint"
+        schema = f"year int, iso3 string, points {EXACT_TYPE}, wins bigint, drivers bigint, podiums bigint"
         return self.table("country_season_stats", schema, UNPARTITIONED)
 
     @cached_property
@@ -37,11 +38,11 @@ class CountrySeasonStats(LiveJob):
         tallies = on_the_map(self.data, tally_seasons(batch.rows)).join(counted, self.counted.columns, "left")
         tallies = pin(tallies.select("driver_id", *self.totals.columns).fillna({"drivers": 1}))
         # Totals go first: after a stop between the two steps, the same drivers are still uncounted.
-        self.totals.add(WHOLE_TABLE, tallies.drop("driver_id"), ["year", "iso3"], batch.number)
+        self.totals.add(WHOLE_TABLE, tallies.drop("driver_id"), ["year", "iso3"], batch.number, points=merged_sum)
         self.counted.append(batch.partitions, tallies.where("drivers = 1").select(self.counted.columns), batch.number)
 
     def current(self) -> DataFrame:
-        return self.totals.read().withColumn("points", chart_points(F.col("points")))
+        return self.totals.read().withColumn("points", chart_points(as_double(F.col("points"))))
 
 
 class CountryFormWindows(OncePerResultJob):

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitboard.config import DEFAULT_SCOPE, Scope
+from pitboard.functions.sums import EXACT_TYPE
 from pitboard.jobs.dashboards import publish_series_dashboards, summarise_series_dashboards
 from pitboard.operators.combine import union_all
-from pitboard.plans.calendars import recent_races
+from pitboard.plans.calendars import animated_seasons
 from pitboard.plans.championship import PER_SERIES, SEASON, Championship
 from pitboard.plans.document import SeasonFacts, season_facts
 from pitboard.sources.schemas import DASHBOARD_FACTS, DASHBOARD_INPUTS, SCHEMAS
@@ -39,9 +40,9 @@ class DashboardRefresh(LiveJob):
     @cached_property
     def seasons(self) -> VersionedTable:
         """A struct column for each kind of ``SeasonFacts``, of which a row fills one."""
-        schema = """series_id bigint, year int,
+        schema = f"""series_id bigint, year int,
             tallies struct<driver_id bigint, driver string, iso3 string, constructor_id bigint,
-                points double, wins bigint, podiums bigint>,
+                points {EXACT_TYPE}, wins bigint, podiums bigint>,
             finals struct<driver_id bigint, driver string, points double, wins double>,
             bumps struct<round int, rank int, constructor string, points double>,
             boards struct<race_id bigint, standings array<struct<driver string, points double, wins double>>>"""
@@ -74,7 +75,8 @@ class DashboardRefresh(LiveJob):
     def _reduce(self, series: Championship, touched: DataFrame, rows: DataFrame) -> DataFrame:
         feeds = {feed: rows.where(F.col("feed") == feed).select(*DASHBOARD_INPUTS[feed]) for feed in self.feeds}
         seasons = series.with_tables(races=series.tables["races"].join(touched, SEASON, "left_semi"), **feeds)
-        facts = season_facts(seasons, PER_SERIES, recent_races(series, PER_SERIES).join(touched, SEASON, "left_semi"))
+        animated = animated_seasons(series, PER_SERIES).join(touched, SEASON, "left_semi")
+        facts = season_facts(seasons, PER_SERIES, animated)
         return union_all(
             kind.select(*SEASON, F.struct(*kind.drop(*SEASON).columns).alias(name))
             for name, kind in facts._asdict().items()

@@ -11,8 +11,14 @@ from pitboard.jobs.dashboards import (
     driver_season_documents,
     series_dashboards_export,
 )
-from pitboard.plans.document import document_leaves
+from pitboard.plans.championship import Championship
+from pitboard.plans.document import document_leaves, document_lines
+from pitboard.sources import json_files
+from pitboard.sources.files import Files
 from pitboard.sources.json_files import json_leaves, write_document
+from pitboard.sources.schemas import DASHBOARD_FACTS
+from pitboard.sources.whole_files import join_parts
+from pitboard.sources.workspace import pin
 from pitboard.streaming.dashboards import stream_dashboard_refresh
 from tests.support.compare import assert_same_rows
 from tests.support.document import as_loaded_from_csv, expected_document, expected_series_documents, leaves, summary
@@ -90,6 +96,31 @@ def test_a_failed_write_leaves_the_earlier_document_and_a_rerun_replaces_it(stra
     assert [entry.name for entry in path.parent.iterdir() if entry.suffix != ".crc"] == ["out.json"]
 
 
+@pytest.mark.parametrize("mounted", [True, False])
+def test_a_document_is_sorted_in_parts_that_are_joined_in_order(spark, strained_spark, tmp_path, monkeypatch, mounted):
+    path, groups = str(tmp_path / "out.json"), []
+    write_document(spark.range(1).withColumn("line", F.lit("{}")), ["id"], path)
+    monkeypatch.setattr(json_files, "join_parts", lambda *given: groups.extend(given[1]) or join_parts(*given))
+    if not mounted:
+        monkeypatch.setattr(Files, "mounted_path", lambda *_: None)
+
+    # Later parts are larger, so a reader that took them by size would show.
+    lines = strained_spark.range(300).repartition(4).withColumn("line", F.expr(r"id || repeat('é\r', int(id))"))
+    write_document(lines, ["id"], path)
+
+    assert [len(parts) for parts in groups] == [3]
+    expected = "".join(str(number) + "é\r" * number + "\n" for number in range(300))
+    assert spark.read.text(path, wholetext=True).first().value == expected == Path(path).read_bytes().decode()
+
+
+def test_the_document_scans_each_fact_table_once(small_sample, monkeypatch):
+    plans = []
+    monkeypatch.setattr("pitboard.plans.document.pin", lambda rows: plans.append(rows.inputFiles()) or pin(rows))
+    document_lines(Championship.read(small_sample.spark, small_sample.folder))
+    for table in DASHBOARD_FACTS:
+        assert sum(any(f"/{table}.parquet" in file for file in files) for files in plans) == 1
+
+
 def test_a_document_never_takes_the_place_of_a_folder(spark, tmp_path):
     kept = tmp_path / "reports" / "notes.txt"
     kept.parent.mkdir()

@@ -5,13 +5,19 @@ import re
 import pytest
 
 from pitboard.plans import audits, careers, constructors, countries, drivers, sketches
+from pitboard.plans.championship import Championship
+
+
+def _stored_by_the_rollup(spark, folder):
+    return countries.season_summaries(countries.country_tallies(Championship.read(spark, folder)))
+
 
 SINGLE_PASS_REPORTS = [
     (drivers.top_driver_season_points, "driver_standings", "driver_standing_id race_id driver_id points wins"),
     (drivers.race_leaderboards, "driver_standings", "driver_standing_id race_id driver_id points wins"),
     (constructors.top_constructor_season_wins, "race_results", "race_id driver_id constructor_id position"),
     (countries.country_season_stats, "race_results", "race_id driver_id position points"),
-    (countries.country_rollup, "race_results", "race_id driver_id position points"),
+    (_stored_by_the_rollup, "race_results", "race_id driver_id position points"),
     (countries.country_top_driver, "race_results", "race_id driver_id points"),
     (careers.podium_streaks, "race_results", "result_id race_id driver_id position"),
     (audits.standings_reconciliation, "race_results", "result_id race_id driver_id position points"),
@@ -45,8 +51,25 @@ def test_the_large_table_is_scanned_once_for_the_needed_columns(plan_of, report,
 
 
 def test_the_year_range_reaches_the_calendar_scan(plan_of):
-    (scan,) = _scans(plan_of(countries.country_season_stats), "races")
-    assert "GreaterThanOrEqual(year,2000), LessThanOrEqual(year,2024)" in scan
+    scans = _scans(plan_of(countries.country_season_stats), "races")
+    assert scans and all("GreaterThanOrEqual(year,2000), LessThanOrEqual(year,2024)" in scan for scan in scans)
+
+
+def test_standings_of_other_seasons_are_dropped_before_they_are_shuffled(plan_of):
+    lines = plan_of(drivers.race_leaderboards).splitlines()
+    (scan,) = _scans("\n".join(lines), "driver_standings")
+    depth, above = scan.index("+-"), []
+    for line in reversed(lines[: lines.index(scan)]):
+        if (node := re.search("[+:]- ", line)) and node.start() < depth:
+            depth, above = node.start(), [*above, line[node.end() :]]
+    assert above[0].startswith("Filter") and "xxhash64(race_id" in above[0] and "Subquery" in above[0]
+    assert above[2].startswith("Exchange hashpartitioning(race_id")
+    assert "GreaterThanOrEqual(race_id" in scan
+
+
+def test_the_rollup_merges_stored_bitmaps_instead_of_expanding_rows(plan_of):
+    plan = plan_of(countries.country_rollup)
+    assert "bitmap_or_agg" in plan and "Expand" not in plan and not _scans(plan, "race_results")
 
 
 @pytest.mark.parametrize("report", [drivers.race_leaderboards, drivers.final_driver_standings])
