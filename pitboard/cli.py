@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
@@ -9,11 +10,15 @@ from pyspark.sql import SparkSession
 
 from pitboard.catalog import reports
 from pitboard.config import Scope
+from pitboard.functions.dates import COMMON_FORMATS
+from pitboard.jobs.bucketing import bucket_tables
+from pitboard.jobs.bundles import verify_bundles
 from pitboard.jobs.dashboards import build_dashboard
 from pitboard.jobs.ingest import load_csv
+from pitboard.jobs.releases import compare_documents
 from pitboard.plans.championship import Championship
 from pitboard.session import create_session
-from pitboard.sources.csv_files import CsvInputError
+from pitboard.sources.csv_records import CsvInputError
 from pitboard.sources.tables import store_table, table_path
 from pitboard.streaming.countries import CountryFormWindows, CountrySeasonStats
 from pitboard.streaming.dashboards import DashboardRefresh
@@ -32,7 +37,7 @@ LIVE_JOBS = {
 }
 
 _SCOPE_OPTIONS = [field.name for field in fields(Scope)]
-_DASHBOARD_OPTIONS = ["first_year", "last_year", "min_age", "birth_date_formats"]
+_DASHBOARD_OPTIONS = ["first_year", "last_year", "min_age", "birth_date_formats", "infer_birth_date_format"]
 
 
 class UsageError(Exception):
@@ -51,16 +56,36 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _dashboard(options: argparse.Namespace) -> None:
     """Turn a folder of CSV files into the dashboard's JSON document."""
     scope = {name: getattr(_scope(options), name) for name in _DASHBOARD_OPTIONS}
-    build_dashboard(_session(options), options.csv_dir, options.file, **scope, multiline=not options.single_line)
+    reading = {"multiline": not options.single_line, "rejects_dir": options.rejects_dir}
+    build_dashboard(_session(options), options.csv_dir, options.file, **scope, **reading)
     print(f"wrote {options.file}")
 
 
 def _ingest(options: argparse.Namespace) -> None:
     """Load a folder of CSV files into the Parquet tables that reports read."""
-    for table in load_csv(_session(options), options.csv_dir, options.data_dir, multiline=not options.single_line):
+    reading = {"multiline": not options.single_line, "strict": not options.keep_rejects}
+    for table in load_csv(_session(options), options.csv_dir, options.data_dir, **reading):
         print(f"wrote {table_path(options.data_dir, table)}")
 
 
+def _bucket(options: argparse.Namespace) -> None:
+    """Copy Parquet tables into a layout by season and race, on which reports read and shuffle less."""
+    bucket_tables(_session(options), options.data_dir, options.bucketed_dir, options.buckets)
+    print(f"wrote {options.bucketed_dir}")
+
+
+def _diff(options: argparse.Namespace) -> None:
+    """Show the chart values that differ between two dashboard documents."""
+    compare_documents(_session(options), options.old, options.new).orderBy("path").show(options.show, truncate=60)
+
+
+def _verify(options: argparse.Namespace) -> None:
+    """Check the files that series_source_bundles wrote against their manifest; fail if any differ."""
+    faults = verify_bundles(_session(options), options.output_dir).orderBy("series_id", "file_name")
+    if shown := faults.take(max(options.show, 1)):
+        raise SystemExit("\n".join(f"series {series_id}: {name} is {fault}" for series_id, name, fault in shown))
+
+
 def _list(_: argparse.Namespace) -> None:
     """List the reports and jobs."""
     for name, report in reports().items():
@@ -101,14 +126,18 @@ def _session(options: argparse.Namespace) -> SparkSession:
 
 
 def _scope(options: argparse.Namespace) -> Scope:
+    given = {name: value for name, value in vars(options).items() if name in _SCOPE_OPTIONS and value is not None}
+    if given.get("infer_birth_date_format"):
+        given.setdefault("birth_date_formats", COMMON_FORMATS)
     try:
-        return Scope(**{name: value for name, value in vars(options).items() if name in _SCOPE_OPTIONS})
+        return Scope(**given)
     except ValueError as error:
         raise UsageError(error) from error
 
 
 def _comma_separated(text: str) -> tuple[str, ...]:
-    return tuple(text.split(","))
+    """A comma that a space follows belongs to its format, as in ``MMM d, yyyy``."""
+    return tuple(re.split(",(?! )", text))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -122,27 +151,45 @@ def _parser() -> argparse.ArgumentParser:
         for option in scope_options:
             flag = f"--{option.replace('_', '-')}"
             default = getattr(Scope, option)
-            kind = int if isinstance(default, int) else _comma_separated
-            sub.add_argument(flag, type=kind, default=default, help="default: %(default)s")
+            if isinstance(default, bool):
+                sub.add_argument(flag, action="store_true", help="choose among the named formats, or the common ones")
+            else:
+                kind = int if isinstance(default, int) else _comma_separated
+                sub.add_argument(flag, type=kind, help=f"default: {default}")
         return sub
 
     dashboard = command("dashboard", _dashboard, _DASHBOARD_OPTIONS)
     dashboard.add_argument("csv_dir")
     dashboard.add_argument("file")
+    dashboard.add_argument("--rejects-dir", help="set records with too many cells aside there, instead of failing")
 
     ingest = command("ingest", _ingest)
     ingest.add_argument("csv_dir")
     ingest.add_argument("data_dir")
+    ingest.add_argument("--keep-rejects", action="store_true", help="set records with too many cells aside")
     for reader in (dashboard, ingest):
         reader.add_argument("--single-line", action="store_true", help="refuse a file with a line break in a cell")
 
+    bucket = command("bucket", _bucket)
+    bucket.add_argument("data_dir")
+    bucket.add_argument("bucketed_dir")
+    bucket.add_argument("--buckets", type=int, help="default: the number of shuffle partitions")
+
+    diff = command("diff", _diff)
+    diff.add_argument("old")
+    diff.add_argument("new")
+
+    verify = command("verify", _verify)
+    verify.add_argument("output_dir")
+
     command("list", _list)
 
     run = command("run", _run, _SCOPE_OPTIONS)
     run.add_argument("name")
     run.add_argument("data_dir")
     run.add_argument("--output-dir", help="where to keep the result; without it nothing outlasts the run")
-    run.add_argument("--show", type=int, default=20, metavar="ROWS", help="default: %(default)s")
+    for printer in (diff, verify, run):
+        printer.add_argument("--show", type=int, default=20, metavar="ROWS", help="default: %(default)s")
 
     follow = command("follow", _follow, _SCOPE_OPTIONS)
     follow.add_argument("job", choices=LIVE_JOBS)
