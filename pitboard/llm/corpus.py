@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pitboard.operators.key_filters import may_be_among
 from pitboard.sources.tables import quoted, table_path
 
 KEY_TYPE = "struct<id:bigint,variant:bigint>"
@@ -49,18 +50,24 @@ def spare_name(rows: DataFrame) -> str:
     return "_" * (1 + max(map(len, rows.columns)))
 
 
-def first_per_key(docs: DataFrame, key: Column, name: str) -> DataFrame:
-    """One row per key, which is added as column ``name``: the row whose other columns come first as JSON text."""
-    others = [quoted(column) for column in docs.columns if column != "text"]
-    keyed = docs.withColumn(name, key)
-    rank = spare_name(keyed)
-    # Spark applies a limit on the rank before the shuffle too, so a row that is repeated very often stays cheap.
-    ranked = keyed.withColumn(rank, F.row_number().over(Window.partitionBy(name).orderBy(F.to_json(F.struct(*others)))))
-    return ranked.where(F.col(rank) == 1).drop(rank)
+def doubtful_keys(verdicts: DataFrame) -> DataFrame:
+    """From a ``key`` for every row and whether it is ``kept``, the keys whose rows cannot simply all stay."""
+    keys = verdicts.groupBy("key").agg(F.expr("any(kept) AS kept"), F.expr("count(*) AS rows"))
+    return keys.where("rows > 1 OR NOT kept").drop("rows")
+
 
+def keep_once(docs: DataFrame, key: Column, doubtful: DataFrame) -> DataFrame:
+    """The rows, with all their columns, less those of dropped keys and all but one of each repeated key.
 
-def keep_once(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One row, with all its columns, for each document whose key is a ``doc`` in ``chosen``."""
-    key = spare_name(docs)
-    chosen = chosen.select(F.col("doc").alias(key)).distinct()
-    return first_per_key(docs, document_key(), key).join(chosen, key, "left_semi").drop(key)
+    Of a key's rows the one stays whose other columns come first as JSON text. A Bloom filter over the stored
+    ``doubtful_keys`` lets most texts pass where they are read; only the others are shuffled to meet their key.
+    """
+    name, others = spare_name(docs), [quoted(column) for column in docs.columns if column != "text"]
+    hashed, rank = f"{name}_", f"{name}__"
+    in_doubt = may_be_among(doubtful.select(F.xxhash64("key").alias(hashed)), hashed)
+    keyed = docs.withColumns({name: key, hashed: F.xxhash64(key)})
+    # Spark applies a limit on the rank before the shuffle too, so a row that is repeated very often stays cheap.
+    place = F.row_number().over(Window.partitionBy(name).orderBy(F.to_json(F.struct(*others))))
+    firsts = keyed.where(in_doubt).withColumn(rank, place).where(F.col(rank) == 1).drop(rank)
+    dropped = doubtful.where("NOT kept").select(F.col("key").alias(name))
+    return keyed.where(~in_doubt).drop(name, hashed).union(firsts.join(dropped, name, "left_anti").drop(name, hashed))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitboard.config import BROADCAST_LIMIT, shuffle_partitions
-from pitboard.llm.corpus import document_key, keep_once, read_documents, whole_text
+from pitboard.llm.corpus import document_key, doubtful_keys, keep_once, read_documents, whole_text
 from pitboard.operators.combine import union_all
 from pitboard.operators.skew import broadcast_if_few
 from pitboard.sources.files import Files
@@ -221,11 +221,12 @@ def find_exact_duplicates(docs: DataFrame, index: HashIndex | None = None) -> Da
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """One row for each distinct text, with all its columns: the one that ``find_exact_duplicates`` keeps."""
 
-    def keepers() -> DataFrame:
-        return HashIndex.open(docs.sparkSession).insert(docs).groups(docs).where("doc.id <=> keep_id").select("doc")
+    def doubts() -> DataFrame:
+        groups = HashIndex.open(docs.sparkSession).insert(docs).groups(docs)
+        return doubtful_keys(groups.selectExpr("doc AS key", "doc.id <=> keep_id AS kept"))
 
     with shuffles_freed(docs.sparkSession):
-        return keep_once(docs, distil(docs.sparkSession, keepers))
+        return keep_once(docs, document_key(), distil(docs.sparkSession, doubts))
 
 
 def exact_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

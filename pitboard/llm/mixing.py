@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitboard.config import shuffle_partitions
 from pitboard.llm.arrays import scrambled, spans
-from pitboard.llm.corpus import document_key, first_per_key, read_documents, spare_name, whole_text, words_of
+from pitboard.llm.corpus import document_key, doubtful_keys, keep_once, read_documents, spare_name, whole_text, words_of
 from pitboard.llm.runtime import deal, ship_library
 from pitboard.operators.scans import count_before, scan_large_groups, sum_before
 from pitboard.operators.skew import broadcast_if_few, join_summary
@@ -72,9 +73,18 @@ class Mix:
         return packed.selectExpr("shard", "slot", "flatten(pieces.tokens) AS tokens", "pieces.id AS doc_ids")
 
     def documents(self, docs: DataFrame) -> DataFrame:
-        """The mix in whole rows: each comes once for every drawn block that holds its middle token."""
+        """The mix in whole rows, in drawn order: each comes with every drawn block that holds its middle token."""
+        key, name = F.struct(document_key().alias("doc"), _stream().alias("stream")), spare_name(docs)
+        place = f"{name}_"
         middles = self.pieces().where("start <= size div 2 AND size div 2 < start + taken")
-        return _repeated(docs, middles.groupBy("doc", "stream").count())
+        drawn = middles.selectExpr(f"struct(doc, stream) AS {name}", f"struct(shard, slot, offset) AS {place}")
+        drawn, found = measured(stage, drawn, shards=F.max(f"{place}.shard") + 1)
+        repeated = stage(doubtful_keys(self.layout.selectExpr("struct(doc, stream) AS key", "true AS kept")))
+        # Shards are equally large, so equal runs of them balance the tasks without a sample of the texts.
+        tasks = shuffle_partitions(docs.sparkSession)
+        task = F.expr(f"int({place}.shard * {tasks} DIV {found['shards'] or 1})")
+        rows = keep_once(docs, key, repeated).withColumn(name, key).join(drawn, name)
+        return rows.repartitionById(tasks, task).sortWithinPartitions(place).drop(name, place)
 
 
 def mix_sources(
@@ -223,11 +233,3 @@ def permuted(indices: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.nda
         results[pending] = (high << bits) | low
         pending = pending[results[pending].astype(np.int64) >= sizes[pending]]
     return results.astype(np.int64)
-
-
-def _repeated(docs: DataFrame, copies: DataFrame) -> DataFrame:
-    key = spare_name(docs)
-    times = f"{key}_"
-    copies = copies.select(F.struct("doc", "stream").alias(key), F.col("count").alias(times))
-    rows = first_per_key(docs, F.struct(document_key().alias("doc"), _stream().alias("stream")), key)
-    return rows.join(copies, key).withColumn(times, F.explode(F.sequence(F.lit(1), times))).drop(key, times)

@@ -65,6 +65,16 @@ def test_blocks_are_full_mixed_and_independent_of_partitioning(spark, strained_s
     assert whole == pytest.approx(dict(mix.sources.where("target > 0").select("source", "target").collect()), rel=0.25)
 
 
+def test_whole_rows_come_in_the_order_of_their_blocks(spark):
+    docs = table(spark, [row(number, f"a {number} z", "abcc"[number % 4]) for number in range(300)])
+    weights = spark.createDataFrame([("a", 3.0), ("b", 1.0), ("c", 1.0)], "source string, weight double")
+    mix = mix_sources(docs, F.split("text", " "), weights, block_tokens=8, shard_blocks=4)
+    blocks = sorted(mix.blocks(docs, F.split("text", " ")).collect())
+    order = [each.doc_id for each in mix.documents(docs).collect()]
+    assert order == [int(token) for block in blocks for token in block.tokens if token.isdigit()]
+    assert len(order) - len(set(order)) > 50 and sum(map(int.__eq__, order, order[1:])) < 5
+
+
 @pytest.mark.parametrize("size", [1, 2, 5, 16, 17, 1000])
 def test_indices_are_permuted(size):
     indices, sizes = np.arange(size + 1), np.full(size + 1, size)

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 import corpus_pipeline
-from pitboard.sources.workspace import session_folder, stage
+from pitboard.sources.workspace import concurrently, session_folder, stage
 from tests.llm.support import odd_rows, prose, row, sha256, table, with_clashing_columns
 
 
@@ -36,3 +36,17 @@ def test_no_documents_give_no_tokens_and_leave_only_the_last_table(spark, corpus
     result = corpus_pipeline.run(spark, corpus.folder)
     assert len(set(scratch.rglob("_SUCCESS")) - before) == 1
     assert result.columns == ["doc_id", "n_tokens", "ids", "decoded_sha256"] and result.isEmpty()
+
+
+def test_every_stage_takes_odd_rows_that_no_earlier_one_has_cleaned(spark):
+    docs, steps = stage(with_clashing_columns(table(spark, odd_rows()))), dict(corpus_pipeline.STAGES)
+    results = concurrently(spark, lambda name: steps[name](spark, docs, "unused").collect(), steps)
+    ids = {name: Counter(each.doc_id for each in rows) for name, rows in results.items()}
+    given = Counter(doc_id for doc_id, *_ in odd_rows())
+
+    assert given - ids["quality_rules"] == Counter([3, 4, 5, None, -8, 9, 10])
+    assert given - ids["exact_dedup"] == Counter([1, 2, 3, None, None])
+    assert given - ids["near_dedup"] == Counter([2, 2, None])
+    assert ids["source_mix"] and not ids["source_mix"].keys() & {3, 4, 5}
+    assert ids["byte_bpe"] == given
+    assert all(set(rows) <= set(docs.collect()) for name, rows in results.items() if name != "byte_bpe")
