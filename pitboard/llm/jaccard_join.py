@@ -8,33 +8,35 @@ from heavy is the one with the least estimated cost. Either way, sets meet under
 Copies become one set, and are never expanded into pairs. Where only the groups that links connect are
 wanted, the sets of a signature are first compared with one central member, and after that only sets that
 are not yet connected are compared. No link between two groups is missed.
+
+No table of candidate pairs is ever made. Sets are dealt into blocks, a scan of a list only tells which two
+blocks have to meet, and the task of such a *tile* counts the overlaps of all its sets at once.
 """
 
-from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitboard.llm.corpus import keep_once, read_documents
+from pitboard.llm.corpus import document_key, doubtful_keys, keep_once, read_documents
+from pitboard.llm.overlaps import spanning_links, tile_links
 from pitboard.llm.runtime import deal, settle
 from pitboard.llm.shingles import Similarity, count_private_shingles, load_sets, profile_documents
 from pitboard.operators.graphs import connected_components
 from pitboard.operators.skew import broadcast_if_few, join_summary, with_group_aggregates
 from pitboard.sources.workspace import distil, measured
 
-# A long list is scanned in slices of this many sets.
-_SLICE_SETS = 256
-# The cost of one step along a list inside a task, where a signature, which is shuffled and stored, costs 1.
+# The cost of counting one overlap inside a task, where a signature, which is shuffled and stored, costs 1.
 _SCAN_COST = 1 / 64
-# Sets are verified in blocks of about this many shingles, with each set counting at least _SLICE_SETS.
+# A block has about this many shingles, with each set counting at least _LEAST_SHINGLES.
 _BLOCK_SHINGLES = 1 << 18
+_LEAST_SHINGLES = 256
+# The blocks of a long list are scanned in slices of this many.
+_SLICE_BLOCKS = 256
 _MEMBER = "struct(node, size, partner_size, scans, block)"
 _MAY_LINK = "a.size <= b.partner_size AND b.size <= a.partner_size AND (a.scans OR b.scans)"
-_LINK_TYPE = pa.struct({"node": pa.int64(), "neighbour": pa.int64(), "jaccard": pa.float64()})
-_Link = tuple[int, int, float]
+_TILE = "struct(least(a.block, b.block) AS low, greatest(a.block, b.block) AS high) AS tile"
 
 
 class Links(NamedTuple):
@@ -64,18 +66,18 @@ def find_near_duplicates(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each group that ``find_near_duplicates`` finds, with all its columns: the one with the least id."""
 
-    def leaders() -> DataFrame:
-        return _groups(docs, similarity, None).where("doc = leader").select("doc")
+    def doubts() -> DataFrame:
+        return doubtful_keys(_groups(docs, similarity, None).selectExpr("doc AS key", "doc = leader AS kept"))
 
-    return keep_once(docs, distil(docs.sparkSession, leaders, settle))
+    return keep_once(docs, document_key(), distil(docs.sparkSession, doubts, settle))
 
 
 def find_links(docs: DataFrame, similarity: Similarity = Similarity(), boundary: int | None = None) -> Links:
     """Every link behind ``find_near_duplicates``. A family of near copies may have one for each of its pairs."""
     profiles, classes, sets = _distinct_sets(docs, similarity)
     members = _meetings(settle(_prefixes(sets, similarity.percent)), similarity.percent, boundary)
-    candidates = _unconnected_pairs(members.drop("a").withColumn("component", F.col("node")))
-    pairs = _verified(candidates, sets, similarity.percent, _all_links)
+    visits = _unconnected_visits(members.drop("a").withColumn("component", F.col("node")))
+    pairs = _verified(visits, sets, similarity.percent, spanning=False)
     for end in ("node", "neighbour"):
         pairs = pairs.join(classes.selectExpr(f"node AS {end}", f"first AS {end}_first"), end)
     ends = "node_first, neighbour_first"
@@ -116,10 +118,11 @@ def _connect(sets: DataFrame, percent: int, boundary: int | None) -> DataFrame:
     prefixes = settle(_prefixes(sets, percent))
     members = _meetings(prefixes, percent, boundary)
     spokes = members.where(f"a.node != b.node AND {_MAY_LINK}")
-    stars, _ = _both_ways(_verified(spokes, sets, percent, _spanning_links))
+    visits = spokes.selectExpr(_TILE, "stack(2, a.node, a.block, b.node, b.block) AS (node, block)")
+    stars, _ = _both_ways(_verified(visits, sets, percent, spanning=True))
     components = settle(connected_components(prefixes.select("node"), stars).drop("size"))
-    strangers = _unconnected_pairs(members.drop("a").join(components, "node"))
-    return _merged(components, _verified(strangers, sets, percent, _spanning_links))
+    strangers = _unconnected_visits(members.drop("a").join(components, "node"))
+    return _merged(components, _verified(strangers, sets, percent, spanning=True))
 
 
 def _meetings(prefixes: DataFrame, percent: int, boundary: int | None) -> DataFrame:
@@ -144,8 +147,8 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     needed = f"(({percent} * size + 99) div 100)"
     # Near copies mostly agree in their least shingle, so they land in the same few blocks.
     ranked = ranked.withColumn("home", F.expr("array_min(transform(ranked, r -> struct(r.shingle, r.sets)))"))
-    blocks = f"1 + home.sets * greatest(size, {_SLICE_SETS}) div {_BLOCK_SHINGLES}"
-    total = sets.agg(F.sum(F.greatest("size", F.lit(_SLICE_SETS)))).first()[0] or 0
+    blocks = f"1 + home.sets * greatest(size, {_LEAST_SHINGLES}) div {_BLOCK_SHINGLES}"
+    total = sets.agg(F.sum(F.greatest("size", F.lit(_LEAST_SHINGLES)))).first()[0] or 0
     return ranked.where(f"size(ranked) >= {needed}").selectExpr(
         "node",
         "size",
@@ -159,7 +162,7 @@ def cheapest_boundary(prefixes: DataFrame) -> int:
     """The size from which sets should be heavy. Costs are summed for a few sizes per doubling."""
 
     def meeting(sets: str) -> str:
-        return f"(1 + {_SCAN_COST} * least({sets}, {_SLICE_SETS}))"
+        return f"(1 + {_SCAN_COST} * {sets})"
 
     def total(cost: str) -> Column:
         return F.expr(f"sum(aggregate(transform(prefix, (list, place) -> {cost}), 0D, (sum, cost) -> sum + cost))")
@@ -190,62 +193,43 @@ def _signatures(prefixes: DataFrame, percent: int, boundary: int) -> DataFrame:
     return members.withColumn("partner_size", F.expr(f"overlap * {100 + percent} div {percent} - size"))
 
 
-def _unconnected_pairs(members: DataFrame) -> DataFrame:
-    """Members of one signature in different components. The largest component's members start no scan."""
+def _unconnected_visits(members: DataFrame) -> DataFrame:
+    """Each ``node`` in every ``tile`` where it may meet another component under one of its signatures.
+
+    The members of a list that share a block are scanned as one cell. Those of the list's largest component
+    form cells of their own, which are ``settled`` and start no scan.
+    """
     parts = members.groupBy("signature", "component").count().groupBy("signature")
     mixed = parts.agg(
         F.expr("max(struct(count, component)).component AS largest"),
-        F.expr(f"ceil(sum(count) / {_SLICE_SETS}) AS slices"),
+        F.expr(f"ceil(sum(count) / {_SLICE_BLOCKS * _BLOCK_SHINGLES // _LEAST_SHINGLES}) AS slices"),
         F.expr("count(*) AS components"),
     )
-    members = settle(join_summary(members, mixed.where("components > 1"), ["signature"]))
-    seekers = deal(members.where("component != largest"), "node").selectExpr(
-        "signature", "b AS a", "component AS own", "explode(sequence(0, slices - 1)) AS slice"
-    )
-    listed = members.selectExpr("signature", "b", "component", "largest", "pmod(xxhash64(node), slices) AS slice")
-    pairs = deal(seekers, "signature", "slice").join(listed.hint("shuffle_hash"), ["signature", "slice"])
-    return pairs.where(f"(component = largest OR own < component) AND {_MAY_LINK}")
-
-
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int, choose: Callable[..., Iterator[_Link]]) -> DataFrame:
-    """The links that ``choose`` finds among some pairs. A set travels once per pair of blocks, not once per pair."""
-    tile = "xxhash64(least(a.block, b.block), greatest(a.block, b.block)) AS tile"
-    pairs = pairs.selectExpr(tile, "least(a.node, b.node) AS node", "greatest(a.node, b.node) AS neighbour")
-    pairs = settle(pairs.distinct())
-    needed = pairs.selectExpr("tile AS place", "explode(array(node, neighbour)) AS node").distinct().join(sets, "node")
-
-    def verify(asked: pa.Table, given: pa.Table) -> pa.Table:
-        shingles = dict(zip(given["node"].to_pylist(), given["shingles"].to_numpy()))
-
-        def similar(node: int, neighbour: int) -> float | None:
-            both = np.sort(np.concatenate([shingles[node], shingles[neighbour]]))
-            common = np.count_nonzero(both[1:] == both[:-1])
-            return common / (len(both) - common) if 100 * common >= percent * (len(both) - common) else None
-
-        links = choose(zip(asked["node"].to_numpy().tolist(), asked["neighbour"].to_numpy().tolist()), similar)
-        return pa.Table.from_struct_array(pa.array(list(links), _LINK_TYPE))
-
-    tiles = deal(pairs, "tile").groupBy("tile").cogroup(deal(needed, "place").groupBy("place"))
-    return tiles.applyInArrow(verify, "node long, neighbour long, jaccard double")
-
+    members = join_summary(members, mixed.where("components > 1"), ["signature"])
+    members = settle(members.selectExpr("signature", "b.*", "component", "slices", "component = largest AS settled"))
+    cell = ["signature", "block", "settled"]
+    bounds = """struct(block, settled, min(size) AS size, max(partner_size) AS partner_size, any(scans) AS scans,
+        min(component) AS first, max(component) AS last) AS b"""
+    cells = members.groupBy(*cell, "slices").agg(F.expr(bounds))
 
-def _all_links(pairs: Iterable[tuple[int, int]], similar: Callable[[int, int], float | None]) -> Iterator[_Link]:
-    return ((*pair, jaccard) for pair in pairs if (jaccard := similar(*pair)))
+    seekers = cells.where("NOT settled").selectExpr("signature", "b AS a", "explode(sequence(0, slices - 1)) AS slice")
+    listed = cells.selectExpr("signature", "b", "pmod(block, slices) AS slice")
+    meetings = deal(seekers, "signature", "slice").join(listed.hint("shuffle_hash"), ["signature", "slice"])
+    meetings = meetings.where(f"(b.settled OR a.block <= b.block) AND {_MAY_LINK}")
+    meetings = meetings.where("least(a.first, b.first) < greatest(a.last, b.last)")
+    calls = meetings.selectExpr("signature", _TILE, "stack(2, a.block, false, b.block, b.settled) AS (block, settled)")
+    return members.join(calls, cell).select("tile", "node", "block")
 
 
-def _spanning_links(pairs: Iterable[tuple[int, int]], similar: Callable[[int, int], float | None]) -> Iterator[_Link]:
-    """Enough links to connect all similar pairs. Sets that are connected already are not compared."""
-    parents: dict[int, int] = {}
+def _verified(visits: DataFrame, sets: DataFrame, percent: int, spanning: bool) -> DataFrame:
+    """The links between the two blocks' sets that visit each tile: all, or only enough to connect the same sets."""
 
-    def root(node: int) -> int:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node], node = parents[parent], parent
-        return node
+    def verify(tile: pa.Table) -> pa.Table:
+        links = tile_links(tile, percent)
+        return spanning_links(links) if spanning else links
 
-    for node, neighbour in pairs:
-        if root(node) != root(neighbour) and (jaccard := similar(node, neighbour)):
-            parents[root(neighbour)] = root(node)
-            yield node, neighbour, jaccard
+    tiles = deal(visits.distinct().join(sets, "node"), "tile").groupBy("tile")
+    return tiles.applyInArrow(verify, "node long, neighbour long" + ("" if spanning else ", jaccard double"))
 
 
 def _both_ways(links: DataFrame) -> tuple[DataFrame, int]:
@@ -257,7 +241,7 @@ def _both_ways(links: DataFrame) -> tuple[DataFrame, int]:
 def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
     """Each ``node`` with its ``component`` once some more links are known."""
     others = components.selectExpr("node AS neighbour", "component AS other")
-    ends = links.join(components, "node").join(others, "neighbour")
+    ends = links.join(components, "node").join(others, "neighbour").where("component != other")
     bridges, count = _both_ways(ends.selectExpr("component AS node", "other AS neighbour"))
     if not count:
         return components

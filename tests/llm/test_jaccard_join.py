@@ -2,8 +2,10 @@ import random
 import re
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
+from pitboard.llm import jaccard_join, overlaps
 from pitboard.llm.jaccard_join import (
     cheapest_boundary,
     drop_near_duplicates,
@@ -11,6 +13,7 @@ from pitboard.llm.jaccard_join import (
     find_near_duplicates,
     near_duplicate_report,
 )
+from pitboard.llm.runtime import settle
 from pitboard.llm.shingles import Similarity
 from tests.llm.support import bag, prose, row, table, words
 
@@ -57,7 +60,9 @@ def test_no_link_is_lost_wherever_the_boundary_lies(strained_spark, boundary):
     assert bag(found) == bag(brute_force(drifting_rows(), 2, 80))
 
 
-def test_all_links_between_different_sets_are_listed(spark):
+def test_all_links_between_different_sets_are_listed_from_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_BLOCK_SHINGLES", 1 << 13)
+    monkeypatch.setattr(jaccard_join, "_SLICE_BLOCKS", 1)
     rows, representatives = drifting_rows(), {}
     members = [(each[0], representatives.setdefault(frozenset(shingles(each[1], 2)), each[0])) for each in rows]
     pairs = [
@@ -69,6 +74,28 @@ def test_all_links_between_different_sets_are_listed(spark):
     assert (bag(links.pairs), bag(links.members)) == (bag(pairs), bag(members))
 
 
+def test_form_letters_leave_no_table_of_pairs(spark, monkeypatch):
+    chance, sizes = random.Random(4), []
+    letters = [" ".join(f"w{at}-{chance.randrange(8 if at % 10 == 5 else 1)}" for at in range(200)) for _ in range(1000)]
+    monkeypatch.setattr(jaccard_join, "settle", lambda rows: sizes.append((stored := settle(rows)).count()) or stored)
+    found = find_near_duplicates(table(spark, [row(*each) for each in enumerate(letters)]), Similarity(3, 90))
+    assert bag(found) == bag([(id_, 198, id_) for id_ in range(1000)])
+    assert max(sizes) <= 25 * len(letters)
+
+
+def test_overlaps_of_rare_and_common_values_are_counted_in_several_steps(monkeypatch):
+    monkeypatch.setattr(overlaps, "_CELLS_AT_ONCE", 300)
+    chance = random.Random(5)
+    left, right = ([{int(chance.paretovariate(0.4)) % 9999 for _ in range(60)} for _ in range(n)] for n in (50, 31))
+    counted = overlaps.overlaps(pa.array(map(list, left)), pa.array(map(list, right)))
+    assert counted.tolist() == [[len(one & other) for other in right] for one in left]
+
+
+def test_spanning_links_lead_each_node_to_the_least_of_its_group():
+    links = pa.table({"node": [9, 8, 7, 6, 20, 9], "neighbour": [1, 9, 8, 7, 30, 7]})
+    assert dict(zip(*overlaps.spanning_links(links).to_pydict().values())) == {6: 1, 7: 1, 8: 1, 9: 1, 30: 20}
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 200)
     rows = [row(5, text + " more"), row(3, text.upper().replace("É", "é").replace("SS", "ß")), row(None, text)]
@@ -82,4 +109,4 @@ def test_the_boundary_follows_the_costs(spark):
         rows = [(size, [(list_length, 0)] * (size // 10 + 2)) for size in (10, 30, 100, 1000, 10_000)]
         return cheapest_boundary(spark.createDataFrame(rows, "size long, prefix array<struct<sets:long,shingle:long>>"))
 
-    assert (boundary(2), boundary(500)) == (11, 31)
+    assert [boundary(sets) for sets in (2, 100, 500, 50_000)] == [11, 31, 101, 1001]
