@@ -18,27 +18,47 @@ from pitboard.sources.workspace import distil, shuffles_freed, successive_stages
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, null and empty texts among them."""
+    """Drop the documents that the quality rules reject, null and empty texts among them.
+
+    Each row is judged alone and on its whole text, however long, so repeated rows stay or go together. A null
+    ``lang`` is held to the stop words of all languages. Extra columns stay, and an empty table stays empty.
+    """
     return keep_good_documents(docs)
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of identical texts, the one with the largest id. A repeated row stays once."""
+    """Keep one row of identical texts, the one with the largest id; one with a null id only if no other has the text.
+
+    Texts are compared whole, and a null text equals an empty one. Of rows that tie in id and text, repeated ones
+    included, the first by its other columns stays. Extra columns stay, and an empty table stays empty.
+    """
     return drop_exact_duplicates(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the least id of each group that a Jaccard index of 0.8 on five-word shingles links."""
+    """Keep the row with the least id, null last, of each group that a Jaccard index of 0.8 on five-word shingles links.
+
+    Texts of any length are shingled whole. A null or empty one links with nothing. A tie in id goes by a hash of
+    the text, and a repeated row stays once. Extra columns stay, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as often as the mix draws it, from never to three times. A null source is a source."""
+    """Give the documents in the order in which the mix draws them, each from never to three times.
+
+    A null source is a source. A null or empty text is never drawn, and a long one is drawn whole or not at all.
+    Each repeat of a row is drawn on its own. Extra columns stay, and an empty table stays empty.
+    """
     return mix_by_words(docs).documents(docs)
 
 
 def byte_bpe(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row's token ids, and a digest of the bytes that they decode to. A null text has no ids."""
+    """Give each row's token ids, and a digest of the bytes that they decode to.
+
+    Every row is encoded whole, also a repeated one or one with a null id; a null or empty text has no ids. Extra
+    columns are dropped, and an empty table gives no rows.
+    """
     encoded = encode_documents(docs, multilingual_ranks(), decode=True)
     return encoded.selectExpr("doc_id", "bigint(size(ids)) AS n_tokens", "ids", "sha2(decoded, 256) AS decoded_sha256")
 
