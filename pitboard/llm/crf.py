@@ -1,6 +1,7 @@
 """A linear-chain conditional random field, computed for many sequences at once."""
 
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -10,6 +11,9 @@ from pitboard.llm.arrays import offsets_of, spans
 
 # A token's label depends on the features of the tokens up to this far to either side.
 _REACH = 2
+_REMEMBERED_STEPS = 20
+# No parameter moves further in one step, which keeps the exponentials of a trial in range.
+_LONGEST_MOVE = 1.0
 
 
 class Tokens(NamedTuple):
@@ -50,25 +54,33 @@ class ChainModel:
     transitions: np.ndarray
 
     @classmethod
-    def fit(cls, tokens: Tokens, labels: Sequence[str], passes: int = 100, penalty: float = 0.05) -> "ChainModel":
-        """Maximise the likelihood of a label for each token, less a squared penalty, by Adam."""
+    def fit(cls, tokens: Tokens, labels: Sequence[str], passes: int = 100, penalty: float = 0.5) -> "ChainModel":
+        """Maximise the likelihood of a label for each token, less a squared penalty."""
         names, wanted = np.unique(labels, return_inverse=True)
         features = {name: number for number, name in enumerate(sorted(set().union(*tokens.features)), 1)}
         lanes, present, size = _Lanes(tokens), _indicators(tokens, features), len(names)
         wanted = np.eye(size)[wanted[lanes.order]]
-        wanted_pairs = sum(wanted[before].T @ wanted[now] for before, now in lanes.steps)
-
-        parameters, momentum, energy = np.zeros((3, size + len(lanes.around) * present.shape[1], size))
-        transitions, weights = parameters[:size], parameters[size:].reshape(len(lanes.around), -1, size)
-        for step in range(1, passes + 1):
-            expected, expected_pairs = _marginals(lanes.scores(present @ weights), transitions, lanes)
-            errors = (expected - wanted).T
-            by_form = [[np.bincount(forms, error, len(present)) for error in errors] for forms in lanes.around]
-            slope = np.vstack([expected_pairs - wanted_pairs, *(np.array(by_form) @ present).swapaxes(1, 2)])
-            slope += penalty * parameters
-            momentum, energy = 0.9 * momentum + 0.1 * slope, 0.9 * energy + 0.1 * slope**2
-            parameters -= 0.4 * (1 - step / (passes + 1)) * momentum / (np.sqrt(energy) + 1e-8)
-        return cls(tuple(names.tolist()), features, weights.astype(np.float32), transitions.astype(np.float32))
+
+        def counts(chances: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+            """How often each parameter applies, given each token's chance of each label."""
+            by_label = np.ascontiguousarray(chances.T)
+            by_form = [[np.bincount(forms, each, len(present)) for each in by_label] for forms in lanes.around]
+            return np.vstack([pairs, *(np.array(by_form) @ present).swapaxes(1, 2)])
+
+        pairs = sum((wanted[before].T @ wanted[now] for before, now in lanes.steps), np.zeros((size, size)))
+        observed = counts(wanted, pairs)
+
+        def split(parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            return parameters[size:].reshape(len(lanes.around), -1, size), parameters[:size]
+
+        def loss_and_slope(parameters: np.ndarray) -> tuple[float, np.ndarray]:
+            weights, transitions = split(parameters)
+            log_total, *expected = _marginals(lanes.scores(present @ weights), transitions, lanes)
+            loss = log_total + np.vdot(penalty / 2 * parameters - observed, parameters)
+            return loss, counts(*expected) - observed + penalty * parameters
+
+        fitted = _minimise(loss_and_slope, (1 + observed + observed.mean(axis=1, keepdims=True)) ** -0.5, passes)
+        return cls(tuple(names.tolist()), features, *split(fitted.astype(np.float32)))
 
     def decode(self, tokens: Tokens) -> np.ndarray:
         """Each token's place in ``labels`` on its sequence's best path, by Viterbi."""
@@ -96,19 +108,44 @@ def _indicators(tokens: Tokens, features: dict[str, int]) -> np.ndarray:
     return present
 
 
-def _marginals(scores: np.ndarray, transitions: np.ndarray, lanes: _Lanes) -> tuple[np.ndarray, np.ndarray]:
-    """The chance of each label at each token, and the expected count of each transition, by forward-backward."""
+def _minimise(function: Callable[[np.ndarray], tuple[float, np.ndarray]], scales: np.ndarray, calls: int) -> np.ndarray:
+    """Limited-memory BFGS from zero, for a convex function. ``scales`` guesses how far each parameter should move."""
+    point, history, stride = np.zeros_like(scales), deque(maxlen=_REMEMBERED_STEPS), 1.0
+    value, slope = function(point)
+    reach = 1 / (1 + np.abs(scales * slope).max())
+    for _ in range(calls):
+        direction, shares = -slope, []
+        for move, turn, curve in reversed(history):
+            shares.append(np.vdot(move, direction) / curve)
+            direction -= shares[-1] * turn
+        direction *= reach * scales
+        for move, turn, curve in history:
+            direction += (shares.pop() - np.vdot(turn, direction) / curve) * move
+        move = stride * direction / max(np.abs(direction).max() / _LONGEST_MOVE, 1)
+        new_value, new_slope = function(point + move)
+        if not new_value < value or (curve := np.vdot(move, turn := new_slope - slope)) <= 0:
+            stride /= 4
+            continue
+        history.append((move, turn, curve))
+        point, value, slope = point + move, new_value, new_slope
+        stride, reach = 1.0, curve / np.vdot(turn, scales * turn)
+    return point
+
+
+def _marginals(scores: np.ndarray, transitions: np.ndarray, lanes: _Lanes) -> tuple[float, np.ndarray, np.ndarray]:
+    """By forward-backward: the log weight of all paths, each label's chance at each token, and expected transitions."""
 
     def normalised(rows: np.ndarray) -> np.ndarray:
         return rows / rows.sum(axis=1, keepdims=True)
 
-    emit, move = np.exp(scores - scores.max(axis=1, keepdims=True)), np.exp(transitions)
-    forward, backward, pairs = normalised(emit), np.ones_like(emit), np.zeros_like(move)
+    highest = scores.max(axis=1, keepdims=True)
+    emit, move = np.exp(scores - highest), np.exp(transitions)
+    forward, backward, pairs = emit.copy(), np.ones_like(emit), np.zeros_like(move)
     for before, now in lanes.steps:
-        forward[now] = normalised(forward[before] @ move * emit[now])
+        forward[now] *= normalised(forward[before]) @ move
     for before, now in reversed(lanes.steps):
         ahead = emit[now] * backward[now]
         reaching = ahead @ move.T
         pairs += (forward[before] / (forward[before] * reaching).sum(axis=1, keepdims=True)).T @ ahead
         backward[before] = normalised(reaching)
-    return normalised(forward * backward), pairs * move
+    return highest.sum() + np.log(forward.sum(axis=1)).sum(), normalised(forward * backward), pairs * move

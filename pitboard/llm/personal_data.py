@@ -10,14 +10,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitboard.llm.arrays import Words, changes, flat_bytes, offsets_of
-from pitboard.llm.corpus import whole_text
+from pitboard.llm.corpus import read_documents, whole_text
 from pitboard.llm.crf import ChainModel
 from pitboard.llm.runtime import Columns, map_texts
-from pitboard.llm.word_shapes import describe
+from pitboard.llm.word_shapes import cues_among, describe, frequent_words
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 
@@ -28,7 +28,8 @@ _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _SURROUNDING = string.punctuation.replace("+", "").replace("(", "")
-_NO_KIND = ""
+# A word's label is its span's kind after one of these marks, or nothing outside any span.
+_OPENS, _CONTINUES, _NO_KIND = "[", " ", ""
 _SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 
@@ -44,7 +45,7 @@ def train_tagger(labelled: DataFrame, max_examples: int = 5_000, max_characters:
     """Fit the tagger to a table of short ``text``s with their ``spans`` of ``kind``, ``start`` and ``end``.
 
     It learns from at most ``max_examples`` distinct rows, chosen by hash among those of 1 to ``max_characters``
-    characters. Null spans count as none. Adjacent words of one kind are taken as one span.
+    characters. Null spans count as none. Besides shapes, it learns what the table's frequent words stand near.
     """
     usable = labelled.where(F.length("text").between(1, max_characters)).select("text", "spans").distinct()
     examples = usable.orderBy(F.xxhash64("text", "spans")).limit(max_examples).collect()
@@ -54,10 +55,12 @@ def train_tagger(labelled: DataFrame, max_examples: int = 5_000, max_characters:
         raise ValueError("there are no labelled words to learn from")
     (starts, ends), labels = _code_points(texts, words, np.arange(len(words.starts))), []
     for example, first, beyond in zip(examples, words.offsets, words.offsets[1:]):
-        spans = [span for span in example.spans or () if span and None not in span]
+        spans, previous = [span for span in example.spans or () if span and None not in span], None
         for start, end in zip(starts[first:beyond], ends[first:beyond]):
-            labels.append(next((span.kind for span in spans if span.start < end and start < span.end), _NO_KIND))
-    return ChainModel.fit(describe(words), labels)
+            span = next((span for span in spans if span.start < end and start < span.end), None)
+            labels.append((_CONTINUES if span == previous else _OPENS) + span.kind if span else _NO_KIND)
+            previous = span
+    return ChainModel.fit(describe(words, frequent_words(words)), labels)
 
 
 def find_personal_data(docs: DataFrame, tagger: ChainModel, redact: bool = False) -> DataFrame:
@@ -87,6 +90,11 @@ def personal_data_summary(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     return found.select("doc_id", *map(count, BASE_KINDS), digest, listed("spans").alias("spans"))
 
 
+def personal_data_report(spark: SparkSession, data_dir: str, labelled: DataFrame) -> DataFrame:
+    """The personal data in every document of a folder, by the patterns and a tagger trained on a labelled table."""
+    return personal_data_summary(read_documents(spark, data_dir), labelled)
+
+
 def _search(batch: pa.RecordBatch, tagger: ChainModel, redact: bool) -> Columns:
     texts, tagged = batch["text"].to_pylist(), _tag(batch["text"], tagger)
     promising = pc.match_substring_regex(batch["text"], "[0-9@]").to_pylist()
@@ -126,15 +134,16 @@ def _is_phone(found: str) -> bool:
 
 def _tag(texts: pa.Array, tagger: ChainModel) -> dict[int, list[Span]]:
     words = Words.of(texts)
-    tokens = describe(words)
-    labels = tagger.decode(tokens)
-    bounds = np.union1d(np.flatnonzero(changes(labels)), tokens.offsets)
+    tokens = describe(words, cues_among(tagger.features))
+    labels, kinds = tagger.decode(tokens), [label[1:] for label in tagger.labels]
+    opens = np.char.startswith(tagger.labels, _OPENS)[labels] | changes(np.unique(kinds, return_inverse=True)[1][labels])
+    bounds = np.union1d(np.flatnonzero(opens), tokens.offsets)
     named = (np.array(tagger.labels) != _NO_KIND)[labels[bounds[:-1]]]
     first, last, tagged = bounds[:-1][named], bounds[1:][named] - 1, defaultdict(list)
     if len(first):
         starts, ends = _code_points(texts, words, first)[0].tolist(), _code_points(texts, words, last)[1].tolist()
         for row, label, *extent in zip(np.searchsorted(words.offsets, first, "right") - 1, labels[first], starts, ends):
-            tagged[row].append(Span(tagger.labels[label], *extent))
+            tagged[row].append(Span(kinds[label], *extent))
     return tagged
 
 

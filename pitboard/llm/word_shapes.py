@@ -1,7 +1,9 @@
 """Describing the words of a batch of texts by their shapes, such as ``Aa`` or ``999-9999``."""
 
 import re
-from functools import cache
+from collections import Counter
+from collections.abc import Iterable
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -10,63 +12,77 @@ import pyarrow as pa
 from pitboard.llm.arrays import Words, is_space, offsets_of, pieces
 from pitboard.llm.crf import Tokens
 
-# Words that announce or complete a kind of personal data. They match in any case, and before "." "," or ":".
-CUES = {
-    "title": "mr mrs ms miss dr prof herr frau mme mlle señor señora",
-    "greeting": "dear name signed sincerely attn",
-    "phone": "phone tel telephone mobile call fax",
-    "birth": "born dob birth birthday",
-    "identity": "ssn passport taxpayer",
-    "bank": "iban account",
-    "street": "street avenue road lane drive boulevard",
-}
+_CUE = "cue="
+# A cue matches in any case and with one of these marks. With a full stop, which may end a sentence, it is another cue.
+_CUE_FORMS = ("{}", "{},", "{}:", "({}")
+_LEAST_CUE_COUNT, _MOST_CUES = 5, 500
 
 _CLASSES = np.arange(256, dtype=np.uint8)
+_CLASSES[list(b"#$%&<=>[\\]^_`{|}~")] = ord("*")
 _CLASSES[ord("0") : ord("9") + 1] = ord("9")
 _CLASSES[ord("A") : ord("Z") + 1] = ord("A")
 _CLASSES[ord("a") : ord("z") + 1] = _CLASSES[128:] = ord("a")
 _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 
-def describe(words: Words) -> Tokens:
-    """The words as one sequence per line, with features for each distinct pair of shape and cue."""
-    cue_names, cue_hashes = _cues()
+def frequent_words(words: Words) -> tuple[str, ...]:
+    """The words of a labelled table that are common enough for a tagger to learn what each of them announces."""
+    spelt = pieces(_LOWER_CASE.take(words.data), words.starts, words.ends)
+    bare = (word.decode().strip("(,:") for word in spelt)
+    counts = Counter(word for word in bare if word.removesuffix(".").isalpha()).most_common(_MOST_CUES)
+    return tuple(word for word, count in counts if count >= _LEAST_CUE_COUNT)
+
+
+def cues_among(features: Iterable[str]) -> tuple[str, ...]:
+    """The words that a tagger with these features knows."""
+    return tuple(name.removeprefix(_CUE) for name in features if name.startswith(_CUE))
+
+
+def describe(words: Words, known: tuple[str, ...]) -> Tokens:
+    """The words as one sequence per line, with features for each distinct pair of shape and ``known`` word."""
+    cue_names, cue_hashes = _cues(known)
     cues = cue_hashes.get_indexer(words._replace(data=_LOWER_CASE.take(words.data)).hashes())
     shapes = _shapes(words)
     forms, distinct = pd.factorize(shapes.hashes() + cues.astype(np.uint64))
     examples = np.empty(len(distinct), np.int64)
     examples[forms] = np.arange(len(forms))
     spelt = pieces(shapes.data, shapes.starts[examples], shapes.ends[examples])
-    features = [_features(shape.decode(), cue_names[cue]) for shape, cue in zip(spelt, cues[examples])]
+    features = [_features(shape.decode()) + cue_names[cue] for shape, cue in zip(spelt, cues[examples])]
     lines = np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n")))
     return Tokens(forms, np.union1d(words.offsets, lines), features)
 
 
-@cache
-def _cues() -> tuple[list[str], pd.Index]:
-    cues = {word + mark: name for name, words in CUES.items() for word in words.split() for mark in ("", ".", ",", ":")}
-    return [*cues.values(), "none"], pd.Index(Words.of(pa.array(list(cues))).hashes())
+@lru_cache(4)
+def _cues(known: tuple[str, ...]) -> tuple[list[list[str]], pd.Index]:
+    """The features of each form of the known words, with none last for any other word, and the forms' hashes."""
+    cues = {form.format(word): [_CUE + word] for word in known for form in _CUE_FORMS}
+    return [*cues.values(), []], pd.Index(Words.of(pa.array(list(cues), pa.string())).hashes())
 
 
 def _shapes(words: Words) -> Words:
-    """Every byte as its class, with runs of small letters cut to one and runs of capitals to two."""
+    """Every character as its class, with runs of small letters cut to one and runs of capitals to two."""
     data = words.data
     classes = _CLASSES.take(data)
     leads = np.flatnonzero(data[:-1] >= 0xC3)
     lead, trail = data[leads], data[leads + 1]
     # The accented Latin capitals and the Cyrillic ones.
     classes[leads[(lead == 0xC3) & (trail < 0x9F) | (lead == 0xD0) & (trail < 0xB0)]] = ord("A")
-    small, capital, kept = classes == ord("a"), classes == ord("A"), ~is_space(data)
+    # A character counts once, however many bytes it has.
+    trailing = np.flatnonzero(data & 0xC0 == 0x80)
+    classes = np.delete(classes, trailing)
+    starts, ends = (edges - np.searchsorted(trailing, edges) for edges in (words.starts, words.ends))
+    small, capital, kept = classes == ord("a"), classes == ord("A"), ~is_space(classes)
     kept[1:] &= ~(small[1:] & small[:-1])
     kept[2:] &= ~(capital[2:] & capital[1:-1] & capital[:-2])
-    kept[words.starts] = True
+    kept[starts] = True
     bounds = offsets_of(kept)
-    return Words(classes[kept], bounds[words.starts], bounds[words.ends], words.offsets)
+    return Words(classes[kept], bounds[starts], bounds[ends], words.offsets)
 
 
-def _features(shape: str, cue: str) -> list[str]:
+def _features(shape: str) -> list[str]:
     bare = shape.strip("\"'.,;:!?")
     outline = re.sub(r"(.)\1+", r"\1", bare)
     closing = shape[-1] if shape[-1] in ".,:" else ""
-    traits = {"shape": bare, "outline": outline, "digits": bare.count("9"), "closing": closing, "cue": cue}
+    traits = {"shape": bare, "outline": outline, "digits": bare.count("9"), "closing": closing, "opening": bare[:1]}
+    traits |= {"classes": "".join(sorted(set(bare) & set("Aa9*"))), "size": len(bare).bit_length()}
     return ["word", *(f"{name}={value}" for name, value in traits.items())]
