@@ -10,10 +10,10 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitboard.llm.corpus import whole_text
+from pitboard.llm.corpus import read_documents, whole_text
 from pitboard.llm.runtime import Columns, map_texts
 from pitboard.sources.workspace import measured, scratch_folder, stage
 
@@ -42,7 +42,7 @@ _PATTERNS = {rule: re.compile(pattern, re.ASCII) for rule, pattern in RULES.item
 _CONTEXT_CHARACTERS = 48
 _CONTEXT_WORDS = 128
 _CANDIDATES = "doc_id long, path string, rule string, start int, end int, value string, before string, after string"
-_NUMBERS = ("length", "class_changes", "digit_share", "capital_share", "variety", "dictionary_share")
+_NUMBERS = ("length", "class_changes", "digit_share", "capital_share", "variety", "dictionary_share", "syntax")
 _FEATURES = """
     SELECT *,
         length(value) AS length,
@@ -51,6 +51,7 @@ _FEATURES = """
         regexp_count(value, '[A-Z]') / length(value) AS capital_share,
         size(array_distinct(regexp_extract_all(value, '(?s)(?=(..))'))) / length(value) AS variety,
         1 - length(regexp_replace(value, '(?i){dictionary}', '')) / length(value) AS dictionary_share,
+        length(value) - length(translate(value, '.:()[]{{}}<>', '')) AS syntax,
         concat(
             array('rule:' || rule),
             transform(regexp_extract_all(lower(path), '[a-z]+', 0), word -> 'path:' || word),
@@ -122,6 +123,11 @@ def scan_for_secrets(docs: DataFrame, model: PipelineModel, path: str = "source"
     )
 
 
+def secret_report(spark: SparkSession, data_dir: str, findings: DataFrame) -> DataFrame:
+    """Every possible secret in a folder's documents, with the verdict of a forest trained on labelled findings."""
+    return scan_for_secrets(read_documents(spark, data_dir), train_secret_filter(findings))
+
+
 def _propose(batch: pa.RecordBatch) -> Columns:
     promising = np.flatnonzero(pc.match_substring_regex(batch["text"], "|".join(RULES.values())))
     found = [(row, *candidate) for row in promising for candidate in _candidates(batch["text"][row].as_py())]

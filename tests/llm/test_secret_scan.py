@@ -1,14 +1,14 @@
 """All credentials in these tests are made up from random characters."""
 
 import random
-import re
 import string
 
 import pytest
 from pyspark.sql import functions as F
 
-from pitboard.llm.secret_scan import RULES, find_candidates, scan_for_secrets, train_secret_filter
-from tests.llm.support import prose, row, sha256, table
+from pitboard.llm.secret_scan import DICTIONARY, find_candidates, scan_for_secrets, secret_report, train_secret_filter
+from tests.llm.plain_secrets import plain_candidates, plain_features
+from tests.llm.support import bag, prose, row, sha256, table
 
 
 def line(seed):
@@ -42,13 +42,34 @@ def test_the_forest_is_right_on_held_out_findings(spark, model):
     assert sum(each.is_secret == (each.doc_id % 2 == 0) for each in verdicts) >= 294
 
 
-def test_findings_point_at_their_values(corpus, model):
-    verdicts = scan_for_secrets(corpus.docs, model).collect()
-    suspects = {each[0] for each in corpus.rows if any(re.search(rule, each[1] or "") for rule in RULES.values())}
-    assert {each.doc_id for each in verdicts} == suspects
-    for each in verdicts:
-        values = {sha256(text[each.start : each.end]) for doc_id, text, *_ in corpus.rows if doc_id == each.doc_id}
-        assert each.value_sha256 in values and 0 <= each.probability <= 1
+def assert_as_by_plain_scan(verdicts, rows):
+    found = [(each.doc_id, each.rule, each.start, each.end, each.value_sha256) for each in verdicts]
+    expected = [
+        (doc_id, rule, start, end, sha256(text[start:end]))
+        for doc_id, text, *_ in rows
+        for rule, start, end in plain_candidates(text or "")
+    ]
+    assert bag(found) == bag(expected) and all(0 <= each.probability <= 1 for each in verdicts)
+
+
+def test_findings_are_those_of_a_scan_without_patterns(corpus, model):
+    assert_as_by_plain_scan(scan_for_secrets(corpus.docs, model).collect(), corpus.rows)
+
+
+def test_spans_and_features_of_jumbled_fragments_match_the_plain_version(spark, findings, model, tmp_path):
+    chance = random.Random(1)
+    parts = ["-----BEGIN EC PRIVATE KEY-----", "AKIA", "Q7" * 8, "ghp_", "xoxb-", "eyJ", "aB3dE5fG7h", "://me:", "@", "."]
+    parts += ["Password", "key", "TestToken", '"', " = ", ":", "==", " ", " ", "\n", "é", "f(x)", "_", "/"]
+    rows = [row(number, "".join(chance.choices(parts, k=25)), "src/App.py") for number in range(1500)]
+    table(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    verdicts = secret_report(spark, str(tmp_path), findings).collect()
+    assert len({each.rule for each in verdicts}) == 7
+    assert_as_by_plain_scan(verdicts, rows)
+
+    for each in model.transform(find_candidates(table(spark, rows[:300]))).collect():
+        numbers, context = plain_features(rows[each.doc_id][1], each.rule, each.start, each.end, DICTIONARY)
+        assert {name: each[name] for name in numbers} == pytest.approx(numbers)
+        assert sorted(each.words) == sorted([*context, "path:src", "path:app", "path:py"])
 
 
 def test_every_rule_finds_its_value_once_even_at_the_end_of_a_long_text(spark):
