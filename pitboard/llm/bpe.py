@@ -69,7 +69,7 @@ class _Vocabulary:
         revised = self._codec.revise(old.decode(), table[left:right].tolist(), new.decode())
         entries, fresh = (np.array(values, np.int32) for values in revised)
         first, beyond = np.searchsorted(offsets, [left, right])
-        return np.concatenate([ids[:first], fresh, ids[beyond:]]), np.concatenate([table[:left], entries, table[right:]])
+        return np.hstack([ids[:first], fresh, ids[beyond:]]), np.hstack([table[:left], entries, table[right:]])
 
     def _spell(self, ids: np.ndarray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
         tokens = self._tokens.take(ids)

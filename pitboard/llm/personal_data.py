@@ -136,7 +136,8 @@ def _tag(texts: pa.Array, tagger: ChainModel) -> dict[int, list[Span]]:
     words = Words.of(texts)
     tokens = describe(words, cues_among(tagger.features))
     labels, kinds = tagger.decode(tokens), [label[1:] for label in tagger.labels]
-    opens = np.char.startswith(tagger.labels, _OPENS)[labels] | changes(np.unique(kinds, return_inverse=True)[1][labels])
+    kind_numbers = np.unique(kinds, return_inverse=True)[1]
+    opens = np.char.startswith(tagger.labels, _OPENS)[labels] | changes(kind_numbers[labels])
     bounds = np.union1d(np.flatnonzero(opens), tokens.offsets)
     named = (np.array(tagger.labels) != _NO_KIND)[labels[bounds[:-1]]]
     first, last, tagged = bounds[:-1][named], bounds[1:][named] - 1, defaultdict(list)

@@ -29,7 +29,8 @@ scores AS (
     WHERE item.is_item
     GROUP BY item.place, item.id, doc.place, doc.id
 )
-SELECT item_id, (row_number() OVER (PARTITION BY item ORDER BY score DESC, doc_id NULLS LAST))::INT AS rank, doc_id, score
+SELECT
+    item_id, (row_number() OVER (PARTITION BY item ORDER BY score DESC, doc_id NULLS LAST))::INT AS rank, doc_id, score
 FROM scores
 WHERE score > 0
 QUALIFY rank <= 10

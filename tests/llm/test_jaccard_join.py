@@ -76,7 +76,7 @@ def test_all_links_between_different_sets_are_listed_from_many_blocks(spark, mon
 
 def test_form_letters_leave_no_table_of_pairs(spark, monkeypatch):
     chance, sizes = random.Random(4), []
-    letters = [" ".join(f"w{at}-{chance.randrange(8 if at % 10 == 5 else 1)}" for at in range(200)) for _ in range(1000)]
+    letters = [" ".join(f"w{n}-{chance.randrange(8 if n % 10 == 5 else 1)}" for n in range(200)) for _ in range(1000)]
     monkeypatch.setattr(jaccard_join, "settle", lambda rows: sizes.append((stored := settle(rows)).count()) or stored)
     found = find_near_duplicates(table(spark, [row(*each) for each in enumerate(letters)]), Similarity(3, 90))
     assert bag(found) == bag([(id_, 198, id_) for id_ in range(1000)])

@@ -75,7 +75,8 @@ def _is_held_out(doc_id):
 
 
 def test_statistics_are_those_of_a_plain_count_alone_and_in_a_batch():
-    texts = [text or "" for _, text, *_ in odd_rows()] + ["a b\na  b\r\n\nb a\n", "a b c d e " * 3, "a b c", "d e", "#1"]
+    texts = [text or "" for _, text, *_ in odd_rows()]
+    texts += ["a b\na  b\r\n\nb a\n", "a b c d e " * 3, "a b c", "d e", "#1"]
     expected = list(map(_plain_statistics, texts))
     np.testing.assert_allclose(text_statistics(pa.array(texts)), expected, atol=1e-12)
     np.testing.assert_allclose([text_statistics(pa.array([text]))[0] for text in texts], expected, atol=1e-12)

@@ -58,8 +58,8 @@ def test_findings_are_those_of_a_scan_without_patterns(corpus, model):
 
 def test_spans_and_features_of_jumbled_fragments_match_the_plain_version(spark, findings, model, tmp_path):
     chance = random.Random(1)
-    parts = ["-----BEGIN EC PRIVATE KEY-----", "AKIA", "Q7" * 8, "ghp_", "xoxb-", "eyJ", "aB3dE5fG7h", "://me:", "@", "."]
-    parts += ["Password", "key", "TestToken", '"', " = ", ":", "==", " ", " ", "\n", "é", "f(x)", "_", "/"]
+    parts = ["-----BEGIN EC PRIVATE KEY-----", "AKIA", "Q7" * 8, "ghp_", "xoxb-", "eyJ", "aB3dE5fG7h", "://me:"]
+    parts += ["@", ".", "Password", "key", "TestToken", '"', " = ", ":", "==", " ", " ", "\n", "é", "f(x)", "_", "/"]
     rows = [row(number, "".join(chance.choices(parts, k=25)), "src/App.py") for number in range(1500)]
     table(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     verdicts = secret_report(spark, str(tmp_path), findings).collect()

@@ -17,7 +17,8 @@ def segment(text, copies=1):
 
 
 def search(batches, folder, length=400, memory=1 << 24):
-    found = suffix_dedup.search_buckets(map(pa.RecordBatch.from_pylist, batches), length, 1 << 28, folder.as_uri(), memory)
+    buckets = map(pa.RecordBatch.from_pylist, batches)
+    found = suffix_dedup.search_buckets(buckets, length, 1 << 28, folder.as_uri(), memory)
     return [each for ranges in found for each in zip(ranges["digest"].to_pylist(), ranges["begin"], ranges["end"])]
 
 

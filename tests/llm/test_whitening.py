@@ -15,6 +15,8 @@ from pitboard.llm.whitening import fit_whitening, identity_error, whitening_repo
 
 SCHEMA = "vec_id long, embedding array<double>"
 REPORT = "vec_id:bigint,component:int,n:bigint,deviation:bigint,whitened:double,explained:double,identity_error:double"
+# Zeros, a multiple of the first modulus, and a number beyond 64 bits.
+ENTRIES = st.sampled_from([0, 0, 0, 1, -1, 7, 2**31 - 1, -(10**20)])
 
 
 def _table(spark, vectors):
@@ -59,7 +61,7 @@ def _polynomial_by_traces(matrix):
 
 
 @settings(deadline=None, max_examples=60)
-@given(st.lists(st.lists(st.sampled_from([0, 0, 0, 1, -1, 7, 2**31 - 1, -(10**20)]), min_size=6, max_size=6), min_size=1))
+@given(st.lists(st.lists(ENTRIES, min_size=6, max_size=6), min_size=1))
 def test_the_polynomial_is_exact_also_where_pivots_vanish(vectors):
     matrix = np.array(vectors, object).T @ np.array(vectors, object)
     assert characteristic_polynomial(matrix) == _polynomial_by_traces(matrix)
