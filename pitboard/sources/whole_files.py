@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from pathlib import Path
@@ -17,6 +18,9 @@ from pitboard.sources.files import Files, literal_path
 from pitboard.sources.workspace import concurrently
 
 _BUFFER_BYTES = 1 << 20
+_PAGE_BYTES = 4096
+# How Hadoop's file of checksums starts: a mark, and the number of bytes that each CRC-32 after it covers.
+_SUMS_HEADER = b"crc\0" + _PAGE_BYTES.to_bytes(4, "big")
 _DIGESTS = "path string, byte_count bigint, sha256 string"
 
 
@@ -42,29 +46,35 @@ def join_parts(spark: SparkSession, groups: Sequence[Sequence[str]]) -> list[str
 
 
 def _fill_ranges(spark: SparkSession, groups: Sequence[tuple[str, ...]]) -> dict[tuple[str, ...], str]:
-    files, width = Files(spark), COPY_BYTES.get(spark)
-    targets = {parts: f"{files.parent(parts[0])}/joined" for parts in groups}
-    # Ranges are cut at multiples of their width, not between parts, so that no two machines write to one page.
-    ranges = defaultdict(list)
+    # Ranges are cut at whole pages, not between parts, so that no two machines write to one page.
+    files, width = Files(spark), -(-COPY_BYTES.get(spark) // _PAGE_BYTES) * _PAGE_BYTES
+    targets, ranges = {parts: f"{files.parent(parts[0])}/joined" for parts in groups}, defaultdict(list)
     for parts, target in targets.items():
-        Path(target := files.mounted_path(target)).touch()
+        (path := Path(files.mounted_path(target))).touch()
+        # Without checksums of its own, the file would be held to those of the one that it replaces.
+        (sums := path.with_name(f".{path.name}.crc")).write_bytes(_SUMS_HEADER)
         start = 0
         for part in parts:
             end, source = start + files.size(part), files.mounted_path(part)
             for edge in range(start // width * width, end, width):
-                ranges[target, edge].append((source, max(edge, start) - start, min(edge + width, end) - start))
+                first = max(edge, start)
+                ranges[path, sums, edge].append((source, first - start, min(edge + width, end) - first))
             start = end
 
-    # A repeated task writes the same bytes to the same place, which does no harm.
-    def fill(task: tuple[tuple[str, int], list[tuple[str, int, int]]]) -> None:
-        (path, offset), pieces = task
-        with open(path, "r+b") as sink:
-            sink.seek(offset)
-            for source, first, stop in pieces:
-                with open(source, "rb") as stream:
-                    stream.seek(first)
-                    for place in range(first, stop, _BUFFER_BYTES):
-                        sink.write(stream.read(min(_BUFFER_BYTES, stop - place)))
+    # A repeated task writes the same bytes to the same places, which does no harm.
+    def fill(task: tuple[tuple[Path, Path, int], list[tuple[str, int, int]]]) -> None:
+        (path, sums, edge), pieces = task
+        data = bytearray()
+        for source, skipped, size in pieces:
+            with open(source, "rb") as stream:
+                stream.seek(skipped)
+                data += stream.read(size)
+        checks = (zlib.crc32(data[at : at + _PAGE_BYTES]).to_bytes(4, "big") for at in range(0, len(data), _PAGE_BYTES))
+        writes = (path, edge, data), (sums, len(_SUMS_HEADER) + edge // _PAGE_BYTES * 4, b"".join(checks))
+        for file, offset, content in writes:
+            with open(file, "r+b") as sink:
+                sink.seek(offset)
+                sink.write(content)
 
     spark.sparkContext.parallelize(list(ranges.items()), max(len(ranges), 1)).foreach(fill)
     return targets
@@ -100,6 +110,7 @@ def file_digests(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
             yield batch.append_column("sha256", pa.array(digests, pa.string()))
 
     listed, limit = spark.read.format("binaryFile").load(list(map(literal_path, paths))), COPY_BYTES.get(spark)
-    small = listed.where(f"length <= {limit}").selectExpr("path", "length AS byte_count", "sha2(content, 256) AS sha256")
-    large = listed.where(f"length > {limit}").selectExpr("path", "length AS byte_count")
+    sized = "path", "length AS byte_count"
+    small = listed.where(f"length <= {limit}").selectExpr(*sized, "sha2(content, 256) AS sha256")
+    large = listed.where(f"length > {limit}").selectExpr(*sized)
     return small.union(large.repartition(shuffle_partitions(spark), "path").mapInArrow(stream, _DIGESTS))
