@@ -27,6 +27,7 @@ from pitboard.sources.workspace import measured, pin
 RECORD_ORDER = ("file", "split", "line", "part")
 
 _SPLIT = ["file", "split"]
+_FEWEST_SPLITS = "spark.sql.files.minPartitionNum"
 _LAST_LINE = 2**63 - 1
 _QUOTED_CELL = r'(?<![^,\r])"(?:[^"]++|"")*+"?'
 
@@ -94,6 +95,15 @@ def _lines(spark: SparkSession, paths: Sequence[str], separator: str | None) ->
     return lines.selectExpr(*_SPLIT, "line", "value", """contains(marked, '"') AS resets""", flips)
 
 
+def _lines_in_fixed_splits(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Lines whose splits are the same in every job, although Spark sizes splits by the cores that it has just then."""
+    # A scan goes by the settings of the session that opened it, so a private copy of the session holds them still.
+    frozen = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    frozen.conf.set(_FEWEST_SPLITS, spark.conf.get(_FEWEST_SPLITS, None) or spark.sparkContext.defaultParallelism)
+    lines = _lines(frozen, paths, separator="\n")
+    return spark.createDataFrame([], lines.schema).limit(0).union(lines)
+
+
 def _with_quote_state(steps: DataFrame, order: WindowSpec, entry: Column) -> DataFrame:
     """Add whether each step starts ``inside`` a quoted cell, given whether the first one does."""
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)
@@ -132,7 +142,7 @@ def _scan_splits(lines: DataFrame) -> DataFrame:
 
 def _joined_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The lines of some files, with those that a quoted cell runs through joined into one."""
-    lines = _lines(spark, paths, separator="\n")
+    lines = _lines_in_fixed_splits(spark, paths)
     splits, found = measured(
         pin,
         _scan_splits(lines),

@@ -74,8 +74,18 @@ def test_a_file_with_a_few_line_breaks_is_read_by_many_tasks_in_its_own_order(sp
     assert sorted(rows.collect()) == [(number, number, cell) for number, cell in enumerate(points)]
 
 
+def test_the_splits_hold_when_spark_would_cut_the_file_differently_later(spark, tmp_path):
+    (tmp_path / "constructors.csv").write_text("constructor_id,name,nationality\n" + '1,"two\nlines",Thai\n' * 500)
+    session = _with_splits_of(spark, 2000)
+    rows = read_csv(session, str(tmp_path), "constructors")
+    # Executors that come or go have the same effect on the size of a split.
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1500")
+    assert rows.groupBy("name").count().collect() == [("two\nlines", 500)]
+
+
 def test_a_stray_quote_cannot_gather_a_whole_file_in_one_task(spark, tmp_path):
-    (tmp_path / "constructors.csv").write_text('constructor_id,name,nationality\n1,"Apex,Thai\n' + "2,Bolt,Thai\n" * 900)
+    text = 'constructor_id,name,nationality\n1,"Apex,Thai\n' + "2,Bolt,Thai\n" * 900
+    (tmp_path / "constructors.csv").write_text(text)
     session = _with_splits_of(spark, 2000)
     session.conf.set(RECORD_BYTES.key, "5000")
     with pytest.raises(CsvInputError, match=r"constructors\.csv has a quote that stays open"):
@@ -87,7 +97,8 @@ def test_every_record_is_loaded_or_rejected_whole_and_its_file_is_named(spark, t
     folder.mkdir()
     plain = f'1,Alpha, Beta,British\n2,"Bolt, Ltd.",Thai\n3,Comet\n\n  \n4,,\n5,,,\n6,17" Rims,Swiss\n{header}7,"a,b"\n'
     (folder / "a+b 1.csv").write_text(header + plain)
-    (folder / "c.csv.gz").write_bytes(gzip.compress(f'{header}8,"x\ny",z,"\r\n"\r\n9,"x\n"\n10,Dart,"Irish\n11,a,b'.encode()))
+    broken = '8,"x\ny",z,"\r\n"\r\n9,"x\n"\n10,Dart,"Irish\n11,a,b'
+    (folder / "c.csv.gz").write_bytes(gzip.compress((header + broken).encode()))
 
     rows, padded, rejected = sort_out(scan_csv(spark, str(tmp_path), "constructors"), "constructors", strict=False)
 
