@@ -37,7 +37,7 @@ def load_csv(
     a ``strict`` load; any other sets it aside, for ``ragged_records`` to list.
     """
     names = [table for table in SCHEMAS if table in DASHBOARD_INPUTS or find_csv(spark, csv_dir, table)]
-    loads = concurrently(spark, lambda table: sort_out(scan_csv(spark, csv_dir, table, multiline), table, strict), names)
+    loads = concurrently(spark, lambda name: sort_out(scan_csv(spark, csv_dir, name, multiline), name, strict), names)
     store_ragged_records(spark, loads.values(), output_dir)
     return concurrently(spark, lambda table: store_table(loads[table].rows, output_dir, table), names)
 
@@ -104,7 +104,7 @@ def results_from_csv(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def calendar_from_one_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the calendar as a single file, line breaks in race names and all, and scan that in as many tasks as any."""
+    """Export the calendar as a single file, line breaks in race names and all, and read that back split by split."""
     csv_dir = f"{output_dir or scratch_folder(spark)}/single_csv"
     write_csv_file(read_table(spark, data_dir, "races"), ["race_id"], f"{csv_dir}/races.csv")
     return read_csv(spark, csv_dir, "races")

@@ -146,11 +146,15 @@ class Championship:
         facts, slices = (rows.where(self._year_in_scope()) for rows in (facts, slices))
         return _with_numbers(facts.drop("year"), table).join(slices, BUCKET_KEYS).drop("slice")
 
+    @cached_property
+    def _may_be_in_scope(self) -> Column:
+        return may_be_among(self.calendar, "race_id")
+
     def _join_races(self, table: str, races: DataFrame) -> DataFrame:
         rows = self.tables[table]
         # A calendar that is too large to broadcast has the rows shuffled to it, so those of other races go first.
         if not rows.isStreaming and not will_be_broadcast(self.calendar):
-            rows = rows.where(may_be_among(races, "race_id"))
+            rows = rows.where(self._may_be_in_scope if races is self.calendar else may_be_among(races, "race_id"))
         return _with_numbers(rows, table).join(races, "race_id")
 
     def with_drivers(self, rows: DataFrame) -> DataFrame:

@@ -132,7 +132,7 @@ team_ranking AS (
 ),
 country_metrics AS (
     SELECT
-        year, iso3, round_even(sum(points), 1) AS points,
+        year, iso3, round_even(sum(points::VARCHAR::DECIMAL(38, 15))::DOUBLE, 1) AS points,
         count(*) FILTER (position = 1) AS wins,
         count(DISTINCT driver_id) AS drivers,
         count(*) FILTER (position <= 3) AS podiums

@@ -84,7 +84,8 @@ def open_bucketed(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
         if not spark.catalog.tableExists(name := layout.catalog_name(folder, table)):
             location = files.qualified(table_path(folder, table)).replace("\\", "\\\\").replace("'", "\\'")
             spark.sql(f"""
-                CREATE TABLE {name} ({columns}, slice int) USING parquet {"PARTITIONED BY (year int)" if by_year else ""}
+                CREATE TABLE {name} ({columns}, slice int) USING parquet
+                {"PARTITIONED BY (year int)" if by_year else ""}
                 CLUSTERED BY ({", ".join(BUCKET_KEYS)}) INTO {layout.buckets:d} BUCKETS LOCATION '{location}'""")
             if by_year:
                 spark.catalog.recoverPartitions(name)

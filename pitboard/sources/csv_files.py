@@ -81,8 +81,8 @@ def write_lines(rows: DataFrame, header: str, line: Column, path: str) -> None:
 
 def write_csv_file(rows: DataFrame, order: Sequence[str], path: str) -> None:
     """Write a table in order as one CSV file, which replaces the earlier one when it is complete."""
-    header = rows.sparkSession.range(1).select(F.lit(False).alias("is_row"), F.lit(",".join(rows.columns)).alias("line"))
-    line = csv_line(dict(rows.dtypes)).alias("line")
+    headings, line = F.lit(",".join(rows.columns)).alias("line"), csv_line(dict(rows.dtypes)).alias("line")
+    header = rows.sparkSession.range(1, numPartitions=1).select(F.lit(False).alias("is_row"), headings)
     body = rows.select(F.lit(True).alias("is_row"), F.struct(*order).alias("place"), line)
     write_document(union_all([header, body]), ["is_row", "place"], path)
 

@@ -48,7 +48,8 @@ def test_each_source_is_read_in_the_format_of_its_majority(any_spark):
         "Thai": ["soon"],
     }
     rows = [(source, cell) for source, cells in sources.items() for cell in cells]
-    drivers = frame(any_spark, [(id_, *row) for id_, row in enumerate(rows)], "driver_id int, nationality string, dob string")
+    rows = [(id_, *row) for id_, row in enumerate(rows)]
+    drivers = frame(any_spark, rows, "driver_id int, nationality string, dob string")
     assert [row[3:] for row in sorted(inferred_birth_dates(drivers).collect())] == [
         ("d/M/yyyy", 3, date(1990, 5, 4)),
         ("d/M/yyyy", 3, date(1991, 12, 25)),
@@ -81,7 +82,7 @@ def test_the_age_rule_uses_the_inferred_format_only_if_asked_to(spark, tmp_path)
 def test_the_dashboard_job_can_infer_its_birth_dates(spark, tmp_path):
     inputs = {
         "races": "raceId,year,round,name\n1,2020,1,Alpha GP\n",
-        "drivers": 'driverId,forename,surname,dob,nationality\n1,Cy,Teen,"May 1, 2005",Thai\n2,Bo,Roy,"June 2, 1990",Irish\n',
+        "drivers": 'driverId,forename,surname,dob,nationality\n1,,,"May 1, 2005",Thai\n2,,,"June 2, 1990",Irish\n',
         "constructors": "constructorId,name,nationality\n",
         "results": "resultId,raceId,driverId,constructorId,position,points\n1,1,1,1,1,9\n2,1,2,1,2,6\n",
         "driver_standings": "driverStandingsId,raceId,driverId,points,wins\n",

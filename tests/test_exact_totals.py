@@ -20,7 +20,7 @@ from tests.support.tables import Dataset, frame, rows_of, write_tables
 
 def _thai_results(spark, folder, results):
     """Results given as year, driver and points, with one race a year."""
-    rows = [dict(result_id=id_, race_id=year, driver_id=who, points=won) for id_, (year, who, won) in enumerate(results)]
+    rows = [dict(result_id=n, race_id=year, driver_id=who, points=won) for n, (year, who, won) in enumerate(results)]
     races = [{"race_id": year, "series_id": 1, "year": year, "round": 1} for year in {row[0] for row in results}]
     thai = {"forename": "No.", "nationality": "Thai"}
     drivers = [thai | {"driver_id": id_, "surname": str(id_)} for id_ in {row[1] for row in results}]

@@ -5,8 +5,6 @@ import json
 import re
 from pathlib import Path
 
-import pytest
-
 from pitboard.cli import main
 from pitboard.jobs.bundles import series_source_bundles, verify_bundles
 from pitboard.jobs.dashboards import build_dashboard
@@ -18,8 +16,8 @@ from tests.support.document import as_loaded_from_csv, expected_document, expect
 from tests.support.tables import Dataset, write_tables
 
 
-def _changes(old_document, new_document):
-    old, new = ({leaf.pop("path"): tuple(leaf.values()) for leaf in leaves(each)} for each in (old_document, new_document))
+def _changes(*documents):
+    old, new = ({leaf.pop("path"): tuple(leaf.values()) for leaf in leaves(each)} for each in documents)
     for path in old.keys() | new.keys():
         if old.get(path) != new.get(path):
             change = "added" if path not in old else "removed" if path not in new else "changed"
@@ -42,7 +40,7 @@ def _bundles(dataset):
     tables = {table: dataset.raw(table) for table in DASHBOARD_INPUTS}
     for series in {race["series_id"] for race in tables["races"]}:
         races = {race["race_id"] for race in tables["races"] if race["series_id"] == series}
-        own = {table: [row for row in tables[table] if row["race_id"] in races] for table in ("races", *DASHBOARD_FACTS)}
+        own = {name: [row for row in tables[name] if row["race_id"] in races] for name in ("races", *DASHBOARD_FACTS)}
         for table, key in (("drivers", "driver_id"), ("constructors", "constructor_id")):
             named = {row.get(key) for fact in DASHBOARD_FACTS for row in own[fact]}
             own[table] = [row for row in tables[table] if row[key] in named]
@@ -75,9 +73,10 @@ def test_the_changes_since_a_release_are_those_between_the_two_documents(messy,
 
 
 def test_leaves_differ_by_kind_exact_text_or_more_than_the_tolerance(spark, tmp_path):
+    decomposed = "e\N{COMBINING ACUTE ACCENT}"
     heads = {
         "old": {"a/~": [1, "é", "1", 5, 7, None], "gone": [1], "same": {"x": 1, "y": None}},
-        "new": {"same": {"y": None, "x": 1.0}, "a/~": [1.0000005, "e\N{COMBINING ACUTE ACCENT}", 1, 5.00001], "gone": []},
+        "new": {"same": {"y": None, "x": 1.0}, "a/~": [1.0000005, decomposed, 1, 5.00001], "gone": []},
     }
     for name, head in heads.items():
         (tmp_path / name).write_text(json.dumps(head)[:-1] + ',"animation_data":{\n}}\n')
