@@ -27,8 +27,8 @@ from pitboard.operators.graphs import connected_components
 from pitboard.operators.skew import broadcast_if_few, join_summary, with_group_aggregates
 from pitboard.sources.workspace import distil, measured
 
-# The cost of counting one overlap inside a task, where a signature, which is shuffled and stored, costs 1.
-_SCAN_COST = 1 / 64
+# The cost of each set on a scanned list, where a signature, which is shuffled and stored, costs 1.
+_SCAN_COST = 1 / 256
 # A block has about this many shingles, with each set counting at least _LEAST_SHINGLES.
 _BLOCK_SHINGLES = 1 << 18
 _LEAST_SHINGLES = 256
@@ -139,7 +139,10 @@ def _meetings(prefixes: DataFrame, percent: int, boundary: int | None) -> DataFr
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """Each set's number of ``shared`` shingles, the ``prefix`` of the rarest, and the ``block`` it is verified in."""
+    """Each set's number of ``shared`` shingles, the ``prefix`` of the rarest, and the ``block`` it is verified in.
+
+    ``kin`` is the number of sets that have its median shingle.
+    """
     postings = sets.selectExpr("node", "size", "explode(shingles) AS shingle")
     lists = postings.groupBy("shingle").agg(F.expr("count(*) AS sets")).where("sets > 1")
     ranked = join_summary(postings, lists, ["shingle"]).groupBy("node", "size")
@@ -153,6 +156,7 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
         "node",
         "size",
         "bigint(size(ranked)) AS shared",
+        "ranked[size(ranked) div 2].sets AS kin",
         f"slice(ranked, 1, int(size(ranked) - {needed} + 2)) AS prefix",
         f"pmod(xxhash64(home.shingle, pmod(xxhash64(node), {blocks})), {1 + total // _BLOCK_SHINGLES}) AS block",
     )
@@ -167,10 +171,11 @@ def cheapest_boundary(prefixes: DataFrame) -> int:
     def total(cost: str) -> Column:
         return F.expr(f"sum(aggregate(transform(prefix, (list, place) -> {cost}), 0D, (sum, cost) -> sum + cost))")
 
-    # Anything from one set to the whole list of its rarer shingle holds a subset. The estimate is the geometric mean.
+    # Among a set's kin, shingles are taken to be independent. Near copies have them all, so a subset narrows nothing.
+    holders = "list.sets * least(element_at(prefix, -1).sets / kin, 1)"
     costs = prefixes.groupBy(F.expr("floor(4 * log2(size)) AS step")).agg(
         F.expr("max(size) AS largest"),
-        total(f"(size(prefix) - 1 - place) * {meeting('sqrt(list.sets)')}").alias("as_light"),
+        total(f"(size(prefix) - 1 - place) * {meeting(holders)}").alias("as_light"),
         total(meeting("list.sets")).alias("as_heavy"),
     )
     options = [(0.0, 0)]
@@ -228,7 +233,8 @@ def _verified(visits: DataFrame, sets: DataFrame, percent: int, spanning: bool)
         links = tile_links(tile, percent)
         return spanning_links(links) if spanning else links
 
-    tiles = deal(visits.distinct().join(sets, "node"), "tile").groupBy("tile")
+    visits, found = measured(settle, visits.distinct(), rows=F.count("*"))
+    tiles = deal(sets.join(broadcast_if_few(visits, found["rows"]), "node"), "tile").groupBy("tile")
     return tiles.applyInArrow(verify, "node long, neighbour long" + ("" if spanning else ", jaccard double"))
 
 

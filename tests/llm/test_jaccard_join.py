@@ -105,8 +105,10 @@ def test_one_row_of_each_group_stays(spark):
 
 
 def test_the_boundary_follows_the_costs(spark):
-    def boundary(list_length):
-        rows = [(size, [(list_length, 0)] * (size // 10 + 2)) for size in (10, 30, 100, 1000, 10_000)]
-        return cheapest_boundary(spark.createDataFrame(rows, "size long, prefix array<struct<sets:long,shingle:long>>"))
+    def boundary(list_length, kin):
+        rows = [(size, kin, [(list_length, 0)] * (size // 10 + 2)) for size in (9, 30, 100, 1000, 10_000)]
+        schema = "size long, kin long, prefix array<struct<sets:long,shingle:long>>"
+        return cheapest_boundary(spark.createDataFrame(rows, schema))
 
-    assert [boundary(sets) for sets in (2, 100, 500, 50_000)] == [11, 31, 101, 1001]
+    # Subsets pay where lists are long and a second shingle narrows them, which it does not among near copies.
+    assert [boundary(*case) for case in [(2, 2), (500, 4000), (50_000, 400_000), (50_000, 50_000)]] == [10, 31, 101, 10]
