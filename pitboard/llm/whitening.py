@@ -69,15 +69,15 @@ class Whitening:
             }
 
 
-def fit_whitening(embeddings: DataFrame, components: int = 32, scale: int = 64) -> Whitening:
+def fit_whitening(embeddings: DataFrame, components: int = 32, scale: int = 64, max_width: int = 2048) -> Whitening:
     """Fit to all usable rows of ``embedding`` in one pass.
 
     A direction without variance cannot be scaled, so there are no more components than the vectors span:
-    none for an empty table or equal vectors. Memory grows with the square of the width, not with the rows.
+    none for an empty table or equal vectors. Memory grows with the square of the width, not with the rows, so a
+    vector of more than ``max_width`` entries is refused.
     """
-    digits = map_partitions(
-        embeddings.select("embedding"), partial(_moment_digits, scale=scale), "row int, col int, place int, digit long"
-    )
+    add_up = partial(_moment_digits, scale=scale, max_width=max_width)
+    digits = map_partitions(embeddings.select("embedding"), add_up, "row int, col int, place int, digit long")
     totals = digits.groupBy("row", "col", "place").sum("digit").toArrow().to_pydict().values()
     cells = list(zip(*totals))
     moments = np.zeros([1 + max((col for _, col, _, _ in cells), default=0)] * 2, object)
@@ -150,10 +150,12 @@ def _after_ones(vectors: np.ndarray) -> np.ndarray:
     return np.hstack([np.ones((len(vectors), 1), vectors.dtype), vectors])
 
 
-def _moment_digits(batches: Iterator[pa.RecordBatch], scale: int) -> Iterator[Columns]:
+def _moment_digits(batches: Iterator[pa.RecordBatch], scale: int, max_width: int) -> Iterator[Columns]:
     """A task's exact products of columns, cut into digits so small that Spark can add those of all tasks."""
     moments = np.zeros((0, 0), object)
     for _, grid in _on_grid(batches, scale):
+        if grid.shape[1] > max_width:
+            raise ValueError(f"a vector has {grid.shape[1]} entries, but max_width is {max_width}")
         smaller, moments = sorted([moments, _exact_products(_after_ones(grid))], key=len)
         moments[: len(smaller), : len(smaller)] += smaller
     rows, cols = np.triu_indices(len(moments))

@@ -135,3 +135,8 @@ def test_wide_vectors_are_solved_in_tasks(spark):
     values, vectors = np.linalg.eigh(np.cov(grid.T, bias=True))
     np.testing.assert_allclose(fit.variances, values[:-3:-1], rtol=1e-12)
     np.testing.assert_allclose(np.abs(fit.components), np.abs(vectors[:, :-3:-1]), atol=1e-11)
+
+
+def test_a_vector_beyond_the_stated_width_is_refused_by_name(spark):
+    with pytest.raises(Exception, match="a vector has 5000 entries, but max_width is 2048"):
+        fit_whitening(_table(spark, [[0.5] * 5000]))
