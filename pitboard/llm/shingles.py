@@ -23,7 +23,7 @@ from pitboard.llm.arrays import (
     stable_order,
 )
 from pitboard.llm.corpus import KEY_TYPE, keyed_texts
-from pitboard.llm.runtime import Columns, deal, map_texts
+from pitboard.llm.runtime import Columns, map_texts
 
 # The screen looks at the percentage of a set that a similar one may lack, and this much more.
 _PROBE_MARGIN = 20
@@ -88,14 +88,17 @@ def load_sets(docs: DataFrame, wanted: DataFrame, similarity: Similarity) -> Dat
 
 def count_private_shingles(probes: DataFrame, total: int) -> DataFrame:
     """For each ``node``, how many shingles of its ``probe`` no other set has, out of about ``total`` in all."""
-    buckets = max(total // _BUCKET_SHINGLES, 4 * shuffle_partitions(probes.sparkSession))
+    tasks = shuffle_partitions(probes.sparkSession)
+    buckets = max(total // _BUCKET_SHINGLES, 4 * tasks)
     parcels = map_texts(
         probes.selectExpr("node", "probe AS text"),
         partial(_pack, buckets=buckets),
         "bucket long, shingles binary, owners binary",
         _PARCEL_BATCH_BYTES,
     )
-    counts = deal(parcels, "bucket").groupBy("bucket").applyInArrow(_count_private, "node long, private long")
+    # Buckets are equally large and few per task, so they are dealt in turn. A hash would give some task far more.
+    dealt = parcels.withColumn("task", F.expr(f"int(bucket % {tasks})")).repartitionById(tasks, "task")
+    counts = dealt.groupBy("task", "bucket").applyInArrow(_count_private, "node long, private long")
     return counts.groupBy("node").agg(F.sum("private").alias("private"))
 
 
