@@ -6,12 +6,13 @@ it may *reset* it, by a quote that cannot open a cell, and it may then *flip* it
 quotes that can. A range of lines comes to the same two bits. So one prefix scan over a row per range
 tells each task how it starts, and the same scan over its own lines tells it where the records are.
 
-Only the ranges that hold part of a broken record are shuffled. A quote in the middle of a bare cell,
-as in ``17" rim``, is a plain character.
+Only the ranges that hold part of a broken record are shuffled, and files too small for Spark to split are
+cut where they are read. A quote in the middle of a bare cell, as in ``17" rim``, is a plain character.
 """
 
 from collections import defaultdict
 from collections.abc import Sequence
+from math import inf
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -29,7 +30,10 @@ RECORD_ORDER = ("file", "split", "line", "part")
 _SPLIT = ["file", "split"]
 _FEWEST_SPLITS = "spark.sql.files.minPartitionNum"
 _LAST_LINE = 2**63 - 1
-_QUOTED_CELL = r'(?<![^,\r])"(?:[^"]++|"")*+"?'
+_OPENED_CELL = r'(?<![^,\r\n])"(?:[^"]++|"")*+'
+_QUOTED_CELL = f'{_OPENED_CELL}"?'
+_RECORD = rf"(?:{_QUOTED_CELL}|[^\r\n])++"
+_UNCLOSED = rf'\A(?:{_OPENED_CELL}"|[^"]++|(?<=[^,])")*+"'
 
 
 class CsvInputError(ValueError):
@@ -37,22 +41,26 @@ class CsvInputError(ValueError):
 
 
 class FileGroup(NamedTuple):
-    """Files with the same ``header`` line, of which all or none have a line that ends inside a quoted cell."""
+    """Files with the same ``header`` line, of which all or none have a line that ends inside a quoted cell.
+
+    ``largest`` is the most bytes that one of them can hold, which is unknown, and so infinite, if it is compressed.
+    """
 
     header: str
     multiline: bool
     paths: list[str]
+    largest: float
 
 
 def group_files(spark: SparkSession, path: str) -> list[FileGroup]:
     """Let the executors look through a file or a folder. Each task hands on one short row per file."""
     lines = _lines(spark, [path], separator=None).where(_has_text("value"))
     # With a set among them, Spark keeps the aggregates in a hash table instead of sorting all lines.
-    files = lines.groupBy("file").agg(F.expr("min_by(value, struct(split, line))"), F.collect_set("flips"))
-    groups = defaultdict(list)
-    for file, header, flips in sorted(files.collect()):
-        groups[header, any(flips)].append(unquote(file))
-    return [FileGroup(*kind, paths) for kind, paths in groups.items()]
+    files = lines.groupBy("file", "size").agg(F.expr("min_by(value, struct(split, line))"), F.collect_set("flips"))
+    groups = defaultdict(dict)
+    for file, size, header, flips in sorted(files.collect()):
+        groups[header, any(flips)][unquote(file)] = size if file.endswith(".csv") else inf
+    return [FileGroup(*kind, list(sizes), max(sizes.values())) for kind, sizes in groups.items()]
 
 
 def read_records(spark: SparkSession, files: FileGroup) -> DataFrame:
@@ -61,11 +69,12 @@ def read_records(spark: SparkSession, files: FileGroup) -> DataFrame:
     Blank lines are no records. Nor is the header, even where it comes again, as in exports that were strung together.
     """
     if files.multiline:
-        whole = _joined_lines(spark, files.paths).withColumn("value", F.expr(r"trim(TRAILING '\r' FROM value)"))
-        # Those lines were cut at line feeds alone, but outside quotes a carriage return ends a record too.
-        parts = F.regexp_extract_all("value", F.lit(rf"(?:{_QUOTED_CELL}|[^\r])++"), 0)
-        parts = F.when(F.col("value").contains("\r"), parts).otherwise(F.array("value"))
-        records = whole.select(*_SPLIT, "line", F.posexplode(parts).alias("part", "record"), "unclosed")
+        settings = spark._jsparkSession.sessionState().conf()
+        never_split = min(settings.filesOpenCostInBytes(), settings.filesMaxPartitionBytes())
+        texts = (_whole_files if files.largest <= never_split else _joined_lines)(spark, files.paths)
+        # Joined lines may still hold several records, because a carriage return outside quotes ends one too.
+        parts = F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD), 0)).alias("part", "record")
+        records = texts.select(*_SPLIT, "line", parts).withColumn("unclosed", F.col("record").rlike(_UNCLOSED))
     else:
         lines = _lines(spark, files.paths, separator=None)
         records = lines.selectExpr(*_SPLIT, "line", "0 AS part", "value AS record", "false AS unclosed")
@@ -84,6 +93,7 @@ def _has_text(line: str) -> Column:
 def _lines(spark: SparkSession, paths: Sequence[str], separator: str | None) -> DataFrame:
     lines = spark.read.text(list(map(literal_path, paths)), lineSep=separator).selectExpr(
         "_metadata.file_path AS file",
+        "_metadata.file_size AS size",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS line",
         "value",
@@ -92,7 +102,13 @@ def _lines(spark: SparkSession, paths: Sequence[str], separator: str | None) ->
     )
     tail = """substring_index(marked, '"', -1)"""
     flips = rf"(octet_length({tail}) - octet_length(replace({tail}, '\n'))) % 2 = 1 AS flips"
-    return lines.selectExpr(*_SPLIT, "line", "value", """contains(marked, '"') AS resets""", flips)
+    return lines.selectExpr(*_SPLIT, "size", "line", "value", """contains(marked, '"') AS resets""", flips)
+
+
+def _whole_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    texts = spark.read.text(list(map(literal_path, paths)), wholetext=True)
+    unmarked = "trim(LEADING '\N{BYTE ORDER MARK}' FROM value) AS value"
+    return texts.selectExpr("_metadata.file_path AS file", "0L AS split", "0L AS line", unmarked)
 
 
 def _lines_in_fixed_splits(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -157,7 +173,7 @@ def _joined_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     joined = _join_broken(lines.where("broken").repartition(min(found["splits"], shuffle_partitions(spark)), *_SPLIT))
     if found["broken"] == found["splits"]:
         return joined
-    return joined.unionByName(lines.where("NOT broken").selectExpr(*_SPLIT, "line", "value", "false AS unclosed"))
+    return joined.unionByName(lines.where("NOT broken").select(joined.columns))
 
 
 def _join_broken(lines: DataFrame) -> DataFrame:
@@ -174,5 +190,5 @@ def _join_broken(lines: DataFrame) -> DataFrame:
     is_whole = F.expr("start IS NOT NULL AND NOT unclosed")
     # A range has at most two other pieces. Their record is the last one of the range in which it began.
     crossing = pieces.where(~is_whole).groupBy("file", F.expr("if(start IS NULL, origin, split) AS home"))
-    crossing = crossing.agg(*strung("split")).selectExpr("file", "home", str(_LAST_LINE), "value", "unclosed")
-    return pieces.where(is_whole).selectExpr(*_SPLIT, "start AS line", "value", "unclosed").union(crossing)
+    crossing = crossing.agg(*strung("split")).selectExpr("file", "home", str(_LAST_LINE), "value")
+    return pieces.where(is_whole).selectExpr(*_SPLIT, "start AS line", "value").union(crossing)

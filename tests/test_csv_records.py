@@ -42,13 +42,13 @@ def faulty_dir(tmp_path):
     return tmp_path / "csv"
 
 
-@pytest.mark.parametrize("split_bytes", [97, 1500])
+@pytest.mark.parametrize("split_bytes", [97, 1500, 10**6])
 def test_any_jumble_of_quotes_and_line_ends_is_cut_as_by_a_sequential_reader(spark, tmp_path, split_bytes):
-    random, expected = Random(split_bytes), []
+    random, expected, size = Random(split_bytes), [], min(9 * split_bytes, 20_000)
     for number, quote_weight in enumerate([0.1, 1, 6]):
         weights = [quote_weight, quote_weight, 1, 3, 4, 1, 0.5, 6, 1]
-        text = "".join(random.choices(['"', ',"', '""', ",", "\n", "\r\n", "\r", "a", "é"], weights, k=9 * split_bytes))
-        (tmp_path / f"{number}.csv").write_bytes(f"id,name\n{text}".encode())
+        text = "".join(random.choices(['"', ',"', '""', ",", "\n", "\r\n", "\r", "a", "é"], weights, k=size))
+        (tmp_path / f"{number}.csv").write_bytes(f"\N{BYTE ORDER MARK}id,name\n{text}".encode())
         expected += filter(None, csv.reader(io.StringIO(text.rstrip("\r\n"), newline="")))
 
     session = _with_splits_of(spark, split_bytes)
