@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitboard.config import DEFAULT_SCOPE, Scope, shuffle_partitions
+from pitboard.config import DEFAULT_SCOPE, Scope
+from pitboard.operators.skew import estimated_bytes
 from pitboard.plans.drivers import race_leaderboards
 from pitboard.sources.bucketed import store_bucketed
 from pitboard.sources.files import Files
@@ -10,18 +11,22 @@ from pitboard.sources.schemas import DASHBOARD_INPUTS, SCHEMAS
 from pitboard.sources.tables import read_table, table_path
 from pitboard.sources.workspace import scratch_folder
 
+_BUCKET_BYTES = 1 << 30
+
 
 def bucket_tables(spark: SparkSession, data_dir: str, bucketed_dir: str, buckets: int | None = None) -> None:
     """Copy a folder's tables into the bucketed layout. Any report then takes ``bucketed_dir`` as its folder.
 
-    A join runs one task per bucket, so by default there are as many as the session has shuffle partitions.
+    A join runs one task per bucket, so by default there is one per gigabyte, but at least one per core.
     """
     files = Files(spark)
     if files.qualified(data_dir) == files.qualified(bucketed_dir):
         raise ValueError("tables cannot be bucketed in the folder that they are read from")
     names = [table for table in SCHEMAS if table in DASHBOARD_INPUTS or files.exists(table_path(data_dir, table))]
     tables = {table: read_table(spark, data_dir, table) for table in names}
-    store_bucketed(tables, bucketed_dir, buckets or shuffle_partitions(spark))
+    by_size = sum(map(estimated_bytes, tables.values())) // _BUCKET_BYTES
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    store_bucketed(tables, bucketed_dir, buckets or min(max(by_size, spark.sparkContext.defaultParallelism), most))
 
 
 def bucketed_race_leaderboards(

@@ -13,12 +13,6 @@ _KEYS_PER_WORD = 4
 _BITS_PER_KEY = 4
 
 
-def will_be_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark takes some rows for so few that joining them shuffles nothing."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
-
-
 def may_be_among(keys: DataFrame, column: str) -> Column:
     """A test of a whole-number column that holds for all of its values in ``keys``, and for few others.
 

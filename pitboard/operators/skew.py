@@ -53,3 +53,13 @@ def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     Spark does not know the size of a checkpoint, and would shuffle both sides of a join to find out.
     """
     return F.broadcast(rows) if count <= BROADCAST_LIMIT.get(rows.sparkSession) else rows
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's optimiser gives some rows. For a plain scan, that is the size of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark takes some rows for so few that joining them shuffles nothing."""
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

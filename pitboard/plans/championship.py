@@ -21,7 +21,8 @@ from pitboard.functions.names import full_name
 from pitboard.functions.rules import is_of_age
 from pitboard.operators.combine import latest_version
 from pitboard.operators.date_formats import elect_date_format
-from pitboard.operators.key_filters import may_be_among, will_be_broadcast
+from pitboard.operators.key_filters import may_be_among
+from pitboard.operators.skew import will_be_broadcast
 from pitboard.sources.bucketed import BUCKET_KEYS, open_bucketed
 from pitboard.sources.schemas import DASHBOARD_FACTS, NUMERIC_CELLS
 from pitboard.sources.tables import ParquetTables

@@ -65,6 +65,7 @@ def season_summaries(tallies: DataFrame) -> DataFrame:
     """Tallies reduced to what can be merged without loss: exact sums, and the set of ``driver_ids`` as a bitmap.
 
     A row covers one year, one country and one ``id_range`` of 32,768 ids, so no country has to fit one task.
+    Any ids are counted rightly, but a bitmap takes 4 KB, so it is serial ids that keep the summaries small.
     """
     ids = F.bitmap_construct_agg(F.bitmap_bit_position("driver_id"))
     return tallies.groupBy("year", "iso3", F.bitmap_bucket_number("driver_id").alias("id_range")).agg(*_summary(ids))

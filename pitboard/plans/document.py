@@ -11,8 +11,8 @@ value in memory. It is a table of text lines that are built, written and read in
     ]}}                                               the tail
 """
 
-from collections.abc import Callable, Sequence
-from typing import Any, NamedTuple
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,15 +20,13 @@ from pyspark.sql import functions as F
 from pitboard.functions.nesting import pick_fields, sorted_records
 from pitboard.functions.rules import is_win
 from pitboard.operators.combine import union_all
-from pitboard.operators.ranking import top_k
 from pitboard.operators.scans import count_before, scan_blocks
-from pitboard.plans.calendars import animated_seasons
 from pitboard.plans.championship import POOLED, Championship
 from pitboard.plans.constructors import best_teams, rank_history
 from pitboard.plans.countries import METRICS, season_metrics, tally_seasons, top_scorers, total_metrics
 from pitboard.plans.drivers import leaders_after_races, season_finals, top_of_finals
 from pitboard.sources.json_files import json_leaves
-from pitboard.sources.workspace import concurrently, pin
+from pitboard.sources.workspace import concurrently, in_background, pin
 
 # The columns that put a document's lines in order.
 LINE_ORDER = ("part", "year", "round", "race_id")
@@ -104,9 +102,8 @@ def _bumps(data: Championship, by: Sequence[str]) -> DataFrame:
 
 def _finals_and_boards(data: Championship, by: Sequence[str], animated: DataFrame) -> tuple[DataFrame, DataFrame]:
     season, top_n = [*by, "year"], data.scope.top_n
-    # Pooled seasons are bounded by the years in scope. Those of many series are not, and Spark decides by their size.
-    marks = animated.withColumn("is_animated", F.lit(True))
-    standings = data.in_scope("driver_standings").join(marks if by else F.broadcast(marks), season, "left")
+    marks = _bounded_if_pooled(animated.withColumn("is_animated", F.lit(True)), by)
+    standings = data.in_scope("driver_standings").join(marks, season, "left")
     standing = "struct(race_id, ~driver_standing_id AS earliness, driver_standing_id, points, wins)"
     # One pass serves both: an animated season keeps each standing, and any other only each driver's last.
     kept = standings.groupBy("driver_id", *season, F.expr(f"if(is_animated, {standing}, NULL) AS shown")).agg(
@@ -126,33 +123,42 @@ def document_lines(data: Championship, by: Sequence[str] = POOLED, facts: Season
 
     Given ``facts``, only the calendar and the teams are taken from the data.
     """
+    spark = data.calendar.sparkSession
+    seasons = in_background(spark, lambda: pin(_seasons(data, by)))
+
+    def from_standings() -> tuple[DataFrame, DataFrame]:
+        if facts:
+            return facts.finals, facts.boards
+        return _finals_and_boards(data, by, seasons().where("is_recent").select(*by, "year"))
+
+    standings = in_background(spark, from_standings)
+    sections = (
+        lambda: _driver_section(standings()[0], data, by),
+        lambda: _bump_section(facts.bumps if facts else _bumps(data, by), by),
+        lambda: _result_sections(facts.tallies if facts else _tallies(data, by), data, by),
+    )
 
-    def side_by_side(*steps: Callable[[], Any]) -> list:
-        return list(concurrently(data.calendar.sparkSession, lambda step: step(), steps).values())
+    def ends() -> DataFrame:
+        records = concurrently(spark, lambda build: pin(build()), sections).values()
+        calendar = seasons().selectExpr(*by, "struct(year, is_recent) AS seasons")
+        return _head_and_tail(union_all([*records, calendar]), by)
 
-    def from_standings() -> list[DataFrame]:
-        given = facts and (facts.finals, facts.boards)
-        finals, boards = given or _finals_and_boards(data, by, animated_seasons(data, by))
-        return side_by_side(lambda: pin(_race_lines(boards, data, by)), lambda: pin(_driver_section(finals, data, by)))
+    parts = ends, lambda: _race_lines(standings()[1], seasons(), data, by)
+    return union_all(concurrently(spark, lambda build: pin(build()), parts).values())
 
-    (races, drivers), *sections = side_by_side(
-        from_standings,
-        lambda: pin(_bump_section(facts.bumps if facts else _bumps(data, by), by)),
-        lambda: pin(_result_sections(facts.tallies if facts else _tallies(data, by), data, by)),
-        lambda: pin(_calendar_section(data, by)),
-    )
-    return union_all([pin(_head_and_tail(union_all([drivers, *sections]), by)), races])
+
+def _bounded_if_pooled(seasons: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Pooled seasons are at most the years in scope. Those of many series are not, and Spark goes by their size."""
+    return seasons if by else F.broadcast(seasons)
 
 
 def _seasons(data: Championship, by: Sequence[str]) -> DataFrame:
-    """Each season with its first race, and whether it is animated."""
+    """Each season with its first race, whether it is animated, and whether it is the first that is."""
     years = data.calendar.groupBy(*by, "year").agg(F.expr("min(struct(round, race_id)).race_id AS opener_id"))
-    latest_first = top_k(years, by, [F.desc("year")], data.scope.span)
-    return latest_first.withColumn("is_recent", F.col("rank") <= data.scope.recent_seasons)
-
-
-def _calendar_section(data: Championship, by: Sequence[str]) -> DataFrame:
-    return _seasons(data, by).selectExpr(*by, "struct(year, is_recent) AS seasons")
+    latest_first, animated = Window.partitionBy(*by).orderBy(F.desc("year")), data.scope.recent_seasons
+    place = F.row_number().over(latest_first)
+    is_first = (place == animated) | F.lead("year").over(latest_first).isNull()
+    return years.withColumns({"is_recent": place <= animated, "is_first": is_first & (place <= animated)})
 
 
 def _driver_section(finals: DataFrame, data: Championship, by: Sequence[str]) -> DataFrame:
@@ -191,9 +197,8 @@ def _head_and_tail(records: DataFrame, by: Sequence[str]) -> DataFrame:
     return ends.selectExpr(*by, f"stack(2, {_HEAD}, head, {_TAIL}, tail) AS (part, line)")
 
 
-def _race_lines(boards: DataFrame, data: Championship, by: Sequence[str]) -> DataFrame:
-    is_first = F.row_number().over(Window.partitionBy(*by).orderBy("year")) == 1
-    seasons = _seasons(data, by).where("is_recent").withColumn("is_first", is_first)
+def _race_lines(boards: DataFrame, seasons: DataFrame, data: Championship, by: Sequence[str]) -> DataFrame:
+    seasons = _bounded_if_pooled(seasons.where("is_recent"), by)
     races = data.calendar.join(seasons, [*by, "year"]).join(boards.select("race_id", "standings"), "race_id", "left")
 
     lead_in = F.expr("""if(race_id <=> opener_id, concat(if(is_first, '', '],'), '"', year, '":['), ',')""")

@@ -10,6 +10,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Iterative jobs leave a checkpoint per step; Spark drops those that nothing reads any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job has more than the hundred stages whose compiled code Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark describes a plan anew after every stage, even for a web page that is off.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

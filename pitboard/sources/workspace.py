@@ -128,3 +128,11 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: I
     with ThreadPoolExecutor(_MAX_THREADS) as pool:
         futures = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
         return {item: future.result() for item, future in futures.items()}
+
+
+def in_background(spark: SparkSession, step: Callable[[], Result]) -> Callable[[], Result]:
+    """Start a step that several others need, and return the function with which they wait for its result."""
+    pool = ThreadPoolExecutor(1)
+    future = pool.submit(inheritable_thread_target(spark)(step))
+    pool.shutdown(wait=False)
+    return future.result
