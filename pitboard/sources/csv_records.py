@@ -73,7 +73,8 @@ def read_records(spark: SparkSession, files: FileGroup) -> DataFrame:
         never_split = min(settings.filesOpenCostInBytes(), settings.filesMaxPartitionBytes())
         texts = (_whole_files if files.largest <= never_split else _joined_lines)(spark, files.paths)
         # Joined lines may still hold several records, because a carriage return outside quotes ends one too.
-        parts = F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD), 0)).alias("part", "record")
+        parts = F.regexp_extract_all(F.expr(r"trim(TRAILING '\r\n' FROM value)"), F.lit(_RECORD), 0)
+        parts = F.posexplode(parts).alias("part", "record")
         records = texts.select(*_SPLIT, "line", parts).withColumn("unclosed", F.col("record").rlike(_UNCLOSED))
     else:
         lines = _lines(spark, files.paths, separator=None)

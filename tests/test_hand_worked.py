@@ -167,8 +167,8 @@ def test_birth_dates_in_other_formats_reach_the_audit_and_the_dashboard(spark, t
     export_csv(spark, folder, str(tmp_path))
     main(["dashboard", str(tmp_path), str(tmp_path / "out.json"), "--birth-date-formats", "yyyy-MM-dd,yyyy/MM/dd"])
     assert json.loads((tmp_path / "out.json").read_text())["top_drivers"] == ["No 2", "No 3", "No 4", "No 5"]
-    with pytest.raises(ValueError, match="yyyy, MM and dd"):
-        Scope(birth_date_formats=("d MMM yyyy",))
+    with pytest.raises(ValueError, match="unknown field 'yy'"):
+        Scope(birth_date_formats=("d MMM yy",))
 
 
 def test_a_chain_of_near_names_becomes_one_person(spark, tmp_path):
