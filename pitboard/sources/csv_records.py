@@ -32,7 +32,7 @@ _FEWEST_SPLITS = "spark.sql.files.minPartitionNum"
 _LAST_LINE = 2**63 - 1
 _OPENED_CELL = r'(?<![^,\r\n])"(?:[^"]++|"")*+'
 _QUOTED_CELL = f'{_OPENED_CELL}"?'
-_RECORD = rf"(?:{_QUOTED_CELL}|[^\r\n])++"
+_RECORD = rf'(?:[^"\r\n]++|{_QUOTED_CELL}|")++'
 _UNCLOSED = rf'\A(?:{_OPENED_CELL}"|[^"]++|(?<=[^,])")*+"'
 
 
