@@ -21,6 +21,7 @@ from pitboard.functions.nesting import pick_fields, sorted_records
 from pitboard.functions.rules import is_win
 from pitboard.operators.combine import union_all
 from pitboard.operators.scans import count_before, scan_blocks
+from pitboard.plans.calendars import animated_seasons
 from pitboard.plans.championship import POOLED, Championship
 from pitboard.plans.constructors import best_teams, rank_history
 from pitboard.plans.countries import METRICS, season_metrics, tally_seasons, top_scorers, total_metrics
@@ -127,9 +128,7 @@ def document_lines(data: Championship, by: Sequence[str] = POOLED, facts: Season
     seasons = in_background(spark, lambda: pin(_seasons(data, by)))
 
     def from_standings() -> tuple[DataFrame, DataFrame]:
-        if facts:
-            return facts.finals, facts.boards
-        return _finals_and_boards(data, by, seasons().where("is_recent").select(*by, "year"))
+        return (facts.finals, facts.boards) if facts else _finals_and_boards(data, by, animated_seasons(data, by))
 
     standings = in_background(spark, from_standings)
     sections = (
