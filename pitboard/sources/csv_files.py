@@ -114,7 +114,7 @@ def find_csv(spark: SparkSession, folder: str, table: str) -> str | None:
     return next(filter(files.exists, paths), None)
 
 
-def scan_csv(spark: SparkSession, folder: str, table: str, multiline: bool = True) -> DataFrame:
+def scan_csv(spark: SparkSession, folder: str, table: str, multiline: bool = True, in_order: bool = False) -> DataFrame:
     """Every record of a table, in its declared columns and types and with missing values as nulls, and its ``fault``.
 
     The fault is null for a record that fits its header. Otherwise it has the ``outcome``, the numbers of
@@ -140,7 +140,8 @@ def scan_csv(spark: SparkSession, folder: str, table: str, multiline: bool = Tru
         # The usual folder is cheaper to list than its files are to look up one by one.
         groups = [groups[0]._replace(paths=[path])]
 
-    rows = union_all(_parse(read_records(spark, files), table, header) for files, header in zip(groups, headers))
+    records = (read_records(spark, files, in_order) for files in groups)
+    rows = union_all(_parse(each, table, header) for each, header in zip(records, headers))
     if supplied == "series_id":
         rows = rows.withColumn(supplied, F.lit(DEFAULT_SERIES_ID).cast("bigint"))
     elif supplied:
@@ -150,9 +151,9 @@ def scan_csv(spark: SparkSession, folder: str, table: str, multiline: bool = Tru
 
 
 def read_csv(spark: SparkSession, folder: str, table: str, multiline: bool = True) -> DataFrame:
-    """The rows of ``scan_csv``. A job that meets a rejected record among them fails, naming its file."""
+    """The rows of ``scan_csv``, each file's in order. A job that meets a rejected record fails, naming its file."""
     accepted = f"if({_IS_REJECTED}, raise_error({_COMPLAINT}) IS NULL, true)"
-    return scan_csv(spark, folder, table, multiline).where(accepted).drop("fault")
+    return scan_csv(spark, folder, table, multiline, in_order=True).where(accepted).drop("fault")
 
 
 def sort_out(records: DataFrame, table: str, strict: bool) -> CsvLoad:

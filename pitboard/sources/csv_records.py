@@ -19,7 +19,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pitboard.config import RECORD_BYTES, shuffle_partitions
+from pitboard.config import RECORD_BYTES
 from pitboard.operators.skew import broadcast_if_few
 from pitboard.sources.files import literal_path
 from pitboard.sources.workspace import measured, pin
@@ -63,15 +63,17 @@ def group_files(spark: SparkSession, path: str) -> list[FileGroup]:
     return [FileGroup(*kind, list(sizes), max(sizes.values())) for kind, sizes in groups.items()]
 
 
-def read_records(spark: SparkSession, files: FileGroup) -> DataFrame:
+def read_records(spark: SparkSession, files: FileGroup, in_order: bool = False) -> DataFrame:
     """Each ``record`` without its line end, its ``RECORD_ORDER``, and whether its file ends with it ``unclosed``.
 
     Blank lines are no records. Nor is the header, even where it comes again, as in exports that were strung together.
+    With ``in_order``, records that had to be shuffled come split by split like any others, which shuffles those too.
     """
     if files.multiline:
         settings = spark._jsparkSession.sessionState().conf()
         never_split = min(settings.filesOpenCostInBytes(), settings.filesMaxPartitionBytes())
-        texts = (_whole_files if files.largest <= never_split else _joined_lines)(spark, files.paths)
+        are_small = files.largest <= never_split
+        texts = _whole_files(spark, files.paths) if are_small else _joined_lines(spark, files.paths, in_order)
         # Joined lines may still hold several records, because a carriage return outside quotes ends one too.
         parts = F.regexp_extract_all(F.expr(r"trim(TRAILING '\r\n' FROM value)"), F.lit(_RECORD), 0)
         parts = F.posexplode(parts).alias("part", "record")
@@ -130,7 +132,7 @@ def _with_quote_state(steps: DataFrame, order: WindowSpec, entry: Column) -> Dat
 
 
 def _scan_splits(lines: DataFrame) -> DataFrame:
-    """Each range of bytes: whether it ``continues`` a record, the range where that began, and if any is ``broken``."""
+    """Each split's ``number``, whether it ``continues`` a record, that one's ``origin``, and if any is ``broken``."""
     splits = lines.groupBy(_SPLIT).agg(
         F.expr("max(if(resets, line, -1)) AS last_reset"),
         F.expr("collect_list(if(flips, line, NULL)) AS flipping"),
@@ -151,13 +153,14 @@ def _scan_splits(lines: DataFrame) -> DataFrame:
     return splits.withColumn("origin", origin).selectExpr(
         *_SPLIT,
         "origin",
+        "row_number() OVER (ORDER BY file, split) - 1 AS number",
         "inside AS continues",
         "inside OR has_break AS broken",
         "sum(if(enclosed, bytes, 0)) OVER (PARTITION BY file, origin) AS enclosed_bytes",
     )
 
 
-def _joined_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def _joined_lines(spark: SparkSession, paths: Sequence[str], in_order: bool) -> DataFrame:
     """The lines of some files, with those that a quoted cell runs through joined into one."""
     lines = _lines_in_fixed_splits(spark, paths)
     splits, found = measured(
@@ -171,10 +174,10 @@ def _joined_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     if found["longest"] > (limit := RECORD_BYTES.get(spark)):
         raise CsvInputError(f"{unquote(found['file'])} has a quote that stays open for more than {limit} bytes")
     lines = lines.join(broadcast_if_few(splits, found["splits"]), _SPLIT)
-    joined = _join_broken(lines.where("broken").repartition(min(found["splits"], shuffle_partitions(spark)), *_SPLIT))
-    if found["broken"] == found["splits"]:
-        return joined
-    return joined.unionByName(lines.where("NOT broken").select(joined.columns))
+    joined = _join_broken(lines.where("broken").repartitionById(max(found["broken"], 1), "number"))
+    if found["broken"] < found["splits"]:
+        joined = joined.unionByName(lines.where("NOT broken").select(joined.columns))
+    return joined.repartitionById(found["splits"], "number").sortWithinPartitions("line") if in_order else joined
 
 
 def _join_broken(lines: DataFrame) -> DataFrame:
@@ -182,14 +185,15 @@ def _join_broken(lines: DataFrame) -> DataFrame:
         text = F.expr(rf"array_join(sort_array(collect_list(struct({place}, value))).value, '\n') AS value")
         return [text, F.expr(f"max_by(unclosed, {place}) AS unclosed")]
 
-    in_split = Window.partitionBy(_SPLIT).orderBy("line")
+    in_split = Window.partitionBy("number").orderBy("line")
     lines = _with_quote_state(lines, in_split, F.col("continues")).withColumns({
         "start": F.max(F.when(~F.col("inside"), F.col("line"))).over(in_split),
         "unclosed": F.expr("(inside AND NOT resets) != flips"),
     })
-    pieces = lines.groupBy(*_SPLIT, "origin", "start").agg(*strung("line"))
+    pieces = lines.groupBy("start", "number", *_SPLIT, "origin").agg(*strung("line"))
     is_whole = F.expr("start IS NOT NULL AND NOT unclosed")
     # A range has at most two other pieces. Their record is the last one of the range in which it began.
     crossing = pieces.where(~is_whole).groupBy("file", F.expr("if(start IS NULL, origin, split) AS home"))
-    crossing = crossing.agg(*strung("split")).selectExpr("file", "home", str(_LAST_LINE), "value")
-    return pieces.where(is_whole).selectExpr(*_SPLIT, "start AS line", "value").union(crossing)
+    crossing = crossing.agg(F.min("number").alias("number"), *strung("split"))
+    whole = pieces.where(is_whole).selectExpr(*_SPLIT, "number", "start AS line", "value")
+    return whole.union(crossing.selectExpr("file", "home", "number", str(_LAST_LINE), "value"))

@@ -74,6 +74,15 @@ def test_a_file_with_a_few_line_breaks_is_read_by_many_tasks_in_its_own_order(sp
     assert sorted(rows.collect()) == [(number, number, cell) for number, cell in enumerate(points)]
 
 
+def test_a_plain_read_gives_each_split_its_own_task_and_the_rows_in_file_order(spark, tmp_path):
+    teams = [(id_ * 37 % 1000, "two\nlines" if 400 < id_ < 700 else "Bolt") for id_ in range(1000)]
+    with open(tmp_path / "constructors.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("constructor_id", "name", "nationality"), *teams])
+    rows = read_csv(_with_splits_of(spark, 1000), str(tmp_path), "constructors")
+    read = rows.select("constructor_id", "name", F.spark_partition_id()).collect()
+    assert [row[:2] for row in read] == teams and len({row[2] for row in read}) >= 12
+
+
 def test_the_splits_hold_when_spark_would_cut_the_file_differently_later(spark, tmp_path):
     (tmp_path / "constructors.csv").write_text("constructor_id,name,nationality\n" + '1,"two\nlines",Thai\n' * 500)
     session = _with_splits_of(spark, 2000)
