@@ -15,6 +15,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pitboard.llm.arrays import binary_array, changes, gram_hashes, sliding_minima, spans, stable_order
 
 _BLOCK_BYTES = 1 << 15
+_BLOCK_ROWS = 1 << 10
 _PLACE_BITS = np.uint64((1 << 32) - 1)
 
 
@@ -63,11 +64,11 @@ class Phrasing(NamedTuple):
         places, rest = anchors[owners, 0], self.length - self.core
 
         # A window that starts some bytes before its anchor ends that many bytes sooner after its core.
-        padded, leads = np.pad(data, self.length), np.arange(self.reach)
+        padded, lead, classes = np.pad(data, self.length), places[member] - starts, classes[owners]
         before = sliding_window_view(padded, self.reach)[places + self.length - self.reach, ::-1]
+        left = _groups(classes, before, member, lead)
         after = sliding_window_view(padded, rest)[places + self.length + self.core]
-        left, right = _groups(classes[owners], before, leads), _groups(classes[owners], after, rest - leads)
-        keys = ((left * len(owners) + right) * self.reach + leads)[member, places[member] - starts]
+        keys = (left * len(owners) + _groups(classes, after, member, rest - lead)) * self.reach + lead
         order = stable_order(keys)
         opens, is_repeat = changes(keys[order]), np.empty(len(keys), bool)
         is_repeat[order] = ~(opens & np.roll(opens, -1))
@@ -84,12 +85,19 @@ def window_starts(offsets: np.ndarray, length: int) -> np.ndarray:
     return spans(offsets[:-1], np.maximum(np.diff(offsets) - length + 1, 0))
 
 
-def _groups(classes: np.ndarray, contexts: np.ndarray, depths: np.ndarray) -> np.ndarray:
-    """For each row and depth, a number that rows share if they are of one class and start alike to that depth."""
+def _groups(classes: np.ndarray, contexts: np.ndarray, asked: np.ndarray, depths: np.ndarray) -> np.ndarray:
+    """For each asked row, a number that it shares with the rows of its class that start alike to the same depth."""
     rows = np.ascontiguousarray(np.hstack([classes.view(np.uint8).reshape(-1, 8), contexts]))
     order = rows.view(f"S{rows.shape[1]}").ravel().argsort()
-    differs = rows[order[1:]] != rows[order[:-1]]
-    alike = np.where(differs.any(axis=1), differs.argmax(axis=1), rows.shape[1]) - 8
-    groups = np.zeros((len(rows), len(depths)), np.int64)
-    groups[order[1:]] = np.cumsum(alike[:, None] < depths, axis=0)
+    alike, ranks = np.zeros(len(rows), np.int64), np.empty(len(rows), np.int64)
+    ranks[order] = np.arange(len(rows))
+    for start in range(0, len(rows), _BLOCK_ROWS):
+        block = rows[order[start : start + _BLOCK_ROWS + 1]]
+        differs = block[1:] != block[:-1]
+        alike[start + 1 : start + len(block)] = np.where(differs.any(axis=1), differs.argmax(axis=1), rows.shape[1]) - 8
+
+    # One depth at a time: periodic text has an anchor every few bytes, and a table of all depths would be huge.
+    groups, by_depth = np.empty(len(asked), np.int64), stable_order(depths)
+    for same in np.split(by_depth, np.flatnonzero(changes(depths[by_depth])))[1:]:
+        groups[same] = np.cumsum(alike < depths[same[0]])[ranks[asked[same]]]
     return groups
