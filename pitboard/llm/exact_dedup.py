@@ -123,7 +123,7 @@ class HashIndex:
         """For rows that were inserted: ``doc`` (their key), ``text_sha256``, ``keep_id`` and ``group_size``.
 
         The owners have compared all their bytes already, so a text travels again only to pick its link
-        in a chain of several. The rows of a hot key are salted by id.
+        in a chain of several. The rows of a hot key are salted by id, whether or not it has a chain.
         """
         rows = docs.select(
             document_key().alias("doc"),
@@ -133,11 +133,12 @@ class HashIndex:
         )
         entries = self.entries()
         links, total = entries.selectExpr("count_if(chain > 1)", "zeroifnull(sum(group_size))").first()
-        found = [_salted_lookup(rows.drop("text"), entries.where("chain = 1").drop("text"), self._hot_copies(total))]
+        salts = F.ceil(F.col("group_size") / self._hot_copies(total))
+        found = [_salted_lookup(rows.drop("text"), entries.where("chain = 1").drop("text"), salts, "key")]
         if links:
             chained = entries.where("chain > 1")
             collided = rows.join(broadcast_if_few(chained.select("key"), links), "key", "left_semi")
-            found.append(collided.join(chained, ["key", "text"]))
+            found.append(_salted_lookup(collided, chained, F.max(salts).over(Window.partitionBy("key")), "key", "text"))
         return union_all(part.select("doc", "text_sha256", "keep_id", "group_size") for part in found)
 
     def _grown_buckets(self, arriving: DataFrame, arriving_bytes: int) -> tuple[DataFrame, int]:
@@ -199,12 +200,12 @@ def _merged(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys, "text").agg(F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
 
 
-def _salted_lookup(rows: DataFrame, entries: DataFrame, hot_copies: int) -> DataFrame:
-    """Join rows to their key's entry, which is replicated once for every ``hot_copies`` rows of its group."""
-    entries = entries.withColumn("salts", F.ceil(F.col("group_size") / hot_copies))
-    rows = rows.join(F.broadcast(entries.where("salts > 1").select("key", "salts")), "key", "left")
+def _salted_lookup(rows: DataFrame, entries: DataFrame, salts: Column, *on: str) -> DataFrame:
+    """Join rows to their entry, which is replicated ``salts`` times. That number is the same along a chain."""
+    entries = entries.withColumn("salts", salts)
+    rows = rows.join(F.broadcast(entries.where("salts > 1 AND link = 1").select("key", "salts")), "key", "left")
     rows = rows.withColumn("salt", F.expr("pmod(xxhash64(doc.id), coalesce(salts, 1))")).drop("salts")
-    return rows.join(entries.withColumn("salt", F.expr("explode(sequence(0, salts - 1))")), ["key", "salt"])
+    return rows.join(entries.withColumn("salt", F.expr("explode(sequence(0, salts - 1))")), [*on, "salt"])
 
 
 def find_exact_duplicates(docs: DataFrame, index: HashIndex | None = None) -> DataFrame:

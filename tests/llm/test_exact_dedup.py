@@ -1,5 +1,6 @@
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from pitboard.config import BROADCAST_LIMIT
@@ -35,13 +36,15 @@ def test_colliding_keys_are_chained_and_a_hot_text_is_counted_whole(any_spark, t
     assert HashIndex.open(any_spark, str(tmp_path)).entries().where("link > 1").count() > 20
 
 
-def test_a_hot_text_is_spread_over_tasks_though_too_many_others_repeat_to_broadcast_them(spark):
+@pytest.mark.parametrize("key_bits", [60, 2], ids=["alone", "chained"])
+def test_a_hot_text_is_spread_over_tasks_though_too_many_others_repeat_to_broadcast_them(spark, key_bits):
     session = spark.newSession()
     session.conf.set(BROADCAST_LIMIT.key, "30")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     rows = [row(number, "hot" if number % 3 == 0 else f"text {number % 50}") for number in range(3000)]
-    found = find_exact_duplicates(table(session, rows)).withColumn("task", F.spark_partition_id()).collect()
+    index = HashIndex.open(session, key_bits=key_bits)
+    found = find_exact_duplicates(table(session, rows), index).withColumn("task", F.spark_partition_id()).collect()
     assert bag([each[:-1] for each in found]) == brute_force(rows)
     assert max(bag([(each.task,) for each in found if each.group_size == 1000]).values()) < 400
 
