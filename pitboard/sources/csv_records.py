@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from pitboard.config import RECORD_BYTES
 from pitboard.operators.skew import broadcast_if_few
-from pitboard.sources.files import literal_path
-from pitboard.sources.workspace import measured, pin
+from pitboard.sources.files import Files, literal_path
+from pitboard.sources.workspace import concurrently, measured, pin
 
 # The columns that put records in the order of their files.
 RECORD_ORDER = ("file", "split", "line", "part")
@@ -43,11 +43,13 @@ class CsvInputError(ValueError):
 class FileGroup(NamedTuple):
     """Files with the same ``header`` line, of which all or none have a line that ends inside a quoted cell.
 
+    Where they have such a line, they are cut at ``separator``: a carriage return if their header ends in that alone.
     ``largest`` is the most bytes that one of them can hold, which is unknown, and so infinite, if it is compressed.
     """
 
     header: str
     multiline: bool
+    separator: str
     paths: list[str]
     largest: float
 
@@ -57,10 +59,15 @@ def group_files(spark: SparkSession, path: str) -> list[FileGroup]:
     lines = _lines(spark, [path], separator=None).where(_has_text("value"))
     # With a set among them, Spark keeps the aggregates in a hash table instead of sorting all lines.
     files = lines.groupBy("file", "size").agg(F.expr("min_by(value, struct(split, line))"), F.collect_set("flips"))
-    groups = defaultdict(dict)
+    kinds, sizes, groups = {}, {}, defaultdict(list)
     for file, size, header, flips in sorted(files.collect()):
-        groups[header, any(flips)][unquote(file)] = size if file.endswith(".csv") else inf
-    return [FileGroup(*kind, list(sizes), max(sizes.values())) for kind, sizes in groups.items()]
+        kinds[unquote(file)], sizes[unquote(file)] = (header, any(flips)), size if file.endswith(".csv") else inf
+    never_split = _never_split(spark)
+    to_cut = [file for file, (_, multiline) in kinds.items() if multiline and sizes[file] > never_split]
+    ends = concurrently(spark, Files(spark).first_line_end, to_cut) if to_cut else {}
+    for file, (header, multiline) in kinds.items():
+        groups[header, multiline, "\r" if ends.get(file) == "\r" else "\n"].append(file)
+    return [FileGroup(*kind, paths, max(map(sizes.get, paths))) for kind, paths in groups.items()]
 
 
 def read_records(spark: SparkSession, files: FileGroup, in_order: bool = False) -> DataFrame:
@@ -70,11 +77,9 @@ def read_records(spark: SparkSession, files: FileGroup, in_order: bool = False)
     With ``in_order``, records that had to be shuffled come split by split like any others, which shuffles those too.
     """
     if files.multiline:
-        settings = spark._jsparkSession.sessionState().conf()
-        never_split = min(settings.filesOpenCostInBytes(), settings.filesMaxPartitionBytes())
-        are_small = files.largest <= never_split
-        texts = _whole_files(spark, files.paths) if are_small else _joined_lines(spark, files.paths, in_order)
-        # Joined lines may still hold several records, because a carriage return outside quotes ends one too.
+        are_small = files.largest <= _never_split(spark)
+        texts = _whole_files(spark, files.paths) if are_small else _joined_lines(spark, files, in_order)
+        # Joined lines may still hold several records, because the other kind of line end closes one too.
         parts = F.regexp_extract_all(F.expr(r"trim(TRAILING '\r\n' FROM value)"), F.lit(_RECORD), 0)
         parts = F.posexplode(parts).alias("part", "record")
         records = texts.select(*_SPLIT, "line", parts).withColumn("unclosed", F.col("record").rlike(_UNCLOSED))
@@ -89,19 +94,26 @@ def cell_count(record: str) -> Column:
     return F.regexp_count(F.regexp_replace(record, _QUOTED_CELL, ""), F.lit(",")) + 1
 
 
+def _never_split(spark: SparkSession) -> int:
+    """The size up to which Spark gives a file to one task."""
+    settings = spark._jsparkSession.sessionState().conf()
+    return min(settings.filesOpenCostInBytes(), settings.filesMaxPartitionBytes())
+
+
 def _has_text(line: str) -> Column:
     return F.expr(rf"ascii({line}) > 32 OR btrim({line}, ' \t') != ''")
 
 
 def _lines(spark: SparkSession, paths: Sequence[str], separator: str | None) -> DataFrame:
+    other_end = r"\n" if separator == "\r" else r"\r"
     lines = spark.read.text(list(map(literal_path, paths)), lineSep=separator).selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_size AS size",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS line",
         "value",
-        # A doubled quote changes nothing. Those that could open a cell become line feeds, which no line has.
-        r"""replace(',' || replace(replace(value, '""'), '\r', ','), ',"', '\n') AS marked""",
+        # A doubled quote changes nothing. Those that could open a cell become line feeds, of which none is left by then.
+        rf"""replace(',' || replace(replace(value, '""'), '{other_end}', ','), ',"', '\n') AS marked""",
     )
     tail = """substring_index(marked, '"', -1)"""
     flips = rf"(octet_length({tail}) - octet_length(replace({tail}, '\n'))) % 2 = 1 AS flips"
@@ -114,12 +126,12 @@ def _whole_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return texts.selectExpr("_metadata.file_path AS file", "0L AS split", "0L AS line", unmarked)
 
 
-def _lines_in_fixed_splits(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def _lines_in_fixed_splits(spark: SparkSession, files: FileGroup) -> DataFrame:
     """Lines whose splits are the same in every job, although Spark sizes splits by the cores that it has just then."""
     # A scan goes by the settings of the session that opened it, so a private copy of the session holds them still.
     frozen = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
     frozen.conf.set(_FEWEST_SPLITS, spark.conf.get(_FEWEST_SPLITS, None) or spark.sparkContext.defaultParallelism)
-    lines = _lines(frozen, paths, separator="\n")
+    lines = _lines(frozen, files.paths, files.separator)
     return spark.createDataFrame([], lines.schema).limit(0).union(lines)
 
 
@@ -160,9 +172,9 @@ def _scan_splits(lines: DataFrame) -> DataFrame:
     )
 
 
-def _joined_lines(spark: SparkSession, paths: Sequence[str], in_order: bool) -> DataFrame:
+def _joined_lines(spark: SparkSession, files: FileGroup, in_order: bool) -> DataFrame:
     """The lines of some files, with those that a quoted cell runs through joined into one."""
-    lines = _lines_in_fixed_splits(spark, paths)
+    lines = _lines_in_fixed_splits(spark, files)
     splits, found = measured(
         pin,
         _scan_splits(lines),
@@ -174,16 +186,16 @@ def _joined_lines(spark: SparkSession, paths: Sequence[str], in_order: bool) ->
     if found["longest"] > (limit := RECORD_BYTES.get(spark)):
         raise CsvInputError(f"{unquote(found['file'])} has a quote that stays open for more than {limit} bytes")
     lines = lines.join(broadcast_if_few(splits, found["splits"]), _SPLIT)
-    joined = _join_broken(lines.where("broken").repartitionById(max(found["broken"], 1), "number"))
+    joined = _join_broken(lines.where("broken").repartitionById(max(found["broken"], 1), "number"), files.separator)
     if found["broken"] < found["splits"]:
         joined = joined.unionByName(lines.where("NOT broken").select(joined.columns))
     return joined.repartitionById(found["splits"], "number").sortWithinPartitions("line") if in_order else joined
 
 
-def _join_broken(lines: DataFrame) -> DataFrame:
+def _join_broken(lines: DataFrame, separator: str) -> DataFrame:
     def strung(place: str) -> list[Column]:
-        text = F.expr(rf"array_join(sort_array(collect_list(struct({place}, value))).value, '\n') AS value")
-        return [text, F.expr(f"max_by(unclosed, {place}) AS unclosed")]
+        text = F.array_join(F.expr(f"sort_array(collect_list(struct({place}, value))).value"), separator)
+        return [text.alias("value"), F.expr(f"max_by(unclosed, {place}) AS unclosed")]
 
     in_split = Window.partitionBy("number").orderBy("line")
     lines = _with_quote_state(lines, in_split, F.col("continues")).withColumns({

@@ -92,12 +92,13 @@ class Files:
 
     def first_line(self, path: str) -> str:
         """The first line of a UTF-8 file, which may be compressed; empty for an empty file."""
-        location = self._path(path)
-        codec = self._java("org.apache.hadoop.io.compress.CompressionCodecFactory")(self._conf).getCodec(location)
-        with closing(self._system(path).open(location)) as stream:
-            plain = codec.createInputStream(stream) if codec else stream
-            reader = self._java("java.io.InputStreamReader")(plain, "UTF-8")
-            return self._java("java.io.BufferedReader")(reader).readLine() or ""
+        with self._reader(path) as reader:
+            return reader.readLine() or ""
+
+    def first_line_end(self, path: str) -> str | None:
+        """What ends that line: a line feed, a carriage return, or both."""
+        with self._reader(path) as reader:
+            return self._java("java.util.Scanner")(reader).findWithinHorizon(r"\r\n?|\n", 0)
 
     def create(self, path: str, content: str | bytes) -> None:
         """Make a small file appear whole or not at all. Fails if it exists."""
@@ -136,6 +137,14 @@ class Files:
             self._system(first).concat(self._path(first), sources)
         return first
 
+    @contextmanager
+    def _reader(self, path: str):
+        location = self._path(path)
+        codec = self._java("org.apache.hadoop.io.compress.CompressionCodecFactory")(self._conf).getCodec(location)
+        with closing(self._system(path).open(location)) as stream:
+            plain = codec.createInputStream(stream) if codec else stream
+            yield self._java("java.io.BufferedReader")(self._java("java.io.InputStreamReader")(plain, "UTF-8"))
+
     def _system(self, path: str):
         return self._path(path).getFileSystem(self._conf)
 

@@ -4,6 +4,7 @@ import csv
 import gzip
 import io
 import json
+from collections import Counter
 from random import Random
 
 import pytest
@@ -42,13 +43,15 @@ def faulty_dir(tmp_path):
     return tmp_path / "csv"
 
 
+# The second return keeps the first from pairing up with a line feed that the jumble may start with.
+@pytest.mark.parametrize("end", ["\n", "\r\r"], ids=["feed", "return"])
 @pytest.mark.parametrize("split_bytes", [97, 1500, 10**6])
-def test_any_jumble_of_quotes_and_line_ends_is_cut_as_by_a_sequential_reader(spark, tmp_path, split_bytes):
+def test_any_jumble_of_quotes_and_line_ends_is_cut_as_by_a_sequential_reader(spark, tmp_path, split_bytes, end):
     random, expected, size = Random(split_bytes), [], min(9 * split_bytes, 20_000)
     for number, quote_weight in enumerate([0.1, 1, 6]):
         weights = [quote_weight, quote_weight, 1, 3, 4, 1, 0.5, 6, 1]
         text = "".join(random.choices(['"', ',"', '""', ",", "\n", "\r\n", "\r", "a", "é"], weights, k=size))
-        (tmp_path / f"{number}.csv").write_bytes(f"\N{BYTE ORDER MARK}id,name\n{text}".encode())
+        (tmp_path / f"{number}.csv").write_bytes(f"\N{BYTE ORDER MARK}id,name{end}{text}".encode())
         expected += filter(None, csv.reader(io.StringIO(text.rstrip("\r\n"), newline="")))
 
     session = _with_splits_of(spark, split_bytes)
@@ -83,6 +86,19 @@ def test_a_plain_read_gives_each_split_its_own_task_and_the_rows_in_file_order(s
     assert [row[:2] for row in read] == teams and len({row[2] for row in read}) >= 12
 
 
+def test_files_with_every_kind_of_line_end_are_all_spread_over_tasks(spark, tmp_path):
+    (tmp_path / "constructors").mkdir()
+    teams = []
+    for number, end in enumerate(["\r", "\r\n", "\n"]):
+        own = [(1000 * number + id_, "Bolt" if id_ % 100 else f"two{end}lines") for id_ in range(1000)]
+        with open(tmp_path / "constructors" / f"{number}.csv", "w", newline="") as file:
+            csv.writer(file, lineterminator=end).writerows([("constructor_id", "name", "nationality"), *own])
+        teams += own
+    rows = read_csv(_with_splits_of(spark, 2000), str(tmp_path), "constructors")
+    read = rows.select("constructor_id", "name", F.spark_partition_id()).collect()
+    assert [row[:2] for row in read] == teams and max(Counter(row[2] for row in read).values()) < 300
+
+
 def test_the_splits_hold_when_spark_would_cut_the_file_differently_later(spark, tmp_path):
     (tmp_path / "constructors.csv").write_text("constructor_id,name,nationality\n" + '1,"two\nlines",Thai\n' * 500)
     session = _with_splits_of(spark, 2000)
