@@ -2,14 +2,14 @@
 
 No step rounds before the roots are known, so the rank and any multiple eigenvalues are found as they
 are, and a small eigenvalue is as accurate as a large one. The work depends on the width of the matrix
-alone. Its independent pieces, one per group of primes or per eigenvalue, go through ``spread``.
+alone. All of it falls into independent pieces, by prime, coefficient or eigenvalue, which go through ``spread``.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from decimal import Decimal, localcontext
 from fractions import Fraction
 from functools import partial
-from itertools import islice
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +22,9 @@ _CELLS_AT_ONCE = 1 << 17
 _ROOT_BITS = 96
 _GUARD_DIGITS = 50
 _INVERSE_ITERATIONS = 3
+# An eigenvalue that no other comes nearer to than this share of the trace costs a solve in doubles under half its bits.
+_CLEAR_GAP = Fraction(1, 1 << 24)
+_CORRECTIONS = 2
 
 
 class Root(NamedTuple):
@@ -35,10 +38,13 @@ def leading_eigenpairs(matrix: np.ndarray, count: int, spread: Spread = map) ->
     The matrix holds Python integers and is symmetric and positive semi-definite. A vector's entry of
     greatest size is positive. A multiple eigenvalue gets an orthonormal basis, the same in every run.
     """
-    roots = greatest_roots(characteristic_polynomial(matrix, spread), count)
-    values = [root.value for root in roots for _ in range(root.multiplicity)]
-    vectors = np.hstack([np.zeros((len(matrix), 0)), *spread(partial(_null_space, matrix), roots)])
-    return values[:count], vectors[:, :count]
+    # One root more than is wanted tells how clear the last one stands.
+    roots = greatest_roots(characteristic_polynomial(matrix, spread), count + 1, spread)
+    values = [root.value for root in roots for _ in range(root.multiplicity)][:count]
+    steps = [upper - lower for upper, lower in pairwise([2 * matrix.trace(), *(root.value for root in roots), 0])]
+    wanted = [(root, min(gaps)) for root, gaps in zip(roots, pairwise(steps)) if root.value in values]
+    vectors = np.hstack([np.zeros((len(matrix), 0)), *spread(partial(_null_space, matrix), wanted)])
+    return values, vectors[:, :count]
 
 
 def characteristic_polynomial(matrix: np.ndarray, spread: Spread = map) -> list[int]:
@@ -50,10 +56,15 @@ def characteristic_polynomial(matrix: np.ndarray, spread: Spread = map) -> list[
     primes = list(islice(_primes(), bits // (_PRIME_BITS - 1) + 1))
     step = max(_CELLS_AT_ONCE // matrix.size, 1)
     groups = [primes[start : start + step] for start in range(0, len(primes), step)]
-    residues = np.vstack(list(spread(partial(_modular_polynomials, matrix), groups))).astype(object)
+    residues = np.vstack(list(spread(partial(_modular_polynomials, matrix), groups)))
+    columns = np.array_split(residues, residues.size // _CELLS_AT_ONCE + 1, axis=1)
+    return [value for part in spread(partial(_chinese_remainders, primes), columns) for value in part]
 
-    known, modulus = np.zeros(width + 1, object), 1
-    for prime, residue in zip(primes, residues):
+
+def _chinese_remainders(primes: list[int], residues: np.ndarray) -> list[int]:
+    """For each column, the integer of least size that leaves those residues."""
+    known, modulus = np.zeros(residues.shape[1], object), 1
+    for prime, residue in zip(primes, residues.astype(object)):
         known += (residue - known) * pow(modulus, -1, prime) % prime * modulus
         modulus *= prime
     return [value - modulus if 2 * value > modulus else value for value in known]
@@ -99,36 +110,38 @@ def _hessenberg(matrices: np.ndarray, moduli: np.ndarray) -> np.ndarray:
     return matrices
 
 
-def greatest_roots(polynomial: Sequence[int], count: int) -> list[Root]:
+def greatest_roots(polynomial: Sequence[int], count: int, spread: Spread = map) -> list[Root]:
     """The greatest positive roots, until they number ``count``, of a monic polynomial with only real roots from 0 up.
 
     For such a polynomial Descartes' rule of signs counts exactly, so halving an interval isolates the
     roots. Those that still share one when it is narrower than 2 ** -96 of its ends are one multiple root.
     """
     polynomial = list(polynomial[next(power for power, value in enumerate(polynomial) if value) :])
-    degree, roots = len(polynomial) - 1, []
-    # An interval is (low / 2 ** shift, high / 2 ** shift], with the number of roots beyond each end.
-    pending = [(0, 1 << abs(polynomial[-2]).bit_length(), 0, degree, 0)] if degree else []
-    while pending:
-        low, high, shift, beyond_low, beyond_high = pending.pop()
-        if beyond_low == beyond_high or beyond_high >= count:
-            continue
-        if (high - low) << _ROOT_BITS <= low:
-            roots.append(Root(Fraction(high, 1 << shift), beyond_low - beyond_high))
-            continue
+    ranks = range(1, min(count, len(polynomial) - 1) + 1)
+    return list(dict.fromkeys(spread(partial(_root_of_rank, polynomial), ranks)))
+
+
+def _root_of_rank(polynomial: Sequence[int], rank: int) -> Root:
+    """The root in some place from the top. Every place of a multiple root leads through the same intervals."""
+    # The interval is (low / 2 ** shift, high / 2 ** shift], with the number of roots beyond each end.
+    low, high, shift = 0, 1 << abs(polynomial[-2]).bit_length(), 0
+    beyond_low, beyond_high = len(polynomial) - 1, 0
+    while (high - low) << _ROOT_BITS > low:
         if high - low == 1:
             low, high, shift = 2 * low, 2 * high, shift + 1
         middle = (low + high) // 2
         shifted = _taylor_coefficients(polynomial, middle, shift)
         if beyond_low - beyond_high > 1:
-            signs = [value > 0 for value in shifted if value]
-            beyond = sum(one != other for one, other in zip(signs, signs[1:]))
+            beyond = sum(one != other for one, other in pairwise(value > 0 for value in shifted if value))
         else:
             # Once a root is alone the value's sign is enough: it is negative where an odd number lie beyond.
             value = next(shifted)
             beyond = beyond_low if value and (value < 0) == beyond_low % 2 else beyond_high
-        pending += [(low, middle, shift, beyond_low, beyond), (middle, high, shift, beyond, beyond_high)]
-    return roots
+        if beyond >= rank:
+            low, beyond_low = middle, beyond
+        else:
+            high, beyond_high = middle, beyond
+    return Root(Fraction(high, 1 << shift), beyond_low - beyond_high)
 
 
 def _taylor_coefficients(polynomial: Sequence[int], point: int, shift: int) -> Iterator[int]:
@@ -140,8 +153,36 @@ def _taylor_coefficients(polynomial: Sequence[int], point: int, shift: int) -> I
         yield falling.pop()
 
 
-def _null_space(matrix: np.ndarray, root: Root) -> np.ndarray:
-    """An orthonormal basis of what matrix - root I sends to zero, by inverse iteration in long decimals."""
+def _null_space(matrix: np.ndarray, spaced_root: tuple[Root, Fraction]) -> np.ndarray:
+    """An orthonormal basis of what matrix - root I sends to zero, by inverse iteration.
+
+    The distance to the nearest other eigenvalue tells how many digits the solves need.
+    """
+    root, gap = spaced_root
+    if root.multiplicity == 1 and gap >= _CLEAR_GAP * matrix.trace():
+        return _null_vector_in_doubles(matrix, root.value, gap)[:, None]
+    return _null_space_in_decimals(matrix, root)
+
+
+def _null_vector_in_doubles(matrix: np.ndarray, value: Fraction, gap: Fraction) -> np.ndarray:
+    """The bits that the solves lose are won back from the residual, which is taken in whole numbers."""
+    width, unit = len(matrix), value.denominator * matrix.trace()
+    exact = matrix * value.denominator
+    exact[np.diag_indices(width)] -= value.numerator
+    shifted = (exact / unit).astype(float)
+    # A shift just beside the root keeps the system regular, and each solve still gains 16 bits.
+    regular = shifted - float(gap / matrix.trace()) * 2.0**-16 * np.eye(width)
+    vector = np.random.default_rng(0).standard_normal(width)
+    for _ in range(_INVERSE_ITERATIONS):
+        vector = np.linalg.solve(regular, vector)
+        vector /= np.linalg.norm(vector)
+    for _ in range(_CORRECTIONS):
+        residual = exact @ np.array([int(entry) for entry in np.ldexp(vector, _ROOT_BITS)], object)
+        vector -= np.linalg.solve(shifted + np.outer(vector, vector), (residual / (unit << _ROOT_BITS)).astype(float))
+    return vector / np.copysign(np.linalg.norm(vector), max(vector, key=abs))
+
+
+def _null_space_in_decimals(matrix: np.ndarray, root: Root) -> np.ndarray:
     width, as_decimals = len(matrix), np.vectorize(Decimal, [object])
     with localcontext() as context:
         context.prec = _GUARD_DIGITS + int(matrix.trace() / root.value).bit_length() // 3

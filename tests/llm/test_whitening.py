@@ -84,6 +84,37 @@ def test_a_multiple_eigenvalue_gets_an_orthonormal_basis():
     np.testing.assert_allclose(matrix.astype(float) @ vectors, 6 * vectors, atol=1e-14)
 
 
+@pytest.mark.parametrize("gap_bits", [2, 12, 21, 22, 23, 40, 70])
+def test_vectors_have_full_precision_however_close_their_eigenvalues_are(gap_bits):
+    # A reflection with whole entries, whose columns all have the length 55.
+    normal = np.array([1, 2, 3, 4, 5], object)
+    axes = 55 * np.eye(5, dtype=int).astype(object) - 2 * np.outer(normal, normal)
+    diagonal = np.array([3**50 + (3**50 >> gap_bits), 3**50, 3**48, 7, 0], object)
+    values, vectors = leading_eigenpairs(axes @ np.diag(diagonal) @ axes.T, 32)
+    assert [float(value) for value in values] == [float(55**2 * value) for value in diagonal[:4]]
+    wanted = axes[:, :4].astype(float) / 55
+    np.testing.assert_allclose(vectors, wanted * np.sign((wanted * vectors).sum(axis=0)), rtol=0, atol=3e-16)
+
+
+def test_the_last_wanted_vector_is_told_apart_from_a_close_one_that_is_not_wanted():
+    matrix = np.array([[2**70 + 9, 12], [12, 2**70 + 16]], object)
+    values, vectors = leading_eigenpairs(matrix, 1)
+    assert values == [2**70 + 25]
+    np.testing.assert_allclose(vectors[:, 0], [0.6, 0.8], rtol=0, atol=3e-16)
+
+
+def test_primes_coefficients_roots_and_vectors_are_all_handed_out():
+    grid, pieces = np.random.default_rng(5).integers(-9, 9, size=(40, 12)), []
+
+    def spread(work, items):
+        pieces.append(len(items))
+        return reversed([work(item) for item in reversed(items)])
+
+    values, vectors = leading_eigenpairs((grid.T @ grid).astype(object), 5, spread)
+    assert pieces == [1, 1, 6, 5]
+    np.testing.assert_allclose(grid.T @ grid @ vectors, vectors * np.array(values, float), atol=1e-11)
+
+
 def test_the_sample_is_whitened_as_by_brute_force(spark):
     folder = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
     rows = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding").collect()
