@@ -112,7 +112,7 @@ def _lines(spark: SparkSession, paths: Sequence[str], separator: str | None) ->
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS line",
         "value",
-        # A doubled quote changes nothing. Those that could open a cell become line feeds, of which none is left by then.
+        # A doubled quote changes nothing. Those that could open a cell become the only line feeds in a line.
         rf"""replace(',' || replace(replace(value, '""'), '{other_end}', ','), ',"', '\n') AS marked""",
     )
     tail = """substring_index(marked, '"', -1)"""
