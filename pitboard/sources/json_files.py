@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pitboard.config import shuffle_partitions
 from pitboard.sources.files import Files
+from pitboard.sources.mounted_files import key_folder, place_drafts, write_drafts
 from pitboard.sources.whole_files import join_parts
 from pitboard.sources.workspace import concurrently
 
@@ -36,22 +37,32 @@ def write_document(lines: DataFrame, order: Sequence[str], path: str) -> None:
 
 
 def write_documents(lines: DataFrame, key: str, order: Sequence[str], path: str, name: str, keep_others: bool) -> None:
-    """Write the ``line`` column, in order, as one file per key: ``<path>/<key>=<value>/<name>``.
+    """Write the ``line`` column, in order, as one file per whole-number key: ``<path>/<key>=<value>/<name>``.
 
     With ``keep_others``, earlier documents stay, and each new one takes its place only when complete.
     """
     spark, files = lines.sparkSession, Files(lines.sparkSession)
     in_order = lines.repartition(shuffle_partitions(spark), key).sortWithinPartitions(key, *order).select(key, "line")
-    writer = in_order.write.mode("overwrite").options(partitionOverwriteMode="static", maxRecordsPerFile=0)
+
+    def overwrite(rows: DataFrame, folder: str) -> None:
+        writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", maxRecordsPerFile=0)
+        writer.partitionBy(key).text(folder, compression="none")
 
     def publish(part: str) -> None:
         folder = f"{path}/{part.split('/')[-2]}"
         files.ensure_folder(folder)
         files.rename(part, f"{folder}/{name}", replace=True)
 
-    with files.temporary_folder(path) if keep_others else nullcontext(path) as written:
-        writer.partitionBy(key).text(written, compression="none")
-        concurrently(spark, publish, files.matching(written, f"{key}=*/part-*"))
+    if files.mounted_path(path):
+        if not keep_others:
+            overwrite(in_order.limit(0), path)
+        with files.temporary_folder(path) as staging:
+            target = F.concat(key_folder(key), F.lit(f"/{name}"))
+            place_drafts(write_drafts(in_order, [key], staging), target, staging, path)
+    else:
+        with files.temporary_folder(path) if keep_others else nullcontext(path) as written:
+            overwrite(in_order, written)
+            concurrently(spark, publish, files.matching(written, f"{key}=*/part-*"))
 
 
 def read_documents(spark: SparkSession, key: str, path: str) -> DataFrame:

@@ -18,9 +18,9 @@ from pitboard.sources.files import Files, literal_path
 from pitboard.sources.workspace import concurrently
 
 _BUFFER_BYTES = 1 << 20
-_PAGE_BYTES = 4096
+PAGE_BYTES = 4096
 # How Hadoop's file of checksums starts: a mark, and the number of bytes that each CRC-32 after it covers.
-_SUMS_HEADER = b"crc\0" + _PAGE_BYTES.to_bytes(4, "big")
+SUMS_HEADER = b"crc\0" + PAGE_BYTES.to_bytes(4, "big")
 _DIGESTS = "path string, byte_count bigint, sha256 string"
 
 
@@ -47,12 +47,12 @@ def join_parts(spark: SparkSession, groups: Sequence[Sequence[str]]) -> list[str
 
 def _fill_ranges(spark: SparkSession, groups: Sequence[tuple[str, ...]]) -> dict[tuple[str, ...], str]:
     # Ranges are cut at whole pages, not between parts, so that no two machines write to one page.
-    files, width = Files(spark), -(-COPY_BYTES.get(spark) // _PAGE_BYTES) * _PAGE_BYTES
+    files, width = Files(spark), -(-COPY_BYTES.get(spark) // PAGE_BYTES) * PAGE_BYTES
     targets, ranges = {parts: f"{files.parent(parts[0])}/joined" for parts in groups}, defaultdict(list)
     for parts, target in targets.items():
         (path := Path(files.mounted_path(target))).touch()
         # Without checksums of its own, the file would be held to those of the one that it replaces.
-        (sums := path.with_name(f".{path.name}.crc")).write_bytes(_SUMS_HEADER)
+        (sums := path.with_name(f".{path.name}.crc")).write_bytes(SUMS_HEADER)
         start = 0
         for part in parts:
             end, source = start + files.size(part), files.mounted_path(part)
@@ -69,8 +69,8 @@ def _fill_ranges(spark: SparkSession, groups: Sequence[tuple[str, ...]]) -> dict
             with open(source, "rb") as stream:
                 stream.seek(skipped)
                 data += stream.read(size)
-        checks = (zlib.crc32(data[at : at + _PAGE_BYTES]).to_bytes(4, "big") for at in range(0, len(data), _PAGE_BYTES))
-        writes = (path, edge, data), (sums, len(_SUMS_HEADER) + edge // _PAGE_BYTES * 4, b"".join(checks))
+        checks = (zlib.crc32(data[at : at + PAGE_BYTES]).to_bytes(4, "big") for at in range(0, len(data), PAGE_BYTES))
+        writes = (path, edge, data), (sums, len(SUMS_HEADER) + edge // PAGE_BYTES * 4, b"".join(checks))
         for file, offset, content in writes:
             with open(file, "r+b") as sink:
                 sink.seek(offset)

@@ -19,6 +19,18 @@ from pitboard.sources.versioned import VersionedTable, id_ranges_by_year
 from pitboard.sources.workspace import stage
 from pitboard.streaming.live import Batch, LiveJob
 
+# A season has a few hundred rows, so it takes this many series to make a year's stored file worth opening.
+_SERIES_PER_RANGE = 1024
+# The ranges of a job whose folder does not state their width.
+_UNSTATED_SERIES_PER_RANGE = 32
+
+
+class _DeliveredSeasons(Championship):
+    """Data in which a table whose rows name their season is in scope as it is, without meeting the calendar again."""
+
+    def in_scope(self, table: str) -> DataFrame:
+        return self.typed(table) if "year" in self.tables[table].columns else super().in_scope(table)
+
 
 class DashboardRefresh(LiveJob):
     """Reduces anew only the seasons that a batch touches, and assembles their series' documents from stored seasons.
@@ -28,7 +40,16 @@ class DashboardRefresh(LiveJob):
     """
 
     feeds = DASHBOARD_FACTS
-    partitioning = id_ranges_by_year("series_id", width=32)
+
+    @property
+    def _opened(self) -> str:
+        """The file that marks the first start. It states how many series the job files together."""
+        return f"{self.output_dir}/series_dashboards/_OPENED"
+
+    @cached_property
+    def partitioning(self) -> str:
+        stated = self._files.first_line(self._opened) if self._files.exists(self._opened) else _SERIES_PER_RANGE
+        return id_ranges_by_year("series_id", width=int(stated or _UNSTATED_SERIES_PER_RANGE))
 
     @cached_property
     def delivered(self) -> VersionedTable:
@@ -49,10 +70,9 @@ class DashboardRefresh(LiveJob):
         return self.table("season_facts", schema)
 
     def start(self, **trigger: Any) -> StreamingQuery:
-        opened = f"{self.output_dir}/series_dashboards/_OPENED"
-        if not self._files.exists(opened):
+        if not self._files.exists(self._opened):
             self._publish(self.data, self.seasons.read())
-            self._files.create(opened, "")
+            self._files.create(self._opened, str(_SERIES_PER_RANGE))
         return super().start(**trigger)
 
     def changes(self, live: Championship) -> DataFrame:
@@ -73,8 +93,14 @@ class DashboardRefresh(LiveJob):
         self._publish(series, stage(stored.join(touched, "series_id", "left_semi")))
 
     def _reduce(self, series: Championship, touched: DataFrame, rows: DataFrame) -> DataFrame:
-        feeds = {feed: rows.where(F.col("feed") == feed).select(*DASHBOARD_INPUTS[feed]) for feed in self.feeds}
-        seasons = series.with_tables(races=series.tables["races"].join(touched, SEASON, "left_semi"), **feeds)
+        def own(feed: str) -> DataFrame:
+            filed = rows.where(F.col("feed") == feed).select(*SEASON, *DASHBOARD_INPUTS[feed])
+            # Only the team standings need more of their race than its season: the round.
+            return filed.drop(*SEASON) if feed == "constructor_standings" else filed.join(touched, SEASON, "left_semi")
+
+        races = stage(series.tables["races"].join(touched, SEASON, "left_semi"))
+        tables = series.with_tables(races=races, **{feed: own(feed) for feed in self.feeds}).tables
+        seasons = _DeliveredSeasons(tables, series.scope)
         animated = animated_seasons(series, PER_SERIES).join(touched, SEASON, "left_semi")
         facts = season_facts(seasons, PER_SERIES, animated)
         return union_all(

@@ -205,3 +205,32 @@ def test_a_large_arrival_is_taken_in_as_several_batches(spark, messy, tmp_path):
     job.catch_up()
     assert len(list(tmp_path.glob("progress/*/commits/[0-9]*"))) == 3
     assert_same_rows(rows_of(job.current()), dataset.expected(standings.stream_final_driver_standings))
+
+
+def _one_race_per_series(spark, folder: Path, series: range) -> Dataset:
+    races = [{"race_id": id_, "series_id": id_, "year": 2020, "round": 1} for id_ in series]
+    drivers = [{"driver_id": 1, "forename": "Bo", "surname": "Roy", "nationality": "French"}]
+    return Dataset(spark, write_tables(folder / "tables", races=races, drivers=drivers))
+
+
+def test_many_live_series_share_stored_files_and_are_published_by_tasks(spark, tmp_path, monkeypatch):
+    series, renamed, rename = range(0, 400, 40), [], Files.rename
+    monkeypatch.setattr(Files, "rename", lambda *given, **how: renamed.append(given[2]) or rename(*given, **how))
+    job = _job(dashboards.DashboardRefresh, _one_race_per_series(spark, tmp_path, series), tmp_path)
+    _deliver(tmp_path, "race_results", [_filed(id_, id_, None) for id_ in series])
+    job.catch_up()
+    assert dict(job.current().select("series_id", "country_points").collect()) == dict.fromkeys(series, 1)
+    assert not [path for path in renamed if "series_id=" in path]
+    assert len(list(tmp_path.glob("delivered_rows/rows-*/part=*"))) == 1
+
+
+def test_a_live_dashboard_whose_folder_states_no_layout_keeps_its_narrow_ranges(spark, tmp_path, monkeypatch):
+    dataset = _one_race_per_series(spark, tmp_path, range(40, 41))
+    _deliver(tmp_path, "race_results", [_filed(1, 40, None)])
+    with monkeypatch.context() as patch:
+        patch.setattr(dashboards, "_SERIES_PER_RANGE", 32)
+        _job(dashboards.DashboardRefresh, dataset, tmp_path).catch_up()
+    (tmp_path / "series_dashboards" / "_OPENED").write_text("")
+    _deliver(tmp_path, "race_results", [_filed(2, 40, None)])
+    (job := _job(dashboards.DashboardRefresh, dataset, tmp_path)).catch_up()
+    assert job.current().first().country_points == 2
