@@ -10,6 +10,7 @@ Rows are sorted by ranges that ignore where files end, so a series of any size i
 """
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from pitboard.operators.combine import union_all
 from pitboard.sources.csv_files import FILE_ALIASES, csv_line
 from pitboard.sources.files import Files
 from pitboard.sources.json_files import write_documents
+from pitboard.sources.mounted_files import key_folder, place_drafts, whole_drafts, write_drafts
 from pitboard.sources.schemas import DASHBOARD_FACTS, DASHBOARD_INPUTS, SCHEMAS, id_column, source_columns
 from pitboard.sources.tables import ParquetTables, store_table, table_path
 from pitboard.sources.whole_files import file_digests, join_parts
@@ -38,17 +40,11 @@ def series_source_bundles(spark: SparkSession, data_dir: str, output_dir: str |
     files, output_dir = Files(spark), output_dir or scratch_folder(spark)
     folder, lines = f"{output_dir}/series_bundles", stage(_bundle_lines(ParquetTables(spark, data_dir)))
     with files.temporary_folder(output_dir) as staging:
-        drafts = _write_files(lines, f"{staging}/parts")
-        counts = lines.groupBy(_FILE).agg(F.count_if("is_row").alias("row_count"))
-        manifest = stage(counts.join(_measure(spark, drafts), _FILE))
+        draft = _draft_in_tasks if files.mounted_path(staging) else _draft_through_hadoop
+        manifest, publish = draft(lines, staging, folder)
         notes = manifest.select(*_FILE, F.to_json(F.struct("*")).alias("line"))
         write_documents(notes, "series_id", ["file_name"], folder, "_manifest.json", keep_others=False)
-
-        def publish(draft: str) -> None:
-            series_id, name = re.search(_PLACE, draft).groups()
-            files.rename(draft, f"{folder}/series_id={series_id}/{name}")
-
-        concurrently(spark, publish, drafts)
+        publish()
     return store_table(manifest, folder, "manifest")
 
 
@@ -90,13 +86,39 @@ def _camel_case(text: str) -> str:
     return re.sub("_(.)", lambda match: match[1].upper(), text)
 
 
-def _write_files(lines: DataFrame, folder: str) -> list[str]:
-    """Write each file somewhere under a scratch folder, and return the paths."""
+def _draft_in_tasks(lines: DataFrame, staging: str, folder: str) -> tuple[DataFrame, Callable[[], object]]:
+    """Write the files under a mounted scratch folder. Returns their manifest, and the step that puts them in place."""
+    drafts = whole_drafts(write_drafts(_in_order(lines), _FILE, staging), _FILE, staging)
+    manifest = drafts.selectExpr(*_FILE, "line_count - 1 AS row_count", "byte_count", "sha256")
+    target = F.concat_ws("/", key_folder("series_id"), "file_name")
+    return manifest, lambda: place_drafts(drafts, target, staging, folder)
+
+
+def _draft_through_hadoop(lines: DataFrame, staging: str, folder: str) -> tuple[DataFrame, Callable[[], object]]:
+    """Like ``_draft_in_tasks``, for a store that only Spark's readers and writers reach."""
+    spark, files = lines.sparkSession, Files(lines.sparkSession)
+    drafts = _write_files(lines, f"{staging}/parts")
+    counts = lines.groupBy(_FILE).agg(F.count_if("is_row").alias("row_count"))
+
+    def publish(draft: str) -> None:
+        series_id, name = re.search(_PLACE, draft).groups()
+        files.rename(draft, f"{folder}/series_id={series_id}/{name}")
+
+    return stage(counts.join(_measure(spark, drafts), _FILE)), lambda: concurrently(spark, publish, drafts)
+
+
+def _in_order(lines: DataFrame) -> DataFrame:
     spark, order = lines.sparkSession, [*_FILE, "is_row", "id", "line"]
     # The reading task is the last key of the ranges, so that even the copies of one row can be spread out.
     spread = lines.withColumn("reader", F.spark_partition_id())
     ordered = spread.repartitionByRange(shuffle_partitions(spark), *order, "reader").sortWithinPartitions(order)
-    ordered.select(*_FILE, "line").write.partitionBy(_FILE).option("maxRecordsPerFile", 0).text(folder, "none")
+    return ordered.select(*_FILE, "line")
+
+
+def _write_files(lines: DataFrame, folder: str) -> list[str]:
+    """Write each file somewhere under a scratch folder, and return the paths."""
+    spark = lines.sparkSession
+    _in_order(lines).write.partitionBy(_FILE).option("maxRecordsPerFile", 0).text(folder, "none")
     parts: dict[str, list[str]] = {}
     for part in Files(spark).matching(folder, "*/*/part-*"):
         parts.setdefault(part.rpartition("/")[0], []).append(part)

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pitboard.sources.files import Files
-from pitboard.sources.whole_files import PAGE_BYTES, SUMS_HEADER
+from pitboard.sources.whole_files import PAGE_BYTES, SUMS_HEADER, file_digests, join_parts
+from pitboard.sources.workspace import stage
 
 _DRAFT = "draft string, line_count bigint, byte_count bigint, sha256 string"
 
@@ -64,6 +65,24 @@ def write_drafts(lines: DataFrame, keys: Sequence[str], staging: str) -> DataFra
     return lines.select(*keys, F.col("line").cast("binary")).mapInArrow(write, f"{described}, {_DRAFT}")
 
 
+def whole_drafts(parts: DataFrame, keys: Sequence[str], staging: str) -> DataFrame:
+    """One draft per value of the keys, from the drafts of lines that were sorted by ranges.
+
+    Only a file in which a range ends has several parts, so the driver sees at most one file per task.
+    """
+    spark = parts.sparkSession
+    totals = F.expr("collect_list(draft) AS parts"), F.expr("sum(line_count) AS line_count")
+    of_only_part = (F.min(name).alias(name) for name in ("draft", "byte_count", "sha256"))
+    files = stage(parts.groupBy(*keys).agg(*totals, *of_only_part))
+    divided = files.where("size(parts) > 1")
+    joined = join_parts(spark, [[f"{staging}/{part}" for part in row.parts] for row in divided.collect()])
+    # A joined file lies beside its first part, which is the last one that its task wrote.
+    task = F.substring_index("draft", "/", 1)
+    digests = file_digests(spark, joined).withColumn("draft", F.substring_index("path", "/", -2))
+    whole = divided.select(*keys, "line_count", task.alias("task")).join(digests.withColumn("task", task), "task")
+    return stage(files.where("size(parts) = 1").drop("parts").unionByName(whole.drop("task", "path")))
+
+
 def place_drafts(drafts: DataFrame, target: Column, staging: str, folder: str) -> None:
     """Rename each draft to its ``target`` path within a folder, where it takes an earlier file's place at once."""
     files = Files(drafts.sparkSession)

@@ -10,6 +10,7 @@ from pitboard.jobs.bundles import series_source_bundles, verify_bundles
 from pitboard.jobs.dashboards import build_dashboard
 from pitboard.jobs.incremental import DEFAULT_CUTOFF
 from pitboard.jobs.releases import compare_documents, dashboard_release_diff
+from pitboard.sources.files import Files
 from pitboard.sources.schemas import DASHBOARD_FACTS, DASHBOARD_INPUTS, SCHEMAS
 from tests.support.compare import assert_same_rows
 from tests.support.document import as_loaded_from_csv, expected_document, expected_series_documents, leaves
@@ -108,3 +109,15 @@ def test_a_bundle_feeds_the_dashboard_job_and_damage_to_it_is_found(messy, spark
     (bundle / ".drivers.csv.crc").unlink(missing_ok=True)
     faults = {"drivers.csv": "altered", "extra.csv": "unlisted", "races.csv": "missing"}
     assert sorted(verify_bundles(spark, str(folder)).collect()) == [(series, *fault) for fault in faults.items()]
+
+
+def test_tasks_put_the_files_of_bundles_in_place(messy, tmp_path, monkeypatch):
+    renamed, rename = [], Files.rename
+    monkeypatch.setattr(Files, "rename", lambda *given, **how: renamed.append(given[2]) or rename(*given, **how))
+    _assert_bundled(messy, tmp_path)
+    assert not renamed
+
+
+def test_bundles_are_the_same_on_a_store_that_is_not_mounted(messy, tmp_path, monkeypatch):
+    monkeypatch.setattr(Files, "mounted_path", lambda *_: None)
+    _assert_bundled(messy, tmp_path)
