@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pitboard.config import shuffle_partitions
 from pitboard.sources.files import Files
-from pitboard.sources.mounted_files import key_folder, place_drafts, write_drafts
+from pitboard.sources.mounted_files import key_folder, place_drafts, read_key_folders, write_drafts
 from pitboard.sources.whole_files import join_parts
 from pitboard.sources.workspace import concurrently
 
@@ -67,6 +67,8 @@ def write_documents(lines: DataFrame, key: str, order: Sequence[str], path: str,
 
 def read_documents(spark: SparkSession, key: str, path: str) -> DataFrame:
     """The lines that ``write_documents`` wrote, as ``value``, with their document's whole-number key."""
+    if Files(spark).mounted_path(path):
+        return read_key_folders(spark, key, path)
     lines = spark.read.text(path)
     return lines.withColumn(key, (F.col(key) if key in lines.columns else F.lit(None)).cast("bigint"))
 

@@ -5,6 +5,7 @@ lists folders with a task for each. With a file per key, that takes far longer t
 """
 
 import hashlib
+import os
 import zlib
 from collections.abc import Iterator, Sequence
 from itertools import groupby, pairwise
@@ -15,13 +16,15 @@ from uuid import uuid4
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from pitboard.config import shuffle_partitions
 from pitboard.sources.files import Files
 from pitboard.sources.whole_files import PAGE_BYTES, SUMS_HEADER, file_digests, join_parts
 from pitboard.sources.workspace import stage
 
+_BATCH_BYTES = 4 << 20
 _DRAFT = "draft string, line_count bigint, byte_count bigint, sha256 string"
 
 
@@ -105,3 +108,29 @@ def place_drafts(drafts: DataFrame, target: Column, staging: str, folder: str) -
                     sink.write(zlib.crc32(page).to_bytes(4, "big"))
 
     drafts.select("draft", "byte_count", target.alias("target")).foreach(place)
+
+
+def read_key_folders(spark: SparkSession, key: str, folder: str) -> DataFrame:
+    """The lines of the visible files in ``<folder>/<key>=<number>/`` as ``value``, with their key."""
+    root = Files(spark).mounted_path(folder)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lines, owners, size = [], [], 0
+        for name in (name for batch in batches for name in batch["name"].to_pylist()):
+            for path in Path(root, name).glob("[!._]*"):
+                with path.open("rb") as source:
+                    for line in source:
+                        lines.append(line.removesuffix(b"\n"))
+                        owners.append(name)
+                        if (size := size + len(line)) >= _BATCH_BYTES:
+                            yield pa.record_batch({"value": lines, "name": owners})
+                            lines, owners, size = [], [], 0
+        if lines:
+            yield pa.record_batch({"value": lines, "name": owners})
+
+    names = pa.array([name for name in os.listdir(root) if name.startswith(f"{key}=")], pa.string())
+    tasks = max(min(len(names), shuffle_partitions(spark)), 1)
+    folders = spark.createDataFrame(pa.table({"name": names})).repartition(tasks)
+    return folders.mapInArrow(read, "value binary, name string").selectExpr(
+        "string(value) AS value", f"try_cast(substring_index(name, '=', -1) AS bigint) AS `{key}`"
+    )

@@ -142,3 +142,26 @@ def test_leaves_tell_text_from_numbers_and_escape_their_paths(spark):
     value = {"a/b": {"~": ["1", 1, 2.5e-9, None, "null", [], {}, "[]"]}, "": {"x": ""}, "big": 1e300}
     values = spark.createDataFrame([("", json.dumps(value))], "path string, json string")
     assert_same_rows(rows_of(json_leaves(values, depth=3)), leaves(value), tolerance=0)
+
+
+def _write_numbers(spark, folder, count, keys, keep_others=False):
+    lines = spark.range(count).selectExpr("id", f"nullif(id % {keys}, 0) AS key", "'é' || id AS line")
+    json_files.write_documents(lines, "key", ["id"], str(folder), "numbers.json", keep_others)
+    return [(f"é{number}", number % keys or None) for number in range(count)]
+
+
+def test_the_tasks_that_read_documents_do_not_grow_with_their_number(strained_spark, tmp_path):
+    expected = _write_numbers(strained_spark, tmp_path / "with space", count=600, keys=200)
+    lines = json_files.read_documents(strained_spark, "key", str(tmp_path / "with space"))
+    assert_same_rows(map(tuple, lines.collect()), expected)
+    assert lines.rdd.getNumPartitions() <= 3
+
+
+def test_documents_of_tasks_and_of_hadoop_replace_each_other(spark, tmp_path, monkeypatch):
+    for count, mounted in enumerate([False, True, False], 3):
+        with monkeypatch.context() as patch:
+            if not mounted:
+                patch.setattr(Files, "mounted_path", lambda *_: None)
+            expected = _write_numbers(spark, tmp_path, count, keys=2, keep_others=True)
+        assert_same_rows(map(tuple, spark.read.text(str(tmp_path)).collect()), expected)
+        assert_same_rows(map(tuple, json_files.read_documents(spark, "key", str(tmp_path)).collect()), expected)
