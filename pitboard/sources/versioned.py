@@ -100,7 +100,8 @@ class VersionedTable:
         """Replace the rows of some partitions by what ``revise`` makes of them."""
         old = self._manifest()
         if partitions and not old.has_batch(batch):
-            self._commit(old, revise(self._read(old, partitions)), partitions, replaced=partitions, batch=batch)
+            revised = self._laid_out(revise(self._read(old, partitions)))
+            self._commit(old, revised, partitions, replaced=partitions, batch=batch)
 
     def upsert(self, partitions: Collection[int], rows: DataFrame, keys: Sequence[str]) -> None:
         """Put rows of some partitions in place of the stored rows with the same keys."""
@@ -116,19 +117,27 @@ class VersionedTable:
         sums = [adders.get(name, F.sum)(name).alias(name) for name in self.columns if name not in keys]
         self.merge(partitions, lambda stored: stored.unionByName(rows).groupBy(*keys).agg(*sums), batch)
 
-    def append(self, partitions: Collection[int], rows: DataFrame, batch: int) -> None:
-        """Add rows of some partitions, as a rule without rewriting the stored ones."""
+    def append(self, partitions: Collection[int], rows: DataFrame, batch: int, gather: bool = True) -> None:
+        """Add rows of some partitions, as a rule without rewriting the stored ones.
+
+        Without ``gather`` they are not shuffled, and each task writes a file per partition. That suits few partitions.
+        """
         old = self._manifest()
         if partitions and not old.has_batch(batch):
             scattered = [part for part in partitions if len(old.folders.get(str(part), ())) >= _MAX_FOLDERS]
-            self._commit(old, self._read(old, scattered).unionByName(rows), partitions, replaced=scattered, batch=batch)
+            added = self._laid_out(self._read(old, scattered).unionByName(rows), gather or bool(scattered))
+            self._commit(old, added, partitions, replaced=scattered, batch=batch)
+
+    def _laid_out(self, rows: DataFrame, gather: bool = True) -> DataFrame:
+        """Rows as they are written: with their ``part``, and as a rule gathered by it into tasks of even size."""
+        numbered = rows.to(self._schema).withColumn("part", self._partition)
+        return numbered.hint("rebalance", "part") if gather else numbered
 
     def _commit(
         self, old: _Manifest, rows: DataFrame, touched: Collection[int], replaced: Collection[int], batch: int | None
     ) -> None:
         folder = self._files.new_folder(self._path, "rows")
-        laid_out = rows.to(self._schema).withColumn("part", self._partition).hint("rebalance", "part")
-        laid_out.write.mode("append").partitionBy("part").parquet(folder)
+        rows.write.mode("append").partitionBy("part").parquet(folder)
         written = {name.removeprefix("part=") for name in self._files.names(folder) if name.startswith("part=")}
         if strays := written - set(map(str, touched)):
             raise ValueError(f"a change to {self._path} put rows in partitions it did not name: {sorted(strays)}")

@@ -75,9 +75,9 @@ class MissingStandingsAlerts(LiveJob):
     """Opens an alert for each result, and closes it once a standing published in time has arrived.
 
     A stream-to-stream outer join would need a watermark, and with it would miss late standings and
-    never decide the last results. Instead each batch's standings are kept as their first and last time
-    per race, driver and slot of one deadline's length. A result is matched if its own slot has a standing
-    after it, or the next slot has one before its deadline: two lookups, however many standings there are.
+    never decide the last results. Instead the standings are stored as they come, and reduced to their first and last
+    time per race, driver and slot of one deadline's length. A result meets only the slots of its race, driver and
+    year: at most one per two days, however many standings there are.
 
     Both are stored by the ``period`` in which the result was published, so a standing from just after New
     Year is filed under the old year too.
@@ -106,28 +106,25 @@ class MissingStandingsAlerts(LiveJob):
         return union_all([results, standings]).where("published_at IS NOT NULL")
 
     def merge(self, batch: Batch) -> None:
-        slot = time_slot("published_at", self.deadline).alias("slot")
-        new_slots = batch.rows.where("result_id IS NULL").groupBy("period", *ENTRY, slot).agg(
-            F.expr("min(published_at) AS first_at"), F.expr("max(published_at) AS last_at")
-        )
-        self.slots.append(batch.partitions, new_slots, batch.number)
+        standings = batch.rows.where("result_id IS NULL").withColumn("slot", time_slot("published_at", self.deadline))
+        spans = standings.withColumns(dict.fromkeys(("first_at", "last_at"), F.col("published_at")))
+        self.slots.append(batch.partitions, spans.select(*self.slots.columns), batch.number, gather=False)
 
         results, slots = batch.rows.where("result_id IS NOT NULL"), self.slots.read(batch.partitions)
         self.alerts.merge(batch.partitions, lambda alerts: self._unmatched(alerts.unionByName(results), slots))
 
     def _unmatched(self, results: DataFrame, slots: DataFrame) -> DataFrame:
+        # One shuffle of each side serves the reduction to slots, the join and the removal of repeats.
+        keys = [*ENTRY, "period"]
+        covers = slots.repartition(*keys).groupBy(*keys, "slot").agg(
+            (F.unix_micros(F.min("first_at")) - self.deadline // timedelta(microseconds=1)).alias("since"),
+            F.expr("unix_micros(max(last_at)) AS until"),
+        )
         # A slot answers for results from one deadline before its first standing up to its last one.
-        covers = slots.select(
-            *ENTRY,
-            F.expr("explode(array(slot - 1, slot)) AS slot"),
-            (F.unix_micros("first_at") - self.deadline // timedelta(microseconds=1)).alias("since"),
-            F.expr("unix_micros(last_at) AS until"),
-        ).alias("cover")
-        matched = F.expr("""
-            result.race_id = cover.race_id AND result.driver_id = cover.driver_id
-            AND unix_micros(published_at) >= since AND unix_micros(published_at) <= until""")
-        in_slot = time_slot("published_at", self.deadline) == F.col("slot")
-        return results.alias("result").join(covers, matched & in_slot, "left_anti").distinct()
+        in_time = F.expr("unix_micros(published_at) >= since AND unix_micros(published_at) <= until")
+        same = [F.col(f"result.{key}") == F.col(f"cover.{key}") for key in keys]
+        once_each = results.repartition(*keys).distinct()
+        return once_each.alias("result").join(covers.alias("cover"), [*same, in_time], "left_anti")
 
     def current(self) -> DataFrame:
         return self.alerts.read().drop("period")
