@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitboard.config import DEFAULT_SCOPE, Scope
-from pitboard.operators.combine import latest_version
 from pitboard.plans.championship import ENTRY, Championship
 from pitboard.plans.countries import country_tallies, season_metrics
 from pitboard.sources.versioned import VersionedTable, id_ranges
@@ -26,9 +25,7 @@ class CurrentResults:
     def merge(self, delivery: DataFrame) -> None:
         """Take in raw results, rewriting only the ranges of races that they touch."""
         rows = Championship({"race_results": delivery}).typed("race_results").select(*self.table.columns)
-        self.table.merge(
-            self.table.partitions_of(rows), lambda stored: latest_version(stored.unionByName(rows), ENTRY, "result_id")
-        )
+        self.table.keep_latest(rows, ENTRY, "result_id")
 
 
 class CountryStatistics:

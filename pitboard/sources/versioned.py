@@ -13,7 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pitboard.operators.combine import latest_version
+from pitboard.operators.key_filters import may_be_among
+from pitboard.operators.ranking import first_per_group
 from pitboard.sources.files import Files
+from pitboard.sources.tables import store_table
 
 # The partitioning of a table that stays small and is rewritten whole, and its only partition.
 UNPARTITIONED = "0"
@@ -22,6 +26,10 @@ WHOLE_TABLE = (0,)
 _KEPT_MANIFESTS = 50
 # A partition that appends have spread over this many folders is rewritten into one.
 _MAX_FOLDERS = 16
+# Partitions that have this many files each are gathered anew instead of being copied file by file.
+_MAX_FILES = 8
+# The most new rows of one partition that are left to a single task.
+_TASK_ROWS = 1_000_000
 
 
 def id_ranges(column: str, width: int = 4096, partitions: int = 4096) -> str:
@@ -117,6 +125,34 @@ class VersionedTable:
         sums = [adders.get(name, F.sum)(name).alias(name) for name in self.columns if name not in keys]
         self.merge(partitions, lambda stored: stored.unionByName(rows).groupBy(*keys).agg(*sums), batch)
 
+    def keep_latest(self, rows: DataFrame, keys: Sequence[str], version: str) -> None:
+        """Take in rows so that each key keeps the one with the greatest version. Rows of one version must be copies.
+
+        A Bloom filter picks the stored rows whose key may have come again. All others are copied without a shuffle.
+        """
+        old, sizes = self._manifest(), dict(rows.groupBy(self._partition).count().collect())
+        if not sizes:
+            return
+
+        def latest(candidates: DataFrame) -> DataFrame:
+            return self._laid_out(latest_version(candidates, keys, version))
+
+        stored = self._read(old, sizes)
+        stored_files = len(stored.inputFiles())
+        with self._files.temporary_folder(self._path) as staging:
+            if not stored_files and max(sizes.values()) <= _TASK_ROWS:
+                # One shuffle gathers both the versions of a key and the rows of a file.
+                gathered = self._laid_out(rows, gather=False).repartition("part")
+                merged = first_per_group(gathered, ["part", *keys], [F.desc(version)])
+            elif 0 < stored_files < _MAX_FILES * len(sizes):
+                rows, key = store_table(rows, staging, "new"), F.xxhash64(*keys).alias("_key")
+                stored, contested = stored.select("*", key), may_be_among(rows.select(key), "_key")
+                unchanged = self._laid_out(stored.where(~contested), gather=False)
+                merged = unchanged.unionByName(latest(stored.where(contested).drop("_key").unionByName(rows)))
+            else:
+                merged = latest(stored.unionByName(rows))
+            self._commit(old, merged, sizes, replaced=sizes, batch=None)
+
     def append(self, partitions: Collection[int], rows: DataFrame, batch: int, gather: bool = True) -> None:
         """Add rows of some partitions, as a rule without rewriting the stored ones.
 

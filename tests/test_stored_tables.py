@@ -150,3 +150,31 @@ def test_a_cluster_must_name_its_shared_folder(master):
         workspace.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"}, sparkContext=context)
     assert workspace.shared_folder(named) == "hdfs:///shared"
+
+
+def test_a_small_delivery_is_compared_with_few_of_the_stored_results(spark, tmp_path, monkeypatch):
+    def delivery(ids, offset):
+        return ids.selectExpr(
+            "id DIV 10 AS race_id", "id % 10 AS driver_id", f"id + {offset} AS result_id", "1L AS constructor_id",
+            "'1' AS position", "'2' AS points", "timestamp(NULL) AS published_at",
+        )
+
+    current, compared, latest = CurrentResults(spark, str(tmp_path)), [], versioned.latest_version
+    current.merge(delivery(spark.range(5000), 0))
+    monkeypatch.setattr(versioned, "latest_version", lambda *given: compared.append(given[0].count()) or latest(*given))
+    current.merge(delivery(spark.range(4990, 5010), 10_000).union(delivery(spark.range(10), -100)))
+
+    assert sorted(row.result_id for row in current.table.read().collect()) == [*range(4990), *range(14_990, 15_010)]
+    assert len(compared) == 1 and compared[0] < 250
+
+
+@pytest.mark.parametrize("task_rows", [1, 100])
+def test_latest_versions_survive_null_keys_and_the_gathering_of_files(spark, tmp_path, monkeypatch, task_rows):
+    monkeypatch.setattr(versioned, "_MAX_FILES", 2)
+    monkeypatch.setattr(versioned, "_TASK_ROWS", task_rows)
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, "zeroifnull(key) DIV 10")
+    for rows in ([(None, 1), (1, 1), (1, 2), (2, 5), (3, 1)], [(None, 3)], [(2, 4), (3, 6)]):
+        table.keep_latest(frame(spark, rows, SCHEMA), ["key"], "value")
+    stored = table.read()
+    assert_same_rows(map(tuple, stored.collect()), [(None, 3), (1, 2), (2, 5), (3, 6)])
+    assert len(stored.inputFiles()) == 1
